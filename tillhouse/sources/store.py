@@ -60,6 +60,14 @@ class Store:
         """The table's rows. Filters on a monthly table's ``year`` and ``month`` skip folders."""
         return self._scan(table, self.folders(table)).drop("_folder")
 
+    def read_with_files(self, table: Table) -> DataFrame:
+        """The table's rows, each with the ``file_path`` and ``file_size`` of its file."""
+        folders = self.folders(table)
+        no_file = F.lit(None).cast("struct<file_path:string,file_size:bigint>")
+        file = F.col("_metadata") if folders else no_file
+        details = {name: file[name] for name in ("file_path", "file_size")}
+        return self._scan(table, folders).withColumns(details).drop("_folder")
+
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys`` in all of its columns.
 
