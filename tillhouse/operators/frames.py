@@ -1,6 +1,7 @@
 """Putting DataFrames together."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +31,7 @@ def one_row_each(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame`` this starts no Python worker."""
-    return spark.range(1, numPartitions=1).select(one_row_each(rows))
+    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

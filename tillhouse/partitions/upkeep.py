@@ -35,7 +35,8 @@ def month_sizes(store: Store, table: Table, also: date | None = None) -> DataFra
         .agg(F.count("*").alias("rows"))
     )
     if also:
-        files = stack([files, literal_rows(store.spark, [{"year": also.year, "month": also.month}])])
+        month = {"year": also.year, "month": also.month}
+        files = stack([files, literal_rows(store.spark, [month], "year int, month int")])
     return files.groupBy("year", "month").agg(
         F.zeroifnull(F.sum("rows")).alias("row_count"),
         F.zeroifnull(F.sum("file_size")).alias("size_bytes"),

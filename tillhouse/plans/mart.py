@@ -15,6 +15,7 @@ Every view has the additive columns ``AMOUNTS`` and ``lines``, so the aggregates
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tillhouse.operators.joins import found_in, lookup
 from tillhouse.plans.hierarchy import classify
 from tillhouse.sources.order_system import OrderSystem, TableReader
 from tillhouse.sources.schemas import CATEGORY, CUSTOMER, LINE, ORDER, PRODUCT, RETURN, SUBCATEGORY
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Store
 from tillhouse.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_RETURN, FACT_SALES, RUN_LOG
 
@@ -42,12 +44,6 @@ CUSTOMER_ATTRIBUTES = (
 )
 
 
-def open_mart(spark: SparkSession, location: str) -> "Mart":
-    """The sales at a location: a loaded warehouse, or else the order system's tables."""
-    store = Store(spark, location)
-    return StarMart(store) if store.has(RUN_LOG) else SourceMart(OrderSystem(spark, location))
-
-
 class Mart(ABC):
     """The views that reports are written against."""
 
@@ -186,6 +182,35 @@ class StarMart(Mart):
         return sales
 
 
+class SharedStarMart(StarMart):
+    """For running many reports at once: totals are computed for the first and saved for the rest."""
+
+    def __init__(self, tables: TableReader, scratch: Scratch):
+        super().__init__(tables)
+        self._scratch = scratch
+        self._totals: dict[tuple[str, ...], DataFrame] = {}
+        self._locks: dict[tuple[str, ...], Lock] = {}
+
+    def _add_up(self, dimension_key: str, keys: Sequence[str]) -> DataFrame:
+        grain = (dimension_key, *keys)
+        with self._locks.setdefault(grain, Lock()):
+            if grain not in self._totals:
+                self._totals[grain] = self._scratch.save(super()._add_up(dimension_key, keys))
+        return self._totals[grain]
+
+
+# What a report runs on: a warehouse's folder, the order system's folder, or an open mart.
+Location = str | Mart
+
+
+def open_mart(spark: SparkSession, location: Location) -> Mart:
+    """The sales at a location. A folder with a run log is a warehouse."""
+    if isinstance(location, Mart):
+        return location
+    store = Store(spark, location)
+    return StarMart(store) if store.has(RUN_LOG) else SourceMart(OrderSystem(spark, location))
+
+
 def _among(attributes: Sequence[str], offered: Sequence[str]) -> list[str]:
     return [name for name in attributes if name in offered]
 

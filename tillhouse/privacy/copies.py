@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import TOTAL
 from tillhouse.operators.frames import stack
-from tillhouse.plans.mart import open_mart
+from tillhouse.plans.mart import Location, open_mart
 from tillhouse.privacy.policy import (
     AMOUNTS,
     CONTACT,
@@ -25,13 +25,13 @@ from tillhouse.sources.scratch import Scratch, new_folder
 NAME_LEVELS = {"name_partial": "name", "name_full": "name_full", "name_show_last": "name_show_last"}
 
 
-def role_folder(export_dir: str, role: str) -> str:
-    """Where a role's files go, so that access can be granted folder by folder."""
-    return f"{export_dir}/{role.lower().replace(' ', '_')}"
+def role_folder(role: str) -> str:
+    """The name of the folder for a role's files, so that access can be granted folder by folder."""
+    return role.lower().replace(" ", "_")
 
 
 def masked_customer_export(
-    spark: SparkSession, location: str, export_dir: str | None = None
+    spark: SparkSession, location: Location, export_dir: str | None = None
 ) -> DataFrame:
     """Export the sales per customer as CSV for each role; return what the files hold."""
     export_dir = export_dir or new_folder(spark, "customer-export")
@@ -45,7 +45,7 @@ def masked_customer_export(
             F.col("profit").cast(TOTAL).alias("total_profit"),
         )
     )
-    folders = {role: role_folder(export_dir, role) for role in ROLE_MASKS}
+    folders = {role: f"{export_dir}/{role_folder(role)}" for role in ROLE_MASKS}
     with Scratch(spark) as scratch:
         totals = scratch.save(totals)
         exports = {

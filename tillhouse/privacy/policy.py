@@ -31,11 +31,8 @@ SENSITIVE_COLUMNS = IDENTITY | CONTACT | AMOUNTS
 
 # What each user role must not see. Business figures are never hidden from a role.
 DEFAULT_ROLE = "Sales Associate"
-ROLE_MASKS: dict[str, Mapping[str, str]] = {
-    DEFAULT_ROLE: {},
-    "Store Manager": IDENTITY,
-    "Executive": {},
-}
+MASKED_ROLE = "Store Manager"
+ROLE_MASKS = {DEFAULT_ROLE: {}, MASKED_ROLE: IDENTITY, "Executive": {}}
 
 
 def default_mapping(table: Table) -> dict[str, str]:
@@ -63,6 +60,12 @@ def hidden_from(role: str, columns: list[str]) -> dict[str, str]:
     return {name: rule for name, rule in ROLE_MASKS[role].items() if name in columns}
 
 
+def is_masked_role(role: Column) -> Column:
+    """Whether a user gets masked results. No role is the default one; an unknown one is masked."""
+    trusted = [name for name, masks in ROLE_MASKS.items() if not masks]
+    return ~F.coalesce(role, F.lit(DEFAULT_ROLE)).isin(trusted)
+
+
 def mask_for_role(rows: DataFrame, role: str) -> DataFrame:
     """A result as the role may see it. Nulls stay null, since they give nothing away."""
     return rows.withColumns(

@@ -67,7 +67,7 @@ def column_profile_approx(
         cells.append(_of_table(table, pairs).withColumn("is_row", F.lit(True)))
         columns += [{"table_name": table.name, "column_name": name} for name in others]
     return (
-        stack([*cells, literal_rows(spark, columns)])
+        stack([*cells, literal_rows(spark, columns, "table_name string, column_name string")])
         .groupBy("table_name", "column_name")
         .agg(
             F.count("is_row").alias("row_count"),

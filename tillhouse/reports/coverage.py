@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows, one_row_each, side_by_side, stack
 from tillhouse.plans import measures as m
-from tillhouse.plans.mart import open_mart
+from tillhouse.plans.mart import Location, open_mart
 
 # The years that the stored questions ask about by name.
 ASKED_YEARS = (2014, 2020, 2025)
 
 
-def sales_totals(spark: SparkSession, location: str) -> DataFrame:
+def sales_totals(spark: SparkSession, location: Location) -> DataFrame:
     """Total revenue, the number and mean value of sales, and the period that they cover."""
     sales = open_mart(spark, location).sales()
     days = sales.groupBy("ship_date").agg(
@@ -31,13 +31,13 @@ def sales_totals(spark: SparkSession, location: str) -> DataFrame:
 
 
 def year_coverage(
-    spark: SparkSession, location: str, asked_years: Sequence[int] = ASKED_YEARS
+    spark: SparkSession, location: Location, asked_years: Sequence[int] = ASKED_YEARS
 ) -> DataFrame:
     """Each year's sales and date range. An asked year gets its row even without any sale."""
     sales = open_mart(spark, location).sales()
-    placeholders = [literal_rows(spark, [{"year": year}]) for year in asked_years]
+    placeholders = literal_rows(spark, [{"year": year} for year in asked_years], "year int")
     return (
-        stack([sales, *placeholders])
+        stack([sales, placeholders])
         .groupBy("year")
         .agg(
             m.sale_count(),
@@ -49,7 +49,7 @@ def year_coverage(
     )
 
 
-def warehouse_overview(spark: SparkSession, location: str) -> DataFrame:
+def warehouse_overview(spark: SparkSession, location: Location) -> DataFrame:
     """What the warehouse holds, as a labelled list.
 
     'Total' customers and products are those with a sale; 'Unique' ones are all that are known.
@@ -74,7 +74,7 @@ def warehouse_overview(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def dimension_values(spark: SparkSession, location: str) -> DataFrame:
+def dimension_values(spark: SparkSession, location: Location) -> DataFrame:
     """The categories that products lie in and the regions that customers live in."""
     mart = open_mart(spark, location)
     members = {

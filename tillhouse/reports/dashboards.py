@@ -16,7 +16,7 @@ from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.joins import found_in, lookup
 from tillhouse.operators.ranking import leader, top
 from tillhouse.plans import measures as m
-from tillhouse.plans.mart import open_mart
+from tillhouse.plans.mart import Location, open_mart
 from tillhouse.sources.order_system import OrderSystem
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, RETURN
 from tillhouse.sources.scratch import Scratch
@@ -24,7 +24,7 @@ from tillhouse.sources.scratch import Scratch
 CARD_WIDTH = 15
 
 
-def manager_dashboard(spark: SparkSession, location: str) -> DataFrame:
+def manager_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     """The store manager's headline figures: sales, return rate, top product and active regions.
 
     The return rate is the number of returns per 100 sales. Each region counts as one active store.

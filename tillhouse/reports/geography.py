@@ -6,17 +6,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import percent, rounded_percent, total
 from tillhouse.operators.ranking import top
 from tillhouse.plans import measures as m
-from tillhouse.plans.mart import open_mart
+from tillhouse.plans.mart import Location, open_mart
 
 # Compares text without regard to case and accents. Spaces still count.
 FOLDED = "UNICODE_CI_AI"
 
 
-def _buyers_by(spark: SparkSession, location: str, *attributes: str) -> GroupedData:
+def _buyers_by(spark: SparkSession, location: Location, *attributes: str) -> GroupedData:
     return open_mart(spark, location).customer_totals().groupBy(*attributes)
 
 
-def region_sales(spark: SparkSession, location: str) -> DataFrame:
+def region_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Sales, buyers, profit and margin of each customer region."""
     return _buyers_by(spark, location, "region").agg(
         m.sale_count(),
@@ -29,7 +29,7 @@ def region_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def country_sales(spark: SparkSession, location: str) -> DataFrame:
+def country_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Buyers, sales and units of each customer country."""
     return _buyers_by(spark, location, "country").agg(
         m.unique_customers(),
@@ -40,7 +40,7 @@ def country_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def state_region_sales(spark: SparkSession, location: str) -> DataFrame:
+def state_region_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Buyers, sales and margin by state and region; states that share a name add up."""
     return _buyers_by(spark, location, "state", "region").agg(
         m.unique_customers(),
@@ -51,12 +51,12 @@ def state_region_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def region_country_sales(spark: SparkSession, location: str) -> DataFrame:
+def region_country_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Sales and profit by region and country."""
     return _buyers_by(spark, location, "region", "country").agg(m.total_sales(), m.total_profit())
 
 
-def segment_region_sales(spark: SparkSession, location: str) -> DataFrame:
+def segment_region_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Buyers, sales and margin by customer segment and region."""
     return _buyers_by(spark, location, "segment_name", "region").agg(
         m.unique_customers(),
@@ -67,7 +67,7 @@ def segment_region_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def top_cities(spark: SparkSession, location: str, count: int = 20) -> DataFrame:
+def top_cities(spark: SparkSession, location: Location, count: int = 20) -> DataFrame:
     """The cities whose customers spend most."""
     cities = _buyers_by(spark, location, "city", "country").agg(
         m.unique_customers(),
@@ -78,7 +78,7 @@ def top_cities(spark: SparkSession, location: str, count: int = 20) -> DataFrame
     return top(cities, count, F.desc("total_sales"), "city", "country")
 
 
-def city_sales_folded(spark: SparkSession, location: str) -> DataFrame:
+def city_sales_folded(spark: SparkSession, location: Location) -> DataFrame:
     """Sales per city, where spellings that differ only in case or accents are one city.
 
     A city is shown under its smallest spelling, and ``spellings`` says how many are in use. The
@@ -103,7 +103,7 @@ def city_sales_folded(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def shipping_by_region(spark: SparkSession, location: str) -> DataFrame:
+def shipping_by_region(spark: SparkSession, location: Location) -> DataFrame:
     """What shipping costs each region, and the margin that is left after paying for it."""
     sales, profit, shipping = total("sales"), total("profit"), total("shipping_cost")
     return _buyers_by(spark, location, "region").agg(
@@ -118,7 +118,7 @@ def shipping_by_region(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def region_drilldown(spark: SparkSession, location: str, region: str = "West") -> DataFrame:
+def region_drilldown(spark: SparkSession, location: Location, region: str = "West") -> DataFrame:
     """The categories and subcategories that drive one region's sales.
 
     ``category_share_pct`` is the category's share of the region, and ``region_share_pct`` the

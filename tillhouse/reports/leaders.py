@@ -8,11 +8,11 @@ from tillhouse.functions.money import percent, total
 from tillhouse.operators.frames import one_row_each
 from tillhouse.operators.ranking import leader, top
 from tillhouse.plans import measures as m
-from tillhouse.plans.mart import open_mart
+from tillhouse.plans.mart import Location, open_mart
 from tillhouse.sources.scratch import Scratch
 
 
-def yearly_leaders(spark: SparkSession, location: str) -> DataFrame:
+def yearly_leaders(spark: SparkSession, location: Location) -> DataFrame:
     """Each year's top customer and top product, with their share of that year's sales."""
     sales = open_mart(spark, location).sales("customer_id", "product_name")
     contenders = one_row_each(
@@ -35,7 +35,7 @@ def yearly_leaders(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def top_customers_masked(spark: SparkSession, location: str, count: int = 5) -> DataFrame:
+def top_customers_masked(spark: SparkSession, location: Location, count: int = 5) -> DataFrame:
     """The biggest customers as a store manager may see them, with their preferred category."""
     mart = open_mart(spark, location)
     # The ranking and the grand total both come from these rows; saving them spares a second pass.
@@ -56,7 +56,7 @@ def top_customers_masked(spark: SparkSession, location: str, count: int = 5) ->
     )
 
 
-def top_customer_mix(spark: SparkSession, location: str) -> DataFrame:
+def top_customer_mix(spark: SparkSession, location: Location) -> DataFrame:
     """What the biggest customer buys, by category and subcategory.
 
     Every customer's mix, at most one entry per subcategory, is built in the same pass that finds

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TOTAL, rounded_ratio, total
 from tillhouse.operators.ranking import top, top_per_group
 from tillhouse.plans import measures as m
-from tillhouse.plans.mart import open_mart
+from tillhouse.plans.mart import Location, open_mart
 
 
-def _products_by(spark: SparkSession, location: str, *attributes: str) -> GroupedData:
+def _products_by(spark: SparkSession, location: Location, *attributes: str) -> GroupedData:
     return open_mart(spark, location).product_totals(*attributes).groupBy(*attributes)
 
 
-def category_sales(spark: SparkSession, location: str) -> DataFrame:
+def category_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Sales, units and price per unit of each product category."""
     return _products_by(spark, location, "category_name").agg(
         m.sale_count(),
@@ -24,14 +24,14 @@ def category_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def subcategory_margin(spark: SparkSession, location: str) -> DataFrame:
+def subcategory_margin(spark: SparkSession, location: Location) -> DataFrame:
     """The margin of each subcategory name, across the categories that use it."""
     return _products_by(spark, location, "subcategory_name").agg(
         m.total_sales(), m.total_profit(), m.profit_margin_pct()
     )
 
 
-def subcategory_profit(spark: SparkSession, location: str) -> DataFrame:
+def subcategory_profit(spark: SparkSession, location: Location) -> DataFrame:
     """Units, revenue and profit along the hierarchy of categories and subcategories."""
     return _products_by(spark, location, "category_name", "subcategory_name").agg(
         m.sale_count(),
@@ -43,14 +43,14 @@ def subcategory_profit(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def product_performance(spark: SparkSession, location: str) -> DataFrame:
+def product_performance(spark: SparkSession, location: Location) -> DataFrame:
     """Revenue, profit and units of every product that was sold."""
     return _products_by(spark, location, "product_name").agg(
         m.total_sales(), m.total_profit(), m.total_units()
     )
 
 
-def top_products(spark: SparkSession, location: str, count: int = 10) -> DataFrame:
+def top_products(spark: SparkSession, location: Location, count: int = 10) -> DataFrame:
     """The best-selling products by revenue."""
     products = _products_by(spark, location, "product_name", "category_name").agg(
         m.total_sales(), m.total_units(), m.total_profit()
@@ -58,21 +58,21 @@ def top_products(spark: SparkSession, location: str, count: int = 10) -> DataFra
     return top(products, count, F.desc("total_sales"), "product_name", "category_name")
 
 
-def product_profit_by_region(spark: SparkSession, location: str) -> DataFrame:
+def product_profit_by_region(spark: SparkSession, location: Location) -> DataFrame:
     """The profit of every product in every customer region."""
     return _products_by(spark, location, "region", "product_name").agg(
         m.total_profit(), m.total_sales(), m.sale_count()
     )
 
 
-def top_products_per_region(spark: SparkSession, location: str, count: int = 5) -> DataFrame:
+def top_products_per_region(spark: SparkSession, location: Location, count: int = 5) -> DataFrame:
     """The most profitable products of each customer region."""
     products = product_profit_by_region(spark, location)
     best = top_per_group(products, "region", count, F.desc("total_profit"), "product_name")
     return best.select("region", "position", *products.drop("region").columns)
 
 
-def top_margin_combinations(spark: SparkSession, location: str, count: int = 20) -> DataFrame:
+def top_margin_combinations(spark: SparkSession, location: Location, count: int = 20) -> DataFrame:
     """The combinations of category, product and region with the best margin, however small."""
     keys = ("category_name", "product_name", "region")
     combinations = _products_by(spark, location, *keys).agg(
@@ -81,7 +81,7 @@ def top_margin_combinations(spark: SparkSession, location: str, count: int = 20)
     return top(combinations, count, F.desc_nulls_last("profit_margin_pct"), *keys)
 
 
-def shipping_by_category(spark: SparkSession, location: str) -> DataFrame:
+def shipping_by_category(spark: SparkSession, location: Location) -> DataFrame:
     """Each category's shipping costs, and its profit before and after them."""
     return _products_by(spark, location, "category_name").agg(
         m.sale_count(),
@@ -94,7 +94,7 @@ def shipping_by_category(spark: SparkSession, location: str) -> DataFrame:
 
 
 def category_drilldown(
-    spark: SparkSession, location: str, category: str = "Technology"
+    spark: SparkSession, location: Location, category: str = "Technology"
 ) -> DataFrame:
     """Revenue, units and margin of each product of one category.
 
@@ -115,7 +115,7 @@ def category_drilldown(
     )
 
 
-def discount_impact(spark: SparkSession, location: str) -> DataFrame:
+def discount_impact(spark: SparkSession, location: Location) -> DataFrame:
     """How the depth of the discount bears on profit."""
     percent_off = F.col("discount") * 100
     discount_range = (

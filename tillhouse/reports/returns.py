@@ -11,18 +11,18 @@ from tillhouse.functions.money import rounded_percent, total
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import top
 from tillhouse.plans import measures as m
-from tillhouse.plans.mart import Mart, open_mart
+from tillhouse.plans.mart import Location, Mart, open_mart
 
 PRODUCT_GROUP = ("product_name", "category_name")
 
 
-def return_rate_by_region(spark: SparkSession, location: str) -> DataFrame:
+def return_rate_by_region(spark: SparkSession, location: Location) -> DataFrame:
     """The share of sales that came back, in each customer region."""
     sales = open_mart(spark, location).customer_totals("order_returns")
     return sales.groupBy("region").agg(m.sale_count(), m.returned_sales(), m.return_rate_pct())
 
 
-def return_rate_by_category(spark: SparkSession, location: str) -> DataFrame:
+def return_rate_by_category(spark: SparkSession, location: Location) -> DataFrame:
     """The share of sales that came back, in each product category."""
     sales = open_mart(spark, location).product_totals("category_name", "order_returns")
     return sales.groupBy("category_name").agg(
@@ -30,7 +30,7 @@ def return_rate_by_category(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def returns_by_status(spark: SparkSession, location: str) -> DataFrame:
+def returns_by_status(spark: SparkSession, location: Location) -> DataFrame:
     """Returns and the sales value behind them; an order counts once under each of its statuses."""
     orders = _returned_orders(open_mart(spark, location), "return_status")
     return orders.groupBy("return_status").agg(
@@ -40,7 +40,7 @@ def returns_by_status(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def returns_by_status_region(spark: SparkSession, location: str) -> DataFrame:
+def returns_by_status_region(spark: SparkSession, location: Location) -> DataFrame:
     """Returns, affected customers and lost profit by status and the region that handled them."""
     mart = open_mart(spark, location)
     orders = _returned_orders(mart, "return_status", "return_region")
@@ -52,7 +52,7 @@ def returns_by_status_region(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def most_returned_products(spark: SparkSession, location: str, count: int = 10) -> DataFrame:
+def most_returned_products(spark: SparkSession, location: Location, count: int = 10) -> DataFrame:
     """The products that come back most often."""
     sales = open_mart(spark, location).returned_sales(*PRODUCT_GROUP)
     products = (
@@ -67,7 +67,7 @@ def most_returned_products(spark: SparkSession, location: str, count: int = 10)
     return top(products, count, F.desc("return_count"), *PRODUCT_GROUP)
 
 
-def product_return_risk(spark: SparkSession, location: str) -> DataFrame:
+def product_return_risk(spark: SparkSession, location: Location) -> DataFrame:
     """Revenue and profit beside return counts and rates, to spot underperforming products.
 
     ``return_rate_pct`` counts a sale once however often it came back; ``returns_per_100_sales``
@@ -90,7 +90,7 @@ def product_return_risk(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def returns_by_product_status(spark: SparkSession, location: str) -> DataFrame:
+def returns_by_product_status(spark: SparkSession, location: Location) -> DataFrame:
     """Which products are being returned, and in what status. Here a sale counts once per return."""
     mart = open_mart(spark, location)
     returns = _count_returns(mart, "return_status")

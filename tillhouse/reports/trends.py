@@ -7,10 +7,10 @@ from tillhouse.functions.dates import iso_weekday
 from tillhouse.functions.money import TOTAL, rounded_percent
 from tillhouse.operators.frames import one_row_each
 from tillhouse.plans import measures as m
-from tillhouse.plans.mart import AMOUNTS, open_mart
+from tillhouse.plans.mart import AMOUNTS, Location, open_mart
 
 
-def daily_sales(spark: SparkSession, location: str) -> DataFrame:
+def daily_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Sales and profit of every day that has a sale."""
     sales = open_mart(spark, location).sales()
     return sales.groupBy(F.col("ship_date").alias("full_date")).agg(
@@ -18,7 +18,7 @@ def daily_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def monthly_trend(spark: SparkSession, location: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, location: Location) -> DataFrame:
     """Buyers, sales, units, profit and margin month by month."""
     mart = open_mart(spark, location)
     return (
@@ -36,7 +36,7 @@ def monthly_trend(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def calendar_sales(spark: SparkSession, location: str) -> DataFrame:
+def calendar_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Sales by weekday (1 is Monday), by day of the month and by month, over all years."""
     sales = open_mart(spark, location).sales()
     slots = _in_cycles(sales, ("weekday", "day_of_month", "month"))
@@ -45,7 +45,7 @@ def calendar_sales(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def day_region_sales(spark: SparkSession, location: str) -> DataFrame:
+def day_region_sales(spark: SparkSession, location: Location) -> DataFrame:
     """Each region's sales by weekday (1 is Monday) and by day of the month."""
     sales = open_mart(spark, location).sales("region")
     slots = _in_cycles(sales, ("weekday", "day_of_month"), "region")
@@ -70,7 +70,7 @@ def _in_cycles(sales: DataFrame, cycles: tuple[str, ...], *keys: str) -> DataFra
     return days.select("*", one_row_each({"cycle": name, "slot": slot_of[name]} for name in cycles))
 
 
-def region_profit_growth(spark: SparkSession, location: str) -> DataFrame:
+def region_profit_growth(spark: SparkSession, location: Location) -> DataFrame:
     """Each region's monthly profit against the calendar month just before.
 
     After a month without sales there is nothing to compare with; an older month is never used.
@@ -87,7 +87,7 @@ def region_profit_growth(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_unique_customers(
-    spark: SparkSession, location: str, relative_error: float = 0.02
+    spark: SparkSession, location: Location, relative_error: float = 0.02
 ) -> DataFrame:
     """Estimated buyers and products per region and month, beside exact sales.
 

@@ -41,12 +41,16 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._folder.remove()
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def new_path(self) -> str:
+        """An unused path inside the working space."""
+        return f"{self._folder.path}/{uuid4().hex}"
+
+    def save(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
         """Compute the rows once and read them back, which cuts their lineage.
 
-        They are written as Parquet, so later steps read only the columns that they use and Spark
-        knows the true size when it decides on a broadcast.
+        They are written as Parquet, so later steps read only the columns, and the values of
+        ``split_by``, that they use, and Spark knows the true size when it decides on a broadcast.
         """
-        path = f"{self._folder.path}/{uuid4().hex}"
-        rows.write.parquet(path)
+        path = self.new_path()
+        rows.write.parquet(path, partitionBy=split_by)
         return self.spark.read.schema(rows.schema).parquet(path)

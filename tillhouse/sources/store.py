@@ -7,6 +7,7 @@ what another may be reading. A store takes one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -140,6 +141,10 @@ class Store:
         rows.write.save(path, table.file_format, partitionBy=["year", "month"], **options)
         return self._month_folders(table.name, batch)
 
+    def _rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame) -> list[str]:
+        """All of the table's folders once the rows have been written in place of some."""
+        return sorted(set(self.folders(table)).difference(folders)) + self._write(table, rows)
+
     def _month_folders(self, name: str, batch: str) -> list[str]:
         path = f"{self.root}/{name}/{batch}"
         return [
@@ -163,7 +168,7 @@ class Transaction:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        self._add(table, lambda: self._store.folders(table) + self._store._write(table, rows))
+        self._add(table, lambda: self._store._rewrite(table, [], rows))
 
     def upsert(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Insert the rows in place of stored ones with the same key; delete the keys of ``remove``.
@@ -178,11 +183,18 @@ class Transaction:
         def write() -> list[str]:
             stale = store._folders_holding(table, keys)
             kept = store._scan(table, stale).join(keys, list(table.key), "left_anti")
-            fresh = store._write(table, table.conform(kept).unionByName(table.conform(rows)))
-            return sorted(set(store.folders(table)).difference(stale)) + fresh
+            return store._rewrite(table, stale, table.conform(kept).union(table.conform(rows)))
 
         self._add(table, write)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite as one batch the months, or the unsplit table, that lie in several folders."""
+        store = self._store
+        places = {folder: folder.partition("/")[2] for folder in store.folders(table)}
+        pieces = Counter(places.values())
+        if split := [folder for folder, place in places.items() if pieces[place] > 1]:
+            self._add(table, lambda: store._rewrite(table, split, store._scan(table, split)))
+
     def drop_months(self, table: Table, months: Collection[date]) -> None:
         """Take whole months, named by their first days, out of a monthly table."""
         kept = [folder for folder in self._store.folders(table) if _month_of(folder) not in months]

@@ -1,16 +1,35 @@
 """The change feed: each change carries whole new versions of source rows, one struct per table."""
 
+from collections.abc import Collection
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import one_row_each
-from tillhouse.sources.schemas import CHANGE_COLUMNS, Table
+from tillhouse.sources.schemas import CHANGE_COLUMNS, LINE, Table
 from tillhouse.warehouse.schema import VERSION
 
 
-def only_changes_to(table: Table, changes: DataFrame) -> DataFrame:
+def versioned(table: Table) -> Table:
+    """A source table in the form of :func:`changed_rows`: its values, stamp and change id."""
+    columns = {name: table.columns[name] for name in table.business_columns}
+    return replace(table, columns=columns | VERSION)
+
+
+def row_identity(table: Table) -> list[Column]:
+    """``table_name``, ``record_id`` and, for a line, ``product_id``: a row of any source table."""
+    product_id = F.col("product_id") if table is LINE else F.lit(None).cast("string")
+    return [
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key[0]).alias("record_id"),
+        product_id.alias("product_id"),
+    ]
+
+
+def only_changes_to(tables: Collection[Table], changes: DataFrame) -> DataFrame:
     """The feed without the structs of all other tables."""
-    return changes.select(*VERSION, CHANGE_COLUMNS[table])
+    return changes.drop(*(name for table, name in CHANGE_COLUMNS.items() if table not in tables))
 
 
 def changed_tables(changes: DataFrame) -> list[Table]:

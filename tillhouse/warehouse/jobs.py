@@ -28,7 +28,7 @@ from tillhouse.sources.schemas import (
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.store import Store
 from tillhouse.warehouse import phases
-from tillhouse.warehouse.change_feed import only_changes_to
+from tillhouse.warehouse.change_feed import only_changes_to, row_identity
 from tillhouse.warehouse.dimensions import audited, calendar
 from tillhouse.warehouse.extract import Inputs, stamped_after
 from tillhouse.warehouse.load import LoadFailed, Safeguards, run_load
@@ -148,12 +148,7 @@ def cdc_extract(spark: SparkSession, source_dir: str, target_dir: str | None = N
             transaction.replace(table, stamped_after(source.read(table), watermark))
     return stack(
         target.read(table).select(
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key[0]).alias("record_id"),
-            F.col("product_id") if table is LINE else F.lit(None).cast("string").alias("product_id"),
-            "order_id",
-            "tbl_last_dt",
-            stamp(watermark).alias("watermark"),
+            *row_identity(table), "order_id", "tbl_last_dt", stamp(watermark).alias("watermark")
         )
         for table in TRANSACTION_TABLES
     )
@@ -274,7 +269,7 @@ def _load_and_merge(
 ) -> DataFrame:
     source, warehouse_dir = OrderSystem(spark, source_dir), _place(spark, warehouse_dir)
     run_load(Inputs(source, tables=[MIRRORS[dimension]]), warehouse_dir, loaded_at)
-    changes = only_changes_to(MIRRORS[dimension], source.read(CHANGES))
+    changes = only_changes_to([MIRRORS[dimension]], source.read(CHANGES))
     warehouse = run_load(Inputs(source, tables=[], changes=changes), warehouse_dir, merged_at)
     return warehouse.read(dimension)
 

@@ -1,6 +1,5 @@
 """The warehouse's run log: one row per load, which also tells the next load where to continue."""
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -65,5 +64,4 @@ def next_run(warehouse: Store, time: datetime) -> Run:
 def log_row(spark: SparkSession, run: Run, status: str, **values: object) -> DataFrame:
     """The run's row for the log; columns that are not among the ``values`` stay null."""
     record = {"run_id": run.id, "run_timestamp": run.time.isoformat(), "status": status, **values}
-    row = F.from_json(F.lit(json.dumps(record)), RUN_LOG.ddl, {"mode": "FAILFAST"})
-    return literal_rows(spark, [{"row": row}]).select("row.*")
+    return literal_rows(spark, [record], RUN_LOG.ddl)
