@@ -7,6 +7,9 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import write_source
 from tillhouse.session import build_session
+from tillhouse.sources.order_system import OrderSystem
+from tillhouse.warehouse.extract import Inputs
+from tillhouse.warehouse.load import run_load
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +44,13 @@ def empty(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def awkward_warehouse(spark, awkward, tmp_path_factory):
+    """A warehouse loaded from the awkward export, for tests that only read it."""
+    inputs = Inputs(OrderSystem(spark, awkward))
+    return run_load(inputs, str(tmp_path_factory.mktemp("warehouse"))).root
+
+
 @pytest.fixture(params=["shop", "awkward", "empty"])
 def any_source(request):
     return request.getfixturevalue(request.param)

@@ -74,6 +74,11 @@ def test_report_on_the_order_system(spark, any_source, report):
     assert_matches_sql(report(spark, any_source), statement(report), any_source)
 
 
+@pytest.mark.parametrize("report", SALES_REPORTS)
+def test_report_on_the_warehouse(spark, awkward, awkward_warehouse, report):
+    assert_matches_sql(report(spark, awkward_warehouse), statement(report), awkward)
+
+
 def test_estimated_buyers_and_products_are_close(spark, any_source):
     exact = select(
         any_source,

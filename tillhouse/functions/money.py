@@ -33,12 +33,12 @@ def percent(part: Column, whole: Column) -> Column:
 def rounded_ratio(dividend: Column, divisor: Column, places: int = 2) -> Column:
     """The quotient rounded to ``places``, halves away from zero; null for a zero divisor.
 
-    Decimal division rounds by itself, and rounding that again can be a cent off. Cutting the
-    quotient after one more place with an integer division cannot.
+    Decimal division rounds by itself, and rounding that again can be a cent off. So the remainder
+    is taken away first, which leaves a quotient that ends after one more place.
     """
-    cut = F.call_function("div", dividend * 10 ** (places + 1), F.when(divisor != 0, divisor))
-    unit = F.lit(Decimal(1).scaleb(-places - 1))
-    return F.round(cut * unit, places).cast(f"decimal(22,{places})")
+    divisor = F.when(divisor != 0, divisor)
+    remainder = dividend % (divisor * F.lit(Decimal(1).scaleb(-places - 1)))
+    return F.round((dividend - remainder) / divisor, places).cast(f"decimal(22,{places})")
 
 
 def rounded_percent(part: Column, whole: Column, places: int = 2) -> Column:

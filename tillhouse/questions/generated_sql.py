@@ -57,6 +57,8 @@ STATEMENTS_PER_PAGE = 256
 
 # Ways in which a mere SELECT can run code or name something indirectly.
 _FORBIDDEN = re.compile(r"reflect|java_method|\b(transform|map|reduce|identifier)\b|\$\{", re.I)
+# In a plan, a table from any catalog has a qualified name, while the session's own views do not.
+_CATALOG_TABLE = re.compile(r"SubqueryAlias (.*\..*)")
 
 _OUTCOMES = Table(
     "outcomes",
@@ -85,24 +87,21 @@ class ReadOnlyWarehouse:
         self._session.conf.set("spark.sql.runSQLOnFiles", "false")
         self._session.conf.set("spark.sql.crossJoin.enabled", "false")
         warehouse = Store(self._session, warehouse_dir)
-        self._files = set()
         for table, columns in _VISIBLE.items():
-            view = mask_for_role(warehouse.read(table).select(*columns), role)
-            view.createTempView(table.name)
-            self._files.update(view.inputFiles())
+            mask_for_role(warehouse.read(table).select(*columns), role).createTempView(table.name)
 
     def query(self, statement: str) -> DataFrame:
         """The statement's result, not yet computed; raise :class:`Refused` if it is not allowed."""
         if forbidden := _FORBIDDEN.search(statement):
             raise Refused(f"{forbidden[0]} is not allowed")
+        # Only a query can stand in a FROM clause, so Spark's parser turns every command away.
+        wrapped = f"SELECT * FROM (\n{statement}\n)"
         try:
-            # Only a query can stand in a FROM clause, so Spark's parser turns every command away.
-            result = self._session.sql(f"SELECT * FROM (\n{statement}\n)")
-            outside = set(result.inputFiles()) - self._files
+            result = self._session.sql(wrapped)
         except AnalysisException as error:
             raise Refused(_first_line(error)) from error
-        if outside:
-            raise Refused("the statement reads a table outside the star schema")
+        if table := _CATALOG_TABLE.search(self._session.sql(f"EXPLAIN EXTENDED {wrapped}").first()[0]):
+            raise Refused(f"{table[1]} is outside the star schema")
         return result
 
 

@@ -10,15 +10,19 @@ NO_RESULTS = "No results found"
 
 
 def insight(value: str | None) -> Column:
-    """Aggregate: range and mean of a numeric column, or just the number of rows without one."""
+    """Aggregate: range and mean of a numeric column.
+
+    Without such a column, or if it holds values like NaN, only the number of rows is given.
+    """
     rows = F.count("*")
     text = F.format_string("Retrieved %s rows", rows)
     if value:
-        number = F.col(value).cast("decimal(26,6)")
-        mean = rounded_ratio(F.sum(number).cast("decimal(30,6)"), F.count(number))
+        number = F.col(value).try_cast("decimal(26,6)")
+        numbers = F.count(number)
+        mean = rounded_ratio(F.sum(number), numbers)
         figures = (to_cents(F.min(number)), to_cents(F.max(number)), mean, rows)
         described = F.format_string("Values range: %s to %s, avg: %s. Total rows: %s", *figures)
-        text = F.when(F.count(number) > 0, described).otherwise(text)
+        text = F.when((numbers > 0) & (numbers == F.count(value)), described).otherwise(text)
     return F.when(rows > 0, text).otherwise(NO_RESULTS).alias("insight")
 
 
