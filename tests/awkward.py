@@ -15,13 +15,13 @@ NAMES = [
     "ona pell",
     " Ona  Pell ",
     "",
-    "  ",
+    " \u00a0",
     "X",
     'Bo "Q" Lee, Jr.',
     "Tab\tBack\\slash",
     "Two\r\nLines",
     "𠮷田 花子",
-    "éva b\u0085c",
+    "éva\u2003b\u0085c",
 ]
 PRODUCT_NAMES = ['Urn 24"', "Lamp, Green", " Lamp", "Lamp", "A very long name of a chair", "Écru"]
 CITIES = ["Velora", "VELORA", "Vélörá", "Velora ", "Osk"]
@@ -48,7 +48,7 @@ STAMPS = [
 ]
 CONTACTS = [None, "", " ", "cash", "123", "1234", "555-0100", "000-00-0000", "0000 0000 0000 1234"]
 CONTACTS += ["00000000012", "٣٣٣٣٣ 12"]
-EMAILS = [None, "", " ", "none", "@x.example", "a@x.example", " 𠮷ab@c@x.example "]
+EMAILS = [None, "", " ", "none", "@x.example", "a@x.example", " 𠮷ab@c@x.example\u00a0"]
 QUESTION_WORDS = "Total SALES by region regions profit per city returns) topmost top it's ? why"
 TEMPLATES = ["sales:region", "profit:customer_name", "quantity:category_name", "sales:store", ""]
 
@@ -114,7 +114,8 @@ class _Maker:
         return product(product_id, **values, tbl_last_dt=self.pick(STAMPS))
 
     def order(self, order_id):
-        values = {"order_date": self.pick(DAYS), "order_priority": self.pick(["High", "Low", "low"])}
+        priority = self.pick(["High", "Low", "low"])
+        values = {"order_date": self.pick(DAYS), "order_priority": priority}
         return order(order_id, self.id("C", 24), **values, tbl_last_dt=self.pick(STAMPS))
 
     def line(self, order_id, product_id):
@@ -186,7 +187,7 @@ class _Maker:
             "entry_id": entry_id,
             "submitted_at": self.pick(STAMPS),
             "form_kind": self.pick(["order", "line", "line", "return", "Order"]),
-            "customer_name": self.pick([None, "New Name", "new", " ", *NAMES]),
+            "customer_name": self.pick([None, "New Name", "new", "\u00a0", *NAMES]),
             "segment_name": self.pick([None, "Consumer"]),
             "market": self.pick([None, "Home"]),
             "region": self.pick([None, "Central", "South", *REGIONS]),
@@ -194,7 +195,7 @@ class _Maker:
             "order_date": self.pick([None, *DAYS]),
             **{name: self.pick(CONTACTS) for name in ("phone", "credit_card", "ssn")},
             "email": self.pick(EMAILS),
-            "order_id": self.pick([None, " ", f" {order_id}\t", *[order_id] * 6]),
+            "order_id": self.pick([None, " ", f"\u00a0{order_id}\t", *[order_id] * 6]),
             "product_name": self.pick([None, "\n", "New Lamp", " New Lamp ", *PRODUCT_NAMES]),
             "subcategory_id": self.pick([None, "S1", "S9"]),
             "quantity": self.pick([None, 2]),
@@ -208,7 +209,7 @@ class _Maker:
 
     def question(self, question_id):
         words = self.random.choices(QUESTION_WORDS.split(), k=self.random.randrange(5))
-        text = self.pick([" ", " ", ",\n"]).join(words)
+        text = self.pick([" ", "\u00a0", ",\n"]).join(words)
         return {
             "question_id": question_id,
             "asked_at": self.pick(STAMPS),

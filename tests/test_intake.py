@@ -28,7 +28,11 @@ from tillhouse.sources.order_system import OrderSystem
 from tillhouse.sources.schemas import CUSTOMER, FORMS, LINE, ORDER, PRODUCT, RETURN, UPLOADS
 
 RUN_AT = datetime(2026, 2, 1, 12, 30)
-KNOWN = {CUSTOMER: [customer("C1")], PRODUCT: [product("P1"), product("P2")], ORDER: [order("O1", "C1")]}
+KNOWN = {
+    CUSTOMER: [customer("C1")],
+    PRODUCT: [product("P1"), product("P2")],
+    ORDER: [order("O1", "C1")],
+}
 
 
 def upload(file_id, kind, *texts):
@@ -102,7 +106,8 @@ def test_a_rejected_line_founds_no_order(spark, tmp_path):
     statuses = [status for _, status in rows_of(receipts, "line_no", "status")]
     assert statuses == "unknown_product unknown_customer bad_value loaded loaded duplicate".split()
     orders = added(spark, tmp_path / "copy", ORDER)
-    assert rows_of(orders, *ORDER.business_columns) == [("N1", date(2025, 3, 4), 'Say "when"', "C1")]
+    founded = ("N1", date(2025, 3, 4), 'Say "when"', "C1")
+    assert rows_of(orders, *ORDER.business_columns) == [founded]
     assert rows_of(added(spark, tmp_path / "copy", LINE), "product_id", "discount", "profit") == [
         ("P1", Decimal("0.00"), Decimal("0.00")),
         ("P2", Decimal("0.11"), Decimal("1163.49")),
@@ -147,9 +152,11 @@ def test_new_ids_repeat_on_a_rerun_and_avoid_taken_ones(spark, tmp_path):
 
 def test_forms_with_one_new_name_share_one_new_row(spark, tmp_path):
     sale = {"order_id": " O1 ", "sales": Decimal("80.00"), "discount": Decimal("25.00")}
+    too_much = {"sales": Decimal("9999999999.00"), "discount": Decimal("900.00")}
     entries = [
         form(1, "order", customer_name="Bo Lee", region="East", order_date=date(2026, 1, 2)),
         form(2, "order", customer_name="Bo Lee", region="West", order_date=date(2026, 1, 3)),
+        form(0, "line", product_name="Kite", **sale | too_much),
         form(3, "line", product_name="Kite", **sale),
         form(4, "line", product_name="Kite ", subcategory_id="S2", **sale),
         form(5, "line", product_name="Yo-yo", **sale | {"order_id": "O9"}),

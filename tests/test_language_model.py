@@ -47,7 +47,8 @@ def test_the_model_sees_masked_answers_and_two_turns_of_history(spark, tmp_path)
     rows = {row.question_id: row for row in narrate_results(spark, source, echo).collect()}
 
     assert rows.keys() == {2, 4, 5}
-    assert rows[2].commentary.startswith("You advise") and rows[2].commentary.endswith("Pell: 10.00")
+    assert rows[2].commentary.startswith("You advise")
+    assert rows[2].commentary.endswith("Ona Pell: 10.00")
     assert "O** P***: 10.00" in rows[4].commentary and "Pell" not in rows[4].commentary
     assert "Earlier question: customer sales\nIts result: Values range" in rows[4].commentary
     assert "thanks" in rows[4].commentary and "hello" not in rows[4].commentary
@@ -116,7 +117,7 @@ def test_queries_may_use_subqueries_and_common_table_expressions(read_only):
     [
         ("First:\n```SQL\nSELECT 1;\n```\nOr:\n```sql\nSELECT 2\n```", "SELECT 1"),
         ("``` SELECT 1", "SELECT 1"),
-        ("With pleasure: with t as (select 1) select * from t; Bye", "with t as (select 1) select * from t"),
+        ("With pleasure: with t as (select 1) from t; Bye", "with t as (select 1) from t"),
         ("No idea.", None),
     ],
 )
@@ -127,7 +128,8 @@ def test_the_statement_is_found_in_the_reply(spark, reply, statement):
 def test_the_http_model_posts_the_prompt(monkeypatch):
     def answer(call, timeout):
         sent = json.loads(call.data)
-        return io.StringIO(json.dumps({"response": f"{call.full_url} {sent['model']} {sent['prompt']}"}))
+        reply = {"response": f"{call.full_url} {sent['model']} {sent['prompt']}"}
+        return io.StringIO(json.dumps(reply))
 
     monkeypatch.setattr(language_model.request, "urlopen", answer)
     model = language_model.http_model("http://model.example/api/generate", "small")

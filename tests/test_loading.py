@@ -106,7 +106,8 @@ def test_orphans_wait_with_their_reason_until_the_parent_arrives(load):
     assert warehouse.read(RUN_LOG).first().issues == {
         "src_order: unknown_customer": 1,
         **{f"src_order_product: unknown_{kind}": 1 for kind in ("product", "customer", "order")},
-        **{f"src_return: {why}": 1 for why in ("missing_order", "unknown_customer", "unknown_order")},
+        "src_return: missing_order": 1,
+        **{f"src_return: unknown_{kind}": 1 for kind in ("customer", "order")},
     }
     assert rows_of(warehouse.read(HELD_LINES), "order_id", "reason") == [
         ("O1", "unknown_product"),
@@ -147,7 +148,8 @@ def test_a_return_moved_during_a_failed_load_reaches_the_facts_with_the_next(spa
     assert (status.success_count, status.watermark) == (1, EARLY)
 
     warehouse = load(SHOP)
-    assert rows_of(described_sales(warehouse), "order_id", "return_id") == [("O1", None), ("O2", "R1")]
+    sales = described_sales(warehouse)
+    assert rows_of(sales, "order_id", "return_id") == [("O1", None), ("O2", "R1")]
     assert rows_of(warehouse.read(FACT_RETURN), "return_id", "order_id") == [("R1", "O2")]
     assert rows_of(warehouse.read(RUN_LOG), "run_id", "status", "records_loaded") == [
         (1, "SUCCESS", 2),
@@ -191,6 +193,11 @@ def test_a_renamed_category_reaches_products_that_did_not_change(load):
     assert rows_of(warehouse.read(DIM_PRODUCT), "product_key", "category_name") == [(1, "Lighting")]
 
 
+def test_a_line_without_profit_gets_an_estimate(load):
+    warehouse = load(SHOP | {LINE: [line("O1", "P1", profit=None, discount=Decimal("0.25"))]})
+    assert rows_of(warehouse.read(FACT_SALES), "profit") == [(Decimal("7.50"),)]
+
+
 def test_too_many_orphans_stop_the_load_before_anything_is_written(spark, load, tmp_path):
     with pytest.raises(LoadFailed, match="2 of 2 rows for fact_sales"):
         load(SHOP | {PRODUCT: []}, safeguards=Safeguards(max_held_share=0.5))

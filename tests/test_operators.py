@@ -26,7 +26,8 @@ AS_IF_LARGE = {
 @pytest.mark.parametrize("order", [(), ("name",)])
 def test_numbers_continue_without_gaps_and_spare_the_given_ones(spark, order):
     given = F.when(F.col("id") % 3 == 0, -F.col("id"))
-    rows = spark.range(3000, numPartitions=7).select(F.md5(F.col("id").cast("string")).alias("name"), given.alias("key"))
+    name = F.md5(F.col("id").cast("string"))
+    rows = spark.range(3000, numPartitions=7).select(name.alias("name"), given.alias("key"))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered, last = number_rows(rows, "key", Scratch(spark), after=10, order=order)
 

@@ -67,7 +67,7 @@ def test_a_month_is_dropped_only_when_confirmed_and_archived(spark, awkward, tmp
     [file] = tmp_path.glob("orders_archive/*/year=2013/month=12/*.csv")
     header, *lines = file.read_text().splitlines()
     assert header == ",".join(ORDERS.columns)
-    assert [(len(lines),)] == select(awkward, "SELECT count(*) FROM src_order WHERE year(order_date) = 2013")
+    assert len(lines) == len(select(awkward, "FROM src_order WHERE year(order_date) = 2013"))
 
 
 def test_lost_rows_are_noticed(spark, awkward, shop, tmp_path):

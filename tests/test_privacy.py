@@ -14,7 +14,7 @@ from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER
 EXAMPLES = [
     (
         masking.mask_name,
-        {"Ona Pell": "O** P***", "Bo": "B*", " a 𠮷田 ": "a 𠮷*", " ": "***", None: "***"},
+        {"Ona Pell": "O** P***", "Bo": "B*", " a\u00a0𠮷田 ": "a 𠮷*", " ": "***", None: "***"},
     ),
     (partial(masking.mask_name, level="full"), {"Ona Pell": "****", "": "***"}),
     (
@@ -23,7 +23,7 @@ EXAMPLES = [
     ),
     (
         masking.mask_postal_code,
-        {"54321": "543**", " XY98ZW ": "XY9***", "543": "***", "5": "*", "": "*****", None: "*****"},
+        {"54321": "543**", " XY98Z ": "XY9**", "543": "***", "5": "*", "": "*****", None: "*****"},
     ),
     (
         masking.mask_phone,
@@ -31,13 +31,16 @@ EXAMPLES = [
     ),
     (
         masking.mask_email,
-        {" ona@a@x.example": "o**@a@x.example", "o@x": "*@x", "@x": "*@x", "no": "***", "": "***@***"},
+        {" ona@a@x.test": "o**@a@x.test", "o@x": "*@x", "@x": "*@x", "no": "***", "": "***@***"},
     ),
     (
         masking.mask_card,
-        {"0000 1111 2222 3333": "****-****-****-3333", "3333": "3333", "333": "***", "03333": "*3333"},
+        {"0000 111122223333": "****-****-****-3333", "3333": "3333", "33": "**", "03333": "*3333"},
+    ),
+    (
+        masking.mask_ssn,
+        {"000-12-3456": "*****3456", "00000001234": "***-**-**12", "123": "***", "": "***-**-****"},
     ),
-    (masking.mask_ssn, {"000-12-3456": "*****3456", "00000001234": "***-**-**12", "": "***-**-****"}),
     (
         masking.mask_amount,
         {Decimal("-8765.43"): "**65.43", Decimal("0.10"): "0.10", 7: "7", 123: "*23", None: ""},
@@ -48,7 +51,7 @@ EXAMPLES = [
 
 @pytest.mark.parametrize(("mask", "examples"), EXAMPLES)
 def test_mask(spark, mask, examples):
-    values = [F.lit(value) if value is not None else F.lit(None).cast("string") for value in examples]
+    values = [F.lit(value).cast("string") if value is None else F.lit(value) for value in examples]
     assert list(spark.range(1).select(*map(mask, values)).first()) == list(examples.values())
 
 
@@ -78,8 +81,9 @@ def test_only_the_store_managers_files_hide_the_customers(spark, awkward, tmp_pa
 
 def test_unknown_columns_and_rules_are_skipped_with_a_warning(spark):
     rows = spark.sql("SELECT 'Ona Pell' AS customer_name, 'Velora' AS city")
+    mapping = {"customer_name": "name", "city": "blur", "fax": "phone"}
     with pytest.warns(UserWarning) as caught:
-        masked = policy.mask_columns(rows, {"customer_name": "name", "city": "blur", "fax": "phone"})
+        masked = policy.mask_columns(rows, mapping)
     assert len(caught) == 2
     assert rows_of(masked) == [("O** P***", "Velora")]
 

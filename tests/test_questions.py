@@ -78,7 +78,10 @@ def test_answers_name_their_exports_and_mask_them_for_managers(spark, shop, tmp_
 @pytest.mark.parametrize(
     ("query", "insight"),
     [
-        ("VALUES ('a', 1.005), ('b', -2)", "Values range: -2.00 to 1.01, avg: -0.50. Total rows: 2"),
+        (
+            "VALUES ('a', 1.005), ('b', -2)",
+            "Values range: -2.00 to 1.01, avg: -0.50. Total rows: 2",
+        ),
         ("VALUES (1e30), (double('NaN'))", "Retrieved 2 rows"),
         ("VALUES ('a'), ('b')", "Retrieved 2 rows"),
         ("SELECT 1 WHERE false", "No results found"),
@@ -93,7 +96,8 @@ def word_soup(tmp_path_factory):
     """Texts of 1 to 60 words, many of them edited copies of others."""
     chance = random.Random(3)
     vocabulary = [f"w{number}" for number in range(150)]
-    texts = [chance.sample(vocabulary, chance.choice([1, 2, 5, 9, 14, 23, 26, 60])) for _ in range(40)]
+    sizes = [1, 2, 5, 9, 14, 23, 26, 60]
+    texts = [chance.sample(vocabulary, chance.choice(sizes)) for _ in range(40)]
     for _ in range(600):
         kept = [word for word in chance.choice(texts) if chance.random() > 0.12]
         texts.append(kept + chance.sample(vocabulary, chance.randrange(4)))
@@ -130,7 +134,8 @@ def test_similar_questions_against_all_pairs(spark, request, data, tolerance):
 
 def test_the_learned_router_is_accurate_on_held_out_examples(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    held_out = classifier.learn_question_router(spark, source, str(tmp_path)).where("split = 'test'")
+    predictions = classifier.learn_question_router(spark, source, str(tmp_path))
+    held_out = predictions.where("split = 'test'")
     right = [row.template == row.predicted_template for row in held_out.collect()]
     [report] = [json.loads(file.read_text()) for file in tmp_path.glob("accuracy/*.json")]
     assert report == {"test_rows": len(right), "accuracy": sum(right) / len(right)}

@@ -87,7 +87,8 @@ def test_estimated_buyers_and_products_are_close(spark, any_source):
                count(DISTINCT customer_id), count(DISTINCT product_id)
         FROM sale GROUP BY ALL""",
     )
-    estimates = {row[:5]: row for row in trends.approx_unique_customers(spark, any_source).collect()}
+    report = trends.approx_unique_customers(spark, any_source)
+    estimates = {row[:5]: row for row in report.collect()}
     assert set(estimates) == {row[:5] for row in exact}
     for row in exact:
         assert estimates[row[:5]][5:] == pytest.approx(row[5:], rel=0.05, abs=1)

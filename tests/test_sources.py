@@ -34,9 +34,9 @@ def test_an_upsert_rewrites_only_the_months_that_held_its_keys(spark, store):
     january, february, march = store.folders(VISITS)
     earlier_reader = store.read(VISITS)
     with store.transaction() as transaction:
-        transaction.upsert(VISITS, visits(spark, (1, 4), (5, 3)), remove=visits(spark, (3, 9)))
+        transaction.upsert(VISITS, visits(spark, (1, 4), (3, 4), (5, 3)))
 
-    assert rows_of(store.read(VISITS), "id", "month") == [(1, 4), (2, 1), (4, 3), (5, 3)]
+    assert rows_of(store.read(VISITS), "id", "month") == [(1, 4), (2, 1), (3, 4), (4, 3), (5, 3)]
     assert march in store.folders(VISITS)
     assert store.unused_folders() == [f"{store.root}/visits/{name}" for name in (january, february)]
     assert earlier_reader.count() == 4
@@ -59,7 +59,8 @@ def test_a_failed_write_publishes_no_table_and_no_property(spark, store):
         transaction.drop_months(VISITS, [date(2025, 1, 1)])
         transaction.append(other, visits(spark, (1, 1)).where("raise_error('boom') IS NULL"))
     reopened = Store(spark, store.root)
-    assert (reopened.read(VISITS).count(), reopened.has(other), reopened.properties) == (4, False, {})
+    assert reopened.read(VISITS).count() == 4
+    assert not reopened.has(other) and not reopened.properties
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, store):

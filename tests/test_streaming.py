@@ -22,7 +22,8 @@ def test_landing(spark, any_source):
 
 def test_customer_dimension(spark, any_source):
     customers = sync.stream_upsert_dim_customer(spark, any_source)
-    assert_matches_sql(customers.drop("customer_key"), sql.CURRENT_CUSTOMERS_WITHOUT_KEYS, any_source)
+    without_keys = customers.drop("customer_key")
+    assert_matches_sql(without_keys, sql.CURRENT_CUSTOMERS_WITHOUT_KEYS, any_source)
     keys = sorted(row.customer_key for row in customers.collect())
     assert keys == list(range(1, len(keys) + 1))
 

@@ -50,11 +50,16 @@ JOB_MODULES = (
     *(coverage, geography, products, trends, returns, leaders, dashboards),
     *(catalog, routing, answers, context, classifier, generated_sql, narration),
 )
+TIME_PARAMETERS = ("now", "run_at", "loaded_at", "merged_at")
 
 
 def _from_json_file(build: Callable) -> dict:
     """An option that names a file of keyword arguments, which keeps secrets out of the command."""
-    return {"type": lambda path: build(**json.loads(Path(path).read_text())), "metavar": "JSON_FILE"}
+
+    def settings_file(path: str) -> object:
+        return build(**json.loads(Path(path).read_text()))
+
+    return {"type": settings_file, "metavar": "JSON_FILE"}
 
 
 OPTION_KINDS = {
@@ -125,7 +130,7 @@ def _option(parameter: inspect.Parameter) -> dict:
     if parameter.default is parameter.empty:
         return option | {"required": True}
     now = clock.now()
-    present = dict.fromkeys(("now", "run_at", "loaded_at", "merged_at"), now) | {"today": now.date()}
+    present = {"today": now.date(), **dict.fromkeys(TIME_PARAMETERS, now)}
     default = present.get(parameter.name, parameter.default)
     return option | {"default": default, "help": "default: %(default)s"}
 

@@ -67,9 +67,10 @@ class Intake(ABC):
         fresh = self.submissions().join(earlier, list(self.receipts.key), "left_anti")
         accepted = F.col("status").isin(*self.accepted)
         details = set(self.receipts.columns).difference(self.receipts.key, ["status"])
+        blank_if_rejected = {name: F.when(accepted, F.col(name)) for name in details}
         with Scratch(self.spark) as scratch, self.store.transaction() as transaction:
             verdicts = self.judge(fresh, scratch)
-            receipts = verdicts.withColumns({name: F.when(accepted, F.col(name)) for name in details})
+            receipts = verdicts.withColumns(blank_if_rejected)
             transaction.append(self.receipts, receipts)
             rejects = verdicts.where(~accepted).withColumnRenamed("status", "reason")
             transaction.append(self.rejects, rejects)

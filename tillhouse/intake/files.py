@@ -67,14 +67,18 @@ def with_cells(lines: DataFrame, uploads: DataFrame, names: Sequence[str]) -> Da
     is not closed, or it has more or fewer cells than the header. Lines stay where they are, so one
     huge file is read by as many tasks as it has splits.
     """
-    places = F.struct(*((F.array_position("names", name) - 1).alias(name) for name in names))
-    layouts = headers(uploads).select("file_id", F.array_size("names").alias("width"), places.alias("at"))
-    split = lookup(lines, layouts, "file_id", "left").withColumn(
-        "cells", split_cells(F.col("line_text"))
+    places = [(F.array_position("names", name) - 1).cast("int").alias(name) for name in names]
+    layouts = headers(uploads).select(
+        "file_id", F.array_size("names").alias("width"), F.struct(*places).alias("place")
     )
-    values = (F.nullif(unquote(F.get("cells", F.col("at")[name].cast("int"))), F.lit("")) for name in names)
+    split = lookup(lines, layouts, "file_id", "left")
+    split = split.withColumn("cells", split_cells(F.col("line_text")))
+
+    def value(name: str) -> Column:
+        return F.nullif(unquote(F.get("cells", F.col("place")[name])), F.lit("")).alias(name)
+
+    cell = F.struct(*map(value, names))
     fits = F.coalesce(F.array_size("cells") == F.col("width"), F.lit(False))
-    cell = F.struct(*(value.alias(name) for name, value in zip(names, values)))
     return split.select(*lines.columns, cell.alias("cell"), (~fits).alias("malformed"))
 
 
@@ -129,7 +133,8 @@ def receive_files(
         files = text.select(*identity).distinct()
         files = number_rows(files, "file_id", scratch, last_id, ["uploaded_at", "path"]).rows
         lines = number_rows(text, "position", scratch, order=["path", "split", "within_split"]).rows
-        starts = lines.groupBy(*identity).agg(F.min("position").alias("start")).join(files, identity)
+        starts = lines.groupBy(*identity).agg(F.min("position").alias("start"))
+        starts = starts.join(files, identity)
         numbers = {"line_no": F.col("position") - F.col("start"), "file_kind": F.lit(file_kind)}
         transaction.append(UPLOADS, lookup(lines, starts, identity).withColumns(numbers))
         transaction.append(RECEIVED_FILES, files)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TOTAL, percent_to_rate, profit_from_percent, to_cents
+from tillhouse.functions.money import AMOUNT, TOTAL, percent_to_rate, profit_from_percent
 from tillhouse.functions.text import is_empty, strip, words
 from tillhouse.intake.base import (
     DEFAULT_PRIORITY,
@@ -102,8 +102,9 @@ class OrderForms(Forms):
 
     def new_rows(self, accepted: DataFrame) -> Mapping[Table, DataFrame]:
         newcomers = accepted.where(F.col("known_customer_id").isNull())
+        details = ("customer_name", "segment_name", "market", "region")
         customers = (
-            _first_entries(newcomers, "customer_id", "customer_name", "segment_name", "market", "region")
+            _first_entries(newcomers, "customer_id", *details)
             .fillna(NOT_AVAILABLE, ["market", "region"])
             .withColumns({name: F.lit(value) for name, value in NEW_CUSTOMER_ADDRESS.items()})
         )
@@ -127,8 +128,12 @@ class LineForms(Forms):
         forms = submissions.withColumns({name: strip(F.col(name)) for name in pair})
         incomplete = is_empty(F.col("order_id")) | is_empty(F.col("product_name"))
         incomplete |= F.zeroifnull("sales") == 0
-        # Complete forms of one pair share every other verdict, so only the first can be loaded.
-        firsts = forms.where(~incomplete).groupBy(*pair).agg(F.min("entry_id").alias("first_entry"))
+        amounts = (F.zeroifnull(name) for name in ("sales", "discount", "shipping_cost"))
+        forms = forms.withColumn("profit", profit_from_percent(*amounts).try_cast(AMOUNT))
+        overflowing = F.isnull("profit")
+        # Sound forms of one pair share every other verdict, so only the first can be loaded.
+        firsts = forms.where(~incomplete & ~overflowing).groupBy(*pair)
+        firsts = firsts.agg(F.min("entry_id").alias("first_entry"))
         orders = self.tables.read(ORDER).select("order_id", "order_date")
         stored = self.tables.read(LINE).withColumnRenamed("product_id", "known_product_id")
 
@@ -137,13 +142,12 @@ class LineForms(Forms):
         forms = flag_found(forms, stored, ["order_id", "known_product_id"], "pair_stored")
         status = (
             F.when(incomplete, MISSING_FIELD)
+            .when(overflowing, "bad_value")
             .when(F.col("order_date").isNull(), UNKNOWN_ORDER)
             .when(F.col("pair_stored") | (F.col("entry_id") > F.col("first_entry")), "duplicate")
             .otherwise(LOADED)
         )
-        amounts = (F.zeroifnull(name) for name in ("sales", "discount", "shipping_cost"))
-        profit = to_cents(profit_from_percent(*amounts))
-        forms = scratch.save(forms.withColumns({"status": status, "profit": profit}))
+        forms = scratch.save(forms.withColumn("status", status))
         return self._with_known_or_new_id(forms, PRODUCT, "PR-", "product_name")
 
     def new_rows(self, accepted: DataFrame) -> Mapping[Table, DataFrame]:
@@ -207,8 +211,9 @@ def form_line_entry(
 ) -> DataFrame:
     """Add the products of line forms to their orders in a working copy; return each outcome.
 
-    The status is the first that holds of 'missing_field', 'unknown_order', 'duplicate' and
-    'loaded'. A form's discount is a percentage; it is stored as a rate, like every other line's.
+    The status is the first that holds of 'missing_field', 'bad_value' (a profit too large to
+    store), 'unknown_order', 'duplicate' and 'loaded'. A form's discount is a percentage; it is
+    stored as a rate, like every other line's.
     """
     return LineForms(spark, source_dir, copy_dir).run(run_at)
 

@@ -37,7 +37,10 @@ DEFAULT_RETURN_STATUS = "No"
 EXACT_PLACES = 11
 
 _LINE_ID = {"file_id": "bigint", "line_no": "int"}
-_PROFIT_CELLS = ("sales_amount", "discount", "shipping_cost")
+_PROFIT_CELLS = {
+    name: f"decimal({whole_digits + EXACT_PLACES},{EXACT_PLACES})"
+    for name, whole_digits in {"sales_amount": 10, "discount": 3, "shipping_cost": 10}.items()
+}
 
 
 def _rejects(name: str) -> Table:
@@ -63,7 +66,8 @@ class Uploads(Intake):
         """Rows, loads and errors per file. A file that is only a header is listed with zeros."""
         files = self._files().where(F.col("line_no") == 0)
         placeholders = files.select("file_id", F.lit(False).alias("creates_order"))
-        report = stack([receipts, placeholders]).groupBy("file_id").agg(
+        by_file = stack([receipts, placeholders]).groupBy("file_id")
+        report = by_file.agg(
             F.lit(self.file_kind).alias("file_kind"),
             F.count("status").alias("total_rows"),
             F.count_if("creates_order").alias("orders_loaded"),
@@ -113,10 +117,11 @@ class OrderUploads(Uploads):
         usable = readable & F.col("product_known") & ~F.col("pair_stored")
         position = F.struct(*UPLOADS.key)
 
+        founding = F.struct(position.alias("at"), "customer_id", "order_priority")
         founders = (
             lines.where(usable & F.col("customer_known") & F.col("stored").isNull())
             .groupBy("order_id")
-            .agg(F.min(F.struct(position.alias("at"), "customer_id", "order_priority")).alias("founder"))
+            .agg(F.min(founding).alias("founder"))
         )
         lines = lookup(lines, founders, "order_id", "left")
         founded = F.coalesce(position >= F.col("founder.at"), F.lit(False))
@@ -144,7 +149,8 @@ class OrderUploads(Uploads):
 
     def _with_stored_state(self, lines: DataFrame) -> DataFrame:
         stored = F.struct("customer_id", "order_priority").alias("stored")
-        lines = lookup(lines, self.tables.read(ORDER).select("order_id", stored), "order_id", "left")
+        orders = self.tables.read(ORDER).select("order_id", stored)
+        lines = lookup(lines, orders, "order_id", "left")
         flags = {CUSTOMER: "customer_known", PRODUCT: "product_known", LINE: "pair_stored"}
         for table, flag in flags.items():
             lines = flag_found(lines, self.tables.read(table), table.key, flag)
@@ -281,10 +287,10 @@ def _with_profit(lines: DataFrame) -> DataFrame:
     decimals have no limit, and no Python worker starts if there are none.
     """
     texts = [F.col(f"{name}_text") for name in _PROFIT_CELLS]
-    amount, rate = (f"decimal({digits + EXACT_PLACES},{EXACT_PLACES})" for digits in (10, 3))
-    profit = profit_from_rate(*(text.try_cast(kind) for text, kind in zip(texts, (amount, rate, amount))))
-    priced = lines.withColumn("profit", profit.try_cast(AMOUNT))
-    overlong = ~F.col("bad_value") & F.concat_ws(" ", *texts).rlike(rf"\.[0-9]{{{EXACT_PLACES + 1}}}")
+    unrounded = [text.try_cast(kind) for text, kind in zip(texts, _PROFIT_CELLS.values())]
+    priced = lines.withColumn("profit", profit_from_rate(*unrounded).try_cast(AMOUNT))
+    too_many_places = rf"\.[0-9]{{{EXACT_PLACES + 1}}}"
+    overlong = ~F.col("bad_value") & F.concat_ws(" ", *texts).rlike(too_many_places)
     if lines.where(overlong).isEmpty():
         return priced
 
@@ -302,4 +308,5 @@ def _reject_whole_files(lines: DataFrame) -> DataFrame:
     loaded = F.col("status") == LOADED
     spoiled = lines.where(~loaded).select("file_id").distinct()
     lines = flag_found(lines, spoiled, "file_id", "spoiled")
-    return lines.withColumn("status", F.when(loaded & F.col("spoiled"), "file_rejected").otherwise(F.col("status")))
+    status = F.when(loaded & F.col("spoiled"), "file_rejected").otherwise(F.col("status"))
+    return lines.withColumn("status", status)

@@ -31,7 +31,12 @@ def one_row_each(variants: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def constant_rows(rows: Iterable[Mapping], schema: str) -> Column:
+    """For ``select``: like :func:`one_row_each` for plain values, which travel as one literal."""
+    text = F.lit(json.dumps(list(rows)))
+    return F.inline(F.from_json(text, f"array<struct<{schema}>>", {"mode": "FAILFAST"}))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A few constant rows. Unlike ``createDataFrame`` this starts no Python worker."""
-    parsed = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    return spark.range(1, numPartitions=1).select(constant_rows(rows, schema))

@@ -16,11 +16,10 @@ def lookup(
     Nothing is forced into a broadcast: Spark broadcasts the table while it is small enough, and
     beyond that adaptive execution splits the partition of a hot key over many tasks. It only does
     so for a join that shares its shuffles with no neighbour, which an aggregate or a second join on
-    the same key would. Joining on the key's hash as well keeps the shuffles private. It also gives
-    the merge sort a number to compare first, where ids share long prefixes.
+    the same key would. Joining on the key's hash as well keeps the shuffles private.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (rows, table))
+    left, right = (side.withColumn(_KEY_HASH, F.hash(*keys)) for side in (rows, table))
     return left.join(right, [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 

@@ -9,19 +9,20 @@ that have a word in common would be quadratic. Two steps avoid that:
    the best among all near neighbours, and it bounds how good any other target could be.
 2. *Prefix filtering* (Xiao et al., "Efficient similarity joins for near duplicate detection") is an
    exact search, run only for the probes whose bound leaves room for a clearly better target. The
-   denser the targets, the fewer such probes there are.
+   denser the targets, the fewer such probes there are. Sets that differ only in rare words, such
+   as one phrase with many names, take part in it as one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import found_in, lookup
 from tillhouse.sources.scratch import Scratch
 
 # Larger sets get signatures without one word only, which keeps their number linear in the size.
 MAX_WORDS_FOR_TWO_DELETIONS = 24
-# The targets that have a word are split into blocks of about this size, each a join key of its own.
-TARGETS_PER_BLOCK = 500
+# The tails that start with one word are split into blocks of about this size, to spread the join.
+TAILS_PER_BLOCK = 500
 _EPSILON = 1e-9
 
 
@@ -46,8 +47,9 @@ def best_matches(
 
     wanted = F.greatest("similarity", F.lit(minimum)) + (tolerance - _EPSILON)
     unsettled = coded_probes.withColumn("wanted", wanted).where(_ceiling() >= F.col("wanted"))
+    unsettled = unsettled.drop("target_id", "similarity")
     far = _search_by_prefix(unsettled, coded_targets, minimum + tolerance - _EPSILON)
-    best = _best_per_probe(coded_probes.select(far.columns).dropna().unionByName(far))
+    best = _best_per(coded_probes.select(far.columns).dropna().unionByName(far), "id")
 
     pairs = best.drop("similarity").join(probes.select("id", "words"), "id")
     pairs = lookup(pairs, targets.select("id", "words").toDF("target_id", "theirs"), "target_id")
@@ -56,10 +58,7 @@ def best_matches(
 
 
 def _encode(probes: DataFrame, targets: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """Each set's ``size``, and the ``hashes`` of the words that both sides use, rarest first.
-
-    ``blocks`` says for each of those words into how many blocks its targets are split.
-    """
+    """Each set's ``size``, and the ``hashes`` of the words that both sides use, rarest first."""
     sets = [
         rows.select("id", "words", F.lit(rows is targets).alias("is_target"))
         for rows in (probes, targets)
@@ -75,12 +74,7 @@ def _encode(probes: DataFrame, targets: DataFrame, scratch: Scratch) -> list[Dat
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("targets", "hash")))
     coded = lookup(uses, shared, "hash").groupBy("is_target", "id", "size")
-    coded = coded.agg(rarest_first.alias("shared")).select(
-        *("is_target", "id", "size"),
-        F.col("shared.hash").alias("hashes"),
-        F.transform("shared.targets", lambda n: F.ceil(n / TARGETS_PER_BLOCK)).alias("blocks"),
-    )
-    coded = scratch.save(coded)
+    coded = scratch.save(coded.agg(rarest_first["hash"].alias("hashes")))
     return [coded.where(F.col("is_target") == side).drop("is_target") for side in (False, True)]
 
 
@@ -111,9 +105,8 @@ def _nearest_by_deletion(probes: DataFrame, targets: DataFrame) -> DataFrame:
     smallest = smallest.agg(F.min(F.struct("size", "id")).alias("target"))
     similarity = F.col("kept") / (F.col("size") + F.col("target.size") - F.col("kept"))
     hits = lookup(_signatures(probes), smallest, "signature")
-    return _best_per_probe(
-        hits.withColumns({"target_id": F.col("target.id"), "similarity": similarity})
-    )
+    hits = hits.withColumns({"target_id": F.col("target.id"), "similarity": similarity})
+    return _best_per(hits, "id")
 
 
 def _ceiling() -> Column:
@@ -124,33 +117,45 @@ def _ceiling() -> Column:
 
 
 def _search_by_prefix(probes: DataFrame, targets: DataFrame, lowest: float) -> DataFrame:
-    """The pairs that reach the probe's ``wanted`` similarity, which is at least ``lowest``.
+    """Among other pairs, each probe's best if that reaches its ``wanted`` >= ``lowest``.
 
-    Such a pair must share one of the rarest words of both sets, and has no more words in common
-    than either set has from that word on.
+    What two sets share lies in their *tails* from the rarest shared word on. So distinct tails with
+    the same first word are compared, and a tail stands for the smallest target that has it.
     """
-    probes = _prefixes(probes.select("id", "size", "hashes", "blocks", "wanted"), F.col("wanted"))
-    probes = probes.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    targets = _prefixes(targets, F.lit(lowest)).select(
-        "word",
-        F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"),
-        F.struct("id", "size", "hashes", "left").alias("target"),
+    probe_tails = _tails(probes, F.col("wanted"))
+    asking = probe_tails.groupBy("word", "tail", "size").agg(F.min("wanted").alias("wanted"))
+    offered = (
+        found_in(_tails(targets, F.lit(lowest)), probe_tails.select("word").distinct(), "word")
+        .groupBy("word", F.col("tail").alias("theirs"))
+        .agg(F.min(F.struct("size", "id")).alias("target"))
+    )
+    blocks = offered.groupBy("word").agg(F.ceil(F.count("*") / TAILS_PER_BLOCK).alias("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own_block = F.pmod(F.xxhash64("theirs"), F.col("blocks"))
+    asking = lookup(asking, blocks, "word").withColumn("block", every_block)
+    offered = lookup(offered, blocks, "word").withColumn("block", own_block)
+
+    both = F.col("size") + F.col("target.size")
+    needed = both * F.col("wanted") / (1 + F.col("wanted"))
+    shared = F.size(F.array_intersect("tail", "theirs"))
+    long_enough = F.least(F.size("tail"), F.size("theirs")) >= needed
+    pairs = (
+        asking.join(offered, ["word", "block"])
+        .where(F.when(long_enough, shared >= needed))
+        .withColumns({"target_id": F.col("target.id"), "similarity": shared / (both - shared)})
     )
-    most = F.least("left", "target.left")
-    promising = most >= F.col("wanted") * (F.col("size") + F.col("target.size") - most)
-    shared = F.size(F.array_intersect("hashes", "target.hashes"))
-    similarity = shared / (F.col("size") + F.col("target.size") - shared)
-    pairs = probes.join(targets, ["word", "block"]).where(promising)
-    return pairs.select("id", F.col("target.id").alias("target_id"), similarity.alias("similarity"))
+    found = lookup(probe_tails, _best_per(pairs, "tail", "size"), ["tail", "size"])
+    return found.select("id", "target_id", "similarity")
 
 
-def _prefixes(sets: DataFrame, similarity: Column) -> DataFrame:
-    """One row per ``word`` that has enough words ``left``, itself included, for the similarity."""
+def _tails(sets: DataFrame, similarity: Column) -> DataFrame:
+    """One row per ``word`` whose ``tail`` is long enough for the set to reach the similarity."""
     words = sets.select("*", F.posexplode("hashes").alias("place", "word"))
-    details = {"left": F.size("hashes") - F.col("place"), "blocks": F.get("blocks", "place")}
-    return words.withColumns(details).where(F.col("left") >= similarity * F.col("size"))
+    length = F.size("hashes") - F.col("place")
+    words = words.where(length >= similarity * F.col("size"))
+    return words.withColumn("tail", F.slice("hashes", F.col("place") + 1, length))
 
 
-def _best_per_probe(pairs: DataFrame) -> DataFrame:
+def _best_per(pairs: DataFrame, *keys: str) -> DataFrame:
     best = F.min(F.struct(-F.col("similarity"), "target_id"))["target_id"].alias("target_id")
-    return pairs.groupBy("id").agg(best, F.max("similarity").alias("similarity"))
+    return pairs.groupBy(*keys).agg(best, F.max("similarity").alias("similarity"))

@@ -28,7 +28,8 @@ GROUP BY table_name, start_date"""
 HEALTH_WITHOUT_SIZES = WITH_SALES + "\nUNION ALL ".join(
     f"""
 SELECT '{name}' AS table_name, count(*) AS partition_count,
-       coalesce(sum(size), 0)::BIGINT AS total_rows, coalesce(max(size), 0) AS largest_partition_rows
+       coalesce(sum(size), 0)::BIGINT AS total_rows,
+       coalesce(max(size), 0) AS largest_partition_rows
 FROM (SELECT count(*) AS size FROM {rows} GROUP BY date_trunc('month', {day}))"""
     for name, rows, day in (
         ("orders", "src_order", "order_date"),

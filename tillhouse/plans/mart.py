@@ -183,7 +183,7 @@ class StarMart(Mart):
 
 
 class SharedStarMart(StarMart):
-    """For running many reports at once: totals are computed for the first and saved for the rest."""
+    """For running many reports at once: the first to need some totals saves them for the rest."""
 
     def __init__(self, tables: TableReader, scratch: Scratch):
         super().__init__(tables)

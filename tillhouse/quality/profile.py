@@ -2,15 +2,23 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DecimalType, NumericType
 
 from tillhouse.functions import money
-from tillhouse.operators.frames import literal_rows, one_row_each, stack
+from tillhouse.operators.frames import constant_rows, one_row_each, stack
 from tillhouse.sources.order_system import OrderSystem
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN, SOURCE_TABLES, Table
 
 PROFILED_TABLES = (CUSTOMER, PRODUCT, ORDER, LINE, RETURN)
 
+# A sketch keeps 2^14 hashes, which gives a standard error of 0.8%.
+SKETCH_BITS = 14
+
+_DESCRIPTION = (
+    "table_name string, column_name string, position int, data_type string, is_key boolean, "
+    "is_nullable boolean, declared_type string"
+)
+
 
 def profile(rows: DataFrame) -> DataFrame:
     """One row per column: range and mean of a number, exact distinct values of anything else.
@@ -19,7 +27,12 @@ def profile(rows: DataFrame) -> DataFrame:
     (column, value) pairs from which every task drops its repeats before the shuffle.
     """
     numbers, others = _split_columns(rows)
-    statistics = {"min_value": F.min, "max_value": F.max, "mean_value": _mean}
+
+    def mean(name: str) -> Column:
+        exact = isinstance(rows.schema[name].dataType, DecimalType)
+        return money.ratio(F.sum(name), F.count(name)) if exact else F.avg(name)
+
+    statistics = {"min_value": F.min, "max_value": F.max, "mean_value": mean}
     figures = rows.select(
         one_row_each(
             {
@@ -36,72 +49,82 @@ def profile(rows: DataFrame) -> DataFrame:
     )
     if not others:
         return figures
-    texts = rows.select(*(F.col(name).cast("string") for name in others))
-    values = texts.unpivot([], others, "column_name", "value").distinct()
+    values = _cells(rows.select(*others)).distinct()
     distinct = values.groupBy("column_name").agg(F.count("*").alias("distinct_values"))
     merged = (F.max(name).alias(name) for name in figures.columns[1:])
     return stack([figures, distinct]).groupBy("column_name").agg(*merged)
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The :func:`profile` of each large source table."""
+    """Profile every column of the large source tables."""
     source = OrderSystem(spark, source_dir)
     return stack(_of_table(table, profile(source.read(table))) for table in PROFILED_TABLES)
 
 
-def column_profile_approx(
-    spark: SparkSession, source_dir: str, relative_error: float = 0.01
-) -> DataFrame:
-    """Nulls and estimated distinct values of every text, date and time column.
+def approximate_profile(rows: DataFrame) -> DataFrame:
+    """Exact nulls and estimated distinct values of every column that is not a number.
 
-    Only one HyperLogLog++ sketch per task and column is shuffled, however large the tables are.
-    ``relative_error`` bounds the standard deviation; the estimates do not depend on row order.
+    Each task hands on one Theta sketch per column, however large the table is. A sketch keeps the
+    smallest hashes, so the estimate does not depend on row order, and a few values count exactly.
     """
-    source = OrderSystem(spark, source_dir)
-    cells, columns = [], []
-    for table in PROFILED_TABLES:
-        rows = source.read(table)
-        _, others = _split_columns(rows)
-        hashes = (F.when(F.col(name).isNotNull(), F.xxhash64(name)).alias(name) for name in others)
-        pairs = rows.select(*hashes).unpivot([], others, "column_name", "value")
-        cells.append(_of_table(table, pairs).withColumn("is_row", F.lit(True)))
-        columns += [{"table_name": table.name, "column_name": name} for name in others]
-    return (
-        stack([*cells, literal_rows(spark, columns, "table_name string, column_name string")])
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("is_row").alias("row_count"),
-            (F.count("is_row") - F.count("value")).alias("null_rows"),
-            F.approx_count_distinct("value", relative_error).alias("approx_distinct"),
+
+    def estimate(name: str) -> Column:
+        # Sketches ignore empty strings and take no dates, so they are fed hashes.
+        value = F.when(F.isnotnull(name), F.xxhash64(name))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS))
+
+    _, others = _split_columns(rows)
+    return rows.select(
+        one_row_each(
+            {
+                "column_name": name,
+                "row_count": F.count("*"),
+                "null_rows": F.count_if(F.isnull(name)),
+                "approx_distinct": estimate(name),
+            }
+            for name in others
         )
     )
 
 
+def column_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate the distinct values of the large source tables' text, date and time columns."""
+    source = OrderSystem(spark, source_dir)
+    return stack(_of_table(t, approximate_profile(source.read(t))) for t in PROFILED_TABLES)
+
+
 def compare_schema(rows: DataFrame, table: Table) -> DataFrame:
     """Describe every stored or declared column, and name the ``problem`` of those that differ.
 
     A problem is 'missing', 'extra', 'retyped', or 'nulls' in a column that allows none.
     """
     stored = dict(rows.dtypes)
-
-    def describe(name: str) -> dict[str, object]:
-        null_rows = F.count_if(F.isnull(f"`{name}`")) if name in stored else F.lit(None)
-        position = rows.columns.index(name) + 1 if name in stored else None
-        problem = _type_problem(stored.get(name), table.columns.get(name))
-        has_forbidden_nulls = F.lit(name not in table.optional) & (null_rows > 0)
-        return {
+    descriptions = [
+        {
             "table_name": table.name,
             "column_name": name,
-            "position": F.lit(position).cast("int"),
-            "data_type": F.lit(stored.get(name)).cast("string"),
+            "position": rows.columns.index(name) + 1 if name in stored else None,
+            "data_type": stored.get(name),
             "is_key": name in table.key,
             "is_nullable": name in table.optional,
-            "null_rows": null_rows.cast("bigint"),
-            "declared_type": F.lit(table.columns.get(name)).cast("string"),
-            "problem": problem or F.when(has_forbidden_nulls, "nulls"),
+            "declared_type": table.columns.get(name),
         }
-
-    return rows.select(one_row_each(describe(name) for name in {**stored, **table.columns}))
+        for name in {**stored, **table.columns}
+    ]
+    null_counts = F.array(*(F.count_if(F.isnull(f"`{name}`")) for name in stored)).alias("nulls")
+    problem = (
+        F.when(F.isnull("data_type"), "missing")
+        .when(F.isnull("declared_type"), "extra")
+        .when(F.col("data_type") != F.col("declared_type"), "retyped")
+        .when(~F.col("is_nullable") & (F.col("null_rows") > 0), "nulls")
+    )
+    return (
+        rows.agg(null_counts)
+        .select("nulls", constant_rows(descriptions, _DESCRIPTION))
+        .withColumn("null_rows", F.get("nulls", F.col("position") - 1))
+        .withColumn("problem", problem)
+        .drop("nulls")
+    )
 
 
 def schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,20 +169,22 @@ def _split_columns(rows: DataFrame) -> tuple[list[str], list[str]]:
     return numbers, [name for name in rows.columns if name not in numbers]
 
 
-def _mean(name: str) -> Column:
-    return F.avg(F.col(name).cast("double"))
+def _cells(rows: DataFrame) -> DataFrame:
+    """One row per cell, with a column for each type, so that no value has to become text."""
+    kinds = sorted({kind for _, kind in rows.dtypes})
+    return rows.select(
+        one_row_each(
+            {"column_name": name}
+            | {slot: F.col(name) if slot == kind else F.lit(None).cast(slot) for slot in kinds}
+            for name, kind in rows.dtypes
+        )
+    )
 
 
 def _of_table(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(F.lit(table.name).alias("table_name"), "*")
 
 
-def _type_problem(stored: str | None, declared: str | None) -> str | None:
-    if stored == declared:
-        return None
-    return "missing" if stored is None else "extra" if declared is None else "retyped"
-
-
 def _compare_source_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     source = OrderSystem(spark, source_dir)
-    return stack(compare_schema(source.read(table, as_stored=True), table) for table in SOURCE_TABLES)
+    return stack(compare_schema(source.read(t, as_stored=True), t) for t in SOURCE_TABLES)

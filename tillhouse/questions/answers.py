@@ -111,7 +111,8 @@ def answer_questions(
             "answers": partial(index.write.parquet, f"{export_dir}/answers"),
             "unanswered": partial(unanswered.write.parquet, f"{export_dir}/unanswered"),
         }
-        writes |= {key: partial(_export, backlog.totals, *key, export_dir) for key in backlog.needed}
+        for report in backlog.needed:
+            writes[report] = partial(_export, backlog.totals, *report, export_dir)
         run_together(spark, writes)
     stored = spark.read.schema(index.schema).parquet(f"{export_dir}/answers")
     return stored.drop("user_role", "export")
@@ -138,7 +139,8 @@ def _export_folder() -> Column:
 def _export(totals: DataFrame, template: str, masked: bool, export_dir: str) -> None:
     measure, dimension = TEMPLATES[template]
     value = F.col(measure).cast("bigint" if measure == "quantity" else TOTAL)
-    report = totals.where(F.col("dimension") == dimension).select(F.col("member").alias(dimension), value)
+    rows = totals.where(F.col("dimension") == dimension)
+    report = rows.select(F.col("member").alias(dimension), value)
     if masked:
         report = mask_for_role(report, MASKED_ROLE)
     shelf = "masked_reports" if masked else "reports"

@@ -84,7 +84,9 @@ def _as_catalog(spark: SparkSession) -> DataFrame:
     return literal_rows(spark, entries, "catalog_id int, question string")
 
 
-def _export(number: int, question: StoredQuestion, report: DataFrame, export_dir: str) -> list[dict]:
+def _export(
+    number: int, question: StoredQuestion, report: DataFrame, export_dir: str
+) -> list[dict]:
     answer = question.answer(report)
     summary = summarize(answer).first().asDict()
     shelves = {

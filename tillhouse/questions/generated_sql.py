@@ -100,7 +100,8 @@ class ReadOnlyWarehouse:
             result = self._session.sql(wrapped)
         except AnalysisException as error:
             raise Refused(_first_line(error)) from error
-        if table := _CATALOG_TABLE.search(self._session.sql(f"EXPLAIN EXTENDED {wrapped}").first()[0]):
+        plan = self._session.sql(f"EXPLAIN EXTENDED {wrapped}").first()[0]
+        if table := _CATALOG_TABLE.search(plan):
             raise Refused(f"{table[1]} is outside the star schema")
         return result
 

@@ -59,10 +59,12 @@ def narrate_results(
 
 def _tables(totals: DataFrame, leading_rows: int) -> DataFrame:
     """The leading rows of each report as one text, once as they are and once ``masked``."""
-    leading = top_per_group(report_rows(totals), "template", leading_rows, F.desc("value"), "member")
+    rows = report_rows(totals)
+    leading = top_per_group(rows, "template", leading_rows, F.desc("value"), "member")
     member = F.col("member")
     forms = [{"masked": False, "label": member}, {"masked": True, "label": mask_name(member)}]
-    lines = F.collect_list(F.struct("position", F.format_string("%s: %s", "label", "value").alias("text")))
+    text = F.format_string("%s: %s", "label", "value").alias("text")
+    lines = F.collect_list(F.struct("position", text))
     return (
         leading.select("template", "position", "value", one_row_each(forms))
         .groupBy("template", "masked")

@@ -39,10 +39,11 @@ def traffic(asked: DataFrame, catalog: DataFrame, scratch: Scratch) -> DataFrame
     A row can never be reached if an earlier one, ``shadowed_by``, has the same keywords.
     """
     catalog = _keyed(catalog).drop("question")
+    is_asked = F.isnull("catalog_id")
     sets = scratch.save(
         stack([catalog, _keyed(asked).select("keywords")])
         .groupBy("keywords")
-        .agg(F.min("catalog_id").alias("first_id"), F.count_if(F.isnull("catalog_id")).alias("asked"))
+        .agg(F.min("catalog_id").alias("first_id"), F.count_if(is_asked).alias("asked"))
     )
     is_first = F.col("catalog_id") == F.col("first_id")
     entries = lookup(catalog, sets.where(F.isnotnull("first_id")), "keywords").withColumns(

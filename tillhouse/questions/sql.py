@@ -54,7 +54,8 @@ FROM routed LEFT JOIN summary USING (template)"""
 
 TURN_HISTORY = """
 SELECT question_id, session_id, row_number() OVER session AS turn_no,
-       lag(question_id) OVER session AS previous_id, lag(question) OVER session AS previous_question,
+       lag(question_id) OVER session AS previous_id,
+       lag(question) OVER session AS previous_question,
        lag(question_id, 2) OVER session AS earlier_id,
        lag(question, 2) OVER session AS earlier_question
 FROM chat_questions WHERE template IS NULL

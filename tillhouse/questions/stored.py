@@ -209,7 +209,8 @@ STORED_QUESTIONS = (
     StoredQuestion(
         "Sales performance by day of week across regions",
         trends.day_region_sales,
-        "slot AS day_of_month, region, sale_count, total_sales, total_units, avg_sale, total_profit",
+        "slot AS day_of_month, region, sale_count, total_sales, total_units, avg_sale, "
+        "total_profit",
         order="slot, total_sales DESC",
         where="cycle = 'day_of_month'",
     ),
@@ -255,7 +256,10 @@ STORED_QUESTIONS = (
         "Do we have 2020 data?", coverage.year_coverage, "sale_count", where="year = 2020"
     ),
     StoredQuestion(
-        "Can you show me sales from 2014?", coverage.year_coverage, "sale_count", where="year = 2014"
+        "Can you show me sales from 2014?",
+        coverage.year_coverage,
+        "sale_count",
+        where="year = 2014",
     ),
     StoredQuestion(
         "What's available in the system?",

@@ -22,6 +22,9 @@ from tillhouse.session import run_together
 from tillhouse.sources import csv, filesystem
 from tillhouse.sources.schemas import Table
 
+# The column that says in which of its table's folders a row lies.
+STORED_IN = "stored_in"
+
 
 class Store:
     """The tables under ``root`` as of its newest commit; empty if there is none."""
@@ -30,6 +33,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._commit = {"version": 0, "folders": {}, "properties": {}}
+        self._scans: dict[tuple, DataFrame] = {}
         commits = filesystem.list_names(spark, f"{self.root}/_commits", prefix="v")
         if commits:
             path = f"{self.root}/_commits/{commits[-1]}"
@@ -59,23 +63,26 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows. Filters on a monthly table's ``year`` and ``month`` skip folders."""
-        return self._scan(table, self.folders(table)).drop("_folder")
+        return self.located(table).drop(STORED_IN)
 
-    def read_with_files(self, table: Table) -> DataFrame:
-        """The table's rows, each with the ``file_path`` and ``file_size`` of its file."""
-        folders = self.folders(table)
-        no_file = F.lit(None).cast("struct<file_path:string,file_size:bigint>")
-        file = F.col("_metadata") if folders else no_file
-        details = {name: file[name] for name in ("file_path", "file_size")}
-        return self._scan(table, folders).withColumns(details).drop("_folder")
+    def located(self, table: Table) -> DataFrame:
+        """The table's rows with ``STORED_IN``, which an upsert needs to replace them."""
+        return self._scan(table, self.folders(table))
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all of its columns.
+        """The located rows that agree with a row of ``keys`` in all of its columns.
 
         A scan of those columns alone finds the folders from which whole rows have to be read.
         """
-        rows = self._scan(table, self._folders_holding(table, keys)).drop("_folder")
-        return found_in(rows, keys, keys.columns)
+        folders = self._folders_of(table, found_in(self.located(table), keys, keys.columns))
+        return found_in(self._scan(table, folders), keys, keys.columns)
+
+    def read_with_files(self, table: Table) -> DataFrame:
+        """The table's rows, each with the ``file_path`` and ``file_size`` of its file."""
+        no_file = F.lit(None).cast("struct<file_path:string,file_size:bigint>")
+        file = F.col("_metadata") if self.folders(table) else no_file
+        details = {name: file[name] for name in ("file_path", "file_size")}
+        return self.located(table).withColumns(details).drop(STORED_IN)
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, dropped or never committed.
@@ -104,10 +111,16 @@ class Store:
         self._commit = commit
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the table's folders, with the folder's name in ``_folder``."""
+        """The located rows in some of the table's folders, whose files are listed only once."""
+        key = (table, frozenset(folders))
+        if key not in self._scans:
+            self._scans[key] = self._open(table, folders)
+        return self._scans[key]
+
+    def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            rows = table.empty(self.spark).withColumn("_folder", F.lit(""))
-            return rows.withColumns(year_and_month(table.month_of)) if table.month_of else rows
+            added = year_and_month(table.month_of) if table.month_of else {}
+            return table.empty(self.spark).withColumns(added | {STORED_IN: F.lit("")})
         base = f"{self.root}/{table.name}"
         schema, folder = f"{table.ddl}, batch string", "concat('batch=', batch)"
         if table.month_of:
@@ -118,14 +131,15 @@ class Store:
         options = csv.READ_OPTIONS if table.file_format == "csv" else {}
         rows = self.spark.read.load(paths, table.file_format, schema, basePath=base, **options)
         wanted = ", ".join(f"'{name}'" for name in folders)
-        rows = rows.withColumn("_folder", F.expr(folder)).where(f"_folder IN ({wanted})")
+        rows = rows.withColumn(STORED_IN, F.expr(folder)).where(f"{STORED_IN} IN ({wanted})")
         return rows.drop("batch")
 
-    def _folders_holding(self, table: Table, keys: DataFrame) -> list[str]:
+    def _folders_of(self, table: Table, located: DataFrame) -> list[str]:
+        """Those of the table's folders in which some of the located rows lie."""
         if not self.folders(table):
             return []
-        hits = found_in(self._scan(table, self.folders(table)), keys, keys.columns)
-        return [row["_folder"] for row in hits.select("_folder").distinct().collect()]
+        named = {row[STORED_IN] for row in located.select(STORED_IN).distinct().collect()}
+        return [folder for folder in self.folders(table) if folder in named]
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write the rows as a new batch that no reader sees yet, and return its folders."""
@@ -170,19 +184,21 @@ class Transaction:
         """Add rows without touching the stored ones."""
         self._add(table, lambda: self._store._rewrite(table, [], rows))
 
-    def upsert(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> None:
-        """Insert the rows in place of stored ones with the same key; delete the keys of ``remove``.
+    def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> None:
+        """Insert the rows, and delete the stored ones that they make ``outdated``.
 
-        Only folders that hold one of these keys are rewritten, so new keys cost just an append.
+        Those are by default the ones with the same key. A caller that has already located them
+        passes their ``STORED_IN`` and identifying columns, which spares a search of the table. Only
+        folders with an outdated row are rewritten, so new keys cost just an append.
         """
         store = self._store
-        keys = rows.select(*table.key)
-        if remove is not None:
-            keys = keys.unionByName(remove.select(*table.key))
 
         def write() -> list[str]:
-            stale = store._folders_holding(table, keys)
-            kept = store._scan(table, stale).join(keys, list(table.key), "left_anti")
+            gone = outdated
+            if gone is None:
+                gone = store.matching(table, rows.select(*table.key)).select(*table.key, STORED_IN)
+            stale, keys = store._folders_of(table, gone), gone.drop(STORED_IN)
+            kept = store._scan(table, stale).join(keys, keys.columns, "left_anti")
             return store._rewrite(table, stale, table.conform(kept).union(table.conform(rows)))
 
         self._add(table, write)

@@ -30,7 +30,9 @@ class Feed:
     interval: str | None = None
 
 
-def replay(spark: SparkSession, source_dir: str, folder: str, batches: int = REPLAY_BATCHES) -> Feed:
+def replay(
+    spark: SparkSession, source_dir: str, folder: str, batches: int = REPLAY_BATCHES
+) -> Feed:
     """Deliver an export's change table into a folder, once, as a feed of several batches."""
     if not filesystem.exists(spark, f"{folder}/_SUCCESS"):
         changes = OrderSystem(spark, source_dir).read(CHANGES)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key, month_name, stamp, weekday_name
 from tillhouse.plans.hierarchy import classify
 from tillhouse.sources.schemas import PRODUCT, Table
+from tillhouse.sources.store import STORED_IN
 from tillhouse.warehouse.run_log import Run
 from tillhouse.warehouse.schema import SURROGATE_KEYS, VERSION
 
@@ -28,11 +29,12 @@ def audited(rows: DataFrame, run: Run) -> DataFrame:
 def newer_versions(table: Table, incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows that are new or beat the stored version of their id.
 
-    Known ids come with their surrogate key and ``created_at``; for new ids both are null. A version
-    that is delivered again, or late, is left out, so merging in any order ends the same.
+    Known ids come with their surrogate key, ``created_at`` and location; for new ids those are
+    null. A version that comes again, or late, is left out, so any order of merges ends alike.
     """
     version = F.struct(*VERSION)
-    known = stored.select(*table.key, SURROGATE_KEYS[table], "created_at", version.alias("stored"))
+    lasting = (SURROGATE_KEYS[table], "created_at", STORED_IN)
+    known = stored.select(*table.key, *lasting, version.alias("stored"))
     rows = incoming.join(known, list(table.key), "left")
     return rows.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
 

@@ -3,23 +3,28 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import stamp
+from tillhouse.functions.money import AMOUNT, profit_before_shipping
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import latest_per_key
+from tillhouse.session import run_together
 from tillhouse.sources.order_system import TableReader
 from tillhouse.sources.schemas import (
     CATEGORY,
     CHANGES,
+    LINE,
     PRODUCT,
     SOURCE_TABLES,
     SUBCATEGORY,
     TRANSACTION_TABLES,
     Table,
 )
+from tillhouse.sources.scratch import Scratch
 from tillhouse.warehouse.change_feed import changed_tables, skipped_changes, usable_rows
 from tillhouse.warehouse.run_log import Position, Run
 from tillhouse.warehouse.schema import SKIPPED_CHANGES, VERSION
@@ -56,11 +61,17 @@ class Batch:
     size: int
 
 
-def extract(inputs: Inputs, run: Run) -> Batch:
-    """Read the inputs from the run's position on. The stamp filters reach the files or database."""
+def extract(inputs: Inputs, run: Run, scratch: Scratch) -> Batch:
+    """Read the inputs from the run's position on.
+
+    The stamp filters reach the files or the database, and what passes them is saved. So the large
+    tables are scanned once, and later steps are planned for the true size of the increment.
+    """
     read = {table: _read_table(inputs, table, run.position) for table in inputs.tables}
     if inputs.feed is not None:
         read[CHANGES] = _unseen(inputs.feed, run.position)
+    increments = [table for table in read if table.name in run.position.read_until]
+    read |= run_together(scratch.spark, {t: partial(scratch.save, read[t]) for t in increments})
     position, size = _advance(inputs, read, run)
 
     rows = {table: read[table] for table in inputs.tables}
@@ -88,6 +99,9 @@ def _read_table(inputs: Inputs, table: Table, position: Position) -> DataFrame:
             rows = stamped_after(rows, watermark - inputs.overlap)
         if inputs.until:
             rows = rows.where(F.col("tbl_last_dt") <= stamp(inputs.until))
+    if table is LINE:
+        estimate = profit_before_shipping(F.col("sales"), F.col("discount")).try_cast(AMOUNT)
+        rows = rows.withColumn("profit", F.coalesce("profit", estimate))
     no_change = F.lit(None).cast("bigint").alias("change_id")
     return rows.select(*table.business_columns, "tbl_last_dt", no_change)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.schemas import LINE, RETURN
+from tillhouse.sources.store import STORED_IN
 from tillhouse.warehouse.schema import AUDIT, HELD_RETURNS, VERSION
 
 
@@ -34,8 +35,9 @@ def changed_sales(incoming: DataFrame, stored: DataFrame, parents: Parents) -> D
     # The version leads the struct, so the greater of two structs is the newer line.
     line = F.struct(*VERSION, *(name for name in LINE.business_columns if name not in key))
     links = F.struct("customer_key", "product_key", "return_key", "order_priority", "reason")
+    lasting = ("sales_key", "created_at", STORED_IN)
     lines = (
-        stored.select(*key, "sales_key", "created_at", line.alias("old"), links.alias("old_links"))
+        stored.select(*key, *lasting, line.alias("old"), links.alias("old_links"))
         .join(incoming.select(*key, line.alias("new")), key, "full")
         .withColumn("new", F.greatest("old", "new"))
     )
@@ -63,9 +65,10 @@ def changed_return_facts(stored: DataFrame, parents: Parents) -> DataFrame:
         .when(F.col("customer_key").isNull(), "unknown_customer")
     )
     values = F.struct(*(name for name in HELD_RETURNS.columns if name not in AUDIT))
+    known = stored.select("return_key", "created_at", STORED_IN, values.alias("old"))
     return (
         returns.withColumns({"date_key": date_key("order_date"), "reason": reason})
-        .join(stored.select("return_id", "created_at", values.alias("old")), "return_id", "left")
+        .join(known, "return_key", "left")
         .where(~values.eqNullSafe(F.col("old")))
         .drop("old", "customer_id")
     )

@@ -4,7 +4,6 @@ A job continues the warehouse in ``warehouse_dir``. Without one it builds a new
 cluster's shared folder, which is how to try a load out.
 """
 
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,8 +104,11 @@ def etl_restart_after_failure(
     inputs, warehouse_dir = Inputs(OrderSystem(spark, source_dir)), _place(spark, None)
     states = []
     for attempt, before_facts in enumerate([stop, None, None], start=1):
-        with suppress(LoadFailed):
+        try:
             run_load(inputs, warehouse_dir, run_at, Safeguards(before_facts=before_facts))
+        except LoadFailed as failure:
+            if not isinstance(failure.__cause__, InterruptedError):
+                raise
         states.append(_state_after(attempt, Store(spark, warehouse_dir)))
     return stack(states)
 
@@ -129,7 +131,7 @@ def etl_phased_run(
     warehouse = Store(spark, warehouse_dir)
     saved = {
         "extract": extracted,
-        "transform": {table: transformed[table] for table in STAR_TABLES},
+        "transform": {table: transformed.get(table, table.empty(spark)) for table in STAR_TABLES},
         "load": {table: warehouse.read(table) for table in STAR_TABLES},
     }
     return stack(
@@ -163,7 +165,8 @@ def build_dim_date(
     """Add the days that the calendar lacks to span all order and shipping dates; return it."""
     source, warehouse = OrderSystem(spark, source_dir), Store(spark, _place(spark, warehouse_dir))
     dates = source.read(ORDER).select("order_date"), source.read(LINE).select("ship_date")
-    new_days = calendar(*dates, run_at.date()).join(warehouse.read(DIM_DATE), "date_key", "left_anti")
+    days = calendar(*dates, run_at.date())
+    new_days = days.join(warehouse.read(DIM_DATE), "date_key", "left_anti")
     with warehouse.transaction() as transaction:
         transaction.append(DIM_DATE, audited(new_days, next_run(warehouse, run_at)))
     return warehouse.read(DIM_DATE).drop(*AUDIT)
@@ -281,10 +284,11 @@ def _with_keys_and_times(rows: DataFrame, dimension: Table, *details: str) -> Da
 
 def _state_after(attempt: int, warehouse: Store) -> DataFrame:
     logged = warehouse.read(RUN_LOG).where(F.col("run_id") == attempt)
+    revenue = F.zeroifnull(total("sales")).cast(TOTAL)
     return side_by_side(
         logged.select(F.col("run_id").cast("int").alias("attempt"), "status", "records_loaded"),
         warehouse.read(DIM_CUSTOMER).agg(F.count("*").alias("dim_customer_rows")),
         warehouse.read(FACT_SALES).agg(F.count("*").alias("fact_sales_rows")),
         warehouse.read(FACT_RETURN).agg(F.count("*").alias("fact_return_rows")),
-        warehouse.read(FACT_SALES).agg(F.zeroifnull(total("sales")).cast(TOTAL).alias("total_sales")),
+        warehouse.read(FACT_SALES).agg(revenue.alias("total_sales")),
     )

@@ -13,14 +13,22 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from tillhouse import clock
+from tillhouse.operators.frames import stack
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import Store, Transaction
+from tillhouse.sources.store import STORED_IN, Store, Transaction
 from tillhouse.warehouse.checks import Findings, check_integrity
 from tillhouse.warehouse.extract import Inputs, extract
 from tillhouse.warehouse.run_log import FAILED, SUCCESS, Run, log_row, next_run
-from tillhouse.warehouse.schema import DIMENSIONS, FACT_SALES, QUARANTINE_OF, RUN_LOG, STAR_TABLES
-from tillhouse.warehouse.transform import LAST_KEYS, Delta, transform
+from tillhouse.warehouse.schema import (
+    DIMENSIONS,
+    FACT_SALES,
+    QUARANTINE_OF,
+    RUN_LOG,
+    STAR_TABLES,
+    SURROGATE_KEYS,
+)
+from tillhouse.warehouse.transform import FACTS_BEHIND, LAST_KEYS, Delta, transform
 
 logger = logging.getLogger(__name__)
 
@@ -56,7 +64,7 @@ def run_load(
     run = next_run(warehouse, run_at or clock.now())
     with Scratch(warehouse.spark) as scratch:
         with logged_phase("EXTRACT", warehouse, run):
-            batch = extract(inputs, run)
+            batch = extract(inputs, run, scratch)
         with logged_phase("TRANSFORM", warehouse, run):
             delta = transform(batch, warehouse, run, scratch)
         with logged_phase("LOAD", warehouse, run):
@@ -69,7 +77,7 @@ def load(delta: Delta, warehouse: Store, run: Run, safeguards: Safeguards = Safe
     findings = check_integrity(delta, warehouse, safeguards.max_held_share)
     with warehouse.transaction() as transaction:
         _upsert(transaction, warehouse, DIMENSIONS, delta, findings)
-        transaction.properties[LAST_KEYS] = dict(delta.last_keys)
+        transaction.properties |= {LAST_KEYS: dict(delta.last_keys), FACTS_BEHIND: True}
     if safeguards.before_facts:
         safeguards.before_facts()
 
@@ -85,6 +93,7 @@ def load(delta: Delta, warehouse: Store, run: Run, safeguards: Safeguards = Safe
         others = [table for table in delta.rows if table not in DIMENSIONS]
         _upsert(transaction, warehouse, others, delta, findings)
         transaction.append(RUN_LOG, log_row(warehouse.spark, run, SUCCESS, **outcome))
+        transaction.properties[FACTS_BEHIND] = False
     logger.info("run %d wrote %s; issues: %s", run.id, dict(findings.sizes), findings.issues)
 
 
@@ -110,9 +119,13 @@ def _upsert(
     findings: Findings,
 ) -> None:
     """Merge the delta's rows into the tables, passing over those where nothing would change."""
-    for table in tables:
-        counterpart = _COUNTERPART.get(table)
-        leaving = counterpart is not None and findings.sizes[counterpart.name] > 0
-        needed = leaving or findings.sizes[table.name] > 0 or not warehouse.has(table)
-        if table in delta.rows and needed:
-            transaction.upsert(table, delta.rows[table], delta.rows[counterpart] if leaving else None)
+    for table in set(tables).intersection(delta.rows):
+        related = {table, _COUNTERPART.get(table, table)}
+        if warehouse.has(table) and not any(findings.sizes[other.name] for other in related):
+            continue
+        if table in SURROGATE_KEYS:
+            written = stack(delta.rows[other] for other in related)
+            outdated = written.select(SURROGATE_KEYS[table], STORED_IN).dropna()
+            transaction.upsert(table, delta.rows[table], outdated)
+        else:
+            transaction.append(table, delta.rows[table])

@@ -132,10 +132,14 @@ STAR_TABLES = (*DIMENSIONS, *FACTS)
 QUARANTINE_OF = {FACT_SALES: HELD_LINES, FACT_RETURN: HELD_RETURNS}
 WAREHOUSE_TABLES = (*STAR_TABLES, ORDER_HEADER, HELD_LINES, HELD_RETURNS, SKIPPED_CHANGES, RUN_LOG)
 
+# The number that identifies a row for good, in every table whose rows can change.
 SURROGATE_KEYS = {
     DIM_CUSTOMER: "customer_key",
     DIM_PRODUCT: "product_key",
     DIM_RETURN: "return_key",
     ORDER_HEADER: "order_key",
     FACT_SALES: "sales_key",
+    HELD_LINES: "sales_key",
+    FACT_RETURN: "return_key",
+    HELD_RETURNS: "return_key",
 }

@@ -17,7 +17,8 @@ from tillhouse.sources.schemas import (
 )
 
 WATERMARK = """(
-    SELECT coalesce(max(run_timestamp), TIMESTAMP '1900-01-01') FROM etl_log WHERE status = 'SUCCESS'
+    SELECT coalesce(max(run_timestamp), TIMESTAMP '1900-01-01')
+    FROM etl_log WHERE status = 'SUCCESS'
 )"""
 
 

@@ -19,6 +19,7 @@ from tillhouse.sources.schemas import (
     PRODUCT,
     RETURN,
     SUBCATEGORY,
+    TRANSACTION_TABLES,
     Table,
 )
 from tillhouse.sources.scratch import Scratch
@@ -35,14 +36,17 @@ from tillhouse.warehouse.schema import (
     FACT_RETURN,
     FACT_SALES,
     HELD_LINES,
+    HELD_RETURNS,
     ORDER_HEADER,
     QUARANTINE_OF,
     SKIPPED_CHANGES,
     SURROGATE_KEYS,
 )
 
-# The warehouse property with the highest surrogate key of each table.
+# Properties of the warehouse: the highest surrogate key of each table, and whether a load stopped
+# between writing the dimensions and the facts.
 LAST_KEYS = "last_keys"
+FACTS_BEHIND = "facts_behind"
 
 # The tables that mirror a source table row by row.
 MIRRORS = {DIM_CUSTOMER: CUSTOMER, DIM_PRODUCT: PRODUCT, DIM_RETURN: RETURN, ORDER_HEADER: ORDER}
@@ -89,13 +93,25 @@ class _Merge:
             steps[SKIPPED_CHANGES] = self._newly_skipped
         self.changed = run_together(self.spark, steps)
 
-        if {ORDER, LINE}.intersection(self.batch.rows) or self.warehouse.has(ORDER_HEADER):
+        if self._facts_are_due():
             self.changed |= self._facts()
         return Delta(self.changed, self.last_keys, self.batch.position, self.batch.size)
 
+    def _facts_are_due(self) -> bool:
+        """Whether any fact can change. A load that finds nothing new never reads the facts."""
+        if not self.warehouse.has(FACT_SALES):
+            return ORDER in self.batch.rows or LINE in self.batch.rows
+        if self.warehouse.properties[FACTS_BEHIND]:
+            return True
+        news = [*self.changed.values(), self.batch.rows.get(LINE)]
+        return any(rows is not None and not rows.isEmpty() for rows in news)
+
     def _mirror(self, table: Table) -> DataFrame:
-        stored = self.warehouse.read(table)
-        rows = newer_versions(table, self.batch.rows[MIRRORS[table]], stored)
+        incoming, stored = self.batch.rows[MIRRORS[table]], self.warehouse.located(table)
+        if MIRRORS[table] in TRANSACTION_TABLES:
+            # An outer join cannot broadcast its small side, so it would shuffle every stored row.
+            stored = stored.join(incoming, list(table.key), "left_semi")
+        rows = newer_versions(table, incoming, stored)
         if table is DIM_PRODUCT:
             hierarchy = self.batch.rows[SUBCATEGORY], self.batch.rows[CATEGORY]
             rows = classified_products(rows, stored, *hierarchy)
@@ -107,7 +123,7 @@ class _Merge:
 
     def _facts(self) -> dict[Table, DataFrame]:
         lines = self.batch.rows.get(LINE, FACT_SALES.empty(self.spark))
-        affected = self._affected_orders(lines) if self.warehouse.has(ORDER_HEADER) else None
+        affected = self._affected_orders(lines) if self.warehouse.has(FACT_SALES) else None
         parents = Parents(
             orders=self._current(ORDER_HEADER, affected),
             returns=self._current(DIM_RETURN, affected),
@@ -132,8 +148,10 @@ class _Merge:
         only have rows in quarantine, whose parents may have arrived. Returns that a failed run
         wrote to their dimension count as changed, because the facts never followed.
         """
-        unfinished = F.col("run_id") > self.run.last_success_id
-        returns = stack([self._changes(DIM_RETURN), self.warehouse.read(DIM_RETURN).where(unfinished)])
+        returns = self._changes(DIM_RETURN)
+        if self.warehouse.properties[FACTS_BEHIND]:
+            unfinished = F.col("run_id") > self.run.last_success_id
+            returns = stack([returns, self.warehouse.read(DIM_RETURN).where(unfinished)])
         former_orders = self.warehouse.read(FACT_RETURN).join(returns, "return_id", "left_semi")
         revised = [self._changes(ORDER_HEADER), lines, returns, former_orders]
         waiting = [self.warehouse.read(table) for table in QUARANTINE_OF.values()]
@@ -145,16 +163,16 @@ class _Merge:
         return self.scratch.save(orders.groupBy("order_id").agg(F.max("revised").alias("revised")))
 
     def _sales(self, lines: DataFrame, parents: Parents, affected: DataFrame | None) -> DataFrame:
-        stored = [self.warehouse.read(HELD_LINES)]
+        stored = [self.warehouse.located(HELD_LINES)]
         if affected is not None:
             revised = affected.where("revised").select("order_id")
             stored.append(self.warehouse.matching(FACT_SALES, revised))
         return self._with_keys(FACT_SALES, changed_sales(lines, stack(stored), parents))
 
     def _returns(self, parents: Parents, affected: DataFrame | None) -> DataFrame:
-        stored = [self.warehouse.read(QUARANTINE_OF[FACT_RETURN])]
+        stored = [self.warehouse.located(HELD_RETURNS)]
         if affected is not None:
-            stored.append(found_in(self.warehouse.read(FACT_RETURN), affected, "order_id"))
+            stored.append(found_in(self.warehouse.located(FACT_RETURN), affected, "order_id"))
         return self.scratch.save(audited(changed_return_facts(stack(stored), parents), self.run))
 
     def _new_days(self, lines: DataFrame) -> DataFrame:
