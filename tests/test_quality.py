@@ -8,7 +8,7 @@ from tests.support import assert_matches_sql, order, rows_of, select, source_row
 from tillhouse.quality import cleanup, integrity, profile, sql, validation
 from tillhouse.sources.order_system import OrderSystem, working_copy
 from tillhouse.sources.schemas import LINE, ORDER, RETURN, TRANSACTION_TABLES
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, Transaction
 
 
 @pytest.mark.parametrize(
@@ -83,14 +83,14 @@ def test_clean_ups_keep_other_rows_and_delete_nothing_twice(spark, awkward, tmp_
 
 def test_a_stopped_purge_changes_no_table(spark, awkward, tmp_path, monkeypatch):
     before = working_copy(spark, awkward, str(tmp_path), TRANSACTION_TABLES)
-    write = Store._write
+    write = Transaction._write
 
-    def fail_on_returns(store, table, rows):
+    def fail_on_returns(transaction, table, rows):
         if table is RETURN:
             raise OSError("disk full")
-        return write(store, table, rows)
+        return write(transaction, table, rows)
 
-    monkeypatch.setattr(Store, "_write", fail_on_returns)
+    monkeypatch.setattr(Transaction, "_write", fail_on_returns)
     with pytest.raises(OSError):
         cleanup.purge_test_orders(spark, awkward, str(tmp_path))
     assert Store(spark, str(tmp_path)).folders(LINE) == before.folders(LINE)

@@ -22,8 +22,10 @@ def visits(spark, *pairs):
     return literal_rows(spark, rows, VISITS.ddl)
 
 
-@pytest.fixture
-def store(spark, tmp_path):
+@pytest.fixture(params=["small", "as if large"])
+def store(spark, tmp_path, request, monkeypatch):
+    if request.param != "small":
+        monkeypatch.setattr("tillhouse.operators.file_layout.SMALL_BYTES", 0)
     store = Store(spark, str(tmp_path))
     with store.transaction() as transaction:
         transaction.replace(VISITS, visits(spark, (1, 1), (2, 1), (3, 2), (4, 3)))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 from tillhouse.warehouse import jobs, monitoring, sql
 
 
@@ -41,6 +41,13 @@ def test_loaded_sales(spark, any_source, job, statement):
     assert len(set(keys) - {None}) == len(keys)
 
 
+def test_an_incremental_load_planned_as_for_large_tables(spark, awkward, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.file_layout.SMALL_BYTES", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sales = jobs.etl_incremental_load(spark, awkward)
+    assert_matches_sql(sales.drop("sales_key"), sql.MERGED_SALES_WITHOUT_KEYS, awkward)
+
+
 def test_loaded_return_facts(spark, any_source):
     facts = jobs.load_fact_return(spark, any_source)
     kinds = ("return", "order", "customer")

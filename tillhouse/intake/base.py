@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import clock
 from tillhouse.functions.dates import stamp
+from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import found_in
 from tillhouse.sources.order_system import OrderSystem, working_copy
@@ -73,7 +74,7 @@ class Intake(ABC):
             receipts = verdicts.withColumns(blank_if_rejected)
             transaction.append(self.receipts, receipts)
             rejects = verdicts.where(~accepted).withColumnRenamed("status", "reason")
-            transaction.append(self.rejects, rejects)
+            transaction.append(self.rejects, packed(rejects, *self.rejects.key))
             for table, rows in self.new_rows(verdicts.where(accepted)).items():
                 transaction.append(table, self._stamped(table, rows, run_at))
             for table, rows in self.summaries(stack([earlier, receipts])).items():

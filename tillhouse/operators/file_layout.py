@@ -1,0 +1,28 @@
+"""Arranging rows before a write, so that they end up in neither too few files nor too many."""
+
+from pyspark.sql import DataFrame
+
+# Below this size, the time goes into starting jobs and creating files rather than into the rows.
+SMALL_BYTES = 32 * 2**20
+MAX_TASKS_FOR_SMALL = 32
+
+
+def is_small(rows: DataFrame) -> bool:
+    """By Spark's estimate from the input files, which errs high after a filter or a join."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < SMALL_BYTES
+
+
+def spread_by(rows: DataFrame, *folder_columns: str) -> DataFrame:
+    """For a partitioned write: give a quiet folder one file, and a busy one many tasks.
+
+    Rebalancing does that, but would leave all files of a small batch to one task, one by one.
+    """
+    if is_small(rows):
+        tasks = min(rows.sparkSession.sparkContext.defaultParallelism, MAX_TASKS_FOR_SMALL)
+        return rows.repartition(tasks, *folder_columns)
+    return rows.hint("rebalance", *folder_columns)
+
+
+def packed(selection: DataFrame, *key: str) -> DataFrame:
+    """Gather a thin selection from a large table, of which every task would write a tiny file."""
+    return selection if is_small(selection) else selection.hint("rebalance", *key)

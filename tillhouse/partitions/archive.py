@@ -56,10 +56,11 @@ def partition_archive(
 ) -> DataFrame:
     """Retire the old months of the orders, and list where each order is afterwards.
 
-    Months that end before ``due_before`` are due to go. Those that also end before
-    ``confirmed_before`` are archived and dropped; the drop of the others is refused.
+    The orders are first stored by month if they are not yet. Months that end before ``due_before``
+    are due to go. Those that also end before ``confirmed_before`` are archived and dropped; the
+    drop of the others is refused.
     """
-    store = store_by_month(spark, source_dir, store_dir, [ORDERS])
+    store = store_by_month(spark, source_dir, store_dir, [ORDERS], refresh=False)
     due = [month for month in store.months(ORDERS) if month < due_before.replace(day=1)]
     confirmed = [month for month in due if month < confirmed_before.replace(day=1)]
     archive_months(store, ORDERS, confirmed)

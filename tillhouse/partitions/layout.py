@@ -73,14 +73,19 @@ def in_period(rows: DataFrame, column: str, start: date, end: date | None = None
 
 
 def store_by_month(
-    spark: SparkSession, source_dir: str, store_dir: str | None, tables: Sequence[Table]
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None,
+    tables: Sequence[Table],
+    refresh: bool = True,
 ) -> Store:
-    """Write the tables anew from the order system, all in one commit."""
+    """Write the tables from the order system in one commit; without ``refresh``, only new ones."""
     store = Store(spark, store_dir or new_folder(spark, "monthly"))
     source = OrderSystem(spark, source_dir)
-    with store.transaction() as transaction:
-        for table in tables:
-            transaction.replace(table, _live_rows(source, store, table))
+    if due := [table for table in tables if refresh or not store.has(table)]:
+        with store.transaction() as transaction:
+            for table in due:
+                transaction.replace(table, _live_rows(source, store, table))
     return store
 
 
@@ -120,9 +125,13 @@ def partitioned_period_sales(
     store_dir: str | None = None,
     start: date = date(2024, 12, 2),
     end: date | None = None,
+    refresh: bool = False,
 ) -> DataFrame:
-    """Store all sales by shipping month, then report a period from only the months it touches."""
-    store = store_by_month(spark, source_dir, store_dir, [SALES])
+    """Report the sales of a period by day, reading only the stored months that it touches.
+
+    All sales are first stored by shipping month, if they are not yet or ``refresh`` is set.
+    """
+    store = store_by_month(spark, source_dir, store_dir, [SALES], refresh)
     return period_sales(store.read(SALES), start, end)
 
 

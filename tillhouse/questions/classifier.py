@@ -18,8 +18,10 @@ logger = logging.getLogger(__name__)
 
 # Catalog rows whose id is divisible by this are kept out of training, to measure the accuracy.
 HOLD_OUT_EVERY = 5
-# The features are the commonest words. Those in fewer examples than this share are mostly names.
+# The model has a weight for each of the commonest words and templates, which bounds its size.
 VOCABULARY_SIZE = 4096
+MAX_TEMPLATES = 512
+# Words in a smaller share of the examples are mostly names.
 MIN_WORD_SHARE = 0.002
 ITERATIONS = 20
 REGULARIZATION = 1e-4
@@ -34,11 +36,15 @@ def train_router(examples: DataFrame, scratch: Scratch) -> PipelineModel | None:
     the distinct phrasings only.
     """
     examples = scratch.save(examples.select(word_set(F.col("question")).alias("words"), "template"))
-    sizes = dict(examples.groupBy("template").count().collect())
+    sizes = _commonest(examples.select("template"), MAX_TEMPLATES)
     if not sizes:
         return None
     labels = sorted(sizes)
-    vocabulary = _vocabulary(examples, min_uses=MIN_WORD_SHARE * sum(sizes.values()))
+    examples = examples.where(F.col("template").isin(labels))
+    uses = _commonest(examples.select(F.explode("words")), VOCABULARY_SIZE)
+    min_uses = MIN_WORD_SHARE * sum(sizes.values())
+    # A model needs at least one feature, and the empty string is never a word.
+    vocabulary = [word for word, count in uses.items() if count >= min_uses] or [""]
     vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
     label = (F.array_position(F.lit(labels), F.col("template")) - 1).alias("label")
     phrasings = vectorizer.transform(examples).groupBy("features", label).count()
@@ -97,11 +103,10 @@ def learn_question_router(
     return predictions
 
 
-def _vocabulary(examples: DataFrame, min_uses: float) -> list[str]:
-    uses = examples.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = uses.where(F.col("count") >= min_uses).orderBy(F.desc("count"), "word")
-    # A model needs at least one feature, and the empty string is never a word.
-    return [row.word for row in common.limit(VOCABULARY_SIZE).collect()] or [""]
+def _commonest(values: DataFrame, count: int) -> dict[str, int]:
+    """The most frequent values of a one-column frame, with their frequencies."""
+    frequencies = values.toDF("value").groupBy("value").count()
+    return dict(frequencies.orderBy(F.desc("count"), "value").limit(count).collect())
 
 
 def _report_accuracy(held_out: DataFrame, path: str) -> None:

@@ -132,6 +132,7 @@ STORED_QUESTIONS = (
         "avg_profit",
         order="mean_shipping DESC",
     ),
+    # The stored answer ranks all products; top_products_per_region stops at five.
     StoredQuestion(
         "Show me the top 5 most profitable products by region",
         products.product_profit_by_region,

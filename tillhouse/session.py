@@ -13,8 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Spread even a small batch over the cores, as it may have a file to write for every month.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Beyond 2000 partitions Spark reports only average sizes, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     # One load generates more classes than the default cache holds, and a stream repeats the load.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",

@@ -16,13 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def list_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]:
-    """The sorted names in a folder that start with the prefix; none if there is no such folder."""
-    system, target = _locate(spark, folder)
-    if not system.exists(target):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(target))
-    return sorted(name for name in names if name.startswith(prefix))
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that match a glob pattern, relative to that folder."""
+    system, target = _locate(spark, f"{folder}/{pattern}")
+    paths = (status.getPath().toString() for status in system.globStatus(target) or ())
+    depth = pattern.count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

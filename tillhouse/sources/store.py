@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_and_month
+from tillhouse.operators.file_layout import is_small, spread_by
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import found_in
 from tillhouse.session import run_together
 from tillhouse.sources import csv, filesystem
@@ -33,11 +35,11 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._commit = {"version": 0, "folders": {}, "properties": {}}
-        self._scans: dict[tuple, DataFrame] = {}
-        commits = filesystem.list_names(spark, f"{self.root}/_commits", prefix="v")
+        # Opening a table lists its files, which is worth doing only once.
+        self._opened: dict[tuple, DataFrame] = {}
+        commits = filesystem.find(spark, self.root, "_commits/v*.json")
         if commits:
-            path = f"{self.root}/_commits/{commits[-1]}"
-            self._commit = json.loads(filesystem.read_text(spark, path))
+            self._commit = json.loads(filesystem.read_text(spark, f"{self.root}/{commits[-1]}"))
 
     @property
     def version(self) -> int:
@@ -65,17 +67,30 @@ class Store:
         """The table's rows. Filters on a monthly table's ``year`` and ``month`` skip folders."""
         return self.located(table).drop(STORED_IN)
 
-    def located(self, table: Table) -> DataFrame:
-        """The table's rows with ``STORED_IN``, which an upsert needs to replace them."""
-        return self._scan(table, self.folders(table))
+    def located(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its folders, with the column ``STORED_IN``."""
+        folders = self.folders(table) if folders is None else folders
+        key = (table, frozenset(folders))
+        if key not in self._opened:
+            self._opened[key] = self._open(table, folders)
+        return self._opened[key]
+
+    def folders_of(self, table: Table, located: DataFrame) -> list[str]:
+        """Those of the table's folders in which some of the located rows lie."""
+        if not self.folders(table):
+            return []
+        named = {row[STORED_IN] for row in located.select(STORED_IN).distinct().collect()}
+        return [folder for folder in self.folders(table) if folder in named]
 
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The located rows that agree with a row of ``keys`` in all of its columns.
 
-        A scan of those columns alone finds the folders from which whole rows have to be read.
+        In a large table, a scan of those columns alone first finds the folders worth reading.
         """
-        folders = self._folders_of(table, found_in(self.located(table), keys, keys.columns))
-        return found_in(self._scan(table, folders), keys, keys.columns)
+        hits = found_in(self.located(table), keys, keys.columns)
+        if is_small(self.located(table)):
+            return hits
+        return found_in(self.located(table, self.folders_of(table, hits)), keys, keys.columns)
 
     def read_with_files(self, table: Table) -> DataFrame:
         """The table's rows, each with the ``file_path`` and ``file_size`` of its file."""
@@ -91,8 +106,8 @@ class Store:
         """
         unused = []
         for name, used in self._commit["folders"].items():
-            for batch in filesystem.list_names(self.spark, f"{self.root}/{name}", "batch="):
-                folders = self._month_folders(name, batch) or [batch]
+            for batch in filesystem.find(self.spark, f"{self.root}/{name}", "batch=*"):
+                folders = _month_folders(self, name, batch) or [batch]
                 unused += [f"{self.root}/{name}/{f}" for f in folders if f not in used]
         return unused
 
@@ -110,13 +125,6 @@ class Store:
         filesystem.publish_text(self.spark, path, json.dumps(commit))
         self._commit = commit
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The located rows in some of the table's folders, whose files are listed only once."""
-        key = (table, frozenset(folders))
-        if key not in self._scans:
-            self._scans[key] = self._open(table, folders)
-        return self._scans[key]
-
     def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             added = year_and_month(table.month_of) if table.month_of else {}
@@ -134,39 +142,6 @@ class Store:
         rows = rows.withColumn(STORED_IN, F.expr(folder)).where(f"{STORED_IN} IN ({wanted})")
         return rows.drop("batch")
 
-    def _folders_of(self, table: Table, located: DataFrame) -> list[str]:
-        """Those of the table's folders in which some of the located rows lie."""
-        if not self.folders(table):
-            return []
-        named = {row[STORED_IN] for row in located.select(STORED_IN).distinct().collect()}
-        return [folder for folder in self.folders(table) if folder in named]
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write the rows as a new batch that no reader sees yet, and return its folders."""
-        batch = f"batch={uuid4().hex}"
-        path = f"{self.root}/{table.name}/{batch}"
-        options = csv.WRITE_OPTIONS if table.file_format == "csv" else {}
-        rows = table.conform(rows)
-        if not table.month_of:
-            rows.write.save(path, table.file_format, **options)
-            return [batch]
-        # Rebalancing gives a quiet month one file and spreads a busy month over many tasks.
-        rows = rows.withColumns(year_and_month(table.month_of)).hint("rebalance", "year", "month")
-        rows.write.save(path, table.file_format, partitionBy=["year", "month"], **options)
-        return self._month_folders(table.name, batch)
-
-    def _rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame) -> list[str]:
-        """All of the table's folders once the rows have been written in place of some."""
-        return sorted(set(self.folders(table)).difference(folders)) + self._write(table, rows)
-
-    def _month_folders(self, name: str, batch: str) -> list[str]:
-        path = f"{self.root}/{name}/{batch}"
-        return [
-            f"{batch}/{year}/{month}"
-            for year in filesystem.list_names(self.spark, path, "year=")
-            for month in filesystem.list_names(self.spark, f"{path}/{year}", "month=")
-        ]
-
 
 class Transaction:
     """The changes of one commit: at most one per table, and any to ``properties``."""
@@ -178,11 +153,11 @@ class Transaction:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._add(table, lambda: self._store._write(table, rows))
+        self._add(table, lambda: self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows without touching the stored ones."""
-        self._add(table, lambda: self._store._rewrite(table, [], rows))
+        self._add(table, lambda: self._rewrite(table, [], rows))
 
     def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Insert the rows, and delete the stored ones that they make ``outdated``.
@@ -197,9 +172,9 @@ class Transaction:
             gone = outdated
             if gone is None:
                 gone = store.matching(table, rows.select(*table.key)).select(*table.key, STORED_IN)
-            stale, keys = store._folders_of(table, gone), gone.drop(STORED_IN)
-            kept = store._scan(table, stale).join(keys, keys.columns, "left_anti")
-            return store._rewrite(table, stale, table.conform(kept).union(table.conform(rows)))
+            stale, keys = store.folders_of(table, gone), gone.drop(STORED_IN)
+            kept = store.located(table, stale).join(keys, keys.columns, "left_anti")
+            return self._rewrite(table, stale, stack([kept, rows]))
 
         self._add(table, write)
 
@@ -209,7 +184,7 @@ class Transaction:
         places = {folder: folder.partition("/")[2] for folder in store.folders(table)}
         pieces = Counter(places.values())
         if split := [folder for folder, place in places.items() if pieces[place] > 1]:
-            self._add(table, lambda: store._rewrite(table, split, store._scan(table, split)))
+            self._add(table, lambda: self._rewrite(table, split, store.located(table, split)))
 
     def drop_months(self, table: Table, months: Collection[date]) -> None:
         """Take whole months, named by their first days, out of a monthly table."""
@@ -221,6 +196,29 @@ class Transaction:
             raise ValueError(f"{table.name} is already changed in this transaction")
         self.writes[table.name] = write
 
+    def _rewrite(self, table: Table, folders: Sequence[str], rows: DataFrame) -> list[str]:
+        """All of the table's folders once the rows have been written in place of some."""
+        others = set(self._store.folders(table)).difference(folders)
+        return sorted(others) + self._write(table, rows)
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write the rows as a new batch that no reader sees yet, and return its folders."""
+        batch = f"batch={uuid4().hex}"
+        path = f"{self._store.root}/{table.name}/{batch}"
+        options = csv.WRITE_OPTIONS if table.file_format == "csv" else {}
+        rows = table.conform(rows)
+        if not table.month_of:
+            rows.write.save(path, table.file_format, **options)
+            return [batch]
+        month = year_and_month(table.month_of)
+        rows = spread_by(rows.withColumns(month), *month)
+        rows.write.save(path, table.file_format, partitionBy=list(month), **options)
+        return _month_folders(self._store, table.name, batch)
+
+
+def _month_folders(store: Store, name: str, batch: str) -> list[str]:
+    return filesystem.find(store.spark, f"{store.root}/{name}", f"{batch}/year=*/month=*")
+
 
 def _month_of(folder: str) -> date:
     parts = dict(part.split("=") for part in folder.split("/"))

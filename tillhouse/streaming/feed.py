@@ -38,7 +38,7 @@ def replay(
         changes = OrderSystem(spark, source_dir).read(CHANGES)
         rows_per_file = ceil(changes.count() / batches)
         changes.write.option("maxRecordsPerFile", rows_per_file).parquet(folder, mode="append")
-    files = filesystem.list_names(spark, folder, prefix="part-")
+    files = filesystem.find(spark, folder, "*.parquet")
     return Feed(folder, files_per_batch=ceil(len(files) / batches))
 
 

@@ -6,7 +6,6 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import one_row_each
 from tillhouse.sources.schemas import CHANGE_COLUMNS, LINE, Table
 from tillhouse.warehouse.schema import VERSION
 
@@ -40,7 +39,7 @@ def changed_tables(changes: DataFrame) -> list[Table]:
 def changed_rows(changes: DataFrame, table: Table) -> DataFrame:
     """Every version of the table's rows in the feed, with its stamp and change id."""
     column = CHANGE_COLUMNS[table]
-    return changes.where(F.col(column).isNotNull()).select(f"{column}.*", *VERSION)
+    return changes.where(f"{column} IS NOT NULL").selectExpr(f"{column}.*", *VERSION)
 
 
 def usable_rows(changes: DataFrame, table: Table) -> DataFrame:
@@ -50,22 +49,20 @@ def usable_rows(changes: DataFrame, table: Table) -> DataFrame:
 
 def skipped_changes(changes: DataFrame) -> DataFrame:
     """The other changed rows, each once, as JSON and with the columns that they lack."""
-    verdicts = one_row_each(
-        {
-            "table_name": table.name,
-            "reason": _complaint(table),
-            "row_json": F.when(_complaint(table).isNotNull(), F.to_json(CHANGE_COLUMNS[table])),
-        }
-        for table in changed_tables(changes)
-    )
-    return changes.select(*VERSION, verdicts).where(F.col("reason").isNotNull()).distinct()
+    verdicts = ", ".join(map(_verdict, changed_tables(changes)))
+    rows = changes.selectExpr(*VERSION, f"inline(array({verdicts}))")
+    return rows.where("reason IS NOT NULL").distinct()
 
 
 def _required(table: Table) -> list[str]:
     return [name for name in table.business_columns if name not in table.optional]
 
 
-def _complaint(table: Table) -> Column:
-    row = F.col(CHANGE_COLUMNS[table])
-    lacking = F.concat_ws(", ", *(F.when(row[name].isNull(), name) for name in _required(table)))
-    return F.when(row.isNotNull() & (lacking != ""), F.concat(F.lit("null in "), lacking))
+def _verdict(table: Table) -> str:
+    """SQL for the quarantine entry of a change's struct; null if it is absent or usable."""
+    row = CHANGE_COLUMNS[table]
+    names = ", ".join(f"if({row}.{name} IS NULL, '{name}', NULL)" for name in _required(table))
+    lacking = f"concat_ws(', ', {names})"
+    return f"""CASE WHEN {row} IS NOT NULL AND {lacking} <> '' THEN struct(
+        '{table.name}' AS table_name, 'null in ' || {lacking} AS reason, to_json({row}) AS row_json
+    ) END"""

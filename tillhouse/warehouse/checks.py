@@ -3,8 +3,7 @@
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import stack
 from tillhouse.quality.integrity import incomplete_products, orders_without_customer
@@ -39,7 +38,7 @@ def check_integrity(delta: Delta, warehouse: Store, max_held_share: float = 1.0)
     Orphans do not stop a load, as they wait in quarantine. But many of them point to a broken
     export, so the load is refused if more than ``max_held_share`` of a fact's rows would be held.
     """
-    sizes = [_labelled(rows, table, F.lit(None)) for table, rows in delta.rows.items()]
+    sizes = [_labelled(rows, table, "NULL") for table, rows in delta.rows.items()]
     counts = stack([*sizes, *_faults(delta, warehouse)]).groupBy("name", "issue").count().collect()
     findings = Findings(
         sizes=Counter({name: count for name, issue, count in counts if issue is None}),
@@ -60,12 +59,12 @@ def _faults(delta: Delta, warehouse: Store) -> list[DataFrame]:
     customers = stack([warehouse.read(DIM_CUSTOMER), changed(DIM_CUSTOMER)])
     unattached = orders_without_customer(changed(ORDER_HEADER), customers)
     return [
-        _labelled(changed(HELD_LINES), LINE, F.col("reason")),
-        _labelled(changed(HELD_RETURNS), RETURN, F.col("reason")),
-        _labelled(unattached, ORDER, F.lit("unknown_customer")),
-        _labelled(incomplete_products(changed(DIM_PRODUCT)), PRODUCT, F.lit("null_values")),
+        _labelled(changed(HELD_LINES), LINE, "reason"),
+        _labelled(changed(HELD_RETURNS), RETURN, "reason"),
+        _labelled(unattached, ORDER, "'unknown_customer'"),
+        _labelled(incomplete_products(changed(DIM_PRODUCT)), PRODUCT, "'null_values'"),
     ]
 
 
-def _labelled(rows: DataFrame, table: Table, issue: Column) -> DataFrame:
-    return rows.select(F.lit(table.name).alias("name"), issue.cast("string").alias("issue"))
+def _labelled(rows: DataFrame, table: Table, issue_sql: str) -> DataFrame:
+    return rows.selectExpr(f"'{table.name}' AS name", f"string({issue_sql}) AS issue")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import stamp
 from tillhouse.functions.money import AMOUNT, profit_before_shipping
+from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.session import run_together
@@ -70,8 +71,12 @@ def extract(inputs: Inputs, run: Run, scratch: Scratch) -> Batch:
     read = {table: _read_table(inputs, table, run.position) for table in inputs.tables}
     if inputs.feed is not None:
         read[CHANGES] = _unseen(inputs.feed, run.position)
-    increments = [table for table in read if table.name in run.position.read_until]
-    read |= run_together(scratch.spark, {t: partial(scratch.save, read[t]) for t in increments})
+    increments = {
+        table: partial(scratch.save, packed(rows, *table.key))
+        for table, rows in read.items()
+        if table.name in run.position.read_until
+    }
+    read |= run_together(scratch.spark, increments)
     position, size = _advance(inputs, read, run)
 
     rows = {table: read[table] for table in inputs.tables}
@@ -102,8 +107,7 @@ def _read_table(inputs: Inputs, table: Table, position: Position) -> DataFrame:
     if table is LINE:
         estimate = profit_before_shipping(F.col("sales"), F.col("discount")).try_cast(AMOUNT)
         rows = rows.withColumn("profit", F.coalesce("profit", estimate))
-    no_change = F.lit(None).cast("bigint").alias("change_id")
-    return rows.select(*table.business_columns, "tbl_last_dt", no_change)
+    return rows.drop("row_id").selectExpr("*", "CAST(NULL AS bigint) AS change_id")
 
 
 def _unseen(feed: DataFrame, position: Position) -> DataFrame:
@@ -122,7 +126,7 @@ def _advance(inputs: Inputs, read: Mapping[Table, DataFrame], run: Run) -> tuple
     parts = {table.name: rows for table, rows in read.items()}
     if inputs.changes is not None:
         parts["changes"] = inputs.changes
-    stamps = stack(rows.select(F.lit(name).alias("part"), *VERSION) for name, rows in parts.items())
+    stamps = stack(rows.selectExpr(f"'{name}' AS part", *VERSION) for name, rows in parts.items())
     progress = stamps.groupBy("part").agg(F.count("*"), F.max("tbl_last_dt"), F.max("change_id"))
 
     tracked = [table.name for table in (*TRANSACTION_TABLES, CHANGES)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.clock import MERGE_TIME, SNAPSHOT_TIME
 from tillhouse.functions.dates import stamp
 from tillhouse.functions.money import TOTAL, total
+from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import side_by_side, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.order_system import OrderSystem
@@ -147,7 +148,8 @@ def cdc_extract(spark: SparkSession, source_dir: str, target_dir: str | None = N
     target = Store(spark, target_dir or new_folder(spark, "changed-rows"))
     with target.transaction() as transaction:
         for table in TRANSACTION_TABLES:
-            transaction.replace(table, stamped_after(source.read(table), watermark))
+            changed = stamped_after(source.read(table), watermark)
+            transaction.replace(table, packed(changed, *table.key))
     return stack(
         target.read(table).select(
             *row_identity(table), "order_id", "tbl_last_dt", stamp(watermark).alias("watermark")

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from tillhouse import clock
+from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import stack
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import Scratch
@@ -123,9 +124,12 @@ def _upsert(
         related = {table, _COUNTERPART.get(table, table)}
         if warehouse.has(table) and not any(findings.sizes[other.name] for other in related):
             continue
+        rows = delta.rows[table]
+        if table in QUARANTINE_OF.values():
+            rows = packed(rows, *table.key)
         if table in SURROGATE_KEYS:
             written = stack(delta.rows[other] for other in related)
             outdated = written.select(SURROGATE_KEYS[table], STORED_IN).dropna()
-            transaction.upsert(table, delta.rows[table], outdated)
+            transaction.upsert(table, rows, outdated)
         else:
-            transaction.append(table, delta.rows[table])
+            transaction.append(table, rows)
