@@ -1,12 +1,14 @@
 """The Spark session and the data sets that the tests share."""
 
+import inspect
 import os
+from functools import partial
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_source
-from tillhouse.session import build_session
+from tillhouse.session import build_session, run_together
 from tillhouse.sources.order_system import OrderSystem
 from tillhouse.warehouse.extract import Inputs
 from tillhouse.warehouse.load import run_load
@@ -51,6 +53,29 @@ def awkward_warehouse(spark, awkward, tmp_path_factory):
     return run_load(inputs, str(tmp_path_factory.mktemp("warehouse"))).root
 
 
-@pytest.fixture(params=["shop", "awkward", "empty"])
-def any_source(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def any_source(shop, awkward, empty):
+    """A test that asks for this is called once with each export."""
+    return {"shop": shop, "awkward": awkward, "empty": empty}
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Make the calls for ``any_source`` side by side, as jobs this small leave most cores idle."""
+    test = pyfuncitem.obj
+    arguments = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+    if "any_source" not in arguments:
+        return None
+
+    def call(name, source):
+        own = {"any_source": source}
+        if "tmp_path" in arguments:
+            own["tmp_path"] = arguments["tmp_path"] / name
+        try:
+            test(**arguments | own)
+        except Exception as error:
+            error.add_note(f"on the {name} export")
+            raise
+
+    calls = {name: partial(call, name, source) for name, source in arguments["any_source"].items()}
+    run_together(arguments["spark"], calls)
+    return True

@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillhouse.questions import answers, catalog, classifier, context, routing,
 from tillhouse.questions.insight import summarize
 from tillhouse.questions.stored import STORED_QUESTIONS
 from tillhouse.reports.geography import region_sales
+from tillhouse.session import run_together
 from tillhouse.sources.schemas import QUESTIONS
 
 
@@ -183,10 +185,13 @@ def test_stored_questions_with_the_same_keywords_shadow_each_other(spark, shop):
 def test_every_stored_question_is_published(spark, awkward, tmp_path):
     listing = catalog.publish_report_catalog(spark, awkward, export_dir=str(tmp_path)).collect()
     assert len({(row.question_no, row.user_role) for row in listing}) == 46 * 3
-    for row in (row for row in listing if row.user_role == "Executive"):
+
+    def check(row):
         question = STORED_QUESTIONS[row.question_no - 1]
         expected = question.answer(question.report(spark, awkward))
         as_text = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in expected.columns]
         header, lines = csv_rows(tmp_path / row.export)
         assert (header, len(lines)) == (expected.columns, row.row_count)
         assert_same_rows(lines, expected.select(as_text).collect())
+
+    run_together(spark, {row.export: partial(check, row) for row in listing})

@@ -1,6 +1,8 @@
 """The streams end with the same tables however the feed is cut, ordered, repeated or stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -20,6 +22,25 @@ def test_landing(spark, any_source):
     assert_matches_sql(landed, sql.LANDED_CHANGES, any_source)
 
 
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, awkward, tmp_path):
+    changes, target = source_rows(awkward, CHANGES), str(tmp_path / "landing")
+    (tmp_path / "feed").mkdir()
+    feed = Feed(str(tmp_path / "feed"), interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(landing.stream_cdc_extract, spark, awkward, target, feed)
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for part in range(2):
+                write_rows(tmp_path / "next.parquet", CHANGES, changes[part::2])
+                (tmp_path / "next.parquet").rename(tmp_path / "feed" / f"{part}.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), sql.LANDED_CHANGES, awkward)
+
+
 def test_customer_dimension(spark, any_source):
     customers = sync.stream_upsert_dim_customer(spark, any_source)
     without_keys = customers.drop("customer_key")

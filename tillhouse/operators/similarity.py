@@ -35,11 +35,11 @@ def jaccard(left: Column, right: Column) -> Column:
 def best_matches(
     probes: DataFrame, targets: DataFrame, minimum: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
-    """At most one row of ``id``, ``target_id`` and true ``similarity`` >= ``minimum`` per probe.
+    """The probes that have a match, with its row as the struct ``target`` and the ``similarity``.
 
-    Both frames have a unique ``id`` and an array ``words`` without repeats. Every probe whose best
-    similarity reaches ``minimum + tolerance`` gets a target within ``tolerance`` of its best. With
-    no tolerance the search is exact, and slower.
+    Both frames have a unique ``id`` and an array ``words`` without repeats. A match is at least as
+    similar as ``minimum``. Every probe whose best similarity reaches ``minimum + tolerance`` gets
+    one within ``tolerance`` of its best. With no tolerance the search is exact, and slower.
     """
     coded_probes, coded_targets = _encode(probes, targets, scratch)
     near = _nearest_by_deletion(coded_probes, coded_targets)
@@ -51,10 +51,10 @@ def best_matches(
     far = _search_by_prefix(unsettled, coded_targets, minimum + tolerance - _EPSILON)
     best = _best_per(coded_probes.select(far.columns).dropna().unionByName(far), "id")
 
-    pairs = best.drop("similarity").join(probes.select("id", "words"), "id")
-    pairs = lookup(pairs, targets.select("id", "words").toDF("target_id", "theirs"), "target_id")
-    similarity = jaccard(F.col("words"), F.col("theirs")).alias("similarity")
-    return pairs.select("id", "target_id", similarity).where(F.col("similarity") >= minimum)
+    whole_targets = targets.select(F.col("id").alias("target_id"), F.struct("*").alias("target"))
+    pairs = lookup(probes.join(best.drop("similarity"), "id"), whole_targets, "target_id")
+    pairs = pairs.withColumn("similarity", jaccard(F.col("words"), F.col("target.words")))
+    return pairs.where(F.col("similarity") >= minimum).drop("target_id")
 
 
 def _encode(probes: DataFrame, targets: DataFrame, scratch: Scratch) -> list[DataFrame]:

@@ -1,15 +1,17 @@
 """Deleting rows from a working copy of the order system. All tables of a job change together."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_found
+from tillhouse.session import run_together
 from tillhouse.sources.order_system import OrderSystem, working_copy
-from tillhouse.sources.schemas import LINE, ORDER, RETURN, Table
-from tillhouse.sources.store import Store
+from tillhouse.sources.schemas import LINE, ORDER, RETURN, TRANSACTION_TABLES, Table
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.store import STORED_IN, Store
 from tillhouse.warehouse.monitoring import count_rows
 
 TRIAL_PREFIX = "TEST-"
@@ -20,17 +22,11 @@ def cleanup_orphans(spark: SparkSession, source_dir: str, copy_dir: str | None =
 
     A return without any order id stays. ``missing_orders`` counts the deleted rows' order ids.
     """
-    store = working_copy(spark, source_dir, copy_dir, (LINE, RETURN))
+    tables = (LINE, RETURN)
+    store = working_copy(spark, source_dir, copy_dir, tables)
     orders = OrderSystem(spark, store.root).read(ORDER)
-    orphaned = F.col("order_id").isNotNull() & ~F.col("order_known")
-    kept, missing = {}, {}
-    for table in (LINE, RETURN):
-        rows = store.read(table)
-        kept[table] = flag_found(rows, orders, "order_id", "order_known").where(~orphaned)
-        order_ids = rows.select("order_id").dropna().distinct()
-        missing[table] = order_ids.join(orders, "order_id", "left_anti")
-    missing_orders = count_rows(missing).withColumnRenamed("row_count", "missing_orders")
-    return _keep(store, kept).join(missing_orders, "table_name")
+    report = _delete_orders(store, tables, lambda ids: ids.join(orders, "order_id", "left_anti"))
+    return report.withColumnRenamed("order_ids", "missing_orders")
 
 
 def purge_test_orders(
@@ -42,22 +38,35 @@ def purge_test_orders(
     """
     if not prefix:
         raise ValueError("an empty prefix would delete every order")
-    tables = (RETURN, LINE, ORDER)
-    store = working_copy(spark, source_dir, copy_dir, tables)
-    genuine = F.col("order_id").isNull() | ~F.col("order_id").startswith(prefix)
-    return _keep(store, {table: store.read(table).where(genuine) for table in tables})
+    store = working_copy(spark, source_dir, copy_dir, TRANSACTION_TABLES)
+    is_trial = F.col("order_id").startswith(prefix)
+    report = _delete_orders(store, TRANSACTION_TABLES, lambda ids: ids.where(is_trial))
+    return report.drop("order_ids")
+
+
+def _delete_orders(
+    store: Store, tables: Sequence[Table], choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Delete the rows of the order ids that ``choose`` keeps; count stored rows before and after.
+
+    The ids are found from one column and saved. While they are few, the whole rows are then only
+    filtered and never shuffled, and folders without any of them are left as they are.
+    """
+    scratch = Scratch(store.spark)
 
+    def find(table: Table) -> DataFrame:
+        ids = store.located(table).select("order_id", STORED_IN).dropna().distinct()
+        return scratch.save(choose(ids))
 
-def _keep(store: Store, kept: Mapping[Table, DataFrame]) -> DataFrame:
-    """Replace the tables by their kept rows, and count the stored rows before and after."""
-    before = count_rows({table: store.read(table) for table in kept})
+    doomed = run_together(store.spark, {table: partial(find, table) for table in tables})
+    counted = {"rows_before": {table: store.read(table) for table in tables}}
     with store.transaction() as transaction:
-        for table, rows in kept.items():
-            transaction.replace(table, rows)
-    after = count_rows({table: store.read(table) for table in kept})
-    counts = stack([before.toDF("table_name", "before"), after.toDF("table_name", "after")])
-    return counts.groupBy("table_name").agg(
-        F.sum("before").alias("rows_before"),
-        (F.sum("before") - F.sum("after")).alias("deleted_rows"),
-        F.sum("after").alias("rows_after"),
-    )
+        for table in tables:
+            transaction.delete(table, doomed[table])
+    counted["rows_after"] = {table: store.read(table) for table in tables}
+    counted["order_ids"] = {table: doomed[table].select("order_id").distinct() for table in tables}
+
+    counts = stack(count_rows(rows).toDF("table_name", name) for name, rows in counted.items())
+    before, after, order_ids = (F.sum(name).alias(name) for name in counted)
+    deleted = (F.sum("rows_before") - F.sum("rows_after")).alias("deleted_rows")
+    return counts.groupBy("table_name").agg(before, deleted, after, order_ids)

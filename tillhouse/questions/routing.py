@@ -91,11 +91,9 @@ def similar_question_search(
     )
     probes, targets = sets.where(F.isnull("template")), sets.where(F.isnotnull("template"))
 
-    matches = best_matches(probes, targets, minimum, tolerance, scratch)
-    matches = matches.join(probes.select("id", "words"), "id")
-    templates = targets.select(F.col("id").alias("target_id"), "template")
-    return lookup(asked, lookup(matches, templates, "target_id"), "words", "left").select(
-        "question_id", F.col("target_id").alias("catalog_id"), "template", "similarity"
+    matches = best_matches(probes.drop("template"), targets, minimum, tolerance, scratch)
+    return lookup(asked, matches, "words", "left").select(
+        "question_id", F.col("target.id").alias("catalog_id"), "target.template", "similarity"
     )
 
 

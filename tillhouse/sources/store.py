@@ -178,6 +178,10 @@ class Transaction:
 
         self._add(table, write)
 
+    def delete(self, table: Table, located_keys: DataFrame) -> None:
+        """Delete the stored rows that agree with one of the keys, which come with ``STORED_IN``."""
+        self.upsert(table, table.empty(self._store.spark), outdated=located_keys)
+
     def compact(self, table: Table) -> None:
         """Rewrite as one batch the months, or the unsplit table, that lie in several folders."""
         store = self._store
