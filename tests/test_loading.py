@@ -35,6 +35,7 @@ from tillhouse.warehouse.jobs import described_sales
 from tillhouse.warehouse.load import LoadFailed, Safeguards, run_load
 from tillhouse.warehouse.monitoring import etl_status
 from tillhouse.warehouse.schema import (
+    DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
     DIMENSIONS,
@@ -193,6 +194,14 @@ def test_a_renamed_category_reaches_products_that_did_not_change(load):
     assert rows_of(warehouse.read(DIM_PRODUCT), "product_key", "category_name") == [(1, "Lighting")]
 
 
+def test_many_loads_do_not_leave_many_folders(load, monkeypatch):
+    monkeypatch.setattr("tillhouse.warehouse.load.MAX_PIECES", 2)
+    for number in range(3):
+        warehouse = load({CUSTOMER: [customer(f"C{number}")]}, tables=[CUSTOMER])
+    for table in (DIM_CUSTOMER, RUN_LOG):
+        assert (len(warehouse.folders(table)), warehouse.read(table).count()) == (1, 3)
+
+
 def test_a_line_without_profit_gets_an_estimate(load):
     warehouse = load(SHOP | {LINE: [line("O1", "P1", profit=None, discount=Decimal("0.25"))]})
     assert rows_of(warehouse.read(FACT_SALES), "profit") == [(Decimal("7.50"),)]
@@ -215,7 +224,7 @@ def test_phases_need_their_input_and_can_be_repeated(spark, tmp_path):
         phase(spark, source, *places)
     for phase in [commands.transform, commands.load, commands.load, commands.transform]:
         phase(spark, *places)
-    commands.compact_warehouse(spark, places[0])
+    commands.full(spark, source, places[0])
     with pytest.raises(phases.StageError, match="has changed"):
         commands.load(spark, *places)
     assert Store(spark, places[0]).read(FACT_SALES).count() == 2

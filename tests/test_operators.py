@@ -5,23 +5,13 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import final_plan, rows_of, settings
+from tests.support import AS_IF_LARGE, final_plan, rows_of, settings
 from tillhouse.functions.money import rounded_ratio
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.sources.scratch import Scratch
 
-# Makes a few thousand rows behave like tables too large to broadcast, with a partition to split.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "64",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-}
-
 
 @pytest.mark.parametrize("order", [(), ("name",)])
 def test_numbers_continue_without_gaps_and_spare_the_given_ones(spark, order):

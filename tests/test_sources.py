@@ -48,8 +48,7 @@ def test_compacting_leaves_one_folder_per_month(spark, store):
     with store.transaction() as transaction:
         transaction.append(VISITS, visits(spark, (5, 3)))
     rows, untouched = rows_of(store.read(VISITS)), store.folders(VISITS)[:2]
-    with store.transaction() as transaction:
-        transaction.compact(VISITS)
+    store.compact([VISITS])
     assert store.folders(VISITS)[:-1] == untouched
     assert rows_of(store.read(VISITS)) == rows
 

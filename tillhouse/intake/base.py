@@ -44,7 +44,11 @@ class Intake(ABC):
         self.spark = spark
         self.inbox = OrderSystem(spark, source_dir)
         self.store = working_copy(spark, source_dir, copy_dir, self.targets)
-        self.tables = OrderSystem(spark, self.store.root)
+
+    @property
+    def tables(self) -> OrderSystem:
+        """The order system as it is now, with everything that earlier runs have added."""
+        return OrderSystem(self.spark, self.store.root)
 
     @abstractmethod
     def submissions(self) -> DataFrame:

@@ -143,12 +143,13 @@ def answer_novel_questions(
 
         export_dir = export_dir or new_folder(spark, "generated-answers")
         outcomes = _run_statements(questions, warehouse_dir, export_dir, scratch)
+        no_statement = F.when(F.isnull("statement"), "the reply holds no statement")
         return Scratch(spark).save(
             lookup(questions, outcomes, _OUTCOMES.key, "left").select(
                 "question_id",
                 F.coalesce("status", F.lit("no_statement")).alias("status"),
                 *("statement", "export", "row_count", "insight"),
-                F.coalesce("problem", "model_error").alias("problem"),
+                F.coalesce("problem", "model_error", no_statement).alias("problem"),
             )
         )
 

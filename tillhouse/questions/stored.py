@@ -136,7 +136,7 @@ STORED_QUESTIONS = (
     StoredQuestion(
         "Show me the top 5 most profitable products by region",
         products.product_profit_by_region,
-        order="region, total_profit DESC",
+        order="region, total_profit DESC, product_name",
     ),
     StoredQuestion(
         "Compare profitability: Products vs Categories vs Regions",
@@ -149,7 +149,7 @@ STORED_QUESTIONS = (
         returns.product_return_risk,
         "product_name, category_name, sale_count, total_sales, return_count, return_rate_pct, "
         "total_profit",
-        order="return_rate_pct DESC, total_sales",
+        order="return_rate_pct DESC, total_sales, product_name",
     ),
     StoredQuestion(
         "Show sales by customer country", geography.country_sales, order="total_sales DESC"
@@ -186,7 +186,7 @@ STORED_QUESTIONS = (
         "Which products have the highest return rate?",
         returns.product_return_risk,
         "product_name, category_name, sale_count, return_count, returns_per_100_sales, total_sales",
-        order="returns_per_100_sales DESC",
+        order="returns_per_100_sales DESC, product_name",
         where="return_count > 0",
     ),
     StoredQuestion(

@@ -8,7 +8,7 @@ what another may be reading. A store takes one writer at a time.
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from uuid import uuid4
@@ -99,6 +99,19 @@ class Store:
         details = {name: file[name] for name in ("file_path", "file_size")}
         return self.located(table).withColumns(details).drop(STORED_IN)
 
+    def compact(self, tables: Iterable[Table], max_pieces: int = 1) -> None:
+        """Merge each month, or unsplit table, that lies in more folders than ``max_pieces``."""
+        scattered = {}
+        for table in tables:
+            months = {folder: folder.partition("/")[2] for folder in self.folders(table)}
+            pieces = Counter(months.values())
+            if folders := [name for name, month in months.items() if pieces[month] > max_pieces]:
+                scattered[table] = folders
+        if scattered:
+            with self.transaction() as transaction:
+                for table, folders in scattered.items():
+                    transaction.merge_folders(table, folders)
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, dropped or never committed.
 
@@ -182,13 +195,9 @@ class Transaction:
         """Delete the stored rows that agree with one of the keys, which come with ``STORED_IN``."""
         self.upsert(table, table.empty(self._store.spark), outdated=located_keys)
 
-    def compact(self, table: Table) -> None:
-        """Rewrite as one batch the months, or the unsplit table, that lie in several folders."""
-        store = self._store
-        places = {folder: folder.partition("/")[2] for folder in store.folders(table)}
-        pieces = Counter(places.values())
-        if split := [folder for folder, place in places.items() if pieces[place] > 1]:
-            self._add(table, lambda: self._rewrite(table, split, store.located(table, split)))
+    def merge_folders(self, table: Table, folders: Sequence[str]) -> None:
+        """Rewrite some of the table's folders as one batch with the same rows."""
+        self._add(table, lambda: self._rewrite(table, folders, self._store.located(table, folders)))
 
     def drop_months(self, table: Table, months: Collection[date]) -> None:
         """Take whole months, named by their first days, out of a monthly table."""

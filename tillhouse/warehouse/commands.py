@@ -75,11 +75,8 @@ def warehouse_health(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> None:
-    """Merge the small folders that many loads leave behind. No row changes."""
-    warehouse = Store(spark, warehouse_dir)
-    with warehouse.transaction() as transaction:
-        for table in WAREHOUSE_TABLES:
-            transaction.compact(table)
+    """Merge all small folders now, which loads do only once there are many. No row changes."""
+    Store(spark, warehouse_dir).compact(WAREHOUSE_TABLES)
 
 
 def unused_folders(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -28,11 +28,15 @@ from tillhouse.warehouse.schema import (
     RUN_LOG,
     STAR_TABLES,
     SURROGATE_KEYS,
+    WAREHOUSE_TABLES,
 )
 from tillhouse.warehouse.transform import FACTS_BEHIND, LAST_KEYS, Delta, transform
 
 logger = logging.getLogger(__name__)
 
+# Each load may add a folder to a month or table. Beyond this many they are merged.
+MAX_PIECES = 30
+
 # A row is in a fact table or in its quarantine, so writing it to one removes it from the other.
 _COUNTERPART = QUARANTINE_OF | {quarantine: fact for fact, quarantine in QUARANTINE_OF.items()}
 
@@ -70,6 +74,7 @@ def run_load(
             delta = transform(batch, warehouse, run, scratch)
         with logged_phase("LOAD", warehouse, run):
             load(delta, warehouse, run, safeguards)
+    warehouse.compact(WAREHOUSE_TABLES, MAX_PIECES)
     return warehouse
 
 
