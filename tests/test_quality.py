@@ -32,7 +32,7 @@ def test_job(spark, any_source, job, statement):
     assert_matches_sql(job(spark, any_source), getattr(sql, statement), any_source)
 
 
-def test_any_frame_of_order_ids_can_be_judged(spark, awkward):
+def test_any_frame_of_order_ids_can_be_assessed(spark, awkward):
     ids = spark.sql("SELECT * FROM VALUES ('O0'), ('nowhere') AS ids(order_id)")
     verdicts = validation.order_verdicts(ids, OrderSystem(spark, awkward))
     known = select(awkward, f"FROM ({sql.ORDER_VERDICTS}) WHERE order_id = 'O0'")

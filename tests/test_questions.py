@@ -134,6 +134,15 @@ def test_similar_questions_against_all_pairs(spark, request, data, tolerance):
             assert template == rows[catalog_id]["template"]
 
 
+def test_very_long_questions_are_compared_whole(spark, tmp_path):
+    def text(first, last):
+        return " ".join(f"w{number}" for number in range(first, last))
+
+    examples = [(text(0, 30000), "a"), (text(9000, 39000), "b")]
+    source = write_source(tmp_path, chat(*examples, (text(6000, 36000), None)))
+    assert rows_of(routing.similar_question_search(spark, source)) == [(3, 2, "b", 27000 / 33000)]
+
+
 def test_the_learned_router_is_accurate_on_held_out_examples(spark, tmp_path):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     predictions = classifier.learn_question_router(spark, source, str(tmp_path))

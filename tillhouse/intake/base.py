@@ -1,4 +1,4 @@
-"""What all intake jobs share: judge each submission once, then store every outcome together."""
+"""What all intake jobs share: assess each submission once, then store every outcome together."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -55,7 +55,7 @@ class Intake(ABC):
         """Everything that was submitted, one row per key of the receipts."""
 
     @abstractmethod
-    def judge(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
+    def assess(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
         """Add the ``status`` and the values to store; save the result, as it is read repeatedly."""
 
     @abstractmethod
@@ -74,7 +74,7 @@ class Intake(ABC):
         details = set(self.receipts.columns).difference(self.receipts.key, ["status"])
         blank_if_rejected = {name: F.when(accepted, F.col(name)) for name in details}
         with Scratch(self.spark) as scratch, self.store.transaction() as transaction:
-            verdicts = self.judge(fresh, scratch)
+            verdicts = self.assess(fresh, scratch)
             receipts = verdicts.withColumns(blank_if_rejected)
             transaction.append(self.receipts, receipts)
             rejects = verdicts.where(~accepted).withColumnRenamed("status", "reason")

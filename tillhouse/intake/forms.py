@@ -89,7 +89,7 @@ class OrderForms(Forms):
     receipts = _receipts("order", "known_customer_id", "customer_id", "order_prefix", "order_id")
     rejects = _rejects("order")
 
-    def judge(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
+    def assess(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
         status = (
             F.when(is_empty(F.col("customer_name")) | F.col("order_date").isNull(), MISSING_FIELD)
             .when(F.col("known_customer_id").isNull(), "new_customer")
@@ -123,7 +123,7 @@ class LineForms(Forms):
     receipts = _receipts("line", "order_id", "known_product_id", "product_id", profit=TOTAL)
     rejects = _rejects("line")
 
-    def judge(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
+    def assess(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
         pair = ["order_id", "product_name"]
         forms = submissions.withColumns({name: strip(F.col(name)) for name in pair})
         incomplete = is_empty(F.col("order_id")) | is_empty(F.col("product_name"))
@@ -174,7 +174,7 @@ class ReturnForms(Forms):
     receipts = _receipts("return", "return_id", "order_id", "return_status", "return_region")
     rejects = _rejects("return")
 
-    def judge(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
+    def assess(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
         forms = submissions.withColumn("order_id", strip(F.col("order_id")))
         forms = forms.withColumnsRenamed({"returned": "return_status", "region": "return_region"})
         forms = flag_found(forms, self.tables.read(ORDER), "order_id", "order_known")

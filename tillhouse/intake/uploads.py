@@ -88,7 +88,7 @@ class OrderUploads(Uploads):
 
     Lines count as applied one after the other, by file and line number. Only two things depend on
     that order: which line founds a new order, and which is the first with its order and product.
-    Both are a minimum per key, so all lines are judged at once.
+    Both are a minimum per key, so all lines are assessed at once.
     """
 
     file_kind = "orders"
@@ -110,7 +110,7 @@ class OrderUploads(Uploads):
         },
     )
 
-    def judge(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
+    def assess(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
         lines = _typed_order_cells(self._with_cells(submissions))
         lines = _with_profit(scratch.save(self._with_stored_state(lines)))
         readable = ~F.col("malformed") & ~F.col("bad_value") & F.col("profit").isNotNull()
@@ -181,7 +181,7 @@ class ReturnUploads(Uploads):
         super().__init__(spark, source_dir, copy_dir)
         self.all_or_nothing = all_or_nothing
 
-    def judge(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
+    def assess(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
         cell = F.col("cell")
         lines = self._with_cells(submissions).select(
             *UPLOADS.key,

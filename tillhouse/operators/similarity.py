@@ -9,20 +9,23 @@ that have a word in common would be quadratic. Two steps avoid that:
    the best among all near neighbours, and it bounds how good any other target could be.
 2. *Prefix filtering* (Xiao et al., "Efficient similarity joins for near duplicate detection") is an
    exact search, run only for the probes whose bound leaves room for a clearly better target. The
-   denser the targets, the fewer such probes there are. Sets that differ only in rare words, such
-   as one phrase with many names, take part in it as one.
+   denser the targets, the fewer such probes there are. Short sets that differ only in rare words,
+   such as one phrase with many names, take part in it as one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import found_in, lookup
 from tillhouse.sources.scratch import Scratch
 
 # Larger sets get signatures without one word only, which keeps their number linear in the size.
 MAX_WORDS_FOR_TWO_DELETIONS = 24
-# The tails that start with one word are split into blocks of about this size, to spread the join.
-TAILS_PER_BLOCK = 500
+# Larger probes are not searched by tails, whose total length is quadratic in the size.
+MAX_WORDS_FOR_TAILS = 50
+# The candidates under one word are split into blocks of about this size, to spread the join.
+BLOCK_SIZE = 500
 _EPSILON = 1e-9
 
 
@@ -48,8 +51,12 @@ def best_matches(
     wanted = F.greatest("similarity", F.lit(minimum)) + (tolerance - _EPSILON)
     unsettled = coded_probes.withColumn("wanted", wanted).where(_ceiling() >= F.col("wanted"))
     unsettled = unsettled.drop("target_id", "similarity")
-    far = _search_by_prefix(unsettled, coded_targets, minimum + tolerance - _EPSILON)
-    best = _best_per(coded_probes.select(far.columns).dropna().unionByName(far), "id")
+    short, lowest = F.col("size") <= MAX_WORDS_FOR_TAILS, minimum + tolerance - _EPSILON
+    found = [coded_probes.select("id", "target_id", "similarity").dropna()]
+    for search, applies in ((_search_short, short), (_search_long, ~short)):
+        if not unsettled.where(applies).isEmpty():
+            found.append(search(unsettled.where(applies), coded_targets, lowest))
+    best = _best_per(stack(found), "id")
 
     whole_targets = targets.select(F.col("id").alias("target_id"), F.struct("*").alias("target"))
     pairs = lookup(probes.join(best.drop("similarity"), "id"), whole_targets, "target_id")
@@ -60,10 +67,10 @@ def best_matches(
 def _encode(probes: DataFrame, targets: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """Each set's ``size``, and the ``hashes`` of the words that both sides use, rarest first."""
     sets = [
-        rows.select("id", "words", F.lit(rows is targets).alias("is_target"))
-        for rows in (probes, targets)
+        rows.select("id", "words", F.lit(is_target).alias("is_target"))
+        for rows, is_target in ((probes, False), (targets, True))
     ]
-    uses = DataFrame.union(*sets).select(
+    uses = stack(sets).select(
         "id", "is_target", F.size("words").alias("size"), F.explode("words").alias("word")
     )
     uses = uses.withColumn("hash", F.xxhash64("word")).drop("word")
@@ -81,7 +88,7 @@ def _encode(probes: DataFrame, targets: DataFrame, scratch: Scratch) -> list[Dat
 def _signatures(sets: DataFrame) -> DataFrame:
     """One row per way to delete up to two words: the XOR of the hashes that are ``kept``."""
     count = F.size("hashes")
-    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda xor, hash: xor.bitwiseXOR(hash))
+    whole = F.aggregate("hashes", F.lit(0).cast("bigint"), lambda xor, word: xor.bitwiseXOR(word))
     # The deleted words are at the places second < first, where -1 stands for none.
     first, second = F.col("first"), F.col("second")
     last_second = F.when((count <= MAX_WORDS_FOR_TWO_DELETIONS) & (first > 0), first - 1)
@@ -103,10 +110,8 @@ def _nearest_by_deletion(probes: DataFrame, targets: DataFrame) -> DataFrame:
     """The best near neighbour of each probe, with a similarity that is never too high."""
     smallest = _signatures(targets).groupBy("signature")
     smallest = smallest.agg(F.min(F.struct("size", "id")).alias("target"))
-    similarity = F.col("kept") / (F.col("size") + F.col("target.size") - F.col("kept"))
     hits = lookup(_signatures(probes), smallest, "signature")
-    hits = hits.withColumns({"target_id": F.col("target.id"), "similarity": similarity})
-    return _best_per(hits, "id")
+    return _best_per(_scored(hits, F.col("kept")), "id")
 
 
 def _ceiling() -> Column:
@@ -116,44 +121,69 @@ def _ceiling() -> Column:
     return known / (F.col("size") + deletions + 1)
 
 
-def _search_by_prefix(probes: DataFrame, targets: DataFrame, lowest: float) -> DataFrame:
+def _search_short(probes: DataFrame, targets: DataFrame, lowest: float) -> DataFrame:
     """Among other pairs, each probe's best if that reaches its ``wanted`` >= ``lowest``.
 
     What two sets share lies in their *tails* from the rarest shared word on. So distinct tails with
     the same first word are compared, and a tail stands for the smallest target that has it.
     """
-    probe_tails = _tails(probes, F.col("wanted"))
+    tail = F.slice("hashes", F.col("place") + 1, F.size("hashes"))
+    probe_tails = _prefix_words(probes, F.col("wanted")).withColumn("tail", tail)
     asking = probe_tails.groupBy("word", "tail", "size").agg(F.min("wanted").alias("wanted"))
+    targets = targets.where(F.col("size") * lowest <= MAX_WORDS_FOR_TAILS)
     offered = (
-        found_in(_tails(targets, F.lit(lowest)), probe_tails.select("word").distinct(), "word")
-        .groupBy("word", F.col("tail").alias("theirs"))
+        found_in(_prefix_words(targets, lowest), probe_tails.select("word").distinct(), "word")
+        .groupBy("word", tail.alias("theirs"))
         .agg(F.min(F.struct("size", "id")).alias("target"))
     )
-    blocks = offered.groupBy("word").agg(F.ceil(F.count("*") / TAILS_PER_BLOCK).alias("blocks"))
+    shared = F.size(F.array_intersect("tail", "theirs"))
+    long_enough = F.least(F.size("tail"), F.size("theirs")) >= _needed()
+    pairs = _meet_on_word(asking, offered).where(F.when(long_enough, shared >= _needed()))
+    best = _best_per(_scored(pairs, shared), "tail", "size")
+    return lookup(probe_tails, best, ["tail", "size"]).select("id", "target_id", "similarity")
+
+
+def _search_long(probes: DataFrame, targets: DataFrame, lowest: float) -> DataFrame:
+    """The same for long probes: only ids meet, and each distinct pair is then compared once."""
+    left = F.size("hashes") - F.col("place")
+    asking = _prefix_words(probes, F.col("wanted"))
+    asking = asking.select("word", "id", "size", "wanted", left.alias("left"))
+    targets = targets.where(F.col("size") >= MAX_WORDS_FOR_TAILS * lowest)
+    offered = _prefix_words(targets, lowest).select(
+        "word", F.struct("size", "id").alias("target"), left.alias("their_left")
+    )
+    pairs = _meet_on_word(asking, offered).where(F.least("left", "their_left") >= _needed())
+    pairs = pairs.select("id", "target", F.col("target.id").alias("target_id")).distinct()
+    theirs = targets.select("id", "hashes").toDF("target_id", "theirs")
+    pairs = lookup(lookup(pairs, probes, "id"), theirs, "target_id")
+    shared = F.size(F.array_intersect("hashes", "theirs"))
+    return _scored(pairs, shared).select("id", "target_id", "similarity")
+
+
+def _prefix_words(sets: DataFrame, similarity: Column | float) -> DataFrame:
+    """One row per ``word`` from whose ``place`` on a set has enough words for the similarity."""
+    words = sets.select("*", F.posexplode("hashes").alias("place", "word"))
+    return words.where(F.size("hashes") - F.col("place") >= similarity * F.col("size"))
+
+
+def _meet_on_word(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Join on ``word``, with a common word's offers split into blocks that each asker visits."""
+    blocks = offered.groupBy("word").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    own_block = F.pmod(F.xxhash64("theirs"), F.col("blocks"))
+    own_block = F.pmod(F.xxhash64("target"), F.col("blocks"))
     asking = lookup(asking, blocks, "word").withColumn("block", every_block)
     offered = lookup(offered, blocks, "word").withColumn("block", own_block)
+    return asking.join(offered.drop("blocks"), ["word", "block"])
 
-    both = F.col("size") + F.col("target.size")
-    needed = both * F.col("wanted") / (1 + F.col("wanted"))
-    shared = F.size(F.array_intersect("tail", "theirs"))
-    long_enough = F.least(F.size("tail"), F.size("theirs")) >= needed
-    pairs = (
-        asking.join(offered, ["word", "block"])
-        .where(F.when(long_enough, shared >= needed))
-        .withColumns({"target_id": F.col("target.id"), "similarity": shared / (both - shared)})
-    )
-    found = lookup(probe_tails, _best_per(pairs, "tail", "size"), ["tail", "size"])
-    return found.select("id", "target_id", "similarity")
 
+def _needed() -> Column:
+    """How many words a pair must share to reach the probe's ``wanted`` similarity."""
+    return (F.col("size") + F.col("target.size")) * F.col("wanted") / (1 + F.col("wanted"))
 
-def _tails(sets: DataFrame, similarity: Column) -> DataFrame:
-    """One row per ``word`` whose ``tail`` is long enough for the set to reach the similarity."""
-    words = sets.select("*", F.posexplode("hashes").alias("place", "word"))
-    length = F.size("hashes") - F.col("place")
-    words = words.where(length >= similarity * F.col("size"))
-    return words.withColumn("tail", F.slice("hashes", F.col("place") + 1, length))
+
+def _scored(pairs: DataFrame, shared: Column) -> DataFrame:
+    similarity = shared / (F.col("size") + F.col("target.size") - shared)
+    return pairs.withColumns({"target_id": F.col("target.id"), "similarity": similarity})
 
 
 def _best_per(pairs: DataFrame, *keys: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Verdicts on ids: does the thing exist, and what is known about it? 'N/A' stands for unknown.
 
-The ``..._verdicts`` functions judge any frame of distinct ids. The ``validate_...`` jobs apply them
-to every id that the order system mentions.
+The ``..._verdicts`` functions assess any frame of distinct ids. The ``validate_...`` jobs apply
+them to every id that the order system mentions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
