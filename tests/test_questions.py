@@ -20,7 +20,7 @@ from tests.support import (
 )
 from tillhouse.questions import answers, catalog, classifier, context, routing, sql
 from tillhouse.questions.insight import summarize
-from tillhouse.questions.stored import STORED_QUESTIONS
+from tillhouse.questions.stored import STORED_QUESTIONS, StoredQuestion
 from tillhouse.reports.geography import region_sales
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import QUESTIONS
@@ -191,6 +191,17 @@ def test_stored_questions_with_the_same_keywords_shadow_each_other(spark, shop):
     assert sum(row.share_pct for row in traffic.collect()) == pytest.approx(100)
 
 
+def test_answers_with_names_are_published_apart_for_managers(spark, awkward, tmp_path, monkeypatch):
+    def buyers(spark, mart):
+        return mart.customer_totals()
+
+    question = StoredQuestion("Who buys?", buyers, "customer_name, lines")
+    monkeypatch.setattr(catalog, "NUMBERED", {1: question})
+    listing = catalog.publish_report_catalog(spark, awkward, export_dir=str(tmp_path))
+    for role, export in rows_of(listing, "user_role", "export"):
+        assert ("Pell" in str(csv_rows(tmp_path / export))) == (role != "Store Manager")
+
+
 def test_every_stored_question_is_published(spark, awkward, tmp_path):
     listing = catalog.publish_report_catalog(spark, awkward, export_dir=str(tmp_path)).collect()
     assert len({(row.question_no, row.user_role) for row in listing}) == 46 * 3

@@ -68,7 +68,7 @@ def publish_report_catalog(
         mart = SharedStarMart(warehouse, scratch)
         reports = {
             question.report: lambda report=question.report: scratch.save(report(spark, mart))
-            for question in STORED_QUESTIONS
+            for question in NUMBERED.values()
         }
         saved = run_together(spark, reports)
         exports = {
