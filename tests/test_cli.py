@@ -32,6 +32,20 @@ def test_results_can_be_masked_for_a_role(spark, awkward_warehouse, capsys):
     assert "P***" in printed and "Pell" not in printed
 
 
+@pytest.mark.parametrize(
+    ("command", "option", "printed"),
+    [
+        ("warehouse-health", "--warehouse-dir", "order_header"),
+        ("record-counts", "--location", "quarantine_lines"),
+        ("unused-folders", "--store-dir", "path"),
+        ("compact-warehouse", "--warehouse-dir", ""),
+    ],
+)
+def test_upkeep_commands(spark, awkward_warehouse, capsys, command, option, printed):
+    assert main([command, option, awkward_warehouse], spark) == 0
+    assert printed in capsys.readouterr().out
+
+
 def test_a_failed_load_is_logged_and_exits_with_one(spark, tmp_path, capsys):
     warehouse, nowhere = str(tmp_path / "warehouse"), str(tmp_path / "nowhere")
     assert main(["full", "--source-dir", nowhere, "--warehouse-dir", warehouse], spark) == 1
