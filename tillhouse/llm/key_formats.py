@@ -94,12 +94,12 @@ def _der_fields(data: bytes, depth: int = 0) -> list[tuple[int, bytes | list]]:
 
 
 def _openssh_kind(data: bytes) -> str | None:
-    """Cipher, derivation and its options, a key count of one, then the public and private part."""
+    """Three settings, a key count of one, the public and the private part, and perhaps a tag."""
     for _ in range(3):
         _, data = _counted_string(data)
     count, (public, rest) = int.from_bytes(data[:4]), _counted_string(data[4:])
-    algorithm, private = _counted_string(public)[0], _counted_string(rest)[0]
-    return "openssh_key" if count == 1 and algorithm and private else None
+    (algorithm, _), (private, tag) = _counted_string(public), _counted_string(rest)
+    return "openssh_key" if count == 1 and algorithm and private and len(tag) in (0, 16) else None
 
 
 def _counted_string(data: bytes) -> tuple[bytes, bytes]:
