@@ -179,20 +179,35 @@ def tolerated_failures(trials: DataFrame, rate: float, error: float) -> DataFram
 
 
 def _propose(labelled: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Cut each rule where it gains most, in the middle of the gap to the next document."""
+    """Cut each rule where it gains most, in the middle of the gap to the next document.
+
+    A rule that gains nothing on what the better rules let through could only do harm, and goes.
+    """
+    gain = F.sum(F.when(F.col("good"), -FALSE_REJECTION_COST).otherwise(1)).alias("gain")
     levels = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), rule.level())))
     worst_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("level"))
-    middle = F.ceil((F.col("level") + F.lead("level").over(worst_first)) / 2)
-    return (
+    gap = F.col("level") - F.lead("level").over(worst_first)
+    candidates = (
         labelled.select("stratum", "good", F.explode(levels).alias("rule", "level"))
         .groupBy("stratum", "rule", "level")
-        .agg(F.sum(F.when(F.col("good"), -FALSE_REJECTION_COST).otherwise(1)).alias("gain"))
-        .withColumns({"gain": F.sum("gain").over(worst_first), "step": middle})
-        .where("gain > 0 AND step IS NOT NULL")
+        .agg(gain)
+        .withColumns({"gain": F.sum("gain").over(worst_first), "gap": gap})
+        .where("gain > 0 AND gap IS NOT NULL")
+        .withColumn("step", F.col("level") - F.floor(F.col("gap") / 2))
         .groupBy("stratum", "rule")
-        .agg(F.max(F.struct("gain", "step")).step.alias("step"))
+        .agg(F.max(F.struct("gain", "gap", "step", "rule")).alias("cut"))
+        .groupBy("stratum")
+        .agg(F.collect_list("cut").alias("cuts"))
+    )
+    best_cut = F.array_max(F.filter("cuts", lambda cut: levels[cut.rule] >= cut.step))
+    cutoffs = F.map_from_entries(F.collect_list(F.struct("cut.rule", "cut.step")))
+    return (
+        lookup(labelled, candidates, "stratum")
+        .groupBy("stratum", best_cut.alias("cut"))
+        .agg(gain)
+        .where("gain > 0 AND cut IS NOT NULL")
         .groupBy("stratum")
-        .agg(F.map_from_entries(F.collect_list(F.struct("rule", "step"))).alias("cutoffs"))
+        .agg(cutoffs.alias("cutoffs"))
     )
 
 
