@@ -7,7 +7,7 @@ The corpus is searched where it lies: only the passages of hits are shuffled.
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,16 +22,19 @@ from tillhouse.sources.scratch import Scratch
 
 # Matching ignores case, punctuation and layout.
 PLAIN_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Words of up to so many bytes are hashed with the next, or "the" would make all windows alike.
+SHORT_WORD_BYTES = 3
 
-# Each fingerprint bit has a 9-bit counter. Seven share a long, so one addition updates them all.
-COUNTER_BITS = 9
-FINGERPRINT_BITS = 63
+# Each fingerprint bit has a 6-bit counter. Ten share a long, so one addition updates them all.
+FINGERPRINT_BITS = 60
+COUNTER_BITS = 6
 EACH_COUNTER = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, COUNTER_BITS))
 COUNTER_TOP_BIT = 1 << (COUNTER_BITS - 1)
-
-# Documents are counted in tiles and long items are sought in parts, so no counter passes 511.
-TILE_WORDS = 320
-PART_WORDS = 128
+LANES = [f"lane{number}" for number in range(COUNTER_BITS)]
+# Longer items are sought in parts, so that no window overflows a counter.
+PART_WORDS = 2**COUNTER_BITS
+# Longer documents are cut into overlapping tiles, which bounds the size of a row.
+TILE_WORDS = 16 * PART_WORDS
 # A passage reaches this far beyond the place of the item, to allow for inserted words.
 SLACK_WORDS = 4
 
@@ -56,9 +59,42 @@ class Search:
         Fingerprints that exceed the tolerance in every block differ in more than ``radius`` bits.
         """
         count = self.hamming_blocks
+        width = FINGERPRINT_BITS // count
         for block in range(min(count, self.radius + 1)):
-            low, high = (FINGERPRINT_BITS * edge // count for edge in (block, block + 1))
-            yield low, high - low, (self.radius - block) // count
+            yield block * width, width, (self.radius - block) // count
+
+    def slots(self) -> Iterator[tuple[Column, list[int]]]:
+        """For each block, a window's index key and the tolerated changes to it.
+
+        Keys are consecutive numbers, which lets Spark hold the index as a plain array.
+        """
+        for block, (low, width, flips) in enumerate(self.blocks()):
+            table = F.col("kind").cast("bigint") * self.hamming_blocks + block
+            bits = F.shiftright("fingerprint", low).bitwiseAND(2**width - 1)
+            yield F.shiftleft(table, width).bitwiseOR(bits), flip_masks(width, flips)
+
+
+class _Windows:
+    """The kinds of window for parts of some lengths.
+
+    A part gets the longest kind of which one always lies inside a copy. Kinds are up to five
+    strides long and strides double, so there are few kinds however many lengths there are. The
+    last word of a part is in no window, as its hash may depend on what follows the copy.
+    """
+
+    def __init__(self, lengths: Iterable[int]):
+        lengths = list(lengths) or [PART_WORDS]
+        self.step = next(step for step in (4, 2, 1) if step == 1 or 3 * step <= min(lengths))
+        shapes = {length: self._shape(length) for length in lengths}
+        self.kinds = sorted(set(shapes.values()))
+        self.kind_of = {length: self.kinds.index(shape) for length, shape in shapes.items()}
+        self.offsets = {length: length - size for length, (size, _) in shapes.items()}
+
+    def _shape(self, length: int) -> tuple[int, int]:
+        stride = self.step
+        while 8 * stride <= length:
+            stride *= 2
+        return min(length // stride - 1, 5) * stride, stride
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -67,38 +103,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     The columns are ``key``, ``item_id``, ``similarity``, ``start_word`` and ``end_word``, for the
     best match, the earliest on a tie. Similarity is the weighted share of the item's shingles that
     the passage has; a shingle weighs less the more items have it, as a prompt template would. An
-    item of over 128 words is cut into equal parts, any of which is a leak. An unchanged copy is
-    always found. Null texts match nothing, and repeated rows of either table count once.
+    item of over 64 words is cut into equal parts; any is a leak, and the span takes in all that
+    were found. An unchanged copy is always found. Null texts match nothing, and repeated rows of
+    either table count once.
     """
     scratch = Scratch(docs.sparkSession)
-    items = scratch.save(_parts(benchmark).where(F.size("words") >= search.shingle_words))
+    items = scratch.save(_parts(benchmark).where(F.size("words") >= max(search.shingle_words, 2)))
     parts = items.select("part", "words").distinct()
     counts = dict(parts.groupBy(F.size("words")).count().collect())
+    windows = _Windows(counts)
 
-    step = next(step for step in (4, 2, 1) if step == 1 or 3 * step - 1 <= min(counts, default=0))
-    shapes = {length: _window_shape(length, step) for length in counts or [1]}
-    index = _index(scratch.save(_item_windows(parts, shapes)), search)
-    index_rows = sum(len(flip_masks(width, flips)) for _, width, flips in search.blocks()) * sum(
-        count * (length - shapes[length][0] + 1) for length, count in counts.items()
-    )
+    indexed = scratch.save(_item_windows(parts, windows))
+    index_rows = sum(count * windows.offsets[length] for length, count in counts.items())
+    index_rows *= sum(len(masks) for _, masks in search.slots())
     passes = max(math.ceil(index_rows / search.index_rows_per_pass), 1)
     own_pass = F.pmod(F.xxhash64("part", "offset"), F.lit(passes))
+    probes = _document_windows(docs, windows)
+    hits = stack(_within_radius(probes, indexed.where(own_pass == n), search) for n in range(passes))
 
-    probes = _document_windows(docs, shapes, step).withColumn(
-        "slot", F.explode_outer(F.array(*(_slot(low, width) for low, width, _ in search.blocks())))
-    )
-    hits = stack(
-        probes.join(F.broadcast(index.where(own_pass == number)), "slot")
-        for number in range(passes)
-    ).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= search.radius)
-
-    verified = _verify(_passages(hits), _weighted_shingles(parts, sum(counts.values()), search))
-    matches = lookup(verified.where(F.col("similarity") >= search.min_similarity), items, "part")
+    shingles = _weighted_shingles(parts, sum(counts.values()), search.shingle_words)
+    matches = lookup(_verified(_passages(hits), shingles, search), items, "part")
     place = F.struct((-F.col("similarity")).alias("loss"), "start_word", "end_word")
     return scratch.save(
-        matches.groupBy("key", "item_id")
-        .agg(F.max("similarity").alias("similarity"), F.min(place).alias("best"))
-        .select("key", "item_id", "similarity", "best.start_word", "best.end_word")
+        matches.groupBy("key", "item_id", "part")
+        .agg(F.min(place).alias("best"))
+        .groupBy("key", "item_id")
+        .agg(
+            F.max(-F.col("best.loss")).alias("similarity"),
+            F.min("best.start_word").alias("start_word"),
+            F.max("best.end_word").alias("end_word"),
+        )
     )
 
 
@@ -124,97 +158,69 @@ def _parts(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _window_shape(length: int, step: int) -> tuple[int, int]:
-    """Size and stride of the longest windows of which one always lies inside a copy of a part."""
-    stride = step
-    while 10 * stride <= length + 1:
-        stride *= 2
-    return (length - stride + 1) // stride * stride, stride
+def _running_counts(some_words: Column, step: int) -> Column:
+    """The counters of the bits set in the words' hashes, after 0, ``step``, 2 ``step``... words.
 
+    A counter may spill into its neighbour here; the difference of two states is right regardless.
+    """
 
-def _bit_counts(hashes: list[Column], before: Column) -> Column:
-    """The counters ``before``, after counting the set bits of the hashes."""
-    lanes = (
-        sum((F.shiftright(h, lane).bitwiseAND(EACH_COUNTER) for h in hashes), before[f"lane{lane}"])
-        for lane in range(COUNTER_BITS)
-    )
-    return F.struct(*(value.alias(f"lane{lane}") for lane, value in enumerate(lanes)))
+    def hashed(first: Column, i: int) -> Column:
+        word, following = some_words[first + i], some_words[first + (i + 1)]
+        return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, following))
 
+    def hashes(first: Column) -> Column:
+        return F.struct(*(hashed(first, i).alias(f"h{i}") for i in range(step)))
 
-def _no_counts() -> Column:
-    zero = F.lit(0).cast("bigint")
-    return F.struct(*(zero.alias(f"lane{lane}") for lane in range(COUNTER_BITS)))
+    def extend(history: Column, group: Column) -> Column:
+        def lane(number: int) -> Column:
+            bits = (F.shiftright(group[f"h{i}"], number).bitwiseAND(EACH_COUNTER) for i in range(step))
+            return sum(bits, F.element_at(history, -1)[LANES[number]]).alias(LANES[number])
 
+        return F.concat(history, F.array(F.struct(*map(lane, range(COUNTER_BITS)))))
 
-def _majority(before: Column, after: Column) -> Column:
-    """The fingerprint of the ``size`` words that were counted between two states of the counters."""
-    to_top_bit = (COUNTER_TOP_BIT - 1 - F.shiftright("size", 1)).cast("bigint") * EACH_COUNTER
+    groups = F.transform(indexes(F.size(some_words) - step, step), hashes)
+    zeros = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in LANES))
+    return F.aggregate(groups, F.array(zeros), extend)
 
-    def bits(lane: int) -> Column:
-        raised = after[f"lane{lane}"] - before[f"lane{lane}"] + to_top_bit
-        top_bits = raised.bitwiseAND(COUNTER_TOP_BIT * EACH_COUNTER)
-        return F.shiftright(top_bits, COUNTER_BITS - 1 - lane)
 
+def _majority(lanes: Iterable[Column]) -> Column:
+    """The fingerprint of ``size`` words, from their counters."""
+    to_top_bit = (COUNTER_TOP_BIT - 1 - F.shiftright("size", 1)).cast("bigint") * EACH_COUNTER
+    top_bits = ((lane + to_top_bit).bitwiseAND(COUNTER_TOP_BIT * EACH_COUNTER) for lane in lanes)
+    placed = (F.shiftright(bits, COUNTER_BITS - 1 - number) for number, bits in enumerate(top_bits))
     # Were it nullable, the optimizer would compute it a second time to filter out nulls.
-    return F.coalesce(reduce(Column.bitwiseOR, map(bits, range(COUNTER_BITS))), F.lit(0))
-
+    return F.coalesce(reduce(lambda a, b: a.bitwiseOR(b), placed), F.lit(0)).alias("fingerprint")
 
-def _slot(low: int, width: int) -> Column:
-    """The index key of one block: windows meet only if they also have the same size."""
-    bits = F.shiftright("fingerprint", low).bitwiseAND(2**width - 1)
-    return F.shiftleft(F.col("size").cast("bigint") * 64 + low, 32).bitwiseXOR(bits)
 
-
-def _item_windows(parts: DataFrame, shapes: Mapping[int, tuple[int, int]]) -> DataFrame:
+def _item_windows(parts: DataFrame, windows: _Windows) -> DataFrame:
     """The fingerprint at every offset of each part, since a document's stride may hit any."""
-    sizes = F.create_map(*(F.lit(n) for length, (size, _) in shapes.items() for n in (length, size)))
-    counted = F.aggregate(
-        F.slice("words", F.col("offset") + 1, F.col("size")),
-        _no_counts(),
-        lambda counts, word: _bit_counts([F.xxhash64(word)], counts),
+    kinds = constant_rows(
+        (
+            {"length": length, "kind": kind, "size": windows.kinds[kind][0]}
+            for length, kind in windows.kind_of.items()
+        ),
+        "length int, kind int, size int",
     )
-    fingerprint = let(counted, lambda counts: _majority(_no_counts(), counts))
+    window = F.slice("words", F.col("offset") + 1, F.col("size") + 1)
+    counts = let(window, lambda own: F.element_at(_running_counts(own, windows.step), -1))
     return (
-        parts.withColumns({"length": F.size("words"), "size": sizes[F.size("words")]})
-        .withColumn("offset", F.explode(indexes(F.col("length") - F.col("size") + 1)))
-        .select("part", "length", "size", "offset", fingerprint.alias("fingerprint"))
+        parts.select("*", kinds)
+        .where(F.col("length") == F.size("words"))
+        .withColumn("offset", F.explode(indexes(F.col("length") - F.col("size"))))
+        .withColumn("counts", counts)
+        .select("part", "length", "offset", "kind", _majority(F.col("counts")[n] for n in LANES))
     )
 
 
-def _index(item_windows: DataFrame, search: Search) -> DataFrame:
-    """Each window under all tolerated values of each block, so a probe needs one look per block."""
-
-    def entries(low: int, width: int, flips: int) -> DataFrame:
-        masks = constant_rows(({"mask": mask} for mask in flip_masks(width, flips)), "mask bigint")
-        return item_windows.select("*", masks).select(
-            _slot(low, width).bitwiseXOR(F.col("mask")).alias("slot"),
-            F.col("fingerprint").alias("wanted"),
-            *("part", "length", "offset"),
-        )
-
-    return stack(entries(*block) for block in search.blocks())
-
-
-def _document_windows(docs: DataFrame, shapes: Mapping[int, tuple[int, int]], step: int) -> DataFrame:
+def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
     """One row per window, which starts at word ``start`` of its ``tile``.
 
-    Running counts are kept every ``step`` words, so a window of any size costs one subtraction.
-    A tile also holds the words on either side that a passage can reach.
+    A tile also holds the words on either side that a passage can reach. Counts run through it in
+    stretches as long as a part, because ``aggregate`` copies its whole history at every step. A
+    window of any size is then the end of one stretch and the beginning of the next.
     """
-    strides = dict(sorted(shapes.values(), reverse=True))
-    margin = max(length - size for length, (size, _) in shapes.items()) + SLACK_WORDS
-    span = TILE_WORDS + max(strides)
-
-    def running_counts(counted: Column) -> Column:
-        def hashes(first: Column) -> Column:
-            return F.struct(*(F.xxhash64(counted[first + i]).alias(f"h{i}") for i in range(step)))
-
-        def extend(history: Column, group: Column) -> Column:
-            latest = _bit_counts([group[f"h{i}"] for i in range(step)], F.element_at(history, -1))
-            return F.concat(history, F.array(latest))
-
-        groups = F.transform(indexes(F.size(counted) - step + 1, step), hashes)
-        return F.aggregate(groups, F.array(_no_counts()), extend)
+    step, sizes = windows.step, [size for size, _ in windows.kinds]
+    margin, span = max(windows.offsets.values()) + SLACK_WORDS, TILE_WORDS + max(sizes)
 
     def tiles(all_words: Column) -> Column:
         def tile(first: Column) -> Column:
@@ -223,48 +229,79 @@ def _document_windows(docs: DataFrame, shapes: Mapping[int, tuple[int, int]], st
                 F.slice(all_words, first - lead + 1, lead + span + margin).alias("tile"),
                 (first - lead).alias("tile_start"),
                 lead.alias("lead"),
+                F.least(F.size(all_words) - 1 - first, F.lit(span)).alias("counted"),
             )
 
-        return F.transform(indexes(F.size(all_words) - min(strides) + 1, TILE_WORDS), tile)
+        return F.transform(indexes(F.size(all_words) - min(sizes), TILE_WORDS), tile)
+
+    def stretch(first: Column) -> Column:
+        own = F.slice("tile", F.col("lead") + first + 1, PART_WORDS + 1)
+        return let(own, lambda some_words: _running_counts(some_words, step))
 
-    counted = F.slice("tile", F.col("lead") + 1, span)
     kinds = (
-        {"size": size, "size_steps": size // step, "stride_steps": stride // step}
-        for size, stride in strides.items()
+        {"kind": kind, "size": size, "steps": size // step, "stride": stride}
+        for kind, (size, stride) in enumerate(windows.kinds)
     )
-    places = F.least(F.size("history") - F.col("size_steps"), F.lit(TILE_WORDS // step))
-    before, after = (F.get("history", F.col("place") + n) for n in (0, F.col("size_steps")))
+    fitting = F.zeroifnull("counted") - F.col("size") + 1
+    places = indexes(F.least(fitting, F.lit(TILE_WORDS)), F.col("stride"))
+    # Each stretch has one state more than it has steps.
+    stretch_number = F.shiftright("place", COUNTER_BITS)
+    first = F.shiftright("place", step.bit_length() - 1) + stretch_number
+    border = (stretch_number + 1) * (PART_WORDS // step + 1) - 1
+    last = first + F.col("steps")
+    states = (first, F.least(last, border), F.when(last > border, last + 1).otherwise(0))
+    before, here, beyond = (F.get("history", state) for state in states)
     return (
         docs.select(row_key().alias("key"), let(_plain_words(), tiles).alias("tiles"))
         .select("key", F.inline_outer("tiles"))
-        .withColumn("history", let(counted, running_counts))
+        .withColumn("history", F.flatten(F.transform(indexes(F.col("counted"), PART_WORDS), stretch)))
         .select("*", one_row_each(kinds))
-        .withColumn("place", F.explode(indexes(places, F.col("stride_steps"))))
+        .withColumn("place", F.explode(places))
         .select(
-            *("key", "tile", "tile_start", "size"),
-            (F.col("lead") + F.col("place") * step).alias("start"),
-            _majority(before, after).alias("fingerprint"),
+            *("key", "tile", "tile_start", "kind"),
+            (F.col("lead") + F.col("place")).alias("start"),
+            _majority(here[lane] - before[lane] + beyond[lane] for lane in LANES),
+        )
+    )
+
+
+def _within_radius(probes: DataFrame, item_windows: DataFrame, search: Search) -> DataFrame:
+    """Each probe with the item windows of its kind that are close to it, once or more.
+
+    The index has a fingerprint under all tolerated values of each block, so a probe needs just one
+    look per block. It is narrow and sorted, since those looks wait mostly for memory.
+    """
+
+    def entries(slot: Column, masks: list[int]) -> DataFrame:
+        varied = item_windows.select("*", constant_rows(({"mask": m} for m in masks), "mask bigint"))
+        return varied.select(
+            slot.bitwiseXOR(F.col("mask")).alias("slot"), F.col("fingerprint").alias("wanted")
         )
+
+    index = stack(entries(*block) for block in search.slots()).sortWithinPartitions("slot")
+    return (
+        probes.withColumn("slot", F.explode_outer(F.array(*(slot for slot, _ in search.slots()))))
+        .join(F.broadcast(index), "slot")
+        .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= search.radius)
+        .join(F.broadcast(item_windows.withColumnRenamed("fingerprint", "wanted")), ["kind", "wanted"])
     )
 
 
 def _passages(hits: DataFrame) -> DataFrame:
-    """Where the whole part would lie around each hit, and the words there."""
+    """The words where the whole part would lie around each hit."""
     start = F.col("start") - F.col("offset")
-    end = start + F.col("length")
-    first = F.greatest(start - SLACK_WORDS, F.lit(0))
+    first, end = F.greatest(start - SLACK_WORDS, F.lit(0)), start + F.col("length") + SLACK_WORDS
     return hits.select(
         *("key", "part"),
-        (F.col("tile_start") + F.greatest(start, F.lit(0))).alias("start_word"),
-        (F.col("tile_start") + F.least(end, F.size("tile"))).alias("end_word"),
-        _spaced(F.slice("tile", first + 1, end + SLACK_WORDS - first)).alias("passage"),
+        (F.col("tile_start") + first).alias("passage_start"),
+        _spaced(F.slice("tile", first + 1, end - first)).alias("passage"),
     ).distinct()
 
 
-def _weighted_shingles(parts: DataFrame, part_count: int, search: Search) -> DataFrame:
+def _weighted_shingles(parts: DataFrame, part_count: int, shingle_words: int) -> DataFrame:
     """Each part's distinct shingles, weighted by their inverse frequency among the parts."""
-    starts = indexes(F.size("words") - search.shingle_words + 1)
-    texts = F.transform(starts, lambda i: _spaced(F.slice("words", i + 1, search.shingle_words)))
+    starts = indexes(F.size("words") - shingle_words + 1)
+    texts = F.transform(starts, lambda start: _spaced(F.slice("words", start + 1, shingle_words)))
     shingles = parts.select("part", F.explode(F.array_distinct(texts)).alias("text"))
     # Whole numbers add up to the same total in any order.
     weight = F.ceil(1000 * F.log1p(part_count / F.count("*")))
@@ -274,12 +311,23 @@ def _weighted_shingles(parts: DataFrame, part_count: int, search: Search) -> Dat
     )
 
 
-def _verify(passages: DataFrame, shingles: DataFrame) -> DataFrame:
-    present = F.filter("shingles", lambda shingle: F.col("passage").contains(shingle.text))
+def _verified(passages: DataFrame, shingles: DataFrame, search: Search) -> DataFrame:
+    """The passages that are similar enough, with the words from their first to last shingle."""
+    passage = F.col("passage")
+    present = F.filter("shingles", lambda shingle: passage.contains(shingle.text))
     weight = F.aggregate(present.weight, F.lit(0).cast("bigint"), lambda total, more: total + more)
-    return lookup(passages, shingles, "part").select(
-        "key", "part", "start_word", "end_word", (weight / F.col("total")).alias("similarity")
+    places = F.transform(present.text, lambda text: F.position(text, passage))
+
+    def word_at(place: Column) -> Column:
+        return F.col("passage_start") + F.regexp_count(F.left(passage, place - 1), F.lit(" "))
+
+    compared = lookup(passages, shingles, "part").select(
+        *("key", "part"),
+        (weight / F.col("total")).alias("similarity"),
+        word_at(F.array_min(places)).alias("start_word"),
+        (word_at(F.array_max(places)) + search.shingle_words).alias("end_word"),
     )
+    return compared.where(F.col("similarity") >= search.min_similarity)
 
 
 def _spaced(some_words: Column) -> Column:
