@@ -93,9 +93,9 @@ def test_the_report_flags_the_documents_that_contain_an_item_without_python(spar
         rows = rows_of(Corpus(spark, shop)[table], key, "text")
         return [(number, " ".join(re.findall(r"\w+", text.lower()))) for number, text in rows]
 
-    items, found = plain("benchmark", "item_id"), []
+    items, docs, found = plain("benchmark", "item_id"), plain("documents", "doc_id"), []
     plans = executed_plans(spark, lambda: found.extend(contamination_report(spark, shop).collect()))
-    expected = [(n, sum(item in text for _, item in items)) for n, text in plain("documents", "doc_id")]
+    expected = [(n, sum(item in text for _, item in items)) for n, text in docs]
     assert any(count for _, count in expected)
     assert_same_rows([(row.doc_id, row.n_items) for row in found], expected)
     assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))

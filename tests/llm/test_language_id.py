@@ -6,7 +6,10 @@ from tillhouse.llm.jobs import Corpus, document_languages
 from tillhouse.llm.language_id import WHOLE_WORD, identify_language, train_language_model
 
 # Two made-up languages with the same letters, which only longer n-grams tell apart.
-SYLLABLES = {"open": "ka lo mi nu pe ra si tü".split(), "shut": "akk oll imm unn epp arr üt".split()}
+SYLLABLES = {
+    "open": "ka lo mi nu pe ra si tü".split(),
+    "shut": "akk oll imm unn epp arr üt".split(),
+}
 
 
 def train(spark, rows, **options):

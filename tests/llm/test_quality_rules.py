@@ -38,7 +38,7 @@ def plain_signals(text):
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = {start + n for start, seen in enumerate(windows) if counts[seen] > 1 for n in range(3)}
+    repeated = {at + n for at, seen in enumerate(windows) if counts[seen] > 1 for n in range(3)}
     symbols = sum(char in "#*$%&|<>" for char in text)
     duplicates = len(lines) - len(set(lines))
     return len(words), len("".join(words)), symbols, duplicates, len(repeated), len(lines)
@@ -51,8 +51,8 @@ def test_signals_of_odd_and_very_long_texts(spark):
     rows += [(300, prose(1, 100_000)), (301, "la " * 50_000), (302, f"{prose(2, 20_000)}\n" * 2)]
     judged = apply_quality_rules(with_clashes(documents(spark, rows)), labels(spark, []))
     assert_same_rows(
-        [(row.document.doc_id, tuple(row.signals), row.kept != row.base_failed) for row in judged.collect()],
-        [(doc_id, plain_signals(text or ""), True) for doc_id, text in rows],
+        rows_of(judged.where("kept != base_failed"), "document.doc_id", "signals.*"),
+        [(doc_id, *plain_signals(text or "")) for doc_id, text in rows],
     )
 
 
@@ -91,7 +91,8 @@ def test_junk_goes_only_where_there_are_labels_enough(spark):
     rows = [(n, prose(n, 80).replace(" ", " " if n % 5 else " | ")) for n in range(1500)]
     stratum = F.when(F.col("doc_id") < 700, "en").when(F.col("doc_id") >= 1440, "rare")
     docs = with_clashes(documents(spark, rows + odd_rows())).withColumn("lang", stratum)
-    known = [(n, int(n % 5 > 0)) for n in range(0, 1500, 2)] + [(None, 0), (1, None), (2, 0), (2, 1)]
+    known = [(n, int(n % 5 > 0)) for n in range(0, 1500, 2)]
+    known += [(None, 0), (1, None), (2, 0), (2, 1)]
     kept = drop_low_quality(docs, with_clashes(labels(spark, known)))
     assert kept.dtypes == docs.dtypes
     expected = [(n,) for n in range(1500) if n % 5 or n >= 1440] + [(9007,)] * 3 + [(None,)]

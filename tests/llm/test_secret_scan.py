@@ -15,12 +15,9 @@ from tillhouse.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 
 noise = random.Random(1).randbytes
 
+NAMES = "(?ai)(password|passwd|secret|token|api_?key)"
 BASE = {
-    "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        2,
-        6,
-    ),
+    "assign": (NAMES + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -46,7 +43,8 @@ def token(header, signature_bytes):
 
 
 def confirmed(text):
-    return [(kind, text[start:end]) for kind, start, end, _ in find_secrets(text) if kind not in BASE]
+    found = find_secrets(text)
+    return [(kind, text[start:end]) for kind, start, end, _ in found if kind not in BASE]
 
 
 ALGORITHM = der(0x30, der(6, b"+ep"))
@@ -82,8 +80,8 @@ def test_a_key_is_confirmed_in_every_encoding_unless_its_lengths_are_off(kind):
 def test_a_token_needs_a_header_and_a_signature_that_agree():
     for signed in (token({"alg": "HS256", "typ": "JWT"}, 32), token({"alg": "RS256"}, 256)):
         assert confirmed(f"Bearer eye.{signed}. Next") == [("signed_token", signed)]
-    for header, size in [({"alg": "HS256"}, 31), ({"alg": "none"}, 32), ({"alg": []}, 32), ({"a": 1}, 32)]:
-        assert confirmed(token(header, size)) == []
+    for header in ({"alg": "HS384"}, {"alg": "none"}, {"alg": []}, {"a": 1}):
+        assert confirmed(token(header, 32)) == []
 
 
 def test_public_keys_and_other_encoded_data_are_left_alone():
@@ -97,7 +95,8 @@ def test_public_keys_and_other_encoded_data_are_left_alone():
 
 def test_the_report_has_the_base_findings_of_the_plain_patterns(spark, tmp_path):
     draw = random.Random(4)
-    pieces = [*" \n=:'\"é😀", "Token", "API_KEY", "paſſwd", "toKen", "secret", "AKIA", "Q7" * 7, "c0ffee" * 2]
+    pieces = [*" \n=:'\"é😀", "Token", "API_KEY", "paſſwd", "toKen", "secret"]
+    pieces += ["AKIA", "Q7" * 7, "c0ffee" * 2]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(500)]
     rows = [*enumerate(texts), (600, f"{prose(1, 200_000)} password=hunter22"), *odd_rows()]
     rows += [(601, "eyJ" * 100_000), (602, "-----BEGIN A-----" * 20_000), (603, "a" * 500_000)]

@@ -80,7 +80,7 @@ def test_copies_near_copies_and_odd_rows(spark):
     groups = by_all_pairs([bits for _, bits, _ in expected], 4)
     assert kept.dtypes == docs.dtypes
     assert_same_rows(
-        [(doc_id, min(groups[plain_simhash(text)])) for doc_id, text in rows_of(kept, "doc_id", "text")],
+        [(row.doc_id, min(groups[plain_simhash(row.text)])) for row in kept.collect()],
         {(group, min(groups[bits])) for _, bits, group in expected},
     )
 

@@ -20,9 +20,10 @@ def labelled(spark, rows):
 def made_up_urls(seed, count):
     """Blocked if the host says casino or the path says pills, and not the other way round."""
     draw = random.Random(seed)
+    kinds = [("casino", ""), ("", "pills"), ("", "casino"), ("pills", ""), ("", "")]
     for number in range(count):
         name, page = prose(draw.random(), 2).split()
-        host, path = [("casino", ""), ("", "pills"), ("", "casino"), ("pills", ""), ("", "")][number % 5]
+        host, path = kinds[number % 5]
         yield f"https://{name}{host}.example/{path}{page}", number % 5 < 2
 
 

@@ -39,8 +39,8 @@ def contract(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
     ends = one_row_each([{"end": F.col("node"), "up": True}, {"end": F.col("root"), "up": False}])
-    tangled = F.bool_or("up") & (F.count("*") > 1)
-    return links.select(ends).groupBy("end").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+    tangled = (F.bool_or("up") & (F.count("*") > 1)).alias("tangled")
+    return links.select(ends).groupBy("end").agg(tangled).where("tangled").isEmpty()
 
 
 def _smallest_neighbours(links: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Recognizing private keys and signed tokens by their structure, which random text does not have."""
+"""Recognizing private keys and signed tokens by their structure, which random text lacks."""
 
 import base64
 import json

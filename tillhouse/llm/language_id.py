@@ -71,7 +71,9 @@ def identify_language(docs: DataFrame, model: DataFrame) -> DataFrame:
     the language is ``und`` with score 0.
     """
     scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(model.toArrow()))
-    language = per_block(lambda texts: scorer.value(texts), "lang string, score double", whole_text())
+    language = per_block(
+        lambda texts: scorer.value(texts), "lang string, score double", whole_text()
+    )
     return docs.withColumn("language", language)
 
 

@@ -113,9 +113,9 @@ class TemplateIndex:
         for _, number, places in sorted(found):
             if not taken[places[0] : places[-1] + 1].any():
                 taken[places[0] : places[-1] + 1] = True
-                spans = wording.spans(places)
+                name, spans = self.licenses[number], wording.spans(places)
                 coverage = len(places) / len(self.templates[number].words)
-                matches.append(Match(self.licenses[number], coverage, spans[0][0], spans[-1][1], spans))
+                matches.append(Match(name, coverage, spans[0][0], spans[-1][1], spans))
         return sorted(matches, key=lambda match: match.start)
 
     def _alignments(
@@ -143,8 +143,8 @@ def align(template: list[str], text: list[str], diagonal: int, band: int) -> tup
     nothing = (0, ())
     best, above = nothing, {}
     for row, word in enumerate(template):
-        cells = {}
-        for place in range(max(row + diagonal - band, 0), min(row + diagonal + band + 1, len(text))):
+        cells, middle = {}, row + diagonal
+        for place in range(max(middle - band, 0), min(middle + band + 1, len(text))):
             score, trail = above.get(place - 1, nothing)
             if text[place] == word:
                 cell = (score + MATCH, (place, trail))

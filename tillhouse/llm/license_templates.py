@@ -31,8 +31,8 @@ _CREATIVE_COMMONS = {
 }
 
 _GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the
-GNU {} Public License as published by the Free Software Foundation, either version {} of the License,
-or (at your option) any later version."""
+GNU {} Public License as published by the Free Software Foundation, either version {} of the
+License, or (at your option) any later version."""
 
 _BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met: 1. Redistributions of

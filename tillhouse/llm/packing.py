@@ -64,7 +64,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     which spreads a frequent length over many tasks. Equal pieces take their places in any order.
     """
     spark, scratch = pieces.sparkSession, Scratch(pieces.sparkSession)
-    saved = scratch.save(pieces).select(F.col("length").cast("bigint"), F.struct("*").alias("piece"))
+    saved = scratch.save(pieces)
+    saved = saved.select(F.col("length").cast("bigint"), F.struct("*").alias("piece"))
     plan = plan_sequences(dict(saved.groupBy("length").count().collect()), capacity)
     schema = pa.schema(dict.fromkeys(_SLOT_COLUMNS, pa.int64()))
     slots = spark.createDataFrame(pa.Table.from_pylist(list(_slots(plan)), schema))
@@ -91,11 +92,11 @@ def assemble(placed: DataFrame) -> DataFrame:
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    return sequences.withColumns({"ids": ids, "offsets": F.col("pieces.offset")}).drop("pieces")
 
 
 def _slots(plan: Plan) -> Iterator[dict[str, int]]:
-    """Runs of ranks: ``n_pieces`` of one length go, ``each`` at a time, to consecutive sequences."""
+    """Runs of ranks: ``n_pieces`` of one length go, ``each`` at a time, to a run of sequences."""
     runs, sequence = [], 0
     for lengths, times in sorted(plan.items(), reverse=True):
         offset = 0

@@ -100,7 +100,8 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray, weights: np.ndarray) -
             repeats = np.maximum(repeats - change * repeats[leaving] / change[leaving], 0)
             inverse -= np.outer(inverse[leaving], inverse[leaving] / inverse[leaving, leaving])
             staying = np.arange(len(active)) != leaving
-            active, repeats, inverse = active[staying], repeats[staying], inverse[staying][:, staying]
+            active, repeats = active[staying], repeats[staying]
+            inverse = inverse[np.ix_(staying, staying)]
         repeats += change
     return np.bincount(active, repeats, len(patterns))
 

@@ -22,10 +22,11 @@ from tillhouse.llm.texts import whole_text
 PLACEHOLDER = "[REDACTED]"
 
 _NAMES = "password|passwd|secret|token|api_?key"
+_ASSIGNMENT = rf"""(?ai:{_NAMES})["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)"""
 
 # The base kinds in their order: the pattern, and the least length of its group "value".
 BASE_PATTERNS = {
-    "assign": (re.compile(rf"""(?ai:{_NAMES})["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)"""), 6),
+    "assign": (re.compile(_ASSIGNMENT), 6),
     "access": (re.compile("(?P<value>AKIA[A-Z0-9]+)"), 20),
     "hex": (re.compile("(?P<value>[0-9a-f]{24,})"), 24),
 }
@@ -45,7 +46,7 @@ SECRETS = "array<struct<kind string, start bigint, end bigint, value_start bigin
 
 
 class Secret(NamedTuple):
-    """A finding from ``start`` to ``end`` in code points. Before ``value_start`` is only its name."""
+    """A finding from ``start`` to ``end`` in code points. Up to ``value_start`` is its name."""
 
     kind: str
     start: int
@@ -70,7 +71,7 @@ def redact_secrets(docs: DataFrame, placeholder: str = PLACEHOLDER) -> DataFrame
 
     def redact_block(texts: list[str]) -> list[str | None]:
         scanned = zip(texts, _scan_block(texts))
-        return [_redact(text, secrets, placeholder) if secrets else None for text, secrets in scanned]
+        return [_redact(text, found, placeholder) if found else None for text, found in scanned]
 
     redacted = per_block(redact_block, "string", whole_text())
     changes = {"text": redacted, "n_chars": F.length(redacted)}

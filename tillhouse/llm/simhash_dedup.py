@@ -54,7 +54,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     distinct = scratch.save(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")))
 
     stars = connected_components(close_links(distinct.select("fingerprint"), radius), scratch)
-    members = lookup(distinct, stars.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    members = lookup(distinct, stars.toDF("fingerprint", "root"), "fingerprint", "left")
     members = members.withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = members.groupBy("root").agg(F.min("first").key.alias("first"))
     return lookup(rows, lookup(members.drop("first"), firsts, "root"), "fingerprint").select(
@@ -65,8 +65,9 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Exactly one row, with all its columns, for each component of :func:`group_near_duplicates`."""
-    firsts = with_keys_in(docs, group_near_duplicates(docs, shingle_words, radius).where("is_first"))
+    """Exactly one row, with all its columns, per component of :func:`group_near_duplicates`."""
+    groups = group_near_duplicates(docs, shingle_words, radius)
+    firsts = with_keys_in(docs, groups.where("is_first"))
     rows = firsts.select(row_key().alias("key"), F.struct("*").alias("document"))
     return rows.dropDuplicates(["key"]).select("document.*")
 
@@ -93,7 +94,7 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     bears on its cell, even a huge group of near copies is spread over many.
     """
     half = math.ceil(radius / 2)
-    flips = flip_masks(BITS, half)
+    flips = np.array(flip_masks(BITS, half), np.uint64)
     cells = max(fingerprints.count() * len(flips) / VARIANTS_PER_CELL, 1)
     cell_bits = max(math.ceil(math.log2(cells)), MIN_CELL_BITS)
     cores = fingerprints.sparkSession.sparkContext.defaultParallelism
@@ -108,7 +109,7 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         .sortWithinPartitions("cell")
         .withColumn("route", own_cell.bitwiseXOR(F.col("cell")))
     )
-    collide = partial(_collide, flips=np.array(flips, np.uint64), cell_bits=cell_bits, radius=radius)
+    collide = partial(_collide, flips=flips, cell_bits=cell_bits, radius=radius)
     return routed.mapInArrow(collide, "node bigint, root bigint")
 
 

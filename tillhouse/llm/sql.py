@@ -17,7 +17,8 @@ windows AS (
     SELECT doc_id, place, word,
         CASE WHEN place + {size} <= n THEN string_agg(word, ' ') OVER ahead END AS passage
     FROM places
-    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND {size - 1} FOLLOWING)
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN 0 PRECEDING AND {size - 1} FOLLOWING)
 )"""
 
 

@@ -32,7 +32,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def row_key() -> Column:
     """A join key for documents that is never null and tells apart texts that share an id."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text"))
+    doc_id = F.col("doc_id").cast("bigint").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text"))
 
 
 def with_keys_in(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def count_tokens(
 
 
 def _encode(docs: DataFrame, vocabulary: Broadcast, step: int, overlap: int) -> DataFrame:
-    """One row per chunk. Dropping those of repeated rows also deals the chunks out over the tasks."""
+    """One row per chunk. Dropping those of repeated rows also deals them out over the tasks."""
 
     def cut(text: str) -> list[str]:
         starts = range(0, max(len(text) - overlap, 1), step)

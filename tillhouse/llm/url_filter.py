@@ -24,7 +24,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 class Rule(NamedTuple):
-    """A verdict for a host with its subdomains, and the paths with a prefix: ``example.org/en/``."""
+    """A verdict for a host with its subdomains, and a path prefix: ``example.org/en/``."""
 
     verdict: str
     pattern: str
@@ -60,7 +60,7 @@ def filter_urls(
     rules: Sequence[Rule] = (),
     threshold: float = 0.5,
 ) -> DataFrame:
-    """One row per input row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score``.
+    """For each row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``block_score``.
 
     The longest rule that fits decides; of equally long ones, the first. Without one, a page is
     blocked if its score, the classifier's probability, is above the threshold. Without a classifier
@@ -102,5 +102,7 @@ def _with_features(parts: DataFrame) -> DataFrame:
         for text in (F.upper(F.concat(F.lit("."), "host", F.lit("."))), F.lower("path"))
         for length in GRAM_LENGTHS
     )
-    hasher = HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURE_COUNT, binary=True)
+    hasher = HashingTF(
+        inputCol="grams", outputCol="features", numFeatures=FEATURE_COUNT, binary=True
+    )
     return hasher.transform(parts.withColumn("grams", F.concat(*grams)))

@@ -1,4 +1,4 @@
-"""One interface to the files of the ``tokenizers`` (.json) and ``sentencepiece`` (.model) libraries."""
+"""One interface to the files of ``tokenizers`` (.json) and of ``sentencepiece`` (.model)."""
 
 import os
 import struct
@@ -88,7 +88,7 @@ class JsonVocabulary(Vocabulary):
 
 
 class WordIds(dict):
-    """Maps a UTF-8 word to its :func:`packed` ids, encoding only those that it does not remember."""
+    """Maps a UTF-8 word to its :func:`packed` ids, encoding only those it does not remember."""
 
     CAPACITY = 600_000
     LONGEST_REMEMBERED = 32
@@ -113,7 +113,7 @@ def packed(ids: list[int]) -> bytes:
 
 
 def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
-    """Send a tokenizer to the executors. A relative path starts at the folder ``$TOKENIZER_DIR``."""
+    """Send a tokenizer to the executors. A relative path starts at ``$TOKENIZER_DIR``."""
     path = Path(os.environ.get(FOLDER_VARIABLE, ""), file)
     kinds = {".model": PieceVocabulary, ".json": JsonVocabulary}
     if path.suffix not in kinds:
