@@ -76,6 +76,7 @@ def order_uploads(source):
         sales = number(cell.get("sales_amount", "0"), 10**10)
         shipping = number(cell.get("shipping_cost", "0"), 10**10)
         profit = cents(sales - sales * number(cell.get("discount", "0"), 1000) - shipping)
+        require(abs(profit) < 10**10, "bad_value")
         pair = order_id, product_id = cell["order_id"], cell["product_id"]
         is_new = order_id not in orders
         require(not is_new or (cell.get("customer_id"),) in customers, "unknown_customer")
@@ -133,11 +134,13 @@ def line_forms(source):
         order_id, name = ((form[field] or "").strip() for field in ("order_id", "product_name"))
         require(order_id and name and form["sales"], "missing_field")
         require((order_id,) in orders, "unknown_order")
+        kept = form["sales"] * (100 - (form["discount"] or 0)) / 100
+        profit = cents(kept - (form["shipping_cost"] or 0))
+        require(abs(profit) < 10**10, "bad_value")
         pair = order_id, known.get(name, ("new", name))
         require(pair not in pairs, "duplicate")
         pairs.add(pair)
-        kept = form["sales"] * (100 - (form["discount"] or 0)) / 100
-        return order_id, known.get(name), cents(kept - (form["shipping_cost"] or 0))
+        return order_id, known.get(name), profit
 
     return outcomes(forms(source, "line"), load, width=3)
 

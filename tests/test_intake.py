@@ -18,14 +18,26 @@ from tests.support import (
     order_return,
     product,
     rows_of,
+    select,
     settings,
     source_rows,
     write_source,
 )
-from tillhouse.intake import files, forms, uploads
+from tillhouse.intake import base, files, forms, uploads
+from tillhouse.intake.to_warehouse import intake_to_warehouse
+from tillhouse.plans.sql import WITH_SALES
 from tillhouse.quality.profile import schema_problems
 from tillhouse.sources.order_system import OrderSystem
-from tillhouse.sources.schemas import CUSTOMER, FORMS, LINE, ORDER, PRODUCT, RETURN, UPLOADS
+from tillhouse.sources.schemas import (
+    CUSTOMER,
+    FORMS,
+    LINE,
+    ORDER,
+    PRODUCT,
+    RETURN,
+    SOURCE_TABLES,
+    UPLOADS,
+)
 
 RUN_AT = datetime(2026, 2, 1, 12, 30)
 KNOWN = {
@@ -69,7 +81,7 @@ def test_bulk_intake_equals_one_by_one(spark, any_source, tmp_path, kind, expect
     assert Counter(row.reason for row in intake.store.read(kind.rejects).collect()) == statuses
     assert added(spark, tmp_path, kind.targets[-1]).count() == accepted
     for table in kind.targets:
-        keys = rows_of(intake.store.read(table), *table.key)
+        keys = rows_of(intake.tables.read(table), *table.key)
         assert len(set(keys)) == len(keys)
 
 
@@ -210,3 +222,45 @@ def test_files_from_a_folder_keep_their_line_order_across_splits(spark, tmp_path
     assert [row.line_text for row in stored] == contents["b.csv"] + contents["a.csv"]
     receipts = uploads.csv_load_returns(spark, copy, copy)
     assert Counter(row.status for row in receipts.collect()) == {"loaded": 301, "unknown_order": 1}
+
+
+def test_an_unknown_order_comes_before_a_profit_that_is_too_large(spark, tmp_path):
+    huge = {"product_name": "Kite", "sales": Decimal("9999999999.00"), "discount": Decimal("900")}
+    entries = [form(1, "line", order_id="O9", **huge), form(2, "line", order_id="O1", **huge)]
+    receipts = forms.form_line_entry(spark, write_source(tmp_path, KNOWN | {FORMS: entries}))
+    assert rows_of(receipts, "entry_id", "status") == [(1, "unknown_order"), (2, "bad_value")]
+
+
+def test_a_copy_follows_newer_exports_and_known_names_cost_no_draw(spark, tmp_path, monkeypatch):
+    draws, search = [], base.found_in
+    monkeypatch.setattr(base, "found_in", lambda *given: draws.append(given[2]) or search(*given))
+    for run in range(4):
+        entries = [
+            form(run, "order", customer_name="Bo Lee", order_date=date(2026, 1, 2)),
+            form(10 + run, "return", order_id=f"O{run}"),
+        ]
+        export = KNOWN | {ORDER: [order(f"O{run}", "C1")], FORMS: entries}
+        places = write_source(tmp_path / f"export{run}", export), str(tmp_path / "copy")
+        forms.form_order_entry(spark, *places)
+    assert draws.count("customer_id") == 4
+    assert rows_of(forms.form_return_entry(spark, *places), "status") == [("loaded",)]
+
+
+def test_intake_and_one_increment_give_the_facts_of_the_whole_copy(spark, any_source, tmp_path):
+    places = any_source, str(tmp_path / "copy"), str(tmp_path / "warehouse")
+    first, again = (rows_of(intake_to_warehouse(spark, *places)) for _ in range(2))
+
+    copy = OrderSystem(spark, places[1])
+    tables = {table: copy.read(table).toArrow().to_pylist() for table in SOURCE_TABLES}
+    facts = f"""{WITH_SALES}
+        SELECT order_id, customer_id, count(sales), coalesce(sum(sales), 0),
+               coalesce(sum(profit), 0), count(return_id)
+        FROM (FROM sale UNION ALL BY NAME FROM return_fact) GROUP BY ALL"""
+    old = {row[0]: (row[2], row[5]) for row in select(any_source, facts)}
+    expected = [
+        (*row[:3], row[2] - old_sales, *row[3:], row[5] - old_returns)
+        for row in select(write_source(tmp_path / "whole", tables), facts)
+        for old_sales, old_returns in [old.get(row[0], (0, 0))]
+    ]
+    assert_same_rows(first, expected)
+    assert again == first

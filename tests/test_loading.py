@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import (
@@ -23,6 +24,7 @@ from tillhouse.sources.schemas import (
     CHANGES,
     CUSTOMER,
     LINE,
+    LOAD_HISTORY,
     ORDER,
     PRODUCT,
     RETURN,
@@ -31,7 +33,7 @@ from tillhouse.sources.schemas import (
 from tillhouse.sources.store import Store
 from tillhouse.warehouse import commands, phases
 from tillhouse.warehouse.extract import Inputs
-from tillhouse.warehouse.jobs import described_sales
+from tillhouse.warehouse.jobs import described_sales, etl_incremental_load
 from tillhouse.warehouse.load import LoadFailed, Safeguards, run_load
 from tillhouse.warehouse.monitoring import etl_status
 from tillhouse.warehouse.schema import (
@@ -97,6 +99,40 @@ def test_a_second_load_of_the_same_rows_rewrites_nothing(load):
     assert rows_of(second.read(RUN_LOG), "run_id", "records_loaded") == [(1, 2), (2, 0)]
 
 
+def test_a_load_writes_about_as_many_rows_as_it_changes(load, tmp_path):
+    def stored_rows():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    shop = SHOP | {
+        CUSTOMER: [customer(f"C{n}") for n in range(500)],
+        ORDER: [order(f"O{n}", f"C{n}") for n in range(500)],
+        LINE: [line(f"O{n}", "P1", ship_date=date(2025, 1 + n % 3, 3)) for n in range(500)],
+    }
+    load(shop)
+    before = stored_rows()
+    edits = {
+        "customer_row": customer("C7", city="Osk"),
+        "order_row": order("O8", "C8", order_priority="Low"),
+        "line_row": line("O9", "P1", sales=Decimal("99.00")),
+    }
+    warehouse = load(shop, change(1, MARCH, **edits))
+    # A customer, an order and two sales, each with its removal, and the run's own row.
+    assert stored_rows() - before == 4 * 2 + 1
+    assert warehouse.read(FACT_SALES).groupBy().sum("sales").first()[0] == 499 * 10 + 99
+
+
+def test_a_change_that_was_too_old_stays_out_on_a_rerun(spark, tmp_path):
+    history = [{"run_id": 1, "run_timestamp": MARCH, "status": "SUCCESS"}]
+    changes = [
+        change(1, APRIL, line_row=line("O2", "P1", sales=Decimal("20.00"))),
+        change(2, FEBRUARY, line_row=line("O1", "P1", sales=Decimal("99.00"))),
+    ]
+    source = write_source(tmp_path / "source", SHOP | {LOAD_HISTORY: history, CHANGES: changes})
+    for _ in range(2):
+        sales = etl_incremental_load(spark, source, str(tmp_path / "warehouse"))
+        assert rows_of(sales, "order_id", "sales") == [("O1", 10), ("O2", 20)]
+
+
 def test_orphans_wait_with_their_reason_until_the_parent_arrives(load):
     orphans = SHOP | {
         ORDER: [order("O1", "C1"), order("O2", "C9")],
@@ -135,8 +171,9 @@ def test_a_sale_keeps_its_key_through_quarantine_and_a_new_month(load):
     moved = line("O1", "P1", ship_date=date(2025, 5, 5))
     warehouse = load(SHOP, disowned, change(2, MARCH, order_row=order("O1", "C2"), line_row=moved))
     assert rows_of(warehouse.read(FACT_SALES), "order_id", "sales_key") == keys
+    warehouse.compact([FACT_SALES])
     assert warehouse.months(FACT_SALES) == [date(2025, 2, 1), date(2025, 5, 1)]
-    assert warehouse.folders(FACT_SALES)[0] == before.folders(FACT_SALES)[1]
+    assert before.folders(FACT_SALES)[1] in warehouse.folders(FACT_SALES)
     assert max(rows_of(warehouse.read(DIM_DATE), "date_key")) == (20250505,)
 
 

@@ -1,15 +1,38 @@
 """Monthly tables: placement, sizes, pruning and retirement."""
 
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_matches_sql, final_plan, select
+from tests.support import (
+    assert_matches_sql,
+    customer,
+    final_plan,
+    line,
+    order,
+    order_return,
+    product,
+    rows_of,
+    select,
+    write_source,
+)
 from tillhouse.partitions import archive, layout, sql, upkeep
 from tillhouse.partitions.layout import ORDERS, SALES
 from tillhouse.sources.order_system import OrderSystem
+from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN
 from tillhouse.sources.store import Store
+from tillhouse.warehouse import commands
+from tillhouse.warehouse.schema import FACT_RETURN, FACT_SALES
+
+ONE_SALE = {
+    CUSTOMER: [customer("C1")],
+    PRODUCT: [product("P1"), product("P2")],
+    ORDER: [order("O1", "C1")],
+    LINE: [line("O1", "P1")],
+    RETURN: [order_return("R1", "O1")],
+}
+LATE_LINE = line("O1", "P2", ship_date=date(2025, 3, 3), tbl_last_dt=datetime(2025, 3, 1))
 
 
 @pytest.mark.parametrize(
@@ -74,3 +97,30 @@ def test_lost_rows_are_noticed(spark, awkward, shop, tmp_path):
     store = layout.store_by_month(spark, awkward, str(tmp_path), [ORDERS])
     with pytest.raises(layout.CountMismatch):
         layout.verify_counts(OrderSystem(spark, shop), store, [ORDERS])
+
+
+def test_a_store_is_rewritten_only_once_its_source_has_changed(spark, tmp_path):
+    store, source = str(tmp_path / "store"), tmp_path / "source"
+    for lines, version in ((ONE_SALE[LINE], 1), (ONE_SALE[LINE], 1), ([LATE_LINE], 2)):
+        export = write_source(source, ONE_SALE | {LINE: lines})
+        days = layout.partitioned_period_sales(spark, export, store)
+        assert_matches_sql(days, sql.PERIOD_SALES, export)
+        assert Store(spark, store).version == version
+
+
+def test_sales_history_is_retired_and_a_rerun_changes_nothing(spark, any_source, tmp_path):
+    places = str(tmp_path / "store"), str(tmp_path / "warehouse")
+    for _ in range(2):
+        located = archive.retire_sales_history(spark, any_source, *places)
+        assert_matches_sql(located, sql.SALES_HISTORY_LOCATIONS, any_source)
+
+
+def test_a_later_load_does_not_bring_retired_facts_back(spark, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    commands.full(spark, write_source(tmp_path / "old", ONE_SALE), warehouse)
+    for fact in (FACT_SALES, FACT_RETURN):
+        archive.retire_months(spark, warehouse, fact.name, date(2025, 2, 1), confirm=True)
+    newer = ONE_SALE | {LINE: [*ONE_SALE[LINE], LATE_LINE]}
+    commands.full(spark, write_source(tmp_path / "new", newer), warehouse)
+    assert rows_of(Store(spark, warehouse).read(FACT_SALES), "product_id") == [("P2",)]
+    assert Store(spark, warehouse).read(FACT_RETURN).isEmpty()

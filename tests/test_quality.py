@@ -7,7 +7,7 @@ import pytest
 from tests.support import assert_matches_sql, order, rows_of, select, source_rows, write_source
 from tillhouse.quality import cleanup, integrity, profile, sql, validation
 from tillhouse.sources.order_system import OrderSystem, working_copy
-from tillhouse.sources.schemas import LINE, ORDER, RETURN, TRANSACTION_TABLES
+from tillhouse.sources.schemas import ORDER, RETURN, TRANSACTION_TABLES
 from tillhouse.sources.store import Store, Transaction
 
 
@@ -82,18 +82,18 @@ def test_clean_ups_keep_other_rows_and_delete_nothing_twice(spark, awkward, tmp_
 
 
 def test_a_stopped_purge_changes_no_table(spark, awkward, tmp_path, monkeypatch):
-    before = working_copy(spark, awkward, str(tmp_path), TRANSACTION_TABLES)
+    before = working_copy(spark, awkward, str(tmp_path))
     write = Transaction._write
 
     def fail_on_returns(transaction, table, rows):
-        if table is RETURN:
+        if table.name.startswith(RETURN.name):
             raise OSError("disk full")
         return write(transaction, table, rows)
 
     monkeypatch.setattr(Transaction, "_write", fail_on_returns)
     with pytest.raises(OSError):
         cleanup.purge_test_orders(spark, awkward, str(tmp_path))
-    assert Store(spark, str(tmp_path)).folders(LINE) == before.folders(LINE)
+    assert Store(spark, str(tmp_path)).version == before.version
 
 
 def test_a_purge_needs_a_prefix_and_a_copy_of_its_own(spark, tmp_path):

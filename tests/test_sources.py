@@ -12,7 +12,7 @@ from tillhouse.operators.frames import literal_rows
 from tillhouse.sources.csv import read_csv, write_csv
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import Scratch, shared_folder
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, removals_of
 
 VISITS = Table("visits", ("id",), {"id": "int", "day": "date"}, month_of="day")
 
@@ -22,26 +22,30 @@ def visits(spark, *pairs):
     return literal_rows(spark, rows, VISITS.ddl)
 
 
-@pytest.fixture(params=["small", "as if large"])
-def store(spark, tmp_path, request, monkeypatch):
-    if request.param != "small":
-        monkeypatch.setattr("tillhouse.operators.file_layout.SMALL_BYTES", 0)
+@pytest.fixture
+def store(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     with store.transaction() as transaction:
         transaction.replace(VISITS, visits(spark, (1, 1), (2, 1), (3, 2), (4, 3)))
     return store
 
 
-def test_an_upsert_rewrites_only_the_months_that_held_its_keys(spark, store):
+def test_an_upsert_rewrites_nothing_and_compaction_only_the_months_of_its_keys(spark, store):
     january, february, march = store.folders(VISITS)
     earlier_reader = store.read(VISITS)
-    with store.transaction() as transaction:
-        transaction.upsert(VISITS, visits(spark, (1, 4), (3, 4), (5, 3)))
+    for changes in ([(1, 4), (3, 4), (5, 5)], [(1, 1)]):
+        with store.transaction() as transaction:
+            transaction.upsert(VISITS, visits(spark, *changes))
+    expected = [(1, 1), (2, 1), (3, 4), (4, 3), (5, 5)]
+    assert rows_of(store.read(VISITS), "id", "month") == expected
+    assert store.read_with_files(VISITS).where("file_size > 0").count() == len(expected)
+    assert store.unused_folders() == []
 
-    assert rows_of(store.read(VISITS), "id", "month") == [(1, 4), (2, 1), (3, 4), (4, 3), (5, 3)]
-    assert march in store.folders(VISITS)
-    assert store.unused_folders() == [f"{store.root}/visits/{name}" for name in (january, february)]
-    assert earlier_reader.count() == 4
+    store.compact([VISITS])
+    assert rows_of(store.read(VISITS), "id", "month") == expected
+    assert {january, february, march}.intersection(store.folders(VISITS)) == {march}
+    assert store.folders(removals_of(VISITS)) == []
+    assert earlier_reader.count() == Store(spark, store.root, version=1).read(VISITS).count() == 4
 
 
 def test_compacting_leaves_one_folder_per_month(spark, store):

@@ -14,6 +14,8 @@ from tillhouse.sources.store import Store
 from tillhouse.streaming import landing, sql, sync
 from tillhouse.streaming.feed import REPLAY_BATCHES, Feed
 from tillhouse.warehouse.change_feed import skipped_changes
+from tillhouse.warehouse.jobs import load_fact_return
+from tillhouse.warehouse.monitoring import etl_status
 from tillhouse.warehouse.schema import RUN_LOG, SKIPPED_CHANGES
 
 
@@ -58,6 +60,16 @@ def test_whole_warehouse(spark, shop, tmp_path):
     assert rows_of(warehouse.read(SKIPPED_CHANGES)) == rows_of(skipped)
 
 
+def test_a_partly_loaded_warehouse_is_completed_first(spark, awkward, tmp_path):
+    warehouse = str(tmp_path / "warehouse")
+    write_rows(tmp_path / "feed" / "all.parquet", CHANGES, source_rows(awkward, CHANGES))
+    load_fact_return(spark, awkward, warehouse, passes=1)
+    assert etl_status(spark, warehouse).first().next_load_mode == "FULL"
+    months = sync.stream_warehouse_sync(spark, awkward, warehouse, Feed(str(tmp_path / "feed")))
+    assert_matches_sql(months, sql.SYNCED_MONTHLY_SALES, awkward)
+    assert etl_status(spark, warehouse).first().next_load_mode == "INCREMENTAL"
+
+
 @pytest.mark.parametrize(
     ("module", "step", "job", "statement"),
     [

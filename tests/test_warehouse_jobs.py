@@ -41,8 +41,7 @@ def test_loaded_sales(spark, any_source, job, statement):
     assert len(set(keys) - {None}) == len(keys)
 
 
-def test_an_incremental_load_planned_as_for_large_tables(spark, awkward, monkeypatch):
-    monkeypatch.setattr("tillhouse.operators.file_layout.SMALL_BYTES", 0)
+def test_an_incremental_load_planned_as_for_large_tables(spark, awkward):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         sales = jobs.etl_incremental_load(spark, awkward)
     assert_matches_sql(sales.drop("sales_key"), sql.MERGED_SALES_WITHOUT_KEYS, awkward)

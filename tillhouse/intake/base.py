@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse import clock
 from tillhouse.functions.dates import stamp
-from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import found_in
 from tillhouse.sources.order_system import OrderSystem, working_copy
@@ -43,7 +42,7 @@ class Intake(ABC):
     def __init__(self, spark: SparkSession, source_dir: str, copy_dir: str | None = None):
         self.spark = spark
         self.inbox = OrderSystem(spark, source_dir)
-        self.store = working_copy(spark, source_dir, copy_dir, self.targets)
+        self.store = working_copy(spark, source_dir, copy_dir)
 
     @property
     def tables(self) -> OrderSystem:
@@ -78,7 +77,7 @@ class Intake(ABC):
             receipts = verdicts.withColumns(blank_if_rejected)
             transaction.append(self.receipts, receipts)
             rejects = verdicts.where(~accepted).withColumnRenamed("status", "reason")
-            transaction.append(self.rejects, packed(rejects, *self.rejects.key))
+            transaction.append(self.rejects, rejects.hint("rebalance"))
             for table, rows in self.new_rows(verdicts.where(accepted)).items():
                 transaction.append(table, self._stamped(table, rows, run_at))
             for table, rows in self.summaries(stack([earlier, receipts])).items():
@@ -86,19 +85,20 @@ class Intake(ABC):
         return self.store.read(self.receipts)
 
     def with_new_id(
-        self, rows: DataFrame, table: Table, prefix: Column | str, *seed: str
+        self, rows: DataFrame, table: Table, prefix: Column | str, *seed: str, needed: str = "true"
     ) -> DataFrame:
         """Add the table's id column with ids that it does not have yet: the prefix and hex digits.
 
         The digits are a hash of the ``seed`` columns, so rows with one seed share one id and a
-        rerun or retry gives the same. Should any id be taken, all are drawn anew.
+        rerun or retry gives the same. Only rows for which ``needed`` holds get one. Should any id
+        be taken, all are drawn anew.
         """
         column, taken = table.key[0], self.tables.read(table)
 
         def drawn(attempt: int) -> DataFrame:
             digest = F.sha2(F.concat_ws(":", F.lit(f"{self.receipts.name}:{attempt}"), *seed), 256)
             digits = F.translate(F.substring(digest, 1, ID_DIGITS), "abcdef", "ABCDEF")
-            return rows.withColumn(column, F.concat(F.lit(prefix), digits))
+            return rows.withColumn(column, F.when(F.expr(needed), F.concat(F.lit(prefix), digits)))
 
         return next(ids for ids in map(drawn, count()) if found_in(ids, taken, column).isEmpty())
 

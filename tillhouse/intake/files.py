@@ -117,9 +117,10 @@ def receive_files(
     """
     if file_kind not in LAYOUTS:
         raise ValueError(f"unknown file kind {file_kind!r}; choose one of {sorted(LAYOUTS)}")
-    earlier = [UPLOADS] if OrderSystem(spark, source_dir).has(UPLOADS) else []
-    store = working_copy(spark, source_dir, copy_dir, earlier)
-    last_id = store.read(UPLOADS).agg(F.zeroifnull(F.max("file_id"))).first()[0]
+    store = working_copy(spark, source_dir, copy_dir)
+    tables = OrderSystem(spark, store.root)
+    earlier = tables.read(UPLOADS) if tables.has(UPLOADS) else UPLOADS.empty(spark)
+    last_id = earlier.agg(F.zeroifnull(F.max("file_id"))).first()[0]
     identity = ["path", "uploaded_at"]
     text = spark.read.text(inbox_dir).select(
         F.col("value").alias("line_text"),

@@ -75,7 +75,7 @@ class Forms(Intake):
         self, forms: DataFrame, table: Table, prefix: str, name: str
     ) -> DataFrame:
         column = table.key[0]
-        forms = self.with_new_id(forms, table, prefix, name)
+        forms = self.with_new_id(forms, table, prefix, name, needed=f"known_{column} IS NULL")
         return forms.withColumn(column, F.coalesce(f"known_{column}", column))
 
 
@@ -142,8 +142,8 @@ class LineForms(Forms):
         forms = flag_found(forms, stored, ["order_id", "known_product_id"], "pair_stored")
         status = (
             F.when(incomplete, MISSING_FIELD)
-            .when(overflowing, "bad_value")
             .when(F.col("order_date").isNull(), UNKNOWN_ORDER)
+            .when(overflowing, "bad_value")
             .when(F.col("pair_stored") | (F.col("entry_id") > F.col("first_entry")), "duplicate")
             .otherwise(LOADED)
         )
@@ -211,8 +211,8 @@ def form_line_entry(
 ) -> DataFrame:
     """Add the products of line forms to their orders in a working copy; return each outcome.
 
-    The status is the first that holds of 'missing_field', 'bad_value' (a profit too large to
-    store), 'unknown_order', 'duplicate' and 'loaded'. A form's discount is a percentage; it is
+    The status is the first that holds of 'missing_field', 'unknown_order', 'bad_value' (a profit
+    too large to store), 'duplicate' and 'loaded'. A form's discount is a percentage; it is
     stored as a rate, like every other line's.
     """
     return LineForms(spark, source_dir, copy_dir).run(run_at)

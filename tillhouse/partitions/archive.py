@@ -2,21 +2,33 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.clock import SNAPSHOT_TIME
 from tillhouse.operators.frames import stack
 from tillhouse.partitions.layout import (
+    ORDER_LINES,
     ORDERS,
-    archive_of,
+    RETURNS,
     in_months,
     partition_name,
     store_by_month,
 )
-from tillhouse.sources.schemas import Table
-from tillhouse.sources.store import Store
+from tillhouse.session import run_together
+from tillhouse.sources.order_system import OrderSystem
+from tillhouse.sources.schemas import LINE, ORDER, RETURN, Table
+from tillhouse.sources.scratch import Scratch, new_folder
+from tillhouse.sources.store import Store, archive_of
+from tillhouse.warehouse.extract import Inputs
+from tillhouse.warehouse.load import run_load
+from tillhouse.warehouse.schema import FACTS
+
+# The tables that can be retired: those of a monthly store, and the facts of a warehouse.
+RETIRABLE = {ORDER.name: ORDERS, LINE.name: ORDER_LINES, RETURN.name: RETURNS}
+RETIRABLE |= {fact.name: fact for fact in FACTS}
 
 logger = logging.getLogger(__name__)
 
@@ -27,8 +39,12 @@ class ArchiveIncomplete(Exception):
 
 def archive_months(store: Store, table: Table, months: Sequence[date]) -> None:
     """Write the months to the table's archive: one folder of CSV files with a header for each."""
-    with store.transaction() as transaction:
-        transaction.upsert(archive_of(table), _unarchived(store, table, months))
+    with Scratch(store.spark) as scratch:
+        rows = scratch.save(_unarchived(store, table, months))
+        with store.transaction() as transaction:
+            transaction.upsert(archive_of(table), rows)
+    # People read these files without the library, so no replaced row may stay in them.
+    store.compact([archive_of(table)])
 
 
 def drop_months(store: Store, table: Table, months: Sequence[date], confirm: bool = False) -> bool:
@@ -47,6 +63,33 @@ def drop_months(store: Store, table: Table, months: Sequence[date], confirm: boo
     return True
 
 
+def retire_months(
+    spark: SparkSession, store_dir: str, table: str, before: date, confirm: bool = False
+) -> DataFrame:
+    """Archive and drop a table's months that end before a date; list where its rows are then.
+
+    ``table`` is src_order, src_order_product or src_return in a monthly store, or fact_sales or
+    fact_return in a warehouse. Without ``confirm`` nothing changes.
+    """
+    store = Store(spark, store_dir)
+    if table not in RETIRABLE or not store.has(RETIRABLE[table]):
+        raise ValueError(f"{store_dir} has no monthly table {table!r}")
+    monthly = RETIRABLE[table]
+    if months := [month for month in store.months(monthly) if month < before.replace(day=1)]:
+        if confirm:
+            archive_months(store, monthly, months)
+        drop_months(store, monthly, months, confirm)
+    return stack(
+        store.read(place).select(
+            F.lit(table).alias("table_name"),
+            F.lit(location).alias("location"),
+            partition_name(monthly),
+            *monthly.columns,
+        )
+        for location, place in {"live": monthly, "archive": archive_of(monthly)}.items()
+    )
+
+
 def partition_archive(
     spark: SparkSession,
     source_dir: str,
@@ -60,24 +103,52 @@ def partition_archive(
     are due to go. Those that also end before ``confirmed_before`` are archived and dropped; the
     drop of the others is refused.
     """
-    store = store_by_month(spark, source_dir, store_dir, [ORDERS], refresh=False)
-    due = [month for month in store.months(ORDERS) if month < due_before.replace(day=1)]
-    confirmed = [month for month in due if month < confirmed_before.replace(day=1)]
-    archive_months(store, ORDERS, confirmed)
-    drop_months(store, ORDERS, confirmed, confirm=True)
-    if unconfirmed := due[len(confirmed) :]:
-        drop_months(store, ORDERS, unconfirmed)
-    return stack(
-        store.read(table).select(
-            "order_id",
-            F.lit(location).alias("location"),
-            partition_name(ORDERS),
-            *("order_date", "order_priority", "customer_id", "tbl_last_dt"),
-        )
-        for location, table in {"live": ORDERS, "archive": archive_of(ORDERS)}.items()
+    store = store_by_month(spark, source_dir, store_dir, [ORDERS])
+    [orders] = _retire_in_turn(store, [ORDER.name], due_before, confirmed_before)
+    details = ("order_date", "order_priority", "customer_id", "tbl_last_dt")
+    return orders.select("order_id", "location", "partition_name", *details)
+
+
+def retire_sales_history(
+    spark: SparkSession,
+    source_dir: str,
+    store_dir: str | None = None,
+    warehouse_dir: str | None = None,
+    due_before: date = date(2015, 1, 1),
+    confirmed_before: date = date(2014, 1, 1),
+    run_at: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Retire the old months of lines, returns and both facts, and list where each row is then.
+
+    The monthly store and the warehouse are first brought up to date. The two dates work as in
+    :func:`partition_archive`. Dimensions are not touched.
+    """
+
+    def in_store() -> list[DataFrame]:
+        store = store_by_month(spark, source_dir, store_dir, [ORDER_LINES, RETURNS])
+        return _retire_in_turn(store, [LINE.name, RETURN.name], due_before, confirmed_before)
+
+    def in_warehouse() -> list[DataFrame]:
+        place = warehouse_dir or new_folder(spark, "warehouse")
+        store = run_load(Inputs(OrderSystem(spark, source_dir)), place, run_at)
+        return _retire_in_turn(store, [fact.name for fact in FACTS], due_before, confirmed_before)
+
+    listed = run_together(spark, {"store": in_store, "warehouse": in_warehouse})
+    return stack(listed["store"] + listed["warehouse"]).select(
+        "table_name",
+        F.coalesce("return_id", "order_id").alias("record_id"),
+        *("product_id", "location", "partition_name", "sales", "return_status", "return_region"),
     )
 
 
+def _retire_in_turn(
+    store: Store, tables: Sequence[str], due_before: date, confirmed_before: date
+) -> list[DataFrame]:
+    for table in tables:
+        retire_months(store.spark, store.root, table, min(due_before, confirmed_before), True)
+    return [retire_months(store.spark, store.root, table, due_before) for table in tables]
+
+
 def _unarchived(store: Store, table: Table, months: Sequence[date]) -> DataFrame:
     live, archived = (
         in_months(store.read(place), months).select(F.struct(*table.columns).alias("row"))

@@ -1,7 +1,6 @@
 """The monthly tables. A month's folder appears with its first row, so no date is ever refused."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +12,9 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans import measures as m
 from tillhouse.plans.mart import SourceMart
 from tillhouse.sources.order_system import OrderSystem
-from tillhouse.sources.schemas import LINE, ORDER, RETURN, Table
+from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN, Table
 from tillhouse.sources.scratch import new_folder
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import Store, archive_of
 from tillhouse.warehouse.monitoring import count_rows
 
 
@@ -36,7 +35,16 @@ RETURNS = Table(
 SALES = _fact("fact_sales", LINE, month_of="ship_date")
 RETURN_FACTS = _fact("fact_return", RETURN, month_of="order_date")
 
-# What the partitions of each table are called, as in ORDER_P_2012_06.
+# The source tables on which the rows of each depend.
+MADE_FROM = {
+    ORDERS: (ORDER,),
+    ORDER_LINES: (LINE, ORDER),
+    RETURNS: (RETURN, ORDER),
+    SALES: (LINE, ORDER, CUSTOMER, PRODUCT),
+    RETURN_FACTS: (RETURN, ORDER, CUSTOMER),
+}
+
+# What the partitions of each table are called, as in ORDER_P_2012_06. A fact's are like p_201206.
 PARTITION_LABELS = {ORDERS: "ORDER", ORDER_LINES: "ORDER_PRODUCT", RETURNS: "RETURN"}
 
 
@@ -44,16 +52,10 @@ class CountMismatch(Exception):
     """A stored table does not have as many rows as its source."""
 
 
-def archive_of(table: Table) -> Table:
-    """The CSV table that takes the retired months of a table."""
-    return replace(table, name=f"{table.name}_archive", file_format="csv")
-
-
 def partition_name(table: Table) -> Column:
     """The name of the partition that a row was read from, by its folder and not by its date."""
-    label = PARTITION_LABELS.get(table, table.name.upper())
-    year, month = F.col("year").cast("string"), F.lpad(F.col("month").cast("string"), 2, "0")
-    return F.concat_ws("_", F.lit(f"{label}_P"), year, month).alias("partition_name")
+    pattern = f"{PARTITION_LABELS[table]}_P_%d_%02d" if table in PARTITION_LABELS else "p_%d%02d"
+    return F.format_string(pattern, "year", "month").alias("partition_name")
 
 
 def in_months(rows: DataFrame, months: Iterable[date]) -> DataFrame:
@@ -73,19 +75,27 @@ def in_period(rows: DataFrame, column: str, start: date, end: date | None = None
 
 
 def store_by_month(
-    spark: SparkSession,
-    source_dir: str,
-    store_dir: str | None,
-    tables: Sequence[Table],
-    refresh: bool = True,
+    spark: SparkSession, source_dir: str, store_dir: str | None, tables: Sequence[Table]
 ) -> Store:
-    """Write the tables from the order system in one commit; without ``refresh``, only new ones."""
+    """Write, in one commit, the tables that are new or whose source tables have changed.
+
+    Every insert, update or deletion changes a source table's row count or its stamps, so a scan of
+    one column tells.
+    """
     store = Store(spark, store_dir or new_folder(spark, "monthly"))
     source = OrderSystem(spark, source_dir)
-    if due := [table for table in tables if refresh or not store.has(table)]:
+    stamps = F.sum(F.xxhash64("tbl_last_dt").cast("decimal(28,0)"))
+    states = stack(
+        source.read(origin).agg(F.lit(origin.name).alias("name"), F.xxhash64(F.count("*"), stamps))
+        for origin in {origin for table in tables for origin in MADE_FROM[table]}
+    )
+    state_of = dict(states.collect())
+    made_from = {table: [state_of[origin.name] for origin in MADE_FROM[table]] for table in tables}
+    if due := [table for table in tables if store.properties.get(table.name) != made_from[table]]:
         with store.transaction() as transaction:
             for table in due:
                 transaction.replace(table, _live_rows(source, store, table))
+                transaction.properties[table.name] = made_from[table]
     return store
 
 
@@ -125,13 +135,12 @@ def partitioned_period_sales(
     store_dir: str | None = None,
     start: date = date(2024, 12, 2),
     end: date | None = None,
-    refresh: bool = False,
 ) -> DataFrame:
     """Report the sales of a period by day, reading only the stored months that it touches.
 
-    All sales are first stored by shipping month, if they are not yet or ``refresh`` is set.
+    All sales are first stored by shipping month, unless that was done since the source changed.
     """
-    store = store_by_month(spark, source_dir, store_dir, [SALES], refresh)
+    store = store_by_month(spark, source_dir, store_dir, [SALES])
     return period_sales(store.read(SALES), start, end)
 
 
@@ -163,4 +172,4 @@ def _source_rows(source: OrderSystem, table: Table) -> DataFrame:
     if table is ORDERS:
         return orders
     dates = orders.select("order_id", F.col("order_date").alias(table.month_of))
-    return lookup(source.read({ORDER_LINES: LINE, RETURNS: RETURN}[table]), dates, "order_id")
+    return lookup(source.read(MADE_FROM[table][0]), dates, "order_id")

@@ -49,3 +49,24 @@ PERIOD_SALES = f"""{WITH_SALES}
 SELECT ship_date AS full_date, dayname(ship_date) AS day_of_week, count(*) AS sale_count,
        sum(sales)::DECIMAL(22,2) AS total_sales, sum(profit)::DECIMAL(22,2) AS total_profit
 FROM sale WHERE ship_date >= DATE '2024-12-02' GROUP BY ship_date"""
+
+SALES_HISTORY_LOCATIONS = f"""{WITH_SALES}
+SELECT table_name, record_id, product_id,
+       if(day < DATE '2014-01-01', 'archive', 'live') AS location,
+       printf(pattern, year(day), month(day)) AS partition_name, sales, return_status, return_region
+FROM (
+    SELECT 'src_order_product' AS table_name, 'ORDER_PRODUCT_P_%d_%02d' AS pattern,
+           order_date AS day, order_id AS record_id, product_id, sales, NULL AS return_status,
+           NULL AS return_region
+    FROM src_order_product JOIN src_order USING (order_id)
+    UNION ALL
+    SELECT 'src_return', 'RETURN_P_%d_%02d', order_date, return_id, NULL, NULL, return_status,
+           return_region
+    FROM src_return JOIN src_order USING (order_id)
+    UNION ALL
+    SELECT 'fact_sales', 'p_%d%02d', ship_date, order_id, product_id, sales, NULL, NULL FROM sale
+    UNION ALL
+    SELECT 'fact_return', 'p_%d%02d', order_date, return_id, NULL, NULL, return_status,
+           return_region
+    FROM return_fact
+)"""

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import found_in, missing_from
 from tillhouse.session import run_together
-from tillhouse.sources.order_system import OrderSystem, working_copy
+from tillhouse.sources.order_system import OrderSystem, deletions_of, working_copy
 from tillhouse.sources.schemas import LINE, ORDER, RETURN, TRANSACTION_TABLES, Table
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import STORED_IN, Store
+from tillhouse.sources.store import Store
 from tillhouse.warehouse.monitoring import count_rows
 
 TRIAL_PREFIX = "TEST-"
@@ -22,10 +23,9 @@ def cleanup_orphans(spark: SparkSession, source_dir: str, copy_dir: str | None =
 
     A return without any order id stays. ``missing_orders`` counts the deleted rows' order ids.
     """
-    tables = (LINE, RETURN)
-    store = working_copy(spark, source_dir, copy_dir, tables)
+    store = working_copy(spark, source_dir, copy_dir)
     orders = OrderSystem(spark, store.root).read(ORDER)
-    report = _delete_orders(store, tables, lambda ids: ids.join(orders, "order_id", "left_anti"))
+    report = _delete(store, (LINE, RETURN), lambda keys: missing_from(keys, orders, "order_id"))
     return report.withColumnRenamed("order_ids", "missing_orders")
 
 
@@ -38,32 +38,32 @@ def purge_test_orders(
     """
     if not prefix:
         raise ValueError("an empty prefix would delete every order")
-    store = working_copy(spark, source_dir, copy_dir, TRANSACTION_TABLES)
+    store = working_copy(spark, source_dir, copy_dir)
     is_trial = F.col("order_id").startswith(prefix)
-    report = _delete_orders(store, TRANSACTION_TABLES, lambda ids: ids.where(is_trial))
+    report = _delete(store, TRANSACTION_TABLES, lambda keys: keys.where(is_trial))
     return report.drop("order_ids")
 
 
-def _delete_orders(
+def _delete(
     store: Store, tables: Sequence[Table], choose: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Delete the rows of the order ids that ``choose`` keeps; count stored rows before and after.
+    """Delete the rows with an order id whose keys ``choose`` keeps; count rows before and after.
 
-    The ids are found from one column and saved. While they are few, the whole rows are then only
-    filtered and never shuffled, and folders without any of them are left as they are.
+    Only keys are read, shuffled and written. The rows that stay are not touched.
     """
-    scratch = Scratch(store.spark)
+    scratch, earlier = Scratch(store.spark), OrderSystem(store.spark, store.root)
 
     def find(table: Table) -> DataFrame:
-        ids = store.located(table).select("order_id", STORED_IN).dropna().distinct()
-        return scratch.save(choose(ids))
+        keys = earlier.read(table).select(*dict.fromkeys([*table.key, "order_id"]))
+        return scratch.save(choose(keys.dropna()).hint("rebalance"))
 
     doomed = run_together(store.spark, {table: partial(find, table) for table in tables})
-    counted = {"rows_before": {table: store.read(table) for table in tables}}
     with store.transaction() as transaction:
         for table in tables:
-            transaction.delete(table, doomed[table])
-    counted["rows_after"] = {table: store.read(table) for table in tables}
+            transaction.append(deletions_of(table), doomed[table])
+            transaction.delete(table, found_in(store.located(table), doomed[table], table.key))
+    states = {"rows_before": earlier, "rows_after": OrderSystem(store.spark, store.root)}
+    counted = {name: {t: state.read(t) for t in tables} for name, state in states.items()}
     counted["order_ids"] = {table: doomed[table].select("order_id").distinct() for table in tables}
 
     counts = stack(count_rows(rows).toDF("table_name", name) for name, rows in counted.items())

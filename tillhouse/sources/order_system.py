@@ -1,10 +1,10 @@
 """The order system's tables as files: the export itself, and working copies that jobs change."""
 
-from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.frames import stack
 from tillhouse.sources import filesystem
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import new_folder
@@ -26,8 +26,9 @@ class TableReader(Protocol):
 class OrderSystem:
     """Reads a folder with one ``<table>.parquet`` per table, or a working copy of such a folder.
 
-    A working copy holds the tables that jobs have changed and takes the rest from its origin, so
-    every job that reads an export reads a working copy just as well.
+    A working copy holds only the rows that jobs have added and the keys that they have deleted. All
+    else is read from its origin as that is now, so nothing is copied and nothing goes stale. Where
+    both have a key, the copy's row counts. Every job reads a copy just as well as an export.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -46,33 +47,41 @@ class OrderSystem:
 
     def read(self, table: Table, as_stored: bool = False) -> DataFrame:
         """The table with its declared schema or, ``as_stored``, with the schema of its files."""
-        if self._copy.has(table):
-            return self._copy.read(table)
-        if self._origin:
+        if not self._origin:
+            if self._copy.has(table):
+                return self._copy.read(table)
+            reader = self.spark.read if as_stored else self.spark.read.schema(table.ddl)
+            return reader.parquet(self._export_path(table))
+
+        changes = [own for own in (table, deletions_of(table)) if self._copy.has(own)]
+        if not changes:
             return self._origin.read(table, as_stored)
-        reader = self.spark.read if as_stored else self.spark.read.schema(table.ddl)
-        return reader.parquet(self._export_path(table))
+        if not self._origin.has(table):
+            return self._copy.read(table)
+        hidden = stack(self._copy.read(own).select(*table.key) for own in changes)
+        inherited = self._origin.read(table).join(hidden, list(table.key), "left_anti")
+        return stack([self._copy.read(table), inherited])
 
     def _export_path(self, table: Table) -> str:
         return f"{self._copy.root}/{table.name}.parquet"
 
 
-def working_copy(
-    spark: SparkSession, source_dir: str, copy_dir: str | None, tables: Iterable[Table]
-) -> Store:
-    """A store in which the given source tables can be changed. The export is never written to.
+def deletions_of(table: Table) -> Table:
+    """The keys of the origin's rows that a working copy no longer has."""
+    columns = {name: table.columns[name] for name in table.key}
+    return Table(f"{table.name}_deleted", table.key, columns)
+
+
+def working_copy(spark: SparkSession, source_dir: str, copy_dir: str | None) -> Store:
+    """A store for changes to the source tables. The export is never written to.
 
-    A table is copied the first time that a job asks for it; later jobs continue on that copy.
+    Later jobs continue on the same copy. If they name a newer export, that becomes its origin.
     """
     store = Store(spark, copy_dir or new_folder(spark, "working-copy"))
-    origin = store.properties.get(ORIGIN, str(source_dir).rstrip("/"))
-    if origin == store.root:
+    origin = str(source_dir).rstrip("/")
+    if origin == store.root and ORIGIN not in store.properties:
         raise ValueError("the working copy needs a folder of its own")
-    missing = [table for table in tables if not store.has(table)]
-    if missing or ORIGIN not in store.properties:
-        source = OrderSystem(spark, origin)
+    if origin not in (store.root, store.properties.get(ORIGIN)):
         with store.transaction() as transaction:
             transaction.properties[ORIGIN] = origin
-            for table in missing:
-                transaction.replace(table, source.read(table))
     return store

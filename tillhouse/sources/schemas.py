@@ -15,7 +15,8 @@ class Table:
     """A table's name, key and column types.
 
     ``optional`` names the columns that the order system allows to be null. ``month_of`` names the
-    date by whose year and month a stored table is split into folders.
+    date by whose year and month a stored table is split into folders. ``surrogate_key`` names a
+    number that identifies a row for good.
     """
 
     name: str
@@ -24,6 +25,12 @@ class Table:
     optional: tuple[str, ...] = ()
     month_of: str | None = None
     file_format: str = "parquet"
+    surrogate_key: str | None = None
+
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that tell rows apart most cheaply."""
+        return (self.surrogate_key,) if self.surrogate_key else self.key
 
     @property
     def ddl(self) -> str:

@@ -4,12 +4,16 @@ Spark writes each batch of rows into a new folder, ``<table>/batch=<id>[/year=<y
 small commit file then lists the folders that make up every table. Readers follow the newest commit
 file, so a job that stops midway leaves the earlier tables whole, and no job overwrites or deletes
 what another may be reading. A store takes one writer at a time.
+
+A change costs as much as the rows that it touches. New versions are appended, and the rows that
+they replace go on the table's list of removals, which readers leave out and compaction folds in.
 """
 
 import json
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 from uuid import uuid4
 
@@ -17,8 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_and_month
-from tillhouse.operators.file_layout import is_small, spread_by
-from tillhouse.operators.frames import stack
 from tillhouse.operators.joins import found_in
 from tillhouse.session import run_together
 from tillhouse.sources import csv, filesystem
@@ -28,16 +30,27 @@ from tillhouse.sources.schemas import Table
 STORED_IN = "stored_in"
 
 
+def archive_of(table: Table) -> Table:
+    """The CSV table that takes the retired months of a table."""
+    return replace(table, name=f"{table.name}_archive", file_format="csv")
+
+
+def removals_of(table: Table) -> Table:
+    """The list of the table's rows that still lie in their folder, but no longer count."""
+    columns = {name: table.columns[name] for name in table.identity} | {"removed_from": "string"}
+    return Table(f"{table.name}_removals", tuple(columns), columns)
+
+
 class Store:
-    """The tables under ``root`` as of its newest commit; empty if there is none."""
+    """The tables under ``root`` as of its newest commit, or an earlier ``version``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._commit = {"version": 0, "folders": {}, "properties": {}}
         # Opening a table lists its files, which is worth doing only once.
         self._opened: dict[tuple, DataFrame] = {}
-        commits = filesystem.find(spark, self.root, "_commits/v*.json")
+        commits = filesystem.find(spark, self.root, "_commits/v*.json")[:version]
         if commits:
             self._commit = json.loads(filesystem.read_text(spark, f"{self.root}/{commits[-1]}"))
 
@@ -60,7 +73,7 @@ class Store:
         return list(self._commit["folders"].get(table.name, ()))
 
     def months(self, table: Table) -> list[date]:
-        """The first days of the months in which a monthly table has rows."""
+        """The first days of the months for which a monthly table has a folder."""
         return sorted({_month_of(folder) for folder in self.folders(table)})
 
     def read(self, table: Table) -> DataFrame:
@@ -70,9 +83,9 @@ class Store:
     def located(self, table: Table, folders: Sequence[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its folders, with the column ``STORED_IN``."""
         folders = self.folders(table) if folders is None else folders
-        key = (table, frozenset(folders))
+        key = (table.name, table.ddl, frozenset([*folders, *self.folders(removals_of(table))]))
         if key not in self._opened:
-            self._opened[key] = self._open(table, folders)
+            self._opened[key] = self._without_removed(table, self._open(table, folders))
         return self._opened[key]
 
     def folders_of(self, table: Table, located: DataFrame) -> list[str]:
@@ -85,11 +98,9 @@ class Store:
     def matching(self, table: Table, keys: DataFrame) -> DataFrame:
         """The located rows that agree with a row of ``keys`` in all of its columns.
 
-        In a large table, a scan of those columns alone first finds the folders worth reading.
+        A scan of those columns alone first finds the folders worth reading.
         """
         hits = found_in(self.located(table), keys, keys.columns)
-        if is_small(self.located(table)):
-            return hits
         return found_in(self.located(table, self.folders_of(table, hits)), keys, keys.columns)
 
     def read_with_files(self, table: Table) -> DataFrame:
@@ -97,20 +108,30 @@ class Store:
         no_file = F.lit(None).cast("struct<file_path:string,file_size:bigint>")
         file = F.col("_metadata") if self.folders(table) else no_file
         details = {name: file[name] for name in ("file_path", "file_size")}
-        return self.located(table).withColumns(details).drop(STORED_IN)
+        rows = self._open(table, self.folders(table)).withColumns(details)
+        return self._without_removed(table, rows).drop(STORED_IN)
 
     def compact(self, tables: Iterable[Table], max_pieces: int = 1) -> None:
-        """Merge each month, or unsplit table, that lies in more folders than ``max_pieces``."""
-        scattered = {}
+        """Merge each month, or unsplit table, that lies in more folders than ``max_pieces``.
+
+        Once a table has had that many changes with removals, their months are merged as well.
+        """
+        scattered, folded = {}, []
         for table in tables:
             months = {folder: folder.partition("/")[2] for folder in self.folders(table)}
-            pieces = Counter(months.values())
-            if folders := [name for name, month in months.items() if pieces[month] > max_pieces]:
-                scattered[table] = folders
-        if scattered:
+            due = {month for month, count in Counter(months.values()).items() if count > max_pieces}
+            if len(self.folders(removals := removals_of(table))) >= max_pieces:
+                removed = self.read(removals).withColumnRenamed("removed_from", STORED_IN)
+                due.update(months[folder] for folder in self.folders_of(table, removed))
+                folded.append(removals)
+            if due:
+                scattered[table] = [folder for folder, month in months.items() if month in due]
+        if scattered or folded:
             with self.transaction() as transaction:
                 for table, folders in scattered.items():
                     transaction.merge_folders(table, folders)
+                for removals in folded:
+                    transaction.clear(removals)
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced, dropped or never committed.
@@ -138,6 +159,12 @@ class Store:
         filesystem.publish_text(self.spark, path, json.dumps(commit))
         self._commit = commit
 
+    def _without_removed(self, table: Table, rows: DataFrame) -> DataFrame:
+        if not self.folders(removals := removals_of(table)):
+            return rows
+        place = [*table.identity, STORED_IN]
+        return rows.join(self.read(removals).toDF(*place), place, "left_anti").select(rows.columns)
+
     def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             added = year_and_month(table.month_of) if table.month_of else {}
@@ -151,9 +178,7 @@ class Store:
         paths = sorted({f"{base}/{name.partition('/month=')[0]}" for name in folders})
         options = csv.READ_OPTIONS if table.file_format == "csv" else {}
         rows = self.spark.read.load(paths, table.file_format, schema, basePath=base, **options)
-        wanted = ", ".join(f"'{name}'" for name in folders)
-        rows = rows.withColumn(STORED_IN, F.expr(folder)).where(f"{STORED_IN} IN ({wanted})")
-        return rows.drop("batch")
+        return rows.withColumn(STORED_IN, F.expr(folder)).where(_lies_in(folders)).drop("batch")
 
 
 class Transaction:
@@ -173,27 +198,25 @@ class Transaction:
         self._add(table, lambda: self._rewrite(table, [], rows))
 
     def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> None:
-        """Insert the rows, and delete the stored ones that they make ``outdated``.
+        """Append the rows, and delete the stored ones that they make ``outdated``.
 
         Those are by default the ones with the same key. A caller that has already located them
-        passes their ``STORED_IN`` and identifying columns, which spares a search of the table. Only
-        folders with an outdated row are rewritten, so new keys cost just an append.
+        passes them in, which spares a search of the table.
         """
-        store = self._store
-
-        def write() -> list[str]:
-            gone = outdated
-            if gone is None:
-                gone = store.matching(table, rows.select(*table.key)).select(*table.key, STORED_IN)
-            stale, keys = store.folders_of(table, gone), gone.drop(STORED_IN)
-            kept = store.located(table, stale).join(keys, keys.columns, "left_anti")
-            return self._rewrite(table, stale, stack([kept, rows]))
+        self.append(table, rows)
+        if outdated is None:
+            outdated = self._store.matching(table, rows.select(*table.key))
+        self.delete(table, outdated)
 
-        self._add(table, write)
+    def delete(self, table: Table, located: DataFrame) -> None:
+        """Delete stored rows, given their identifying columns and ``STORED_IN``."""
+        if folders := self._store.folders(table):
+            removed = located.where(_lies_in(folders)).withColumnRenamed(STORED_IN, "removed_from")
+            self.append(removals_of(table), removed.hint("rebalance"))
 
-    def delete(self, table: Table, located_keys: DataFrame) -> None:
-        """Delete the stored rows that agree with one of the keys, which come with ``STORED_IN``."""
-        self.upsert(table, table.empty(self._store.spark), outdated=located_keys)
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._add(table, list)
 
     def merge_folders(self, table: Table, folders: Sequence[str]) -> None:
         """Rewrite some of the table's folders as one batch with the same rows."""
@@ -224,11 +247,17 @@ class Transaction:
             rows.write.save(path, table.file_format, **options)
             return [batch]
         month = year_and_month(table.month_of)
-        rows = spread_by(rows.withColumns(month), *month)
+        # Rebalancing gives a quiet month one file, and a busy one many tasks.
+        rows = rows.withColumns(month).hint("rebalance", *month)
         rows.write.save(path, table.file_format, partitionBy=list(month), **options)
         return _month_folders(self._store, table.name, batch)
 
 
+def _lies_in(folders: Sequence[str]) -> str:
+    names = ", ".join(f"'{name}'" for name in folders)
+    return f"{STORED_IN} IN ({names})"
+
+
 def _month_folders(store: Store, name: str, batch: str) -> list[str]:
     return filesystem.find(store.spark, f"{store.root}/{name}", f"{batch}/year=*/month=*")
 

@@ -20,6 +20,7 @@ from tillhouse.warehouse.change_feed import only_changes_to
 from tillhouse.warehouse.extract import Inputs
 from tillhouse.warehouse.jobs import CUSTOMER_DETAILS
 from tillhouse.warehouse.load import run_load
+from tillhouse.warehouse.run_log import never_loaded
 from tillhouse.warehouse.schema import DIM_CUSTOMER, FACT_SALES, VERSION
 
 
@@ -62,11 +63,11 @@ def _follow(
     tables: Sequence[Table],
     target: Table,
 ) -> Store:
-    """Load the source tables if the warehouse lacks the target, then apply their changes."""
+    """Load those of the source tables that the warehouse lacks, then apply the changes to all."""
     source = OrderSystem(spark, source_dir)
     warehouse_dir = warehouse_dir or new_folder(spark, "warehouse")
-    if not Store(spark, warehouse_dir).has(target):
-        run_load(Inputs(source, tables), warehouse_dir)
+    if missing := never_loaded(Store(spark, warehouse_dir), tables):
+        run_load(Inputs(source, missing), warehouse_dir)
 
     def apply(changes: DataFrame) -> None:
         run_load(Inputs(source, tables=(), changes=only_changes_to(tables, changes)), warehouse_dir)

@@ -10,7 +10,7 @@ from tillhouse.plans.hierarchy import classify
 from tillhouse.sources.schemas import PRODUCT, Table
 from tillhouse.sources.store import STORED_IN
 from tillhouse.warehouse.run_log import Run
-from tillhouse.warehouse.schema import SURROGATE_KEYS, VERSION
+from tillhouse.warehouse.schema import VERSION
 
 # Where the calendar starts as long as there is no order to tell.
 DEFAULT_FIRST_DAY = date(2020, 1, 1)
@@ -33,7 +33,7 @@ def newer_versions(table: Table, incoming: DataFrame, stored: DataFrame) -> Data
     null. A version that comes again, or late, is left out, so any order of merges ends alike.
     """
     version = F.struct(*VERSION)
-    lasting = (SURROGATE_KEYS[table], "created_at", STORED_IN)
+    lasting = (table.surrogate_key, "created_at", STORED_IN)
     known = stored.select(*table.key, *lasting, version.alias("stored"))
     rows = incoming.join(known, list(table.key), "left")
     return rows.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")

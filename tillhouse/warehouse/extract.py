@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import stamp
 from tillhouse.functions.money import AMOUNT, profit_before_shipping
-from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import stack
 from tillhouse.operators.ranking import latest_per_key
 from tillhouse.session import run_together
@@ -72,7 +71,7 @@ def extract(inputs: Inputs, run: Run, scratch: Scratch) -> Batch:
     if inputs.feed is not None:
         read[CHANGES] = _unseen(inputs.feed, run.position)
     increments = {
-        table: partial(scratch.save, packed(rows, *table.key))
+        table: partial(scratch.save, rows.hint("rebalance"))
         for table, rows in read.items()
         if table.name in run.position.read_until
     }
@@ -127,19 +126,22 @@ def _advance(inputs: Inputs, read: Mapping[Table, DataFrame], run: Run) -> tuple
     if inputs.changes is not None:
         parts["changes"] = inputs.changes
     stamps = stack(rows.selectExpr(f"'{name}' AS part", *VERSION) for name, rows in parts.items())
-    progress = stamps.groupBy("part").agg(F.count("*"), F.max("tbl_last_dt"), F.max("change_id"))
+    progress = stamps.groupBy("part").agg(F.count("*"), F.max("tbl_last_dt"))
 
     tracked = [table.name for table in (*TRANSACTION_TABLES, CHANGES)]
     read_until, last_change_id = dict(run.position.read_until), run.position.last_change_id
     size = 0
-    for name, row_count, last_stamp, change_id in progress.collect():
+    for name, row_count, last_stamp in progress.collect():
         size += row_count
         if name in tracked:
             # A stamp from the future must not hide the changes that will be made before it.
             reached = min(last_stamp, run.time)
             read_until[name] = max(reached, read_until.get(name, reached))
-        if name == CHANGES.name:
-            last_change_id = change_id if last_change_id is None else max(change_id, last_change_id)
+    if inputs.feed is not None:
+        # Of the whole feed, so that a change which was too old for this run is not new to the next.
+        highest = F.greatest(F.max("change_id"), F.lit(last_change_id))
+        last_change_id = inputs.feed.agg(highest).first()[0]
     if inputs.until:
         read_until = dict.fromkeys(tracked, inputs.until)
-    return Position(read_until, last_change_id), size
+    loaded = run.position.loaded_tables | {table.name for table in inputs.tables}
+    return Position(read_until, last_change_id, loaded), size

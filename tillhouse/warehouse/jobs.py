@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.clock import MERGE_TIME, SNAPSHOT_TIME
 from tillhouse.functions.dates import stamp
 from tillhouse.functions.money import TOTAL, total
-from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import side_by_side, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.order_system import OrderSystem
@@ -22,6 +21,7 @@ from tillhouse.sources.schemas import (
     LINE,
     ORDER,
     RETURN,
+    SOURCE_TABLES,
     TRANSACTION_TABLES,
     Table,
 )
@@ -33,7 +33,7 @@ from tillhouse.warehouse.dimensions import audited, calendar
 from tillhouse.warehouse.extract import Inputs, stamped_after
 from tillhouse.warehouse.load import LoadFailed, Safeguards, run_load
 from tillhouse.warehouse.monitoring import compare_counts, count_rows, last_watermark
-from tillhouse.warehouse.run_log import next_run
+from tillhouse.warehouse.run_log import never_loaded, next_run
 from tillhouse.warehouse.schema import (
     AUDIT,
     DIM_CUSTOMER,
@@ -44,7 +44,6 @@ from tillhouse.warehouse.schema import (
     FACT_SALES,
     RUN_LOG,
     STAR_TABLES,
-    SURROGATE_KEYS,
 )
 from tillhouse.warehouse.transform import MIRRORS
 
@@ -75,12 +74,12 @@ def etl_incremental_load(
 ) -> DataFrame:
     """Apply the source rows and changes that came after the last success; return the sales.
 
-    A new warehouse is first brought to where the export's load history ends: all customers and
-    products, and the transactions stamped up to its last successful run.
+    A new or partly loaded warehouse is first brought to where the export's load history ends: all
+    customers and products, and the transactions stamped up to its last successful run.
     """
     source = OrderSystem(spark, source_dir)
     warehouse_dir = _place(spark, warehouse_dir)
-    if not Store(spark, warehouse_dir).has(FACT_SALES):
+    if never_loaded(Store(spark, warehouse_dir), SOURCE_TABLES):
         watermark = last_watermark(spark, source_dir)
         run_load(Inputs(source, until=watermark), warehouse_dir, run_at)
     warehouse = run_load(Inputs(source, feed=source.read(CHANGES)), warehouse_dir, run_at)
@@ -149,7 +148,7 @@ def cdc_extract(spark: SparkSession, source_dir: str, target_dir: str | None = N
     with target.transaction() as transaction:
         for table in TRANSACTION_TABLES:
             changed = stamped_after(source.read(table), watermark)
-            transaction.replace(table, packed(changed, *table.key))
+            transaction.replace(table, changed.hint("rebalance"))
     return stack(
         target.read(table).select(
             *row_identity(table), "order_id", "tbl_last_dt", stamp(watermark).alias("watermark")
@@ -255,7 +254,7 @@ def described_sales(warehouse: Store) -> DataFrame:
     }
     for dimension, columns in values.items():
         # Most sales have no return key; matching on the order too spreads them over all tasks.
-        keys = [SURROGATE_KEYS[dimension], *(["order_id"] if dimension is DIM_RETURN else [])]
+        keys = [dimension.surrogate_key, *(["order_id"] if dimension is DIM_RETURN else [])]
         sales = lookup(sales, warehouse.read(dimension).select(*keys, *columns), keys, "left")
     return sales
 
@@ -280,7 +279,7 @@ def _load_and_merge(
 
 
 def _with_keys_and_times(rows: DataFrame, dimension: Table, *details: str) -> DataFrame:
-    keys = (*dimension.key, SURROGATE_KEYS[dimension])
+    keys = (*dimension.key, dimension.surrogate_key)
     return rows.select(*keys, *details, "created_at", "updated_at")
 
 

@@ -13,11 +13,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from tillhouse import clock
-from tillhouse.operators.file_layout import packed
 from tillhouse.operators.frames import stack
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import STORED_IN, Store, Transaction
+from tillhouse.sources.store import Store, Transaction
 from tillhouse.warehouse.checks import Findings, check_integrity
 from tillhouse.warehouse.extract import Inputs, extract
 from tillhouse.warehouse.run_log import FAILED, SUCCESS, Run, log_row, next_run
@@ -27,7 +26,6 @@ from tillhouse.warehouse.schema import (
     QUARANTINE_OF,
     RUN_LOG,
     STAR_TABLES,
-    SURROGATE_KEYS,
     WAREHOUSE_TABLES,
 )
 from tillhouse.warehouse.transform import FACTS_BEHIND, LAST_KEYS, Delta, transform
@@ -131,10 +129,8 @@ def _upsert(
             continue
         rows = delta.rows[table]
         if table in QUARANTINE_OF.values():
-            rows = packed(rows, *table.key)
-        if table in SURROGATE_KEYS:
-            written = stack(delta.rows[other] for other in related)
-            outdated = written.select(SURROGATE_KEYS[table], STORED_IN).dropna()
-            transaction.upsert(table, rows, outdated)
+            rows = rows.hint("rebalance")
+        if table.surrogate_key:
+            transaction.upsert(table, rows, outdated=stack(delta.rows[other] for other in related))
         else:
             transaction.append(table, rows)

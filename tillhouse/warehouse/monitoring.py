@@ -42,11 +42,15 @@ def etl_status(spark: SparkSession, location: str, now: datetime = SNAPSHOT_TIME
 
     ``location`` is a warehouse, or an export with the history of earlier loads. Those continued
     from the time of the last success; a warehouse shows the oldest of its tables' watermarks.
+    Until it has read every source table, a warehouse does not count as loaded.
     """
     successes = _runs(spark, location).where(F.col("status") == SUCCESS)
     last_success = watermark = F.max("run_timestamp")
     if "read_until" in successes.columns:
-        watermark = F.array_min(F.map_values(F.max_by("read_until", "run_id")))
+        complete = F.size("loaded_tables") == len(SOURCE_TABLES)
+        last_success = F.max(F.when(complete, F.col("run_timestamp")))
+        position = F.max_by("read_until", F.when(complete, F.col("run_id")))
+        watermark = F.array_min(F.map_values(position))
     return successes.agg(
         F.count("*").alias("success_count"),
         last_success.alias("last_success"),

@@ -1,13 +1,15 @@
 """The warehouse's run log: one row per load, which also tells the next load where to continue."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.clock import NEVER_LOADED
 from tillhouse.operators.frames import literal_rows
+from tillhouse.sources.schemas import Table
 from tillhouse.sources.store import Store
 from tillhouse.warehouse.schema import RUN_LOG
 
@@ -17,7 +19,7 @@ FAILED = "FAILED"
 
 @dataclass(frozen=True)
 class Position:
-    """How far the source has been read: a watermark per table, and the feed's last change.
+    """How far the source has been read: which tables, their watermarks, the feed's last change.
 
     A watermark is the greatest stamp that was read from its table, not the time of the run. Rows
     that change while a load runs, or between the copies of two tables, are therefore not missed.
@@ -25,17 +27,22 @@ class Position:
 
     read_until: Mapping[str, datetime] = field(default_factory=dict)
     last_change_id: int | None = None
+    loaded_tables: frozenset[str] = frozenset()
 
     def to_json(self) -> dict:
         """The position as plain values."""
         stamps = {name: time.isoformat() for name, time in self.read_until.items()}
-        return {"read_until": stamps, "last_change_id": self.last_change_id}
+        return {
+            "read_until": stamps,
+            "last_change_id": self.last_change_id,
+            "loaded_tables": sorted(self.loaded_tables),
+        }
 
     @classmethod
     def from_json(cls, values: Mapping) -> "Position":
         """The inverse of :meth:`to_json`."""
         stamps = {name: datetime.fromisoformat(time) for name, time in values["read_until"].items()}
-        return cls(stamps, values["last_change_id"])
+        return cls(stamps, values["last_change_id"], frozenset(values["loaded_tables"]))
 
 
 @dataclass(frozen=True)
@@ -53,14 +60,21 @@ def next_run(warehouse: Store, time: datetime) -> Run:
     if not warehouse.has(RUN_LOG):
         return Run(1, time)
     succeeded = F.when(F.col("status") == SUCCESS, F.col("run_id"))
-    last_success = F.max_by(F.struct("run_id", "read_until", "last_change_id"), succeeded)
+    last_success = F.max_by(F.struct("run_id", *Position().to_json()), succeeded)
     last_id, success = warehouse.read(RUN_LOG).agg(F.max("run_id"), last_success).first()
     if success is None:
         return Run(last_id + 1, time)
-    position = Position(success.read_until, success.last_change_id)
+    loaded = frozenset(success.loaded_tables or ())
+    position = Position(success.read_until, success.last_change_id, loaded)
     return Run(last_id + 1, time, success.run_id, position)
 
 
+def never_loaded(warehouse: Store, tables: Iterable[Table]) -> list[Table]:
+    """Those of the source tables that no successful run has read."""
+    loaded = next_run(warehouse, NEVER_LOADED).position.loaded_tables
+    return [table for table in tables if table.name not in loaded]
+
+
 def log_row(spark: SparkSession, run: Run, status: str, **values: object) -> DataFrame:
     """The run's row for the log; columns that are not among the ``values`` stay null."""
     record = {"run_id": run.id, "run_timestamp": run.time.isoformat(), "status": status, **values}

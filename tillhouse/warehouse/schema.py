@@ -1,5 +1,7 @@
 """The warehouse's tables: the star schema, and what the loads keep beside it."""
 
+from dataclasses import replace
+
 from tillhouse.sources.schemas import LINE, TIME, Table, text_columns
 
 # Which version of its source row a row shows. The greater stamp wins, then the greater change id;
@@ -22,6 +24,7 @@ DIM_DATE = Table(
 DIM_CUSTOMER = Table(
     "dim_customer",
     key=("customer_id",),
+    surrogate_key="customer_key",
     columns={
         "customer_key": "bigint",
         **text_columns("customer_id", "customer_name", "country", "state", "city", "postal_code"),
@@ -33,6 +36,7 @@ DIM_CUSTOMER = Table(
 DIM_PRODUCT = Table(
     "dim_product",
     key=("product_id",),
+    surrogate_key="product_key",
     columns={
         "product_key": "bigint",
         **text_columns("product_id", "product_name", "subcategory_id", "subcategory_name"),
@@ -44,6 +48,7 @@ DIM_PRODUCT = Table(
 DIM_RETURN = Table(
     "dim_return",
     key=("return_id",),
+    surrogate_key="return_key",
     columns={
         "return_key": "bigint",
         **text_columns("return_id", "return_status", "return_region", "order_id"),
@@ -56,6 +61,7 @@ DIM_RETURN = Table(
 ORDER_HEADER = Table(
     "order_header",
     key=("order_id",),
+    surrogate_key="order_key",
     columns={
         "order_key": "bigint",
         "order_id": "string",
@@ -71,6 +77,7 @@ ORDER_HEADER = Table(
 FACT_SALES = Table(
     "fact_sales",
     key=LINE.key,
+    surrogate_key="sales_key",
     columns={
         **dict.fromkeys(("sales_key", "order_key", "customer_key", "product_key"), "bigint"),
         "date_key": "int",
@@ -87,6 +94,7 @@ FACT_SALES = Table(
 FACT_RETURN = Table(
     "fact_return",
     key=("return_id",),
+    surrogate_key="return_key",
     columns={
         **dict.fromkeys(("return_key", "order_key", "customer_key"), "bigint"),
         "date_key": "int",
@@ -98,9 +106,9 @@ FACT_RETURN = Table(
 )
 
 # Lines and returns that lack a parent wait here, with the reason, until the parent arrives.
-HELD_LINES = Table("quarantine_lines", FACT_SALES.key, {**FACT_SALES.columns, "reason": "string"})
-HELD_RETURNS = Table(
-    "quarantine_returns", FACT_RETURN.key, {**FACT_RETURN.columns, "reason": "string"}
+HELD_LINES, HELD_RETURNS = (
+    replace(fact, name=name, columns={**fact.columns, "reason": "string"}, month_of=None)
+    for name, fact in (("quarantine_lines", FACT_SALES), ("quarantine_returns", FACT_RETURN))
 )
 
 # Changes that the order system itself would have refused. They are kept, but never applied.
@@ -110,7 +118,7 @@ SKIPPED_CHANGES = Table(
     columns={**VERSION, **text_columns("table_name", "reason", "row_json")},
 )
 
-# One row per run. read_until and last_change_id tell the next run where to continue.
+# One row per run. The last three columns tell the next run where to continue.
 RUN_LOG = Table(
     "etl_log",
     key=("run_id",),
@@ -123,6 +131,7 @@ RUN_LOG = Table(
         "issues": "map<string,bigint>",
         "read_until": f"map<string,{TIME}>",
         "last_change_id": "bigint",
+        "loaded_tables": "array<string>",
     },
 )
 
@@ -131,15 +140,3 @@ FACTS = (FACT_SALES, FACT_RETURN)
 STAR_TABLES = (*DIMENSIONS, *FACTS)
 QUARANTINE_OF = {FACT_SALES: HELD_LINES, FACT_RETURN: HELD_RETURNS}
 WAREHOUSE_TABLES = (*STAR_TABLES, ORDER_HEADER, HELD_LINES, HELD_RETURNS, SKIPPED_CHANGES, RUN_LOG)
-
-# The number that identifies a row for good, in every table whose rows can change.
-SURROGATE_KEYS = {
-    DIM_CUSTOMER: "customer_key",
-    DIM_PRODUCT: "product_key",
-    DIM_RETURN: "return_key",
-    ORDER_HEADER: "order_key",
-    FACT_SALES: "sales_key",
-    HELD_LINES: "sales_key",
-    FACT_RETURN: "return_key",
-    HELD_RETURNS: "return_key",
-}

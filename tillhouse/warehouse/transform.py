@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import found_in
+from tillhouse.operators.joins import flag_found, found_in
 from tillhouse.operators.numbering import number_rows
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import (
@@ -23,7 +23,7 @@ from tillhouse.sources.schemas import (
     Table,
 )
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.store import Store
+from tillhouse.sources.store import STORED_IN, Store, archive_of
 from tillhouse.warehouse.dimensions import audited, calendar, classified_products, newer_versions
 from tillhouse.warehouse.extract import Batch
 from tillhouse.warehouse.facts import Parents, changed_return_facts, changed_sales
@@ -40,7 +40,6 @@ from tillhouse.warehouse.schema import (
     ORDER_HEADER,
     QUARANTINE_OF,
     SKIPPED_CHANGES,
-    SURROGATE_KEYS,
 )
 
 # Properties of the warehouse: the highest surrogate key of each table, and whether a load stopped
@@ -173,7 +172,13 @@ class _Merge:
         stored = [self.warehouse.located(HELD_RETURNS)]
         if affected is not None:
             stored.append(found_in(self.warehouse.located(FACT_RETURN), affected, "order_id"))
-        return self.scratch.save(audited(changed_return_facts(stack(stored), parents), self.run))
+        rows = changed_return_facts(stack(stored), parents)
+        if self.warehouse.has(archive_of(FACT_RETURN)):
+            # A fact that is missing although its return is old news was retired, and stays so.
+            news = parents.returns.where(F.col("run_id") > self.run.last_success_id)
+            rows = flag_found(rows, news, "return_key", "is_news")
+            rows = rows.where(F.col("is_news") | F.col(STORED_IN).isNotNull())
+        return self.scratch.save(audited(rows, self.run))
 
     def _new_days(self, lines: DataFrame) -> DataFrame:
         stored = self.warehouse.read(DIM_DATE).select("full_date")
@@ -194,7 +199,7 @@ class _Merge:
 
     def _key_map(self, table: Table) -> DataFrame:
         """Id and key of every row. Keys never change, so stored and new ones need no join."""
-        key = SURROGATE_KEYS[table]
+        key = table.surrogate_key
         new = self._changes(table).where(F.col(key) > self.stored_keys.get(table.name, 0))
         return stack(rows.select(*table.key, key) for rows in (self.warehouse.read(table), new))
 
@@ -207,6 +212,6 @@ class _Merge:
     def _with_keys(self, table: Table, rows: DataFrame, order: tuple[str, ...] = ()) -> DataFrame:
         after = self.stored_keys.get(table.name, 0)
         rows, self.last_keys[table.name] = number_rows(
-            audited(rows, self.run), SURROGATE_KEYS[table], self.scratch, after, order
+            audited(rows, self.run), table.surrogate_key, self.scratch, after, order
         )
         return rows
