@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import AS_IF_LARGE, final_plan, settings
 from tests.test_reports import ORDER_SYSTEM_REPORTS, SALES_REPORTS
 from tillhouse.plans.mart import SourceMart
-from tillhouse.reports import geography, returns, trends
+from tillhouse.reports import dashboards, geography, products, returns, trends
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN
 from tillhouse.warehouse.monitoring import changes_last_24h
 
@@ -60,6 +60,19 @@ def test_the_warehouse_answers_without_joins_where_no_dimension_is_needed(spark,
     assert "Join" not in planned(trends.monthly_trend(spark, awkward_warehouse))
 
 
+def test_the_managers_dashboard_reads_the_lines_once(spark, shop):
+    plan = planned(dashboards.manager_dashboard(spark, shop))
+    scans = re.findall(r"FileScan parquet \[.*?\]", plan)
+    assert sum("order_id" in scan and "product_id" in scan for scan in scans) == 1
+
+
+def test_a_drilldown_picks_the_lines_of_its_category_before_any_other_join(spark, shop):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = planned(products.category_drilldown(spark, shop))
+    above_the_lines = plan[: re.search(r"FileScan parquet \[order_id#\d+,product_id", plan).start()]
+    assert re.search("product_id.*LeftSemi", re.findall(r"Join .*", above_the_lines)[-1])
+
+
 def test_stamp_filters_reach_the_files(spark, shop):
     assert planned(changes_last_24h(spark, shop)).count("GreaterThan(tbl_last_dt") == 3
 

@@ -6,7 +6,8 @@ tables behind those are read:
 
 * of the customer: ``CUSTOMER_ATTRIBUTES``
 * of the product: ``PRODUCT_ATTRIBUTES``
-* of the order: ``order_priority``, and ``order_returns``, its number of returns or null for none
+* of the order: ``order_priority``, and ``order_returns``, its number of returns or null for none;
+  with that comes ``returned_order``, which is its id if it has any
 * of the line: its own columns, and the ``year`` and ``month`` of its shipping
 
 Every view has the additive columns ``AMOUNTS`` and ``lines``, so the aggregates in
@@ -24,7 +25,16 @@ from tillhouse.functions.dates import year_and_month
 from tillhouse.operators.joins import found_in, lookup
 from tillhouse.plans.hierarchy import classify
 from tillhouse.sources.order_system import OrderSystem, TableReader
-from tillhouse.sources.schemas import CATEGORY, CUSTOMER, LINE, ORDER, PRODUCT, RETURN, SUBCATEGORY
+from tillhouse.sources.schemas import (
+    CATEGORY,
+    CUSTOMER,
+    LINE,
+    ORDER,
+    PRODUCT,
+    RETURN,
+    SUBCATEGORY,
+    Table,
+)
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.store import Store
 from tillhouse.warehouse.schema import DIM_CUSTOMER, DIM_PRODUCT, FACT_RETURN, FACT_SALES, RUN_LOG
@@ -50,8 +60,13 @@ class Mart(ABC):
     customer_key: str
     product_key: str
 
-    def __init__(self, tables: TableReader):
+    def __init__(self, tables: TableReader, only_products: DataFrame | None = None):
         self._tables = tables
+        self._only_products = only_products
+
+    @abstractmethod
+    def narrowed_to(self, products: DataFrame) -> "Mart":
+        """The same with the sales of some of its products only, picked before any other join."""
 
     @abstractmethod
     def customers(self) -> DataFrame:
@@ -107,7 +122,12 @@ class Mart(ABC):
         return sales.groupBy(dimension_key, *keys).agg(F.count("*").alias("lines"), *sums)
 
     def _returns_per_order(self) -> DataFrame:
-        return self.returns().groupBy("order_id").agg(F.count("*").alias("order_returns"))
+        counts = self.returns().groupBy("order_id").agg(F.count("*").alias("order_returns"))
+        return counts.withColumn("returned_order", F.col("order_id"))
+
+    def _lines(self, table: Table) -> DataFrame:
+        lines, products = self._tables.read(table), self._only_products
+        return lines if products is None else found_in(lines, products, self.product_key)
 
 
 class SourceMart(Mart):
@@ -116,6 +136,9 @@ class SourceMart(Mart):
     customer_key = "customer_id"
     product_key = "product_id"
 
+    def narrowed_to(self, products: DataFrame) -> Mart:
+        return SourceMart(self._tables, products)
+
     def customers(self) -> DataFrame:
         return self._tables.read(CUSTOMER).select(*CUSTOMER_ATTRIBUTES)
 
@@ -142,7 +165,7 @@ class SourceMart(Mart):
         if joined_later != "customer_id":
             wanted = _among(attributes, CUSTOMER_ATTRIBUTES)
             orders = _require(orders, self.customers(), "customer_id", wanted)
-        lines = self._tables.read(LINE).select(*LINE.business_columns)
+        lines = self._lines(LINE).select(*LINE.business_columns)
         sales = lookup(lines, orders, "order_id")
         if joined_later != "product_id":
             wanted = _among(attributes, PRODUCT_ATTRIBUTES)
@@ -159,6 +182,9 @@ class StarMart(Mart):
     customer_key = "customer_key"
     product_key = "product_key"
 
+    def narrowed_to(self, products: DataFrame) -> Mart:
+        return StarMart(self._tables, products)
+
     def customers(self) -> DataFrame:
         return self._tables.read(DIM_CUSTOMER).select("customer_key", *CUSTOMER_ATTRIBUTES)
 
@@ -172,7 +198,7 @@ class StarMart(Mart):
         return self._tables.read(FACT_RETURN)
 
     def _sales(self, attributes: Sequence[str], joined_later: str | None = None) -> DataFrame:
-        sales = self._tables.read(FACT_SALES)
+        sales = self._lines(FACT_SALES)
         if "order_returns" in attributes:
             sales = lookup(sales, self._returns_per_order(), "order_id", "left")
         if wanted := _among(attributes, CUSTOMER_ATTRIBUTES):

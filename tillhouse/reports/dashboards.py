@@ -14,7 +14,7 @@ from tillhouse.functions.money import TOTAL, percent, ratio, total
 from tillhouse.functions.text import shorten
 from tillhouse.operators.frames import side_by_side
 from tillhouse.operators.joins import found_in, lookup
-from tillhouse.operators.ranking import leader, top
+from tillhouse.operators.ranking import top
 from tillhouse.plans import measures as m
 from tillhouse.plans.mart import Location, open_mart
 from tillhouse.sources.order_system import OrderSystem
@@ -28,18 +28,28 @@ def manager_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     """The store manager's headline figures: sales, return rate, top product and active regions.
 
     The return rate is the number of returns per 100 sales. Each region counts as one active store.
+    One pass over the sales is grouped in two ways: by product, and by returned order.
     """
     mart = open_mart(spark, location)
-    products = mart.product_totals().groupBy("product_name").agg(m.total_sales(), m.sale_count())
-    returned_orders = mart.returned_sales().select("order_id", "order_returns").distinct()
+    by_order = ["returned_order", "order_returns"]
+    of_product = F.grouping("product_name") == 0
+    groups = (
+        mart.product_totals(*by_order)
+        .groupingSets([["product_name"], by_order], "product_name", *by_order)
+        .agg(
+            F.when(of_product, total("sales")).alias("total_sales"),
+            F.when(of_product, F.sum("lines")).alias("sale_count"),
+        )
+    )
+    best = F.when(F.isnotnull("sale_count"), F.struct(-F.col("total_sales"), "product_name"))
     figures = side_by_side(
-        products.agg(
+        groups.agg(
             total("total_sales").alias("total_sales"),
             F.sum("sale_count").alias("sale_count"),
-            F.coalesce(leader("product_name", "total_sales"), F.lit("N/A")).alias("top_product"),
+            F.coalesce(F.min(best).product_name, F.lit("N/A")).alias("top_product"),
             F.max("total_sales").alias("top_product_sales"),
+            F.sum("order_returns").alias("returns"),
         ),
-        returned_orders.agg(F.sum("order_returns").alias("returns")),
         mart.customers().agg(F.count_distinct("region").alias("active_stores")),
     )
     return figures.select(

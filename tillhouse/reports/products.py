@@ -100,10 +100,10 @@ def category_drilldown(
 
     ``order_priority`` is the last in the alphabet among the product's orders, not the most urgent.
     """
+    mart = open_mart(spark, location)
     return (
-        open_mart(spark, location)
-        .product_totals("category_name", "product_name", "order_priority")
-        .where(F.col("category_name") == category)
+        mart.narrowed_to(mart.products("category_name").where(F.col("category_name") == category))
+        .product_totals("product_name", "order_priority")
         .groupBy("product_name")
         .agg(
             m.total_sales(),
