@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_matches_sql
 from tillhouse.cli import all_jobs, build_parser, main
 from tillhouse.reports.sql import REGION_SALES
+from tillhouse.warehouse.jobs import upsert_dim_customer
 
 
 def test_every_job_has_a_command_with_help(capsys):
@@ -25,6 +26,14 @@ def test_load_a_warehouse_and_export_a_report_from_it(spark, awkward, tmp_path,
     assert_matches_sql(spark.read.parquet(output), REGION_SALES, awkward)
 
 
+def test_quarantined_changes_show_a_store_manager_no_names(spark, awkward, tmp_path, capsys):
+    upsert_dim_customer(spark, awkward, str(tmp_path))
+    table = ["warehouse-table", "--warehouse-dir", str(tmp_path), "--name", "quarantine_changes"]
+    for role in ("Executive", "Store Manager"):
+        assert main([*table, "--mask-for", role], spark) == 0
+        assert ('"customer_name":' in capsys.readouterr().out) == (role == "Executive")
+
+
 def test_results_can_be_masked_for_a_role(spark, awkward_warehouse, capsys):
     table = ["warehouse-table", "--warehouse-dir", awkward_warehouse, "--name", "dim_customer"]
     assert main([*table, "--mask-for", "Store Manager"], spark) == 0

@@ -3,12 +3,14 @@
 from decimal import Decimal
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, rows_of
 from tillhouse.functions import masking
 from tillhouse.privacy import copies, policy, sql
+from tillhouse.reports.leaders import top_customers_masked
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER
 
 EXAMPLES = [
@@ -97,3 +99,10 @@ def test_default_mappings_name_the_sensitive_columns():
 def test_a_mistyped_role_sees_nothing(spark):
     with pytest.raises(ValueError, match="unknown role"):
         policy.mask_for_role(spark.range(1), "store manager")
+
+
+def test_the_masked_ranking_leaves_no_name_behind(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillhouse.sources.scratch.shared_folder", lambda _: str(tmp_path))
+    assert top_customers_masked(spark, awkward).count() == 5
+    left_behind = [pq.read_table(file).to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert left_behind and "Pell" not in str(left_behind)

@@ -21,18 +21,21 @@ RULES: dict[str, Callable[[Column], Column]] = {
     "ssn": masking.mask_ssn,
     "financial": masking.mask_amount,
     "financial_text": masking.mask_amount_text,
+    "whole": lambda _: F.lit("****"),
 }
 
 # The sensitive columns and the rule for each.
 IDENTITY = {"customer_name": "name", "postal_code": "postal_code"}
 CONTACT = {name: name for name in ("phone", "email", "credit_card", "ssn")}
 AMOUNTS = dict.fromkeys(("sales", "profit", "shipping_cost", "discount"), "financial")
-SENSITIVE_COLUMNS = IDENTITY | CONTACT | AMOUNTS
+# Rejected records are kept as they came, with whatever they say about a person.
+RAW_RECORDS = dict.fromkeys(("row_json", "form_json", "line_text"), "whole")
+SENSITIVE_COLUMNS = IDENTITY | CONTACT | AMOUNTS | RAW_RECORDS
 
 # What each user role must not see. Business figures are never hidden from a role.
 DEFAULT_ROLE = "Sales Associate"
 MASKED_ROLE = "Store Manager"
-ROLE_MASKS = {DEFAULT_ROLE: {}, MASKED_ROLE: IDENTITY, "Executive": {}}
+ROLE_MASKS = {DEFAULT_ROLE: {}, MASKED_ROLE: IDENTITY | RAW_RECORDS, "Executive": {}}
 
 
 def default_mapping(table: Table) -> dict[str, str]:
@@ -60,6 +63,11 @@ def hidden_from(role: str, columns: list[str]) -> dict[str, str]:
     return {name: rule for name, rule in ROLE_MASKS[role].items() if name in columns}
 
 
+def known_role(role: Column) -> Column:
+    """The role if it is exactly one of those above, and otherwise the default one."""
+    return F.when(role.isin(*ROLE_MASKS), role).otherwise(DEFAULT_ROLE)
+
+
 def is_masked_role(role: Column) -> Column:
     """Whether a user gets masked results. No role is the default one; an unknown one is masked."""
     trusted = [name for name, masks in ROLE_MASKS.items() if not masks]

@@ -39,13 +39,15 @@ def top_customers_masked(spark: SparkSession, location: Location, count: int = 5
     """The biggest customers as a store manager may see them, with their preferred category."""
     mart = open_mart(spark, location)
     # The ranking and the grand total both come from these rows; saving them spares a second pass.
+    # They outlive the job, so they hold no name.
     customers = Scratch(spark).save(
         mart.customer_totals("category_name")
-        .groupBy("customer_id", "customer_name", "region")
+        .groupBy("customer_id")
         .agg(m.total_sales(), leader("category_name", "sales").alias("preferred_category"))
     )
     all_sales = customers.agg(total("total_sales")).scalar()
-    return top(customers, count, F.desc("total_sales"), "customer_id").select(
+    biggest = top(customers, count, F.desc("total_sales"), "customer_id")
+    return biggest.join(mart.customers(), "customer_id").select(
         "position",
         "customer_id",
         mask_name(F.col("customer_name")).alias("customer_name"),
