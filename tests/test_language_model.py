@@ -2,32 +2,35 @@
 
 import io
 import json
+import re
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import EARLY, customer, line, order, product, rows_of, write_source
 from tillhouse.questions import language_model
-from tillhouse.questions.generated_sql import (
-    ReadOnlyWarehouse,
-    Refused,
-    answer_novel_questions,
-    statement_in,
-)
+from tillhouse.questions.chat import chat_end_to_end
+from tillhouse.questions.generated_sql import answer_novel_questions, statement_in
+from tillhouse.questions.guard import ReadOnlyWarehouse, Refused
 from tillhouse.questions.narration import narrate_results
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, QUESTIONS
 
 
-def source_with(tmp_path, *turns):
+def source_with(tmp_path, *turns, buyers=("Ona Pell",)):
     example = {"question": "sales by customer", "template": "sales:customer_name"}
     asked = [{"session_id": 1, "user_role": role, "question": text} for role, text in turns]
     chat = [
         row | {"question_id": number, "asked_at": EARLY + timedelta(minutes=number)}
         for number, row in enumerate([example, *asked])
     ]
-    sale = {ORDER: [order("O1", "C1")], LINE: [line("O1", "P1")], PRODUCT: [product("P1")]}
-    return write_source(tmp_path / "source", sale | {CUSTOMER: [customer("C1")], QUESTIONS: chat})
+    numbers = range(1, len(buyers) + 1)
+    tables = {
+        CUSTOMER: [customer(f"C{n}", customer_name=name) for n, name in zip(numbers, buyers)],
+        ORDER: [order(f"O{n}", f"C{n}") for n in numbers],
+        LINE: [line(f"O{n}", "P1", sales=Decimal(10 * n)) for n in numbers],
+    }
+    return write_source(tmp_path / "source", tables | {PRODUCT: [product("P1")], QUESTIONS: chat})
 
 
 def test_the_model_sees_masked_answers_and_two_turns_of_history(spark, tmp_path):
@@ -50,18 +53,69 @@ def test_the_model_sees_masked_answers_and_two_turns_of_history(spark, tmp_path)
     assert rows[2].commentary.startswith("You advise")
     assert rows[2].commentary.endswith("Ona Pell: 10.00")
     assert "O** P***: 10.00" in rows[4].commentary and "Pell" not in rows[4].commentary
-    assert "Earlier question: customer sales\nIts result: Values range" in rows[4].commentary
-    assert "thanks" in rows[4].commentary and "hello" not in rows[4].commentary
+    assert "Earlier question: customer sales\nYour comment: Values range" in rows[4].commentary
+    assert "thanks" not in rows[4].commentary and "hello" not in rows[4].commentary
     fixed_text = "Query returned 1 rows. Please review the data table above."
     assert rows[5][3:] == (fixed_text, False, "TimeoutError: too slow")
 
 
+def test_every_row_of_a_long_answer_reaches_the_model(spark, tmp_path):
+    def add_up(prompt):
+        if "Buyer 500:" in prompt and broken:
+            raise TimeoutError("too slow")
+        amounts = re.findall(r"^(?:Buyer \d+|Together): ([\d.]+)$", prompt, re.M)
+        assert len(amounts) <= 20
+        return f"Together: {sum(map(Decimal, amounts))}"
+
+    buyers = [f"Buyer {number}" for number in range(1000)]
+    source = source_with(tmp_path, ("Executive", "customer sales"), buyers=buyers)
+    for broken, start in ((False, "Together: 5005000.00"), (True, "Query returned 1000 rows")):
+        commentary = narrate_results(spark, source, add_up, lines_per_prompt=20).first().commentary
+        assert commentary.startswith(start)
+
+
+def test_a_chat_goes_from_question_to_commentary_and_remembers_its_answers(spark, tmp_path):
+    names = "SELECT customer_name, postal_code FROM dim_customer"
+
+    def model(prompt):
+        question = prompt.rpartition("Question: ")[2]
+        if prompt.startswith("You advise"):
+            return f"{prompt.count('Your comment: ')} before; {question.splitlines()[-1]}"
+        if question == "and the price?":
+            assert f"Its result: Retrieved 1 rows\nIts query: {names}" in prompt
+            assert "Earlier question: total revenue" in prompt
+            return "SELECT sales FROM fact_sales WHERE false"
+        return {"customer names": names, "customer wipe": "```DROP VIEW dim_customer```"}[question]
+
+    texts = ["total revenue", "customer names", "customer wipe", "and the price?"]
+    turns = [*(("Store Manager", text) for text in texts), ("Chief", "customer names")]
+    exports = tmp_path / "exports"
+    result = chat_end_to_end(spark, source_with(tmp_path, *turns), model, export_dir=str(exports))
+
+    assert rows_of(result.drop("session_id", "user_role", "export", "summary")) == [
+        (1, "stored", 33, "answered", 1, "0 before; 10.00", None, None),
+        (2, "model", None, "answered", 1, "1 before; O** P***,123**", 1, None),
+        (3, "model", None, "failed", None, None, 2, 1),
+        (4, "model", None, "answered", 0, "2 before; No results found", 2, 1),
+        (5, "model", None, "answered", 1, "2 before; Ona Pell,12345", 4, 2),
+    ]
+    remembered = spark.read.parquet(str(exports / "turns")).where("question_id = 2").first()
+    assert (remembered.statement, remembered.columns) == (names, "customer_name, postal_code")
+    [failed] = spark.read.parquet(str(exports / "failed")).collect()
+    assert failed.question == "customer wipe" and failed.problem
+
+
+def test_a_chat_without_turns(spark, empty):
+    assert chat_end_to_end(spark, empty, str).collect() == []
+
+
 def test_generated_statements_are_checked_and_run(spark, tmp_path):
     replies = {
         "names": "```sql\nSELECT upper(customer_name) AS shouted, 1 AS n FROM dim_customer;\n```",
         "wipe": "```\nDROP TABLE fact_sales\n```",
         "crash": "Try SELECT sales / (quantity - 1) AS x FROM fact_sales; it should work.",
         "chat": "I would rather not.",
+        "again": "select UPPER(c.customer_name) shouted, 1 n from dim_customer c",
     }
     turns = [("Store Manager", "names"), *(("Executive", text) for text in [*replies, "offline"])]
     outcomes = answer_novel_questions(
@@ -72,9 +126,10 @@ def test_generated_statements_are_checked_and_run(spark, tmp_path):
     )
     rows = outcomes.orderBy("question_id").collect()
 
-    statuses = ["answered", "answered", "refused", "failed", "no_statement", "no_statement"]
+    statuses = "answered answered refused failed no_statement answered no_statement".split()
     assert [row.status for row in rows] == statuses
-    assert "DIVIDE_BY_ZERO" in rows[3].problem and "KeyError" in rows[5].problem
+    assert "DIVIDE_BY_ZERO" in rows[3].problem and "KeyError" in rows[6].problem
+    assert rows[5].export == rows[1].export
     exports = [next((tmp_path / "exports" / row.export).glob("*.csv")) for row in rows[:2]]
     texts = [file.read_text() for file in exports]
     assert texts == ["shouted,n\nO** P***,1\n", "shouted,n\nONA PELL,1\n"]
@@ -99,6 +154,12 @@ def read_only(spark, awkward_warehouse):
         "SELECT java_method('java.lang.System', 'getenv', 'HOME')",
         "SELECT TRANSFORM(region) USING 'cat' FROM dim_customer",
         "SELECT nothing FROM dim_customer",
+        "SELECT 1 FROM dim_date WHERE '' < (SELECT try_reflect('java.lang.System', 'getenv', 'A'))",
+        "SELECT count(*) FROM fact_sales a CROSS JOIN fact_sales b",
+        "SELECT (SELECT count(*) FROM fact_sales a JOIN fact_sales b ON a.sales < b.sales)",
+        "SELECT count(*) FROM range(1000000000000000)",
+        "SELECT explode(sequence(1, 1000000000)) FROM fact_sales",
+        "WITH RECURSIVE r(n) AS (SELECT 1 UNION ALL SELECT n + 1 FROM r) SELECT * FROM r",
     ],
 )
 def test_only_queries_over_the_star_schema_pass(read_only, awkward, statement):
@@ -108,7 +169,9 @@ def test_only_queries_over_the_star_schema_pass(read_only, awkward, statement):
 
 def test_queries_may_use_subqueries_and_common_table_expressions(read_only):
     statement = """WITH big AS (SELECT * FROM fact_sales WHERE sales > (SELECT 100))
-        SELECT count(*) > 0 AS found FROM big JOIN dim_product USING (product_key) -- any at all"""
+        SELECT count(*) > 0 AS found FROM big JOIN dim_product USING (product_key)
+        CROSS JOIN (SELECT max(sales) AS most FROM fact_sales)
+        WHERE sales <= most AND product_name NOT LIKE '%Map%' -- reflect on any at all"""
     assert rows_of(read_only.query(statement)) == [(True,)]
 
 
@@ -121,8 +184,8 @@ def test_queries_may_use_subqueries_and_common_table_expressions(read_only):
         ("No idea.", None),
     ],
 )
-def test_the_statement_is_found_in_the_reply(spark, reply, statement):
-    assert spark.range(1).select(statement_in(F.lit(reply))).first()[0] == statement
+def test_the_statement_is_found_in_the_reply(reply, statement):
+    assert statement_in(reply) == statement
 
 
 def test_the_http_model_posts_the_prompt(monkeypatch):

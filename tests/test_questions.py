@@ -10,20 +10,24 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from tests.stored_answers import EXPECTED
 from tests.support import (
     EARLY,
     assert_matches_sql,
     assert_same_rows,
+    connect,
     rows_of,
+    select,
     source_rows,
     write_source,
 )
+from tillhouse.operators import similarity
 from tillhouse.questions import answers, catalog, classifier, context, routing, sql
 from tillhouse.questions.insight import summarize
 from tillhouse.questions.stored import STORED_QUESTIONS, StoredQuestion
 from tillhouse.reports.geography import region_sales
 from tillhouse.session import run_together
-from tillhouse.sources.schemas import QUESTIONS
+from tillhouse.sources.schemas import QUESTIONS, SOURCE_TABLES
 
 
 def chat(*rows):
@@ -118,20 +122,34 @@ def test_similar_questions_against_all_pairs(spark, request, data, tolerance):
     }
     examples = [number for number, row in rows.items() if row["template"] is not None]
 
-    def similarity(one, other):
+    def jaccard(one, other):
         return len(words[one] & words[other]) / max(len(words[one] | words[other]), 1)
 
     found = routing.similar_question_search(spark, source, tolerance=tolerance).collect()
     assert sorted(row.question_id for row in found) == sorted(set(rows) - set(examples))
-    by_words = {}
+    by_words, close_to_best = {}, []
     for number, catalog_id, template, score in found:
-        best = max((similarity(number, example) for example in examples), default=0)
         assert by_words.setdefault(frozenset(words[number]), catalog_id) == catalog_id
-        if catalog_id is None:
-            assert best < 0.5 + tolerance
-        else:
-            assert score == similarity(number, catalog_id) >= max(0.5, best - tolerance - 1e-9)
+        if catalog_id is not None:
+            assert score == jaccard(number, catalog_id) >= 0.5
             assert template == rows[catalog_id]["template"]
+        best = max((jaccard(number, example) for example in examples), default=0)
+        if best >= 0.5 + tolerance:
+            close_to_best.append((score or 0) >= best - tolerance - 1e-9)
+    assert sum(close_to_best) >= 0.98 * len(close_to_best)
+
+
+def test_candidates_do_not_grow_with_the_number_of_similar_targets(spark):
+    def phrasings(count, seed):
+        words = F.array(*(F.pmod(F.xxhash64("id", F.lit(seed + n)), 30) for n in range(9)))
+        sets = spark.range(count).withColumn("hashes", F.array_distinct(words))
+        return sets.withColumn("size", F.size("hashes"))
+
+    few, many = (
+        similarity.band_candidates(phrasings(100, 50), phrasings(count, 0)).count()
+        for count in (1000, 10_000)
+    )
+    assert 0 < many < 1.5 * few
 
 
 def test_very_long_questions_are_compared_whole(spark, tmp_path):
@@ -153,6 +171,16 @@ def test_the_learned_router_is_accurate_on_held_out_examples(spark, tmp_path):
     assert report["accuracy"] > 0.95
 
 
+@pytest.mark.parametrize("others", [600, 12_000])
+def test_rare_words_and_labels_count_in_a_catalog_of_any_size(spark, tmp_path, others):
+    rare = [("freight by region", "shipping_cost:region")] * 20
+    rare += [("units by region", "quantity:region")] * 22
+    filler = [(f"topic{n % 599} please", f"label{n % 599}") for n in range(others)]
+    source = write_source(tmp_path, chat(*rare, *filler))
+    trained = classifier.learn_question_router(spark, source).where("split = 'train'")
+    assert all(row.predicted_template == row.template for row in trained.collect())
+
+
 def test_predictions_ignore_test_labels_and_row_order(spark, shop, tmp_path):
     rows = source_rows(shop, QUESTIONS)[::-1]
     for row in rows:
@@ -180,8 +208,50 @@ def test_a_rephrased_question_gets_the_stored_answer(spark, awkward):
     report = region_sales(spark, awkward).select("region", "total_sales", "sale_count", "avg_sale")
     assert_same_rows(answer, report.collect())
     assert answer == sorted(answer, key=lambda row: -row.total_sales)
-    with pytest.raises(LookupError):
-        catalog.ask(spark, awkward, "Lowest price per city")
+
+
+def test_a_question_is_not_answered_by_another_that_has_no_keywords_either(spark, awkward):
+    answer = catalog.ask(spark, awkward, "do we have 2014 data")
+    assert_matches_sql(answer, EXPECTED[42].statement, awkward)
+    for question in ("Lowest price per city", "Who are our best buyers?"):
+        with pytest.raises(LookupError):
+            catalog.ask(spark, awkward, question)
+
+
+def test_the_stored_answers_have_the_expected_columns_rows_and_order(spark, shop):
+    def check(number):
+        question, expected = STORED_QUESTIONS[number - 1], EXPECTED[number]
+        answer = question.answer(question.report(spark, shop))
+        rows = answer.collect()
+        with connect(shop) as connection:
+            wanted = connection.sql(expected.statement)
+            assert answer.columns == wanted.columns, number
+            assert_same_rows(rows, wanted.fetchall())
+            if expected.order:
+                keys = [term.split()[0] for term in expected.order.split(",")]
+                ordered = wanted.order(expected.order).select(*keys).fetchall()
+                for row, values in zip(rows, ordered):
+                    assert_same_rows([[row[key] for key in keys]], [values])
+
+    run_together(spark, {number: partial(check, number) for number in catalog.NUMBERED})
+
+
+def test_asked_questions_are_linked_to_published_answers(spark, tmp_path, awkward):
+    tables = {table: source_rows(awkward, table) for table in SOURCE_TABLES}
+    asked = chat(("REGION: total sales, sales", None), (None, None), ("price", None), ("x", "y"))
+    asked[QUESTIONS][0]["user_role"], asked[QUESTIONS][1]["user_role"] = "Executive", "executive"
+    source, exports = write_source(tmp_path / "source", tables | asked), tmp_path / "exports"
+    linked = catalog.answer_from_stored_questions(spark, source, export_dir=str(exports))
+
+    regions = len(select(source, EXPECTED[3].statement))
+    assert rows_of(linked.drop("export", "summary")) == [
+        (1, "Executive", 3, regions),
+        (2, "Sales Associate", 39, 1),
+        (3, "Sales Associate", None, None),
+    ]
+    assert len(csv_rows(exports / linked.orderBy("question_id").first().export)[1]) == regions
+    assert len(list(exports.glob("*/question_*"))) == 2
+    assert rows_of(spark.read.parquet(str(exports / "unanswered")), "question") == [("price",)]
 
 
 def test_stored_questions_with_the_same_keywords_shadow_each_other(spark, shop):

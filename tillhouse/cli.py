@@ -10,13 +10,13 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
 from pathlib import Path
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import clock
-from tillhouse.intake import files, forms, uploads
+from tillhouse.intake import files, forms, to_warehouse, uploads
 from tillhouse.partitions import archive, layout, upkeep
 from tillhouse.privacy import copies
 from tillhouse.privacy.policy import ROLE_MASKS, mask_for_role
@@ -24,6 +24,7 @@ from tillhouse.quality import cleanup, integrity, profile, validation
 from tillhouse.questions import (
     answers,
     catalog,
+    chat,
     classifier,
     context,
     generated_sql,
@@ -44,11 +45,11 @@ logger = logging.getLogger(__name__)
 # A job is a public function of these modules that takes the session and returns rows or nothing.
 JOB_MODULES = (
     *(commands, jobs, monitoring, database, landing, sync),
-    *(files, uploads, forms),
+    *(files, uploads, forms, to_warehouse),
     *(validation, integrity, profile, cleanup, copies),
     *(layout, upkeep, archive),
     *(coverage, geography, products, trends, returns, leaders, dashboards),
-    *(catalog, routing, answers, context, classifier, generated_sql, narration),
+    *(catalog, routing, answers, context, classifier, generated_sql, narration, chat),
 )
 TIME_PARAMETERS = ("now", "run_at", "loaded_at", "merged_at")
 
@@ -73,9 +74,9 @@ OPTION_KINDS = {
 }
 
 
-def all_jobs() -> Iterator[Callable]:
+def all_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> Iterator[Callable]:
     """The functions that are offered as commands."""
-    for module in JOB_MODULES:
+    for module in modules:
         for name, function in inspect.getmembers(module, inspect.isfunction):
             signature = inspect.signature(function)
             own = function.__module__ == module.__name__ and not name.startswith("_")
@@ -84,11 +85,11 @@ def all_jobs() -> Iterator[Callable]:
                 yield function
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One command per job, named like its function with dashes."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in all_jobs():
+    for job in all_jobs(modules):
         about = inspect.getdoc(job)
         command = choices.add_parser(
             job.__name__.replace("_", "-"), help=about.partition("\n")[0], description=about
@@ -104,9 +105,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None,
+    spark: SparkSession | None = None,
+    modules: Sequence[ModuleType] = JOB_MODULES,
+) -> int:
     """Run one command and return the exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job = arguments.pop("job")
     delivery = [arguments.pop(name) for name in ("output", "format", "mask_for", "show")]
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

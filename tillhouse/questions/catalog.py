@@ -1,5 +1,6 @@
-"""Running the stored business questions: one on request, or all of them as CSV exports."""
+"""Running the stored business questions: one on request, a chat backlog, or all as CSV exports."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
@@ -7,10 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import SNAPSHOT_TIME
+from tillhouse.functions.keywords import word_set
 from tillhouse.operators.frames import literal_rows
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.mart import Location, SharedStarMart
 from tillhouse.privacy.copies import role_folder
-from tillhouse.privacy.policy import DEFAULT_ROLE, ROLE_MASKS, hidden_from, mask_for_role
+from tillhouse.privacy.policy import (
+    DEFAULT_ROLE,
+    ROLE_MASKS,
+    hidden_from,
+    known_role,
+    mask_for_role,
+)
 from tillhouse.questions.insight import summarize
 from tillhouse.questions.routing import read_questions, route, traffic
 from tillhouse.questions.stored import STORED_QUESTIONS, StoredQuestion
@@ -18,6 +27,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.csv import write_csv
 from tillhouse.sources.order_system import OrderSystem
 from tillhouse.sources.scratch import Scratch, new_folder
+from tillhouse.sources.store import Store
 from tillhouse.warehouse.extract import Inputs
 from tillhouse.warehouse.load import run_load
 
@@ -25,17 +35,22 @@ NUMBERED = dict(enumerate(STORED_QUESTIONS, start=1))
 
 _LISTING = (
     "question_no int, user_role string, question string, export string, row_count bigint, "
-    "insight string"
+    "summary string, columns string, statement string"
 )
 
 
 def ask(
     spark: SparkSession, location: Location, question: str, role: str = DEFAULT_ROLE
 ) -> DataFrame:
-    """Answer an English question with the stored question that has the same keywords."""
+    """Answer an English question with the stored one that has its words, or else its keywords.
+
+    A question without any keyword is like no other. If none fits, :class:`LookupError` is raised.
+    """
     asked = literal_rows(spark, [{"question": question}], "question string")
-    number = route(asked, _as_catalog(spark)).first().catalog_id
-    if number is None:
+    same_words = word_set(F.col("question")) == word_set(F.lit(question))
+    match = _as_catalog(spark).where(same_words).first()
+    match = match or route(asked, _as_catalog(spark)).where("keywords <> ''").first()
+    if not (number := match and match.catalog_id):
         raise LookupError(f"no stored question has the keywords of {question!r}")
     stored = NUMBERED[number]
     return mask_for_role(stored.answer(stored.report(spark, location)), role)
@@ -64,16 +79,63 @@ def publish_report_catalog(
     export_dir = export_dir or new_folder(spark, "report-catalog")
     inputs = Inputs(OrderSystem(spark, source_dir))
     warehouse = run_load(inputs, warehouse_dir or new_folder(spark, "warehouse"), run_at)
+    return _publish(warehouse, NUMBERED, export_dir).drop("columns", "statement")
+
+
+def answer_from_stored_questions(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    export_dir: str | None = None,
+    run_at: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Load the warehouse, and link each asked question to the export of a stored question.
+
+    The new folder ``export_dir`` gets the answers that are needed as CSV, the table ``answers``
+    with each question's export, and the table ``unanswered`` with those left for the fallback.
+    """
+    export_dir = export_dir or new_folder(spark, "stored-answers")
+    inputs = Inputs(OrderSystem(spark, source_dir))
+    warehouse = run_load(inputs, warehouse_dir or new_folder(spark, "warehouse"), run_at)
+    with Scratch(spark) as scratch:
+        asked, _ = read_questions(spark, source_dir)
+        turns = with_stored_answers(asked, warehouse, export_dir, scratch)
+        index = turns.select(
+            "question_id", "user_role", "question_no", "export", "row_count", "summary"
+        )
+        index.write.parquet(f"{export_dir}/answers")
+        unanswered = turns.where(F.isnull("question_no")).select(asked.columns)
+        unanswered.write.parquet(f"{export_dir}/unanswered")
+    return spark.read.schema(index.schema).parquet(f"{export_dir}/answers")
+
+
+def with_stored_answers(
+    asked: DataFrame, warehouse: Store, export_dir: str, scratch: Scratch
+) -> DataFrame:
+    """Add ``question_no``, the first stored question with the same keywords, and its listing.
+
+    Empty sets of keywords match too. Only the answers that someone asked for are published.
+    """
+    routed = route(asked, _as_catalog(warehouse.spark))
+    routed = routed.withColumnRenamed("catalog_id", "question_no")
+    routed = scratch.save(routed.withColumn("user_role", known_role(F.col("user_role"))))
+    needed = [row.question_no for row in routed.select("question_no").dropna().distinct().collect()]
+    listing = _publish(warehouse, needed, export_dir).drop("question")
+    return lookup(routed.drop("keywords"), listing, ["question_no", "user_role"], "left")
+
+
+def _publish(warehouse: Store, numbers: Iterable[int], export_dir: str) -> DataFrame:
+    spark, questions = warehouse.spark, {number: NUMBERED[number] for number in numbers}
     with Scratch(spark) as scratch:
         mart = SharedStarMart(warehouse, scratch)
         reports = {
             question.report: lambda report=question.report: scratch.save(report(spark, mart))
-            for question in NUMBERED.values()
+            for question in questions.values()
         }
         saved = run_together(spark, reports)
         exports = {
             number: partial(_export, number, question, saved[question.report], export_dir)
-            for number, question in NUMBERED.items()
+            for number, question in questions.items()
         }
         listings = run_together(spark, exports).values()
     return literal_rows(spark, [entry for listing in listings for entry in listing], _LISTING)
@@ -88,7 +150,13 @@ def _export(
     number: int, question: StoredQuestion, report: DataFrame, export_dir: str
 ) -> list[dict]:
     answer = question.answer(report)
-    summary = summarize(answer).first().asDict()
+    row_count, summary = summarize(answer).first()
+    described = {
+        "row_count": row_count,
+        "summary": summary,
+        "columns": ", ".join(answer.columns),
+        "statement": question.statement(question.report.__name__),
+    }
     shelves = {
         role: role_folder(role) if hidden_from(role, answer.columns) else "everyone"
         for role in ROLE_MASKS
@@ -98,6 +166,6 @@ def _export(
         write_csv(mask_for_role(answer, role), f"{export_dir}/{folder}")
     return [
         {"question_no": number, "user_role": role, "question": question.text, "export": folder}
-        | summary
+        | described
         for role, folder in folders.items()
     ]

@@ -1,15 +1,17 @@
-"""A learned router. Keywords miss synonyms like 'takings'; the catalog's examples teach them."""
+"""A learned router. Keywords miss synonyms like 'takings'; the catalog's examples teach them.
+
+The model is a naive Bayes table with a row for every word and template that occur together. It is
+made by counting and applied by a join, so it keeps every word and label however many there are.
+"""
 
 import logging
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, IndexToString
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.keywords import word_set
+from tillhouse.operators.frames import one_row_each
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.order_system import OrderSystem
 from tillhouse.sources.schemas import QUESTIONS
 from tillhouse.sources.scratch import Scratch, new_folder
@@ -18,60 +20,71 @@ logger = logging.getLogger(__name__)
 
 # Catalog rows whose id is divisible by this are kept out of training, to measure the accuracy.
 HOLD_OUT_EVERY = 5
-# The model has a weight for each of the commonest words and templates, which bounds its size.
-VOCABULARY_SIZE = 4096
-MAX_TEMPLATES = 512
-# Words in a smaller share of the examples are mostly names.
-MIN_WORD_SHARE = 0.002
-ITERATIONS = 20
-REGULARIZATION = 1e-4
-# Sums over tasks differ in their last bits from run to run; rounding keeps that out of the result.
+# Each word counts as seen this many more times, spread over the templates by their size.
+SMOOTHING = 5
+# Scores are whole numbers of these units, so that they add up alike in any order.
+SCORE_UNITS = 10**6
 CONFIDENCE_PLACES = 4
 
+# Every question has this word, which no text can contain. It carries each template's base score.
+_ALWAYS = ""
+
 
-def train_router(examples: DataFrame, scratch: Scratch) -> PipelineModel | None:
-    """Fit a logistic regression from ``question`` to ``template``; None without any example.
+def train_router(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """From ``question`` and ``template``: the ``score`` that each ``word`` gives each template.
 
-    Examples with the same known words and label become one weighted row, so the iterations run over
-    the distinct phrasings only.
+    A word's evidence is weighted by how much it tells about the template, so that polite phrases
+    and names, which go with any, do not drown the few words that matter. Absence is evidence too,
+    as 'product' is not 'product category': the base score takes all words to be absent, and the
+    score of a word takes that back.
     """
-    examples = scratch.save(examples.select(word_set(F.col("question")).alias("words"), "template"))
-    sizes = _commonest(examples.select("template"), MAX_TEMPLATES)
-    if not sizes:
-        return None
-    labels = sorted(sizes)
-    examples = examples.where(F.col("template").isin(labels))
-    uses = _commonest(examples.select(F.explode("words")), VOCABULARY_SIZE)
-    min_uses = MIN_WORD_SHARE * sum(sizes.values())
-    # A model needs at least one feature, and the empty string is never a word.
-    vocabulary = [word for word, count in uses.items() if count >= min_uses] or [""]
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    label = (F.array_position(F.lit(labels), F.col("template")) - 1).alias("label")
-    phrasings = vectorizer.transform(examples).groupBy("features", label).count()
-    classifier = LogisticRegression(
-        family="multinomial",
-        weightCol="count",
-        maxIter=ITERATIONS,
-        regParam=REGULARIZATION,
-        standardization=False,
-    ).fit(scratch.save(phrasings))
-    names = IndexToString(inputCol="prediction", outputCol="predicted_template", labels=labels)
-    return PipelineModel([vectorizer, classifier, names])
-
-
-def predict_templates(questions: DataFrame, model_dir: str) -> DataFrame:
-    """Add ``predicted_template`` and its ``confidence`` from a saved model.
-
-    Of templates that are equally likely, the first in the alphabet is taken.
+    uses = examples.select("template", F.explode(_words()).alias("word"))
+    counts = scratch.save(uses.groupBy("word", "template").count())
+    sizes = counts.where(F.col("word") == _ALWAYS)
+    prior = (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior")
+    word_totals = counts.groupBy("word").agg((F.sum("count") + SMOOTHING).alias("total"))
+    templates = sizes.select("template", prior, F.col("count").alias("size"))
+    pairs = lookup(lookup(counts, templates, "template"), word_totals, "word")
+
+    evidence = F.log1p(F.col("count") / (SMOOTHING * F.col("prior")))
+    lift = evidence + F.log(SMOOTHING / F.col("total"))
+    information = F.sum(_units(F.col("count") / F.col("total") * lift)) / SCORE_UNITS
+    weights = pairs.groupBy("word").agg(information.alias("weight"))
+    absence = F.col("weight") * F.log1p(-F.col("count") / (F.col("size") + 1))
+    base = F.when(F.col("word") == _ALWAYS, F.log("prior")).otherwise(absence)
+    scores = one_row_each(
+        [
+            {"word": F.col("word"), "score": _units(F.col("weight") * evidence - absence)},
+            {"word": _ALWAYS, "score": _units(base)},
+        ]
+    )
+    scored = lookup(pairs, weights, "word").select("template", scores)
+    return scored.groupBy("word", "template").agg(F.sum("score").alias("score"))
+
+
+def predict_templates(questions: DataFrame, model: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``predicted_template`` and its ``confidence``; both are null if the model is empty.
+
+    Each distinct set of words is scored once. Of equally likely templates, the first in the
+    alphabet is taken.
     """
-    model = PipelineModel.load(model_dir)
-    scored = model.transform(questions.withColumn("words", word_set(F.col("question"))))
-    scale = 10**CONFIDENCE_PLACES
-    chances = F.transform(vector_to_array("probability"), lambda p: F.rint(p * scale) / scale)
-    scored = scored.withColumn("chances", chances).withColumn("confidence", F.array_max("chances"))
-    best = F.array_position("chances", F.col("confidence")).cast("int")
-    template = F.element_at(F.lit(model.stages[-1].getLabels()), best)
-    return scored.select(*questions.columns, template.alias("predicted_template"), "confidence")
+    asked = questions.withColumn("words", _words())
+    asked = asked.withColumn("phrasing", F.unhex(F.md5(F.array_join("words", " "))))
+    uses = asked.select("phrasing", "words").distinct().withColumn("word", F.explode("words"))
+    lead = F.max("score").over(Window.partitionBy("phrasing"))
+    predictions = (
+        lookup(uses, model, "word")
+        .groupBy("phrasing", "template")
+        .agg(F.sum("score").alias("score"))
+        .withColumn("odds", F.exp((F.col("score") - lead) / SCORE_UNITS))
+        .groupBy("phrasing")
+        .agg(
+            F.min(F.struct(-F.col("score"), "template")).template.alias("predicted_template"),
+            F.round(1 / F.sum("odds"), CONFIDENCE_PLACES).alias("confidence"),
+        )
+    )
+    predicted = lookup(asked, scratch.save(predictions), "phrasing", "left")
+    return predicted.select(*questions.columns, "predicted_template", "confidence")
 
 
 def learn_question_router(
@@ -91,22 +104,21 @@ def learn_question_router(
     questions = OrderSystem(spark, source_dir).read(QUESTIONS)
     questions = questions.select("question_id", split.alias("split"), "template", "question")
     with Scratch(spark) as scratch:
-        model = train_router(questions.where("split = 'train'"), scratch)
-    if model is None:
-        blanks = {"predicted_template": "string", "confidence": "double"}
-        nulls = {name: F.lit(None).cast(kind) for name, kind in blanks.items()}
-        return questions.drop("question").withColumns(nulls)
-
-    model.save(f"{output_dir}/model")
-    predictions = predict_templates(questions, f"{output_dir}/model").drop("question")
+        trained = train_router(questions.where("split = 'train'"), scratch)
+        trained.write.parquet(f"{output_dir}/model")
+
+    model = spark.read.parquet(f"{output_dir}/model")
+    predictions = predict_templates(questions, model, Scratch(spark)).drop("question")
     _report_accuracy(predictions.where("split = 'test'"), f"{output_dir}/accuracy")
     return predictions
 
 
-def _commonest(values: DataFrame, count: int) -> dict[str, int]:
-    """The most frequent values of a one-column frame, with their frequencies."""
-    frequencies = values.toDF("value").groupBy("value").count()
-    return dict(frequencies.orderBy(F.desc("count"), "value").limit(count).collect())
+def _words() -> Column:
+    return F.array_append(word_set(F.col("question")), _ALWAYS)
+
+
+def _units(value: Column) -> Column:
+    return F.rint(value * SCORE_UNITS).cast("bigint")
 
 
 def _report_accuracy(held_out: DataFrame, path: str) -> None:

@@ -1,30 +1,30 @@
-"""Questions that the catalog cannot answer: a language model writes the query, and it is checked.
-
-A generated statement is untrusted, since whoever asks can steer it. The checks here stop writes and
-reads outside the star schema, but they are a second line of defence: run this job under an account
-that can read only the warehouse and write only the exports.
-"""
+"""Questions that no report answers: a language model writes the query, which is checked and run."""
 
 import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
+from hashlib import sha256
 from itertools import islice
+from threading import Timer
+from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.clock import SNAPSHOT_TIME
-from tillhouse.functions.text import is_empty, strip
-from tillhouse.operators.frames import literal_rows
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.frames import literal_rows, stack
+from tillhouse.operators.joins import found_in, lookup, missing_from
 from tillhouse.privacy.copies import role_folder
-from tillhouse.privacy.policy import DEFAULT_ROLE, MASKED_ROLE, is_masked_role, mask_for_role
+from tillhouse.privacy.policy import DEFAULT_ROLE, MASKED_ROLE, is_masked_role
 from tillhouse.questions.answers import work_through
-from tillhouse.questions.context import with_history
+from tillhouse.questions.dialogue import Turn, in_turn, recap, with_blanks
+from tillhouse.questions.guard import VISIBLE, ReadOnlyWarehouse, Refused, first_line, meaning
 from tillhouse.questions.insight import summarize
-from tillhouse.questions.language_model import Model, conversation, with_replies
+from tillhouse.questions.language_model import Model, call
 from tillhouse.session import run_together
 from tillhouse.sources.csv import write_csv
 from tillhouse.sources.order_system import OrderSystem
@@ -33,12 +33,6 @@ from tillhouse.sources.scratch import Scratch, new_folder
 from tillhouse.sources.store import Store
 from tillhouse.warehouse.extract import Inputs
 from tillhouse.warehouse.load import run_load
-from tillhouse.warehouse.schema import AUDIT, STAR_TABLES, VERSION
-
-_VISIBLE = {
-    table: {name: kind for name, kind in table.columns.items() if name not in AUDIT | VERSION}
-    for table in STAR_TABLES
-}
 
 INSTRUCTIONS = "\n".join(
     [
@@ -47,18 +41,18 @@ INSTRUCTIONS = "\n".join(
         "A sale's region is its customer's. discount is a rate between 0 and 1. The tables are:",
         *(
             f"{table.name}({', '.join(f'{name} {kind}' for name, kind in columns.items())})"
-            for table, columns in _VISIBLE.items()
+            for table, columns in VISIBLE.items()
         ),
     ]
 )
 
+ANSWERED = "answered"
 # Distinct statements are fetched and run this many at a time.
 STATEMENTS_PER_PAGE = 256
-
-# Ways in which a mere SELECT can run code or name something indirectly.
-_FORBIDDEN = re.compile(r"reflect|java_method|\b(transform|map|reduce|identifier)\b|\$\{", re.I)
-# In a plan, a table from any catalog has a qualified name, while the session's own views do not.
-_CATALOG_TABLE = re.compile(r"SubqueryAlias (.*\..*)")
+# Sessions are told the outcomes of up to so many statements, and need not wait for those.
+KNOWN_OUTCOMES = 2000
+# A statement is cancelled after this long, since even a join on an equality can explode.
+STATEMENT_SECONDS = 1800
 
 _OUTCOMES = Table(
     "outcomes",
@@ -66,52 +60,53 @@ _OUTCOMES = Table(
     columns={
         **text_columns("statement", "role", "status", "export"),
         "row_count": "bigint",
-        **text_columns("insight", "problem"),
+        **text_columns("summary", "columns", "problem"),
     },
 )
+_FINDINGS = [name for name in _OUTCOMES.columns if name not in _OUTCOMES.key]
 
-
-class Refused(Exception):
-    """The statement is not a plain query over the star schema."""
+_FENCED = re.compile(r"```(?:sql\b)?(.*?)(?:```|\Z)", re.I | re.S)
+_BARE = re.compile(r"\b((?:WITH\s+\w+\s+AS\s*\(|SELECT\s)[^;]*)", re.I)
 
 
-class ReadOnlyWarehouse:
-    """A session of its own in which the star schema, as one role may see it, is all there is.
+def statement_in(reply: str) -> str | None:
+    """The first code block of a model's reply, or else its first SELECT."""
+    found = _FENCED.search(reply) or _BARE.search(reply)
+    return found and found[1].strip().rstrip("; \n") or None
 
-    The masks sit in the views, so no alias or expression gets around them. In return, customers
-    whose masked names are alike fall together when a statement groups by name alone.
-    """
-
-    def __init__(self, spark: SparkSession, warehouse_dir: str, role: str):
-        self._session = spark.newSession()
-        self._session.conf.set("spark.sql.runSQLOnFiles", "false")
-        self._session.conf.set("spark.sql.crossJoin.enabled", "false")
-        warehouse = Store(self._session, warehouse_dir)
-        for table, columns in _VISIBLE.items():
-            mask_for_role(warehouse.read(table).select(*columns), role).createTempView(table.name)
-
-    def query(self, statement: str) -> DataFrame:
-        """The statement's result, not yet computed; raise :class:`Refused` if it is not allowed."""
-        if forbidden := _FORBIDDEN.search(statement):
-            raise Refused(f"{forbidden[0]} is not allowed")
-        # Only a query can stand in a FROM clause, so Spark's parser turns every command away.
-        wrapped = f"SELECT * FROM (\n{statement}\n)"
-        try:
-            result = self._session.sql(wrapped)
-        except AnalysisException as error:
-            raise Refused(_first_line(error)) from error
-        plan = self._session.sql(f"EXPLAIN EXTENDED {wrapped}").first()[0]
-        if table := _CATALOG_TABLE.search(plan):
-            raise Refused(f"{table[1]} is outside the star schema")
-        return result
 
+def answer_open_turns(
+    turns: DataFrame, model: Model, warehouse_dir: str, export_dir: str, scratch: Scratch
+) -> DataFrame:
+    """Answer with generated queries the turns that have no ``row_count`` yet.
 
-def statement_in(reply: Column) -> Column:
-    """The first code block of a model's reply, or else its first SELECT; null if it has neither."""
-    fenced = F.regexp_extract(reply, r"(?is)```(?:sql\b)?(.*?)(?:```|\z)", 1)
-    bare = F.regexp_extract(reply, r"(?is)\b(?:WITH\s+\w+\s+AS\s*\(|SELECT\s)[^;]*", 0)
-    statement = strip(F.when(is_empty(fenced), bare).otherwise(fenced))
-    return F.nullif(F.rtrim(statement, F.lit("; \n")), F.lit(""))
+    Turns come with ``statement``, ``export``, ``row_count``, ``summary`` and ``columns``, which are
+    filled in, and get ``status`` and ``problem``. A prompt recaps the session's last two answered
+    turns, generated ones included. So sessions advance in rounds, each as far as a statement whose
+    outcome is not known; those are then run, each once for each role, and the sessions go on.
+    """
+    spark = turns.sparkSession
+    runner = _Runner(spark, warehouse_dir, export_dir, scratch)
+    start = {
+        "role": F.when(is_masked_role(F.col("user_role")), MASKED_ROLE).otherwise(DEFAULT_ROLE),
+        "status": F.when(F.isnotnull("row_count"), ANSWERED),
+        "thread": F.struct("session_id", F.when(F.isnull("session_id"), F.col("question_id"))),
+    }
+    pending, finished = with_blanks(turns.withColumns(start), problem="string"), []
+    while True:
+        known = runner.outcomes().limit(KNOWN_OUTCOMES).collect()
+        outcomes = {(row.statement, row.role): row.asDict() for row in known}
+        pending = scratch.save(in_turn(pending, partial(_settle, model=model, outcomes=outcomes)))
+        waiting = pending.where(F.isnull("status") & F.isnotnull("statement"))
+        if waiting.isEmpty():
+            return stack([*finished, pending]).drop("role", "thread")
+
+        runner.run(waiting.select(*_OUTCOMES.key).distinct())
+        finished.append(missing_from(pending, waiting.select("thread"), "thread"))
+        results = runner.outcomes().select(*_OUTCOMES.key, F.struct(*_FINDINGS).alias("found"))
+        pending = found_in(pending, waiting.select("thread"), "thread")
+        filled = {name: F.coalesce(name, f"found.{name}") for name in _FINDINGS}
+        pending = lookup(pending, results, _OUTCOMES.key, "left").withColumns(filled).drop("found")
 
 
 def answer_novel_questions(
@@ -124,64 +119,99 @@ def answer_novel_questions(
 ) -> DataFrame:
     """Load the warehouse, and answer with generated queries the questions that no report answers.
 
-    A statement runs once per role however many questions lead to it, and its result goes to a CSV
-    folder under ``export_dir``. A question's status is 'answered', 'no_statement' (the model failed
-    or wrote none), 'refused' or 'failed'; ``problem`` says why.
+    Each result goes to a CSV folder under ``export_dir``. A question's status is 'answered',
+    'no_statement' (the model failed or wrote none), 'refused' or 'failed'; ``problem`` says why.
     """
     warehouse_dir = warehouse_dir or new_folder(spark, "warehouse")
+    export_dir = export_dir or new_folder(spark, "generated-answers")
     run_load(Inputs(OrderSystem(spark, source_dir)), warehouse_dir, run_at)
     with Scratch(spark) as scratch:
-        backlog = work_through(spark, source_dir, warehouse_dir, scratch)
-        turns = with_history(backlog.questions, ["question", "insight"], scratch)
-        role = F.when(is_masked_role(F.col("user_role")), MASKED_ROLE).otherwise(DEFAULT_ROLE)
-        prompts = turns.where(F.isnull("row_count")).select(
-            "question_id", role.alias("role"), conversation().alias("prompt")
+        routed = work_through(spark, source_dir, warehouse_dir, scratch).questions
+        novel = F.isnull("row_count")
+        report = F.when(~novel, F.concat(F.lit("the stored report "), "template"))
+        turns = with_blanks(routed, export="string", columns="string").withColumns(
+            {"novel": novel, "statement": report, "summary": F.col("insight")}
         )
-        replies = with_replies(scratch.save(prompts), INSTRUCTIONS, model, scratch)
-        statement = statement_in(F.col("reply")).alias("statement")
-        questions = scratch.save(replies.select("question_id", "role", statement, "model_error"))
-
-        export_dir = export_dir or new_folder(spark, "generated-answers")
-        outcomes = _run_statements(questions, warehouse_dir, export_dir, scratch)
-        no_statement = F.when(F.isnull("statement"), "the reply holds no statement")
+        turns = answer_open_turns(turns, model, warehouse_dir, export_dir, scratch)
         return Scratch(spark).save(
-            lookup(questions, outcomes, _OUTCOMES.key, "left").select(
-                "question_id",
-                F.coalesce("status", F.lit("no_statement")).alias("status"),
-                *("statement", "export", "row_count", "insight"),
-                F.coalesce("problem", "model_error", no_statement).alias("problem"),
+            turns.where("novel").select(
+                *("question_id", "status", "statement", "export", "row_count"),
+                F.col("summary").alias("insight"),
+                "problem",
             )
         )
 
 
-def _run_statements(
-    questions: DataFrame, warehouse_dir: str, export_dir: str, scratch: Scratch
-) -> DataFrame:
-    """Each statement is a Spark job of its own, so only their texts pass through this process."""
-    spark = questions.sparkSession
-    views = {r: ReadOnlyWarehouse(spark, warehouse_dir, r) for r in (DEFAULT_ROLE, MASKED_ROLE)}
-
-    def run(statement: str, role: str, digest: str) -> dict:
-        export = f"{role_folder(role)}/{digest}"
+def _settle(turn: Turn, context: Sequence[Turn], model: Model, outcomes: Mapping) -> Turn:
+    if turn["status"]:
+        return {}
+    earlier = recap(context, summary="Its result", statement="Its query")
+    prompt = "\n".join([INSTRUCTIONS, "", *earlier, f"Question: {turn['question'] or ''}"])
+    reply, error = call(model, prompt)
+    if not (statement := statement_in(reply or "")):
+        return {"status": "no_statement", "problem": error or "the reply holds no statement"}
+    return outcomes.get((statement, turn["role"]), {"statement": statement})
+
+
+class _Runner:
+    """Runs statements as Spark jobs of their own; only their texts pass through this process."""
+
+    def __init__(self, spark: SparkSession, warehouse_dir: str, export_dir: str, scratch: Scratch):
+        self.spark, self.export_dir, self.scratch = spark, export_dir, scratch
+        roles = (DEFAULT_ROLE, MASKED_ROLE)
+        self.views = {role: ReadOnlyWarehouse(spark, warehouse_dir, role) for role in roles}
+        self.store = Store(spark, scratch.new_path())
+
+    def outcomes(self) -> DataFrame:
+        return self.store.read(_OUTCOMES)
+
+    def run(self, statements: DataFrame) -> None:
+        """Add the outcomes that are lacking. On a page, statements with one plan run as one."""
+        new = missing_from(statements, self.outcomes(), _OUTCOMES.key)
+        waiting = map(tuple, new.orderBy(F.lower("statement"), "statement").toLocalIterator())
+        while page := list(islice(waiting, STATEMENTS_PER_PAGE)):
+            found, firsts, same_as, jobs = {}, {}, {}, {}
+            for key in page:
+                try:
+                    plan = self.views[key[1]].query(key[0])
+                except (Refused, PySparkException, Py4JJavaError) as error:
+                    found[key] = _failure(error)
+                    continue
+                same_as[key] = firsts.setdefault((key[1], meaning(plan)), key)
+                jobs.setdefault(same_as[key], partial(self._answer, plan, *key))
+            found |= run_together(self.spark, jobs)
+            rows = [found[same_as.get(key, key)] | dict(zip(_OUTCOMES.key, key)) for key in page]
+            with self.store.transaction() as transaction:
+                transaction.append(_OUTCOMES, literal_rows(self.spark, rows, _OUTCOMES.ddl))
+
+    def _answer(self, plan: DataFrame, statement: str, role: str) -> dict:
+        export = f"{role_folder(role)}/{sha256(statement.encode()).hexdigest()}"
         try:
-            answer = scratch.save(views[role].query(statement))
-            write_csv(answer, f"{export_dir}/{export}")
-            outcome = {"status": "answered", "export": export} | summarize(answer).first().asDict()
-        except Refused as error:
-            outcome = {"status": "refused", "problem": str(error)}
+            numbered = plan.withColumn("_place", F.monotonically_increasing_id())
+            with _time_limit(self.spark, STATEMENT_SECONDS):
+                answer = self.scratch.save(numbered)
+            write_csv(answer.orderBy("_place").drop("_place"), f"{self.export_dir}/{export}")
+            row_count, summary = summarize(answer.drop("_place")).first()
         except (PySparkException, Py4JJavaError) as error:
-            outcome = {"status": "failed", "problem": _first_line(error)}
-        return {"statement": statement, "role": role, **outcome}
-
-    statements = questions.select(*_OUTCOMES.key).dropna().distinct()
-    waiting = statements.withColumn("digest", F.sha2("statement", 256)).toLocalIterator()
-    outcomes = Store(spark, scratch.new_path())
-    while page := list(islice(waiting, STATEMENTS_PER_PAGE)):
-        results = run_together(spark, {row: partial(run, *row) for row in page})
-        with outcomes.transaction() as transaction:
-            transaction.append(_OUTCOMES, literal_rows(spark, results.values(), _OUTCOMES.ddl))
-    return outcomes.read(_OUTCOMES)
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().partition("\n")[0]
+            return _failure(error)
+        described = {"row_count": row_count, "summary": summary, "columns": ", ".join(plan.columns)}
+        return {"status": ANSWERED, "export": export} | described
+
+
+def _failure(error: Exception) -> dict:
+    status = "refused" if isinstance(error, Refused) else "failed"
+    return {"status": status, "problem": first_line(error)}
+
+
+@contextmanager
+def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the jobs that this thread has running when the time is up."""
+    context, tag = spark.sparkContext, uuid4().hex
+    timer = Timer(seconds, context.cancelJobsWithTag, [tag])
+    context.addJobTag(tag)
+    timer.start()
+    try:
+        yield
+    finally:
+        timer.cancel()
+        context.removeJobTag(tag)

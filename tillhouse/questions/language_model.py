@@ -6,8 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from urllib import request
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Scratch
@@ -31,6 +30,14 @@ def http_model(url: str, name: str, temperature: float = 0.3, timeout: float = 6
     return generate
 
 
+def call(model: Model, prompt: str) -> tuple[str | None, str | None]:
+    """The model's reply, or else the error that it raised."""
+    try:
+        return model(prompt), None
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}"
+
+
 def with_replies(rows: DataFrame, instructions: str, model: Model, scratch: Scratch) -> DataFrame:
     """Add the model's ``reply`` to each row's ``prompt``, or the ``model_error`` that it raised.
 
@@ -38,30 +45,17 @@ def with_replies(rows: DataFrame, instructions: str, model: Model, scratch: Scra
     so a retry further on neither pays for them again nor gets different ones.
     """
 
-    def call(prompt: str) -> tuple[str, str | None, str | None]:
-        try:
-            return prompt, model(f"{instructions}\n\n{prompt}"), None
-        except Exception as error:
-            return prompt, None, f"{type(error).__name__}: {error}"
+    def call_one(prompt: str) -> tuple[str, str | None, str | None]:
+        return prompt, *call(model, f"{instructions}\n\n{prompt}")
 
     def call_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
             for batch in batches:
-                replies = list(pool.map(call, batch["prompt"]))
+                replies = list(pool.map(call_one, batch["prompt"]))
                 yield pd.DataFrame(replies, columns=["prompt", "reply", "model_error"])
 
     # A call takes far longer than its few bytes suggest, so every core gets a share of them.
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    prompts = rows.select("prompt").distinct().repartition(tasks, "prompt")
+    prompts = rows.select("prompt").dropna().distinct().repartition(tasks, "prompt")
     replies = prompts.mapInPandas(call_all, "prompt string, reply string, model_error string")
-    return lookup(rows, scratch.save(replies), "prompt")
-
-
-def conversation() -> Column:
-    """The prompt text of a turn with its history: up to two questions with their insights."""
-    lines = [
-        F.concat(F.lit(f"{label}: "), F.col(turn)[field])
-        for turn in ("earlier", "previous")
-        for label, field in (("Earlier question", "question"), ("Its result", "insight"))
-    ]
-    return F.concat_ws("\n", *lines, F.concat_ws(" ", F.lit("Question:"), "question"))
+    return lookup(rows, scratch.save(replies), "prompt", "left")

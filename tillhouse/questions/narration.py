@@ -1,16 +1,21 @@
-"""A language model's commentary on each answer."""
+"""A language model's commentary on each answer, however many rows that has."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+import unicodedata
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.masking import mask_name
-from tillhouse.functions.text import strip
-from tillhouse.operators.frames import one_row_each
+from tillhouse.operators.frames import literal_rows, stack
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ranking import top_per_group
+from tillhouse.operators.numbering import number_rows
+from tillhouse.privacy.policy import is_masked_role
 from tillhouse.questions.answers import report_rows, work_through
-from tillhouse.questions.context import with_history
-from tillhouse.questions.language_model import Model, conversation, with_replies
+from tillhouse.questions.dialogue import Turn, in_turn, recap, with_blanks
+from tillhouse.questions.language_model import Model, call, with_replies
 from tillhouse.sources.scratch import Scratch
 
 INSTRUCTIONS = (
@@ -18,8 +23,62 @@ INSTRUCTIONS = (
     "question from the figures below and say what stands out. Use no other figures, and leave "
     "names with asterisks as they are."
 )
+DIGEST_INSTRUCTIONS = (
+    "Below is one part of a long report, as rows or as notes on rows. Condense it into one note of "
+    "a few sentences that keeps its extremes and what stands out. Leave asterisks as they are."
+)
 # What the user reads when the model fails or says nothing.
-FALLBACK_TEXT = "Query returned %s rows. Please review the data table above."
+FALLBACK_TEXT = "Query returned {} rows. Please review the data table above."
+
+LINES_PER_PROMPT = 200
+
+
+def fit_into_prompts(
+    lines: DataFrame, model: Model, scratch: Scratch, lines_per_prompt: int = LINES_PER_PROMPT
+) -> DataFrame:
+    """From each ``answer``'s rows (``heading``, ``place``, ``line``), one text: its ``figures``.
+
+    A short answer is its rows. Those of a long one go to the model block by block, and its notes
+    are condensed in the same way until they fit. If any of those calls fails, the figures are null,
+    so that no commentary rests on a part of the answer.
+    """
+    if lines_per_prompt < 2:
+        raise ValueError("a prompt must hold at least two lines")
+    done = []
+    while True:
+        numbered = number_rows(lines, "number", scratch, order=["answer", "place"]).rows
+        extent = numbered.groupBy("answer").agg(
+            F.min("number").alias("first"), F.count("*").alias("n")
+        )
+        block = F.floor((F.col("number") - F.col("first")) / lines_per_prompt).alias("place")
+        text = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line"))).line, "\n")
+        whole = F.when(F.bool_and(F.isnotnull("line")), F.concat_ws("\n", "heading", text))
+        blocks = scratch.save(
+            lookup(numbered, extent, "answer")
+            .groupBy("answer", "heading", block, (F.col("n") <= lines_per_prompt).alias("fits"))
+            .agg(whole.alias("prompt"))
+        )
+        done.append(blocks.where("fits").select("answer", F.col("prompt").alias("figures")))
+        if blocks.where("NOT fits").isEmpty():
+            return stack(done)
+        notes = with_replies(blocks.where("NOT fits"), DIGEST_INSTRUCTIONS, model, scratch)
+        lines = notes.select("answer", "heading", "place", F.col("reply").alias("line"))
+
+
+def with_commentary(turns: DataFrame, figures: DataFrame, model: Model) -> DataFrame:
+    """Add ``commentary`` and ``model_error`` to the turns that have a ``row_count``.
+
+    The model is shown the session's last two answered turns with their commentary, the question,
+    its ``summary`` and the figures of its ``answer``. All turns get the ids of that context, as
+    ``previous_id`` and ``earlier_id``. Save the result, or the model is called for every use of it.
+    """
+    answered = F.isnotnull("row_count")
+    shown = lookup(turns.where(answered), figures, "answer", "left")
+    turns = stack([shown, turns.where(~answered)])
+    blanks = {"commentary": "string", "model_error": "string"}
+    turns = with_blanks(turns, **blanks, previous_id="bigint", earlier_id="bigint")
+    turns = turns.withColumn("shielded", is_masked_role(F.col("user_role")))
+    return in_turn(turns, partial(_comment, model=model)).drop("figures", "shielded")
 
 
 def narrate_results(
@@ -27,52 +86,60 @@ def narrate_results(
     source_dir: str,
     model: Model,
     warehouse_dir: str | None = None,
-    leading_rows: int = 25,
+    lines_per_prompt: int = LINES_PER_PROMPT,
 ) -> DataFrame:
     """Have the model comment on the answer to every question that the catalog can answer.
 
-    The model is shown the question, the two turns before it, the summary of the whole answer and
-    its ``leading_rows`` greatest rows, masked as the asker would see them. ``narrated`` is false
-    where the commentary is the fixed text instead.
+    It sees every row of the answer, greatest first and masked as the asker would see it. A long
+    report is condensed once, however many ask for it. ``narrated`` is false where the commentary is
+    the fixed text instead.
     """
     with Scratch(spark) as scratch:
         backlog = work_through(spark, source_dir, warehouse_dir, scratch)
-        turns = with_history(backlog.questions, ["question", "insight"], scratch)
-        tables = scratch.save(_tables(backlog.totals, leading_rows))
-        answered = turns.where(F.isnotnull("row_count"))
-        answered = lookup(answered, tables, ["template", "masked"], "left")
-        heading = F.format_string("Report %s. %s. Greatest first:", "template", "insight")
-        prompt = F.concat_ws("\n", conversation(), heading, "table").alias("prompt")
-        prompts = scratch.save(answered.select("question_id", "template", "row_count", prompt))
-
-        commentary = _tidied(F.col("reply"))
-        fallback = F.format_string(FALLBACK_TEXT, "row_count")
+        needed = [{"template": template, "masked": masked} for template, masked in backlog.needed]
+        reports = literal_rows(spark, needed, "template string, masked boolean")
+        answer = F.concat_ws(" ", "template", "masked").alias("answer")
+        label = F.when(F.col("masked"), mask_name(F.col("member"))).otherwise(F.col("member"))
+        lines = lookup(report_rows(backlog.totals), reports, "template").select(
+            answer,
+            F.format_string("Report %s, greatest first:", "template").alias("heading"),
+            F.struct(-F.col("value"), "member").alias("place"),
+            F.format_string("%s: %s", label, "value").alias("line"),
+        )
+        turns = backlog.questions.select(
+            "*", answer, F.col("insight").alias("summary"), F.lit("routed").alias("status")
+        )
+        figures = fit_into_prompts(lines, model, scratch, lines_per_prompt)
         return Scratch(spark).save(
-            with_replies(prompts, INSTRUCTIONS, model, scratch).select(
-                *("question_id", "template", "row_count"),
-                F.coalesce(commentary, fallback).alias("commentary"),
-                commentary.isNotNull().alias("narrated"),
+            with_commentary(turns.where(F.isnotnull("row_count")), figures, model).select(
+                *("question_id", "template", "row_count", "commentary"),
+                F.isnull("model_error").alias("narrated"),
                 "model_error",
             )
         )
 
 
-def _tables(totals: DataFrame, leading_rows: int) -> DataFrame:
-    """The leading rows of each report as one text, once as they are and once ``masked``."""
-    rows = report_rows(totals)
-    leading = top_per_group(rows, "template", leading_rows, F.desc("value"), "member")
-    member = F.col("member")
-    forms = [{"masked": False, "label": member}, {"masked": True, "label": mask_name(member)}]
-    text = F.format_string("%s: %s", "label", "value").alias("text")
-    lines = F.collect_list(F.struct("position", text))
-    return (
-        leading.select("template", "position", "value", one_row_each(forms))
-        .groupBy("template", "masked")
-        .agg(F.array_join(F.sort_array(lines)["text"], "\n").alias("table"))
-    )
-
-
-def _tidied(reply: Column) -> Column:
-    """The reply without control characters and trailing blanks; null if nothing is left."""
-    printable = F.regexp_replace(reply, r"[\p{C}&&[^\n\t]]", "")
-    return F.nullif(strip(F.regexp_replace(printable, r"(?<![ \t])[ \t]++\n", "\n")), F.lit(""))
+def _comment(turn: Turn, context: Sequence[Turn], model: Model) -> Turn:
+    ids = dict(zip(("previous_id", "earlier_id"), (t["question_id"] for t in reversed(context))))
+    if turn["row_count"] is None:
+        return ids
+    reply, error = None, "the answer could not be condensed"
+    if turn["figures"] or not turn["row_count"]:
+        question = [f"Question: {turn['question'] or ''}", turn["summary"], turn["figures"] or ""]
+        # A comment that was written for another role may hold names that this asker must not see.
+        safe = [
+            past | {"commentary": past["summary"]} if turn["shielded"] > past["shielded"] else past
+            for past in context
+        ]
+        earlier = recap(safe, commentary="Your comment")
+        reply, error = call(model, "\n".join([INSTRUCTIONS, "", *earlier, *question]))
+    if commentary := _tidied(reply or ""):
+        return ids | {"commentary": commentary}
+    fallback = FALLBACK_TEXT.format(turn["row_count"])
+    return ids | {"commentary": fallback, "model_error": error or "the reply is empty"}
+
+
+def _tidied(reply: str) -> str:
+    """The reply without control characters and trailing blanks."""
+    printable = "".join(c for c in reply if c in "\n\t" or unicodedata.category(c)[0] != "C")
+    return re.sub(r"(?<![ \t])[ \t]++\n", "\n", printable).strip()

@@ -18,11 +18,14 @@ class StoredQuestion(NamedTuple):
     order: str | None = None
     where: str = "true"
 
+    def statement(self, table: str) -> str:
+        """The query that gives the answer from a table with the report's rows."""
+        order = f" ORDER BY {self.order}" if self.order else ""
+        return f"SELECT {self.columns} FROM {table} WHERE {self.where}{order}"
+
     def answer(self, report_rows: DataFrame) -> DataFrame:
         """The answer, given the rows of the question's report."""
-        order = f"ORDER BY {self.order}" if self.order else ""
-        statement = f"SELECT {self.columns} FROM {{rows}} WHERE {self.where} {order}"
-        return report_rows.sparkSession.sql(statement, rows=report_rows)
+        return report_rows.sparkSession.sql(self.statement("{rows}"), rows=report_rows)
 
 
 # The questions in the wording that users know. Routing goes by the keywords of these texts, and the
