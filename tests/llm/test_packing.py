@@ -13,7 +13,13 @@ from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 from tillhouse.llm.jobs import PACKING_TOKENIZER, Corpus, packing_layout
 from tillhouse.llm.packing import assemble, cut_into_pieces, pack
-from tillhouse.llm.packing_plan import fit_repeats, full_patterns, plan_sequences, take_patterns
+from tillhouse.llm.packing_plan import (
+    add_best_fit,
+    fit_repeats,
+    full_patterns,
+    plan_sequences,
+    take_patterns,
+)
 
 
 def plain_pieces(file, rows, capacity):
@@ -61,8 +67,15 @@ def test_patterns_take_most_pieces_and_the_plan_is_near_the_lower_bound():
     lengths = np.random.default_rng(2).lognormal(6.6, 0.9, 300_000).astype(int) % 2047 + 1
     histogram = Counter(lengths.tolist())
     bound = lengths.sum() / 2048
-    assert take_patterns(histogram.copy(), 2048).total() > 0.95 * bound
-    assert plan_sequences(histogram, 2048).total() < 1.003 * bound
+    by_patterns = take_patterns(histogram.copy(), 2048)
+    assert by_patterns.total() > 0.9 * bound and set(map(sum, by_patterns)) == {2048}
+    assert plan_sequences(histogram, 2048).total() < 1.0005 * bound
+
+
+def test_patterns_beat_best_fit_alone_where_no_short_pieces_fill_the_gaps():
+    histogram = Counter(np.random.default_rng(3).integers(400, 1000, 50_000).tolist())
+    alone = add_best_fit(Counter(), histogram, 2048)
+    assert plan_sequences(histogram, 2048).total() < 0.97 * alone.total()
 
 
 def test_a_piece_that_is_too_long_is_refused():

@@ -6,10 +6,10 @@ are rounded, and the pieces left over go where they fit best. The work depends o
 sequence, not on the size of the corpus.
 """
 
-import math
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Mapping
+from itertools import product
 
 import numpy as np
 
@@ -30,12 +30,15 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Plan:
 
 
 def take_patterns(stock: Counter[int], capacity: int) -> Plan:
-    """The fitted patterns, as often as their rounded count and the stock, which shrinks, allow."""
-    width = math.ceil(capacity / SIZE_CLASSES)
-    room = capacity // width
+    """The fitted patterns, as often as their rounded count and the stock, which shrinks, allow.
+
+    Each repeat takes lengths from the pattern's classes that fill the sequence exactly, the most
+    plentiful first.
+    """
+    room = min(capacity, SIZE_CLASSES)
     members = defaultdict(list)
     for length in sorted(stock):
-        members[math.ceil(length / width)].append(length)
+        members[round(length * room / capacity)].append(length)
     sizes = range(room + 1)
     counts = np.array([sum(stock[length] for length in members[size]) for size in sizes], float)
 
@@ -44,11 +47,16 @@ def take_patterns(stock: Counter[int], capacity: int) -> Plan:
     # An error in long pieces counts for more: short ones are easy to place afterwards.
     repeats = fit_repeats(patterns, counts, np.sqrt(np.arange(room + 1) / room))
 
+    def in_stock(lengths: tuple[int, ...]) -> int:
+        return min(stock[length] // lengths.count(length) for length in lengths)
+
     plan = Counter()
     for index in np.argsort(-repeats, kind="stable")[: np.count_nonzero(repeats)]:
-        wanted, classes = round(repeats[index]), [size for size in patterns[index] if size]
-        while wanted and (lengths := _draw(stock, [members[size] for size in classes])):
-            times = min(wanted, *(stock[length] // lengths.count(length) for length in lengths))
+        choices = product(*(members[size] for size in patterns[index] if size))
+        exact = [lengths for lengths in choices if sum(lengths) == capacity]
+        wanted = round(repeats[index])
+        while wanted and exact and in_stock(lengths := max(exact, key=in_stock)):
+            times = min(wanted, (in_stock(lengths) + 1) // 2)
             for length in lengths:
                 stock[length] -= times
             plan[lengths] += times
@@ -137,14 +145,3 @@ def add_best_fit(plan: Plan, stock: Mapping[int, int], capacity: int) -> Plan:
         if lengths:
             result[tuple(sorted(lengths, reverse=True))] += times
     return result
-
-
-def _draw(stock: Counter[int], classes: list[list[int]]) -> tuple[int, ...]:
-    """The longest length in stock from each class; nothing if one class has run out."""
-    drawn: list[int] = []
-    for members in classes:
-        available = [length for length in members if stock[length] > drawn.count(length)]
-        if not available:
-            return ()
-        drawn.append(available[-1])
-    return tuple(drawn)
