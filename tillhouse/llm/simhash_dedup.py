@@ -106,7 +106,7 @@ def close_links(fingerprints: DataFrame, radius: int) -> DataFrame:
         .withColumn("route", F.explode(F.lit(flip_masks(cell_bits, half))))
         .select(own_cell.bitwiseXOR(F.col("route")).alias("cell"), "fingerprint")
         .repartition(tasks, "cell")
-        .sortWithinPartitions("cell")
+        .sortWithinPartitions("cell", "fingerprint")
         .withColumn("route", own_cell.bitwiseXOR(F.col("cell")))
     )
     collide = partial(_collide, flips=flips, cell_bits=cell_bits, radius=radius)

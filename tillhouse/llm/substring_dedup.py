@@ -87,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, cover: Cover = Cover()) -> DataFra
 
 def _shared_anchors(texts: DataFrame, cover: Cover) -> DataFrame:
     """Per ``doc_id``, the starts of its ``anchors`` that occur more than once in the corpus."""
-    hashed = texts.dropna().mapInArrow(
+    hashed = _in_fixed_order(texts.dropna()).mapInArrow(
         partial(_hash_anchors, cover=cover),
         "hash bigint, doc_id bigint, start int, settled boolean",
     )
@@ -99,7 +99,7 @@ def _shared_anchors(texts: DataFrame, cover: Cover) -> DataFrame:
 def _repeated_windows(anchored: DataFrame, cover: Cover) -> DataFrame:
     """Per ``doc_id``, ``marks`` for the windows that a smaller id has, once or more for each."""
     wanted = F.when(F.col("anchors").isNotNull(), F.col("text"))
-    hashed = anchored.select(wanted.alias("text"), "doc_id", "anchors").mapInArrow(
+    hashed = _in_fixed_order(anchored.select(wanted.alias("text"), "doc_id", "anchors")).mapInArrow(
         partial(_hash_windows, cover=cover),
         "high bigint, low bigint, doc_id bigint, mark bigint, settled boolean",
     )
@@ -108,6 +108,11 @@ def _repeated_windows(anchored: DataFrame, cover: Cover) -> DataFrame:
     return repeated.groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a row is sent depends on its block, so a task that is run again must cut the same."""
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def _hash_anchors(batches: Iterator[pa.RecordBatch], cover: Cover) -> Iterator[pa.RecordBatch]:
     """An anchor that recurs in its block is settled. Its repeats are routed by id, not by hash."""
     for block in (block for batch in batches for block in blocks(batch.columns)):
@@ -201,9 +206,8 @@ def _version(text: bytes) -> int:
 
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in a run of ``length`` from one of the starts."""
-    opened, closed = (
-        np.bincount(np.clip(edge, 0, size), minlength=size + 1) for edge in (starts, starts + length)
-    )
+    edges = np.clip([starts, starts + length], 0, size)
+    opened, closed = (np.bincount(edge, minlength=size + 1) for edge in edges)
     return np.cumsum(opened - closed)[:size] > 0
 
 
