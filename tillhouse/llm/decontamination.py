@@ -118,8 +118,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     index_rows *= sum(len(masks) for _, masks in search.slots())
     passes = max(math.ceil(index_rows / search.index_rows_per_pass), 1)
     own_pass = F.pmod(F.xxhash64("part", "offset"), F.lit(passes))
+    shares = (indexed.where(own_pass == number) for number in range(passes))
     probes = _document_windows(docs, windows)
-    hits = stack(_within_radius(probes, indexed.where(own_pass == n), search) for n in range(passes))
+    hits = stack(_within_radius(probes, share, search) for share in shares)
 
     shingles = _weighted_shingles(parts, sum(counts.values()), search.shingle_words)
     matches = lookup(_verified(_passages(hits), shingles, search), items, "part")
@@ -136,7 +137,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
     return with_keys_not_in(docs, find_leaks(docs, benchmark, search))
 
@@ -238,6 +241,7 @@ def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
         own = F.slice("tile", F.col("lead") + first + 1, PART_WORDS + 1)
         return let(own, lambda some_words: _running_counts(some_words, step))
 
+    history = F.flatten(F.transform(indexes(F.col("counted"), PART_WORDS), stretch))
     kinds = (
         {"kind": kind, "size": size, "steps": size // step, "stride": stride}
         for kind, (size, stride) in enumerate(windows.kinds)
@@ -254,7 +258,7 @@ def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
     return (
         docs.select(row_key().alias("key"), let(_plain_words(), tiles).alias("tiles"))
         .select("key", F.inline_outer("tiles"))
-        .withColumn("history", F.flatten(F.transform(indexes(F.col("counted"), PART_WORDS), stretch)))
+        .withColumn("history", history)
         .select("*", one_row_each(kinds))
         .withColumn("place", F.explode(places))
         .select(
@@ -271,19 +275,21 @@ def _within_radius(probes: DataFrame, item_windows: DataFrame, search: Search) -
     The index has a fingerprint under all tolerated values of each block, so a probe needs just one
     look per block. It is narrow and sorted, since those looks wait mostly for memory.
     """
+    distinct = item_windows.select("kind", "fingerprint").distinct()
 
     def entries(slot: Column, masks: list[int]) -> DataFrame:
-        varied = item_windows.select("*", constant_rows(({"mask": m} for m in masks), "mask bigint"))
+        varied = distinct.select("*", constant_rows(({"mask": m} for m in masks), "mask bigint"))
         return varied.select(
             slot.bitwiseXOR(F.col("mask")).alias("slot"), F.col("fingerprint").alias("wanted")
         )
 
     index = stack(entries(*block) for block in search.slots()).sortWithinPartitions("slot")
+    owners = item_windows.withColumnRenamed("fingerprint", "wanted")
     return (
         probes.withColumn("slot", F.explode_outer(F.array(*(slot for slot, _ in search.slots()))))
         .join(F.broadcast(index), "slot")
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= search.radius)
-        .join(F.broadcast(item_windows.withColumnRenamed("fingerprint", "wanted")), ["kind", "wanted"])
+        .join(F.broadcast(owners), ["kind", "wanted"])
     )
 
 
