@@ -51,7 +51,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents of a corpus folder, saving each result as Parquet."""
-    docs, scratch = Corpus(spark, sf_dir)["documents"], Scratch(spark)
-    for _, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, sf_dir))
-    return docs
+    docs = Corpus(spark, sf_dir)["documents"]
+    with Scratch(spark) as scratch:
+        for _, stage in STAGES:
+            docs = scratch.save(stage(spark, docs, sf_dir))
+        return Scratch(spark).save(docs)
