@@ -70,8 +70,8 @@ def write_source(folder: Path, tables: Mapping[Table, Sequence[dict]]) -> str:
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in EXPORTED:
-        connection.sql(f"CREATE VIEW {table.name} AS FROM '{source_dir}/{table.name}.parquet'")
+    for file in Path(source_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {file.stem} AS FROM '{file}'")
     return connection
 
 
