@@ -2,7 +2,6 @@
 
 import random
 
-import duckdb
 from pyspark.sql import functions as F
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu".split()
@@ -46,12 +45,6 @@ def with_clashes(rows):
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
-def select_from_documents(folder, sql):
-    with duckdb.connect() as connection:
-        connection.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
-        return connection.sql(sql).fetchall()
-
-
 def executed_plans(spark, work):
     """The physical plans of all SQL executions that the work causes."""
     store = spark._jsparkSession.sharedState().statusStore()

@@ -2,8 +2,8 @@ import random
 
 import pytest
 
-from tests.llm.corpora import documents, odd_rows, prose, select_from_documents, with_clashes
-from tests.support import assert_same_rows, final_plan, settings
+from tests.llm.corpora import documents, odd_rows, prose, with_clashes
+from tests.support import assert_same_rows, final_plan, select, settings
 from tillhouse.llm.jobs import repeated_passage_report
 from tillhouse.llm.sql import WORDS_LEFT_AFTER_REPEATS
 from tillhouse.llm.substring_dedup import Cover, remove_repeated_passages
@@ -89,4 +89,4 @@ def test_the_report_matches_its_sql_and_shuffles_the_texts_once(spark, shop):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         report = repeated_passage_report(spark, shop)
         assert "ReusedExchange" in final_plan(report)
-    assert_same_rows(report.collect(), select_from_documents(shop, WORDS_LEFT_AFTER_REPEATS))
+    assert_same_rows(report.collect(), select(shop, WORDS_LEFT_AFTER_REPEATS))
