@@ -10,6 +10,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ SHORT_WORD_BYTES = 3
 FINGERPRINT_BITS = 60
 COUNTER_BITS = 6
 EACH_COUNTER = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, COUNTER_BITS))
+# Up to seven hashes can first be counted in half-size counters, in half as many additions.
+HALF_BITS = COUNTER_BITS // 2
+EACH_HALF = EACH_COUNTER | EACH_COUNTER << HALF_BITS
 COUNTER_TOP_BIT = 1 << (COUNTER_BITS - 1)
 LANES = [f"lane{number}" for number in range(COUNTER_BITS)]
 # Longer items are sought in parts, so that no window overflows a counter.
@@ -70,7 +74,7 @@ class Search:
         """
         for block, (low, width, flips) in enumerate(self.blocks()):
             table = F.col("kind").cast("bigint") * self.hamming_blocks + block
-            bits = F.shiftright("fingerprint", low).bitwiseAND(2**width - 1)
+            bits = _field(F.col("fingerprint"), low, 2**width - 1)
             yield F.shiftleft(table, width).bitwiseOR(bits), flip_masks(width, flips)
 
 
@@ -174,18 +178,30 @@ def _running_counts(some_words: Column, step: int) -> Column:
     def hashes(first: Column) -> Column:
         return F.struct(*(hashed(first, i).alias(f"h{i}") for i in range(step)))
 
+    def halves(group: Column) -> Column:
+        def half(shift: int) -> Column:
+            bits = (_field(group[f"h{i}"], shift, EACH_HALF) for i in range(step))
+            return reduce(add, bits).alias(LANES[shift])
+
+        return F.struct(*map(half, range(HALF_BITS)))
+
     def extend(history: Column, group: Column) -> Column:
         def lane(number: int) -> Column:
-            bits = (F.shiftright(group[f"h{i}"], number).bitwiseAND(EACH_COUNTER) for i in range(step))
-            return sum(bits, F.element_at(history, -1)[LANES[number]]).alias(LANES[number])
+            upper, lower = divmod(number, HALF_BITS)
+            more = _field(group[LANES[lower]], upper * HALF_BITS, EACH_COUNTER * (2**HALF_BITS - 1))
+            return (F.element_at(history, -1)[LANES[number]] + more).alias(LANES[number])
 
         return F.concat(history, F.array(F.struct(*map(lane, range(COUNTER_BITS)))))
 
-    groups = F.transform(indexes(F.size(some_words) - step, step), hashes)
+    groups = F.transform(F.transform(indexes(F.size(some_words) - step, step), hashes), halves)
     zeros = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in LANES))
     return F.aggregate(groups, F.array(zeros), extend)
 
 
+def _field(bits: Column, shift: int, mask: int) -> Column:
+    return (F.shiftright(bits, shift) if shift else bits).bitwiseAND(mask)
+
+
 def _majority(lanes: Iterable[Column]) -> Column:
     """The fingerprint of ``size`` words, from their counters."""
     to_top_bit = (COUNTER_TOP_BIT - 1 - F.shiftright("size", 1)).cast("bigint") * EACH_COUNTER
