@@ -1,6 +1,8 @@
 import math
 import os
+import random
 from collections import Counter, defaultdict
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +22,7 @@ from tillhouse.llm.packing_plan import (
     plan_sequences,
     take_patterns,
 )
+from tillhouse.llm.vocabulary import JsonVocabulary, packed
 
 
 def plain_pieces(file, rows, capacity):
@@ -78,6 +81,16 @@ def test_patterns_beat_best_fit_alone_where_no_short_pieces_fill_the_gaps():
     assert plan_sequences(histogram, 2048).total() < 0.97 * alone.total()
 
 
+@pytest.mark.parametrize("file", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
+def test_the_shortcut_for_plain_words_changes_no_id(file):
+    vocabulary = JsonVocabulary(Path(os.environ["TOKENIZER_DIR"], file).read_bytes())
+    draw, alphabet = random.Random(1), [*map(chr, range(0x21, 0x310)), *"aeiJnst" * 150]
+    for _ in range(30_000):
+        ending = draw.choice(["", "", ".", ",", "?!", "'s"])
+        word = "".join(draw.choices(alphabet, k=draw.randint(1, 6))) + ending
+        assert vocabulary.packed_word(word) == packed(vocabulary.ids(word))
+
+
 def test_a_piece_that_is_too_long_is_refused():
     with pytest.raises(ValueError):
         plan_sequences({9: 1}, 8)

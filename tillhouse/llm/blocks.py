@@ -29,9 +29,10 @@ def per_block(function: Callable[..., Sequence], result_type: str, *columns: Col
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
-    def in_blocks(*arrays: pa.Array) -> pa.Array:
-        results = [pa.array(function(*block), arrow_type) for block in blocks(arrays)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for block in blocks(batch if isinstance(batch, tuple) else [batch]):
+                yield pa.array(function(*block), arrow_type)
 
     return in_blocks(*columns)
 
