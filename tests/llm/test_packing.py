@@ -2,7 +2,6 @@ import math
 import os
 import random
 from collections import Counter, defaultdict
-from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -22,11 +21,15 @@ from tillhouse.llm.packing_plan import (
     plan_sequences,
     take_patterns,
 )
-from tillhouse.llm.vocabulary import JsonVocabulary, packed
+from tillhouse.llm.word_encoder import WordEncoder, packed
+
+
+def load(file):
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
 
 
 def plain_pieces(file, rows, capacity):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    tokenizer = load(file)
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
         for piece, start in enumerate(range(0, len(ids), capacity)):
@@ -81,14 +84,18 @@ def test_patterns_beat_best_fit_alone_where_no_short_pieces_fill_the_gaps():
     assert plan_sequences(histogram, 2048).total() < 0.97 * alone.total()
 
 
-@pytest.mark.parametrize("file", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
-def test_the_shortcut_for_plain_words_changes_no_id(file):
-    vocabulary = JsonVocabulary(Path(os.environ["TOKENIZER_DIR"], file).read_bytes())
-    draw, alphabet = random.Random(1), [*map(chr, range(0x21, 0x310)), *"aeiJnst" * 150]
+def test_encoding_word_by_word_changes_no_id(monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.word_encoder.REMEMBERED_WORDS", 1000)
+    tokenizer = load(PACKING_TOKENIZER)
+    encoder, draw = WordEncoder(tokenizer), random.Random(1)
+    common = [*"aeiJnsT .,!'=\n\u030c\u0338Σ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    alphabet = [*map(chr, range(0x310)), *common * 100]
     for _ in range(30_000):
-        ending = draw.choice(["", "", ".", ",", "?!", "'s"])
-        word = "".join(draw.choices(alphabet, k=draw.randint(1, 6))) + ending
-        assert vocabulary.packed_word(word) == packed(vocabulary.ids(word))
+        text = "".join(draw.choices(alphabet, k=draw.randrange(9)))
+        assert encoder.encode(text.encode()) == packed(tokenizer.encode(text).ids)
+    assert len(encoder) <= 1000
+    with pytest.raises(ValueError):
+        WordEncoder(load("byte_bpe_50k.json"))
 
 
 def test_a_piece_that_is_too_long_is_refused():

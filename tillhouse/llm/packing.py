@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.llm.blocks import per_row
 from tillhouse.llm.packing_plan import Plan, plan_sequences
 from tillhouse.llm.texts import whole_text
-from tillhouse.llm.vocabulary import packed, share_vocabulary
+from tillhouse.llm.vocabulary import share_vocabulary
+from tillhouse.llm.word_encoder import packed
 from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.scratch import Scratch
 
@@ -33,14 +34,14 @@ def cut_into_pieces(
     little-endian unsigned 32-bit numbers. A null or empty text is one piece, the end id. Every row
     gets its own pieces, also if its id is null or repeated.
 
-    Set ``word_by_word`` for a tokenizer that splits at white space and drops it. The ids are then
-    the same, but several times faster to get, because most words have been met before.
+    Set ``word_by_word`` for a .json tokenizer that splits at white space and drops it. The ids are
+    then the same, but several times faster to get.
     """
     vocabulary = share_vocabulary(docs.sparkSession, tokenizer)
 
     def cut(text: bytes) -> list[bytes]:
         if word_by_word:
-            ids = b"".join(map(vocabulary.value.word_ids.__getitem__, text.split()))
+            ids = vocabulary.value.by_words.encode(text)
         else:
             ids = packed(vocabulary.value.ids(text.decode()))
         ids += packed([end_id])

@@ -1,10 +1,8 @@
 """One interface to the files of ``tokenizers`` (.json) and of ``sentencepiece`` (.model)."""
 
 import os
-import re
-import struct
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import groupby
 from pathlib import Path
@@ -14,11 +12,9 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-FOLDER_VARIABLE = "TOKENIZER_DIR"
+from tillhouse.llm.word_encoder import WordEncoder
 
-# What most words are made of: Latin letters, which no normalization joins, and a closing mark.
-_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
-_MARKS = ".,;:!?"
+FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 
 class Vocabulary(ABC):
@@ -42,15 +38,6 @@ class Vocabulary(ABC):
         that unit and the second from there on are together the encoding of the joined text.
         """
 
-    def packed_word(self, word: str) -> bytes:
-        """The :func:`packed` ids of a text without white space."""
-        return packed(self.ids(word))
-
-    @cached_property
-    def word_ids(self) -> "Memo":
-        """:meth:`packed_word` by UTF-8 word, remembered for the life of the Python worker."""
-        return Memo(lambda word: self.packed_word(word.decode()), 160_000)
-
 
 class PieceVocabulary(Vocabulary):
     """A SentencePiece BPE model, whose units are its tokens.
@@ -95,55 +82,10 @@ class JsonVocabulary(Vocabulary):
             offsets = [offset for _, offset in tokens]
             yield offsets[0][0], offsets[-1][1], len(offsets)
 
-    def packed_word(self, word: str) -> bytes:
-        """A plain word goes straight to the model, once for all its cases and closing marks."""
-        plain, spellings, units = self._shortcut
-        if not (match := plain.fullmatch(word)):
-            return packed(self.ids(word))
-        return units[match[1].translate(spellings)] + units[match[2].translate(spellings)]
-
     @cached_property
-    def _shortcut(self) -> tuple[re.Pattern, dict[int, str], "Memo"]:
-        """Ask the tokenizer which letters it keeps together, and which marks it splits off."""
-        spelled = {char: "".join(self._prepared(char)) for char in _LETTERS + _MARKS}
-        a = spelled["a"]
-        letters = "".join(c for c in _LETTERS if self._prepared(f"a{c}a") == [a + spelled[c] + a])
-        marks = "".join(c for c in _MARKS if self._prepared(f"a{c}") == [a, spelled[c]])
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        safe = letters and marks and not any(set(token.content) <= set(spelled) for token in added)
-        plain = re.compile(f"([{letters}]+)([{marks}]?)" if safe else "(?!)")
-        tokenize = self._tokenizer.model.tokenize
-        units = Memo(lambda unit: packed([token.id for token in tokenize(unit)]), 340_000)
-        return plain, str.maketrans(spelled), units
-
-    def _prepared(self, text: str) -> list[str]:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-        text = normalizer.normalize_str(text) if normalizer else text
-        return [unit for unit, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
-
-
-class Memo(dict):
-    """A function's results for up to ``capacity`` short words, at the speed of a dictionary."""
-
-    LONGEST_WORD = 32
-
-    def __init__(self, function: Callable[..., bytes], capacity: int):
-        self._function, self._capacity = function, capacity
-
-    def __missing__(self, word: str | bytes) -> bytes:
-        result = self._function(word)
-        if len(self) >= self._capacity:
-            # Frequent words tend to be met first, so the latest make room.
-            for _ in range(self._capacity // 4):
-                self.popitem()
-        if len(word) <= self.LONGEST_WORD:
-            self[word] = result
-        return result
-
-
-def packed(ids: list[int]) -> bytes:
-    """The ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def by_words(self) -> WordEncoder:
+        """An encoder that remembers words for the life of the Python worker."""
+        return WordEncoder(self._tokenizer)
 
 
 def share_vocabulary(spark: SparkSession, file: str) -> Broadcast:
