@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import EARLY, customer, line, order, product, rows_of, write_source
-from tillhouse.questions import language_model
+from tillhouse.questions import generated_sql, language_model
 from tillhouse.questions.chat import chat_end_to_end
 from tillhouse.questions.generated_sql import answer_novel_questions, statement_in
 from tillhouse.questions.guard import ReadOnlyWarehouse, Refused
@@ -135,6 +135,12 @@ def test_generated_statements_are_checked_and_run(spark, tmp_path):
     assert texts == ["shouted,n\nO** P***,1\n", "shouted,n\nONA PELL,1\n"]
 
 
+def test_a_statement_that_runs_too_long_is_cancelled(spark):
+    endless = spark.range(10**13, numPartitions=1).selectExpr("max(xxhash64(id))")
+    with pytest.raises(Exception, match="cancelled"), generated_sql._time_limit(spark, 0):
+        endless.collect()
+
+
 @pytest.fixture(scope="module")
 def read_only(spark, awkward_warehouse):
     spark.range(1).write.saveAsTable("salaries")

@@ -7,7 +7,7 @@ from datetime import datetime
 from functools import partial
 from hashlib import sha256
 from itertools import islice
-from threading import Timer
+from threading import Event, Thread
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -82,7 +82,7 @@ def answer_open_turns(
 
     Turns come with ``statement``, ``export``, ``row_count``, ``summary`` and ``columns``, which are
     filled in, and get ``status`` and ``problem``. A prompt recaps the session's last two answered
-    turns, generated ones included. So sessions advance in rounds, each as far as a statement whose
+    turns, generated ones included. So sessions advance in waves, each as far as a statement whose
     outcome is not known; those are then run, each once for each role, and the sessions go on.
     """
     spark = turns.sparkSession
@@ -161,29 +161,38 @@ class _Runner:
         roles = (DEFAULT_ROLE, MASKED_ROLE)
         self.views = {role: ReadOnlyWarehouse(spark, warehouse_dir, role) for role in roles}
         self.store = Store(spark, scratch.new_path())
+        self.by_plan: dict[tuple, dict] = {}
 
     def outcomes(self) -> DataFrame:
         return self.store.read(_OUTCOMES)
 
     def run(self, statements: DataFrame) -> None:
-        """Add the outcomes that are lacking. On a page, statements with one plan run as one."""
+        """Add the outcomes that are lacking."""
         new = missing_from(statements, self.outcomes(), _OUTCOMES.key)
-        waiting = map(tuple, new.orderBy(F.lower("statement"), "statement").toLocalIterator())
+        waiting = map(tuple, new.toLocalIterator())
         while page := list(islice(waiting, STATEMENTS_PER_PAGE)):
-            found, firsts, same_as, jobs = {}, {}, {}, {}
-            for key in page:
-                try:
-                    plan = self.views[key[1]].query(key[0])
-                except (Refused, PySparkException, Py4JJavaError) as error:
-                    found[key] = _failure(error)
-                    continue
-                same_as[key] = firsts.setdefault((key[1], meaning(plan)), key)
-                jobs.setdefault(same_as[key], partial(self._answer, plan, *key))
-            found |= run_together(self.spark, jobs)
-            rows = [found[same_as.get(key, key)] | dict(zip(_OUTCOMES.key, key)) for key in page]
+            found = self._run_page(page)
+            rows = [found[key] | dict(zip(_OUTCOMES.key, key)) for key in page]
             with self.store.transaction() as transaction:
                 transaction.append(_OUTCOMES, literal_rows(self.spark, rows, _OUTCOMES.ddl))
 
+    def _run_page(self, page: list[tuple[str, str]]) -> dict[tuple[str, str], dict]:
+        """A statement with the plan of a recent one takes over its outcome."""
+        failures, plan_of, jobs = {}, {}, {}
+        for statement, role in page:
+            try:
+                result = self.views[role].query(statement)
+            except (Refused, PySparkException, Py4JJavaError) as error:
+                failures[statement, role] = _failure(error)
+                continue
+            plan = plan_of[statement, role] = role, meaning(result)
+            if plan not in self.by_plan:
+                jobs.setdefault(plan, partial(self._answer, result, statement, role))
+        recent = dict(list(self.by_plan.items())[-KNOWN_OUTCOMES:])
+        known = self.by_plan | run_together(self.spark, jobs)
+        self.by_plan = recent | {plan: known[plan] for plan in jobs}
+        return failures | {key: known[plan] for key, plan in plan_of.items()}
+
     def _answer(self, plan: DataFrame, statement: str, role: str) -> dict:
         export = f"{role_folder(role)}/{sha256(statement.encode()).hexdigest()}"
         try:
@@ -205,13 +214,18 @@ def _failure(error: Exception) -> dict:
 
 @contextmanager
 def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
-    """Cancel the jobs that this thread has running when the time is up."""
-    context, tag = spark.sparkContext, uuid4().hex
-    timer = Timer(seconds, context.cancelJobsWithTag, [tag])
+    """Cancel this thread's jobs once the time is up; again and again, as a query has several."""
+    context, tag, finished = spark.sparkContext, uuid4().hex, Event()
+
+    def watch() -> None:
+        finished.wait(seconds)
+        while not finished.wait(1):
+            context.cancelJobsWithTag(tag)
+
     context.addJobTag(tag)
-    timer.start()
+    Thread(target=watch, daemon=True).start()
     try:
         yield
     finally:
-        timer.cancel()
+        finished.set()
         context.removeJobTag(tag)
