@@ -1,9 +1,13 @@
 """Small corpora for the tests. All their prose is made up from random syllables."""
 
 import random
+import re
+from unittest.mock import patch
 
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import Scratch
+
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe qui ro su ta ve wi xo zu".split()
 
 # Names that the operators use for their own columns.
@@ -45,15 +49,11 @@ def with_clashes(rows):
     return rows.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
-def executed_plans(spark, work):
-    """The physical plans of all SQL executions that the work causes."""
-    store = spark._jsparkSession.sharedState().statusStore()
-
-    def executions():
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        found = store.executionsList()
-        return [found.apply(number) for number in range(max(found.size() - 50, 0), found.size())]
-
-    last = max((execution.executionId() for execution in executions()), default=-1)
-    work()
-    return [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+def collect_without_python(job, *arguments):
+    """The job's rows, having checked that no plan on the way runs Python or compares all pairs."""
+    with patch.object(Scratch, "save", autospec=True, side_effect=Scratch.save) as save:
+        result = job(*arguments)
+    for frame in [result, *(call.args[1] for call in save.call_args_list)]:
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", plan)
+    return result.collect()

@@ -1,7 +1,7 @@
 import random
 import re
 
-from tests.llm.corpora import documents, executed_plans, odd_rows, prose, with_clashes
+from tests.llm.corpora import collect_without_python, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
 from tillhouse.llm.decontamination import FINGERPRINT_BITS, Search, drop_contaminated, find_leaks
 from tillhouse.llm.jobs import Corpus, contamination_report
@@ -93,9 +93,8 @@ def test_the_report_flags_the_documents_that_contain_an_item_without_python(spar
         rows = rows_of(Corpus(spark, shop)[table], key, "text")
         return [(number, " ".join(re.findall(r"\w+", text.lower()))) for number, text in rows]
 
-    items, docs, found = plain("benchmark", "item_id"), plain("documents", "doc_id"), []
-    plans = executed_plans(spark, lambda: found.extend(contamination_report(spark, shop).collect()))
+    items, docs = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    found = collect_without_python(contamination_report, spark, shop)
     expected = [(n, sum(item in text for _, item in items)) for n, text in docs]
     assert any(count for _, count in expected)
     assert_same_rows([(row.doc_id, row.n_items) for row in found], expected)
-    assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))

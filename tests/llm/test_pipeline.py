@@ -3,6 +3,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
+from tillhouse.cli import main
+from tillhouse.llm import jobs
 from tillhouse.sources.scratch import Scratch
 
 ITEM = prose("item", 30)
@@ -51,3 +53,10 @@ def test_each_stage_takes_out_its_own_cases_and_no_others(spark, tmp_path):
 @pytest.mark.parametrize("rows", [[], [(None, None)]], ids=["empty", "nulls"])
 def test_a_corpus_of_which_nothing_is_left(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect() == []
+
+
+def test_a_command_writes_the_training_sequences(spark, tmp_path):
+    folder, output = write_corpus(spark, tmp_path, CLEAN[:30]), str(tmp_path / "sequences")
+    command = ["training-sequences", "--corpus-dir", folder, "--output", output]
+    assert main(command, spark, modules=[jobs]) == 0
+    assert sum(len(row.offsets) for row in spark.read.parquet(output).collect()) == 30

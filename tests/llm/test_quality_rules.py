@@ -7,7 +7,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, executed_plans, odd_rows, prose, with_clashes
+from tests.llm.corpora import collect_without_python, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, rows_of, select
 from tillhouse.llm import quality_rules
 from tillhouse.llm.jobs import quality_report
@@ -97,7 +97,5 @@ def test_an_empty_table(spark):
 
 
 def test_the_report_matches_its_sql_without_python(spark, shop):
-    found = []
-    plans = executed_plans(spark, lambda: found.extend(quality_report(spark, shop).collect()))
+    found = collect_without_python(quality_report, spark, shop)
     assert_same_rows([row[:7] for row in found], select(shop, BASE_QUALITY_SIGNALS))
-    assert plans and not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))

@@ -13,9 +13,9 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``root`` into links to the component's smallest node.
 
     Large-star and small-star steps alternate (Kiveris et al. 2014). They never add links, and a
-    chain of n nodes takes about log n rounds. Each is a minimum, which tasks combine before the
-    shuffle, and a join, which Spark can split, so a node may have any number of neighbours. Every
-    round is saved. The smallest node of a component has no row.
+    chain of n nodes takes about log n of each. A step is a minimum, which tasks combine before
+    the shuffle, and a join, which Spark can split, so a node may have any number of neighbours.
+    Every pair of steps is saved. The smallest node of a component has no row.
     """
     links = scratch.save(links.select("node", "root").distinct())
     while not _only_stars(links):
