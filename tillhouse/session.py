@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small batch touches many months, and one task would create their files one after another.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hashing instead of sorting wherever the measured partitions are this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Beyond 2000 partitions Spark reports only average sizes, which would hide a hot key.
