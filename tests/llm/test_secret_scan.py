@@ -77,6 +77,12 @@ def test_a_key_is_confirmed_in_every_encoding_unless_its_lengths_are_off(kind):
         assert confirmed(text) == []
 
 
+def test_a_key_with_encryption_headers_needs_whole_cipher_blocks():
+    headers = f"\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{noise(16).hex().upper()}\n\n"
+    whole, cut = (armoured(noise(n), "RSA PRIVATE KEY").replace("\n", headers, 1) for n in (96, 90))
+    assert confirmed(f"{whole} {cut}") == [("encrypted_key", whole)]
+
+
 def test_a_token_needs_a_header_and_a_signature_that_agree():
     for signed in (token({"alg": "HS256", "typ": "JWT"}, 32), token({"alg": "RS256"}, 256)):
         assert confirmed(f"Bearer eye.{signed}. Next") == [("signed_token", signed)]

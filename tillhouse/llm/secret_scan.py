@@ -32,6 +32,10 @@ BASE_PATTERNS = {
 }
 
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]++)-----END \1-----")
+_ENCRYPTED = re.compile(
+    r"-----BEGIN ([A-Z]+ PRIVATE KEY)-----\s++Proc-Type: 4,ENCRYPTED\s++"
+    r"DEK-Info: [A-Z0-9-]+-CBC,((?:[0-9A-Fa-f]{16})++)\s([A-Za-z0-9+/=\s]++)-----END \1-----"
+)
 _TOKEN = re.compile(r"(?a)(?<![\w-])(?=(e[wy][\w-]++\.[\w-]*+\.[\w-]++))")
 _HEX = re.compile("[0-9A-Fa-f]{64,}")
 _BASE64 = re.compile("[A-Za-z0-9+/_-]{40,}={0,2}")
@@ -105,6 +109,10 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
     for match in _TOKEN.finditer(text):
         if is_signed_token(match[1]):
             yield "signed_token", *match.span(1)
+    for match in _ENCRYPTED.finditer(text):
+        # All the structure that shows is whole cipher blocks, each as long as the initial vector.
+        if (data := decode_base64(match[3])) and len(data) % len(bytes.fromhex(match[2])) == 0:
+            yield "encrypted_key", *match.span()
     for data, span in _decoded(text):
         if kind := private_key_kind(data):
             yield kind, *span
