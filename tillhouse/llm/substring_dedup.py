@@ -7,7 +7,8 @@ every shared window. Shared anchors are then extended to the full windows around
 those are compared, by 128-bit hashes. No pairs of documents are ever formed.
 
 Before either shuffle, each block of text settles its own repeats and sends one row per hash, so a
-passage in a third of all documents weighs no more than any other.
+passage in a third of all documents weighs no more than any other. Rows stay in text order and
+have their changing columns side by side, so that the rest compresses to almost nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -89,7 +90,7 @@ def _shared_anchors(texts: DataFrame, cover: Cover) -> DataFrame:
     """Per ``doc_id``, the starts of its ``anchors`` that occur more than once in the corpus."""
     hashed = _in_fixed_order(texts.dropna()).mapInArrow(
         partial(_hash_anchors, cover=cover),
-        "hash bigint, doc_id bigint, start int, settled boolean",
+        "hash bigint, start int, doc_id bigint, settled boolean",
     )
     occurrences = F.count("*").over(Window.partitionBy("hash"))
     shared = hashed.withColumn("occurrences", occurrences).where("settled OR occurrences > 1")
@@ -101,7 +102,7 @@ def _repeated_windows(anchored: DataFrame, cover: Cover) -> DataFrame:
     wanted = F.when(F.col("anchors").isNotNull(), F.col("text"))
     hashed = _in_fixed_order(anchored.select(wanted.alias("text"), "doc_id", "anchors")).mapInArrow(
         partial(_hash_windows, cover=cover),
-        "high bigint, low bigint, doc_id bigint, mark bigint, settled boolean",
+        "high bigint, low bigint, mark bigint, doc_id bigint, settled boolean",
     )
     first = F.min("doc_id").over(Window.partitionBy("high", "low"))
     repeated = hashed.withColumn("first", first).where("settled OR first < doc_id")
@@ -128,8 +129,8 @@ def _hash_anchors(batches: Iterator[pa.RecordBatch], cover: Cover) -> Iterator[p
         yield pa.record_batch(
             {
                 "hash": np.where(heads == np.arange(len(heads)), hashes, ids),
-                "doc_id": ids,
                 "start": starts.astype(np.int32),
+                "doc_id": ids,
                 "settled": np.bincount(heads)[heads] > 1,
             }
         ).take(np.argsort(order))
@@ -156,8 +157,8 @@ def _hash_windows(batches: Iterator[pa.RecordBatch], cover: Cover) -> Iterator[p
             {
                 "high": np.where(settled, ids, high),
                 "low": np.where(settled, 0, low),
-                "doc_id": ids,
                 "mark": marks,
+                "doc_id": ids,
                 "settled": settled,
             }
         ).take(wanted[np.argsort(order[wanted])])
