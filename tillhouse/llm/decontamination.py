@@ -17,26 +17,26 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.hamming import flip_masks
 from tillhouse.llm.texts import indexes, let, row_key, whole_text, with_keys_not_in
-from tillhouse.operators.frames import constant_rows, one_row_each, stack
+from tillhouse.operators.frames import constant_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Scratch
 
-# Matching ignores case, punctuation and layout.
-PLAIN_WORD = r"[\p{L}\p{M}\p{N}]+"
+# Matching ignores case, punctuation and layout. Naming a-z first spares most Unicode lookups.
+PLAIN_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
 # Words of up to so many bytes are hashed with the next, or "the" would make all windows alike.
 SHORT_WORD_BYTES = 3
 
-# Each fingerprint bit has a 6-bit counter. Ten share a long, so one addition updates them all.
+# Each fingerprint bit has a counter. Many share a long, a lane, so one addition updates them all.
 FINGERPRINT_BITS = 60
-COUNTER_BITS = 6
-EACH_COUNTER = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, COUNTER_BITS))
-# Up to seven hashes can first be counted in half-size counters, in half as many additions.
-HALF_BITS = COUNTER_BITS // 2
-EACH_HALF = EACH_COUNTER | EACH_COUNTER << HALF_BITS
-COUNTER_TOP_BIT = 1 << (COUNTER_BITS - 1)
-LANES = [f"lane{number}" for number in range(COUNTER_BITS)]
-# Longer items are sought in parts, so that no window overflows a counter.
-PART_WORDS = 2**COUNTER_BITS
+# A run of up to so many words is counted in nibbles; the runs of a window are added up in bytes.
+RUN_WORDS = 8
+EACH_NIBBLE = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, 4))
+EACH_BYTE = sum(1 << bit for bit in range(0, FINGERPRINT_BITS, 8))
+LANES = [f"lane{number}" for number in range(4)]
+# A window's counters start so high that a majority carries into this bit.
+MAJORITY_BIT = 5
+# Longer items are sought in parts, so that no counter carries beyond that.
+PART_WORDS = 2 ** (MAJORITY_BIT + 1)
 # Longer documents are cut into overlapping tiles, which bounds the size of a row.
 TILE_WORDS = 16 * PART_WORDS
 # A passage reaches this far beyond the place of the item, to allow for inserted words.
@@ -67,15 +67,23 @@ class Search:
         for block in range(min(count, self.radius + 1)):
             yield block * width, width, (self.radius - block) // count
 
-    def slots(self) -> Iterator[tuple[Column, list[int]]]:
-        """For each block, a window's index key and the tolerated changes to it.
+    def flips(self) -> list[dict[str, int]]:
+        """Every tolerated change, as a ``mask``, to every ``block``."""
+        return [
+            {"block": block, "mask": mask}
+            for block, (_, width, flips) in enumerate(self.blocks())
+            for mask in flip_masks(width, flips)
+        ]
+
+    def slot(self) -> Column:
+        """The index key for one ``block`` of the ``fingerprint`` of a window of some ``kind``.
 
         Keys are consecutive numbers, which lets Spark hold the index as a plain array.
         """
-        for block, (low, width, flips) in enumerate(self.blocks()):
-            table = F.col("kind").cast("bigint") * self.hamming_blocks + block
-            bits = _field(F.col("fingerprint"), low, 2**width - 1)
-            yield F.shiftleft(table, width).bitwiseOR(bits), flip_masks(width, flips)
+        width = FINGERPRINT_BITS // self.hamming_blocks
+        table = F.col("kind").cast("bigint") * self.hamming_blocks + F.col("block")
+        bits = F.call_function("shiftright", F.col("fingerprint"), F.col("block") * width)
+        return F.shiftleft(table, width).bitwiseOR(bits.bitwiseAND(2**width - 1))
 
 
 class _Windows:
@@ -93,6 +101,15 @@ class _Windows:
         self.kinds = sorted(set(shapes.values()))
         self.kind_of = {length: self.kinds.index(shape) for length, shape in shapes.items()}
         self.offsets = {length: length - size for length, (size, _) in shapes.items()}
+        self.longest_run = max(min(stride, RUN_WORDS) for _, stride in self.kinds)
+        self.most_runs = max(size // min(stride, RUN_WORDS) for size, stride in self.kinds)
+
+    def layout(self, kind: int) -> dict[str, int]:
+        """A window of this kind consists of ``n_runs`` runs of ``step << level`` words."""
+        size, stride = self.kinds[kind]
+        run = min(stride, RUN_WORDS)
+        level = (run // self.step).bit_length() - 1
+        return {"kind": kind, "size": size, "run": run, "level": level, "n_runs": size // run}
 
     def _shape(self, length: int) -> tuple[int, int]:
         stride = self.step
@@ -119,7 +136,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     indexed = scratch.save(_item_windows(parts, windows))
     index_rows = sum(count * windows.offsets[length] for length, count in counts.items())
-    index_rows *= sum(len(masks) for _, masks in search.slots())
+    index_rows *= len(search.flips())
     passes = max(math.ceil(index_rows / search.index_rows_per_pass), 1)
     own_pass = F.pmod(F.xxhash64("part", "offset"), F.lit(passes))
     shares = (indexed.where(own_pass == number) for number in range(passes))
@@ -165,80 +182,94 @@ def _parts(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _running_counts(some_words: Column, step: int) -> Column:
-    """The counters of the bits set in the words' hashes, after 0, ``step``, 2 ``step``... words.
-
-    A counter may spill into its neighbour here; the difference of two states is right regardless.
-    """
+def _word_hashes(some_words: Column) -> Column:
+    """The hash of each word, or of a short word and the next."""
 
-    def hashed(first: Column, i: int) -> Column:
-        word, following = some_words[first + i], some_words[first + (i + 1)]
+    def hashed(word: Column, place: Column) -> Column:
+        following = F.get(some_words, place + 1)
         return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, following))
 
-    def hashes(first: Column) -> Column:
-        return F.struct(*(hashed(first, i).alias(f"h{i}") for i in range(step)))
+    return F.transform(some_words, hashed)
+
+
+def _cut(values: Column, length: int) -> Column:
+    """Successive slices of an array that have the given length; a shorter rest is left out."""
+
+    def slices(whole: Column) -> Column:
+        starts = indexes(F.size(whole) - (length - 1), length)
+        return F.transform(starts, lambda start: F.slice(whole, start + 1, length))
 
-    def halves(group: Column) -> Column:
-        def half(shift: int) -> Column:
-            bits = (_field(group[f"h{i}"], shift, EACH_HALF) for i in range(step))
-            return reduce(add, bits).alias(LANES[shift])
+    return let(values, slices)
 
-        return F.struct(*map(half, range(HALF_BITS)))
 
-    def extend(history: Column, group: Column) -> Column:
+def _tallies(hashes: Column, windows: _Windows) -> Column:
+    """For each level, the counters of the bits set in each run. A level adds pairs of the last."""
+
+    def counted(run: Column) -> Column:
         def lane(number: int) -> Column:
-            upper, lower = divmod(number, HALF_BITS)
-            more = _field(group[LANES[lower]], upper * HALF_BITS, EACH_COUNTER * (2**HALF_BITS - 1))
-            return (F.element_at(history, -1)[LANES[number]] + more).alias(LANES[number])
+            bits = (run[i].bitwiseAND(EACH_NIBBLE << number) for i in range(windows.step))
+            return reduce(add, bits).alias(LANES[number])
+
+        return F.struct(*map(lane, range(len(LANES))))
+
+    def added(pair: Column) -> Column:
+        return F.struct(*((pair[0][lane] + pair[1][lane]).alias(lane) for lane in LANES))
 
-        return F.concat(history, F.array(F.struct(*map(lane, range(COUNTER_BITS)))))
+    def levels(runs: Column, length: int) -> Column:
+        def with_longer(own: Column) -> Column:
+            return F.concat(F.array(own), levels(F.transform(_cut(own, 2), added), 2 * length))
 
-    groups = F.transform(F.transform(indexes(F.size(some_words) - step, step), hashes), halves)
-    zeros = F.struct(*(F.lit(0).cast("bigint").alias(name) for name in LANES))
-    return F.aggregate(groups, F.array(zeros), extend)
+        return F.array(runs) if length == windows.longest_run else let(runs, with_longer)
 
+    return levels(F.transform(_cut(hashes, windows.step), counted), windows.step)
 
-def _field(bits: Column, shift: int, mask: int) -> Column:
-    return (F.shiftright(bits, shift) if shift else bits).bitwiseAND(mask)
 
+def _fingerprint(first: Column, windows: _Windows) -> Column:
+    """The bits set in most of the ``size`` words in ``n_runs`` of the ``runs``, from ``first`` on.
+
+    It has no lambda, so Spark compiles it instead of interpreting it for every window.
+    """
+    head_start = (2**MAJORITY_BIT - 1 - F.shiftright("size", 1)).cast("bigint") * EACH_BYTE
+
+    def count(lane: str, i: int) -> Column:
+        return F.when(F.col("n_runs") > i, F.get("runs", first + i)[lane]).otherwise(0)
 
-def _majority(lanes: Iterable[Column]) -> Column:
-    """The fingerprint of ``size`` words, from their counters."""
-    to_top_bit = (COUNTER_TOP_BIT - 1 - F.shiftright("size", 1)).cast("bigint") * EACH_COUNTER
-    top_bits = ((lane + to_top_bit).bitwiseAND(COUNTER_TOP_BIT * EACH_COUNTER) for lane in lanes)
-    placed = (F.shiftright(bits, COUNTER_BITS - 1 - number) for number, bits in enumerate(top_bits))
+    counts = [[count(lane, i) for i in range(windows.most_runs)] for lane in LANES]
+
+    def majority(bit: int) -> Column:
+        nibbles = (F.shiftright(run, bit) for run in counts[bit % len(LANES)])
+        total = reduce(add, (some.bitwiseAND(0xF * EACH_BYTE) for some in nibbles), head_start)
+        return F.shiftleft(F.shiftright(total, MAJORITY_BIT).bitwiseAND(EACH_BYTE), bit)
+
+    bits = reduce(lambda a, b: a.bitwiseOR(b), map(majority, range(8)))
     # Were it nullable, the optimizer would compute it a second time to filter out nulls.
-    return F.coalesce(reduce(lambda a, b: a.bitwiseOR(b), placed), F.lit(0)).alias("fingerprint")
+    return F.coalesce(bits, F.lit(0)).alias("fingerprint")
 
 
 def _item_windows(parts: DataFrame, windows: _Windows) -> DataFrame:
     """The fingerprint at every offset of each part, since a document's stride may hit any."""
-    kinds = constant_rows(
-        (
-            {"length": length, "kind": kind, "size": windows.kinds[kind][0]}
-            for length, kind in windows.kind_of.items()
-        ),
-        "length int, kind int, size int",
-    )
-    window = F.slice("words", F.col("offset") + 1, F.col("size") + 1)
-    counts = let(window, lambda own: F.element_at(_running_counts(own, windows.step), -1))
+    kinds = [{"length": length} | windows.layout(kind) for length, kind in windows.kind_of.items()]
+    hashes = F.slice(_word_hashes(F.col("words")), F.col("offset") + 1, F.col("size"))
     return (
-        parts.select("*", kinds)
+        parts.select("*", _rows_of_ints(kinds))
         .where(F.col("length") == F.size("words"))
         .withColumn("offset", F.explode(indexes(F.col("length") - F.col("size"))))
-        .withColumn("counts", counts)
-        .select("part", "length", "offset", "kind", _majority(F.col("counts")[n] for n in LANES))
+        .withColumn("runs", F.get(_tallies(hashes, windows), F.col("level")))
+        .select("part", "length", "offset", "kind", _fingerprint(F.lit(0), windows))
     )
 
 
+def _rows_of_ints(rows: list[dict[str, int]]) -> Column:
+    return constant_rows(rows, ", ".join(f"{name} int" for name in rows[0]))
+
+
 def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
     """One row per window, which starts at word ``start`` of its ``tile``.
 
-    A tile also holds the words on either side that a passage can reach. Counts run through it in
-    stretches as long as a part, because ``aggregate`` copies its whole history at every step. A
-    window of any size is then the end of one stretch and the beginning of the next.
+    A tile also holds the words on either side that a passage can reach. Its words are hashed and
+    counted once, however many windows they lie in.
     """
-    step, sizes = windows.step, [size for size, _ in windows.kinds]
+    sizes = [size for size, _ in windows.kinds]
     margin, span = max(windows.offsets.values()) + SLACK_WORDS, TILE_WORDS + max(sizes)
 
     def tiles(all_words: Column) -> Column:
@@ -253,34 +284,24 @@ def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
 
         return F.transform(indexes(F.size(all_words) - min(sizes), TILE_WORDS), tile)
 
-    def stretch(first: Column) -> Column:
-        own = F.slice("tile", F.col("lead") + first + 1, PART_WORDS + 1)
-        return let(own, lambda some_words: _running_counts(some_words, step))
-
-    history = F.flatten(F.transform(indexes(F.col("counted"), PART_WORDS), stretch))
-    kinds = (
-        {"kind": kind, "size": size, "steps": size // step, "stride": stride}
-        for kind, (size, stride) in enumerate(windows.kinds)
-    )
-    fitting = F.zeroifnull("counted") - F.col("size") + 1
-    places = indexes(F.least(fitting, F.lit(TILE_WORDS)), F.col("stride"))
-    # Each stretch has one state more than it has steps.
-    stretch_number = F.shiftright("place", COUNTER_BITS)
-    first = F.shiftright("place", step.bit_length() - 1) + stretch_number
-    border = (stretch_number + 1) * (PART_WORDS // step + 1) - 1
-    last = first + F.col("steps")
-    states = (first, F.least(last, border), F.when(last > border, last + 1).otherwise(0))
-    before, here, beyond = (F.get("history", state) for state in states)
+    hashes = F.slice(_word_hashes(F.col("tile")), F.col("lead") + 1, F.col("counted"))
+    kinds = [
+        windows.layout(kind) | {"hop": math.ceil(stride / RUN_WORDS)}
+        for kind, (_, stride) in enumerate(windows.kinds)
+    ]
+    fitting = F.zeroifnull(F.array_size("runs")) - F.col("n_runs") + 1
+    firsts = indexes(F.least(fitting, TILE_WORDS / F.col("run")), F.col("hop"))
     return (
         docs.select(row_key().alias("key"), let(_plain_words(), tiles).alias("tiles"))
         .select("key", F.inline_outer("tiles"))
-        .withColumn("history", history)
-        .select("*", one_row_each(kinds))
-        .withColumn("place", F.explode(places))
+        .withColumn("tallies", _tallies(hashes, windows))
+        .select("*", _rows_of_ints(kinds))
+        .withColumn("runs", F.get("tallies", F.col("level")))
+        .withColumn("first", F.explode(firsts))
         .select(
             *("key", "tile", "tile_start", "kind"),
-            (F.col("lead") + F.col("place")).alias("start"),
-            _majority(here[lane] - before[lane] + beyond[lane] for lane in LANES),
+            (F.col("lead") + F.col("first") * F.col("run")).alias("start"),
+            _fingerprint(F.col("first"), windows),
         )
     )
 
@@ -289,21 +310,23 @@ def _within_radius(probes: DataFrame, item_windows: DataFrame, search: Search) -
     """Each probe with the item windows of its kind that are close to it, once or more.
 
     The index has a fingerprint under all tolerated values of each block, so a probe needs just one
-    look per block. It is narrow and sorted, since those looks wait mostly for memory.
+    look per block. A slot's candidates lie side by side, since those looks wait mostly for memory.
+    Both broadcasts are bounded by ``index_rows_per_pass``.
     """
-    distinct = item_windows.select("kind", "fingerprint").distinct()
-
-    def entries(slot: Column, masks: list[int]) -> DataFrame:
-        varied = distinct.select("*", constant_rows(({"mask": m} for m in masks), "mask bigint"))
-        return varied.select(
-            slot.bitwiseXOR(F.col("mask")).alias("slot"), F.col("fingerprint").alias("wanted")
-        )
-
-    index = stack(entries(*block) for block in search.slots()).sortWithinPartitions("slot")
+    index = (
+        item_windows.select("kind", "fingerprint")
+        .distinct()
+        .select("*", _rows_of_ints(search.flips()))
+        .groupBy(search.slot().bitwiseXOR(F.col("mask")).alias("slot"))
+        .agg(F.collect_list("fingerprint").alias("candidates"))
+        .sortWithinPartitions("slot")
+    )
     owners = item_windows.withColumnRenamed("fingerprint", "wanted")
     return (
-        probes.withColumn("slot", F.explode_outer(F.array(*(slot for slot, _ in search.slots()))))
+        probes.withColumn("block", F.explode(F.lit([n for n, _ in enumerate(search.blocks())])))
+        .withColumn("slot", search.slot())
         .join(F.broadcast(index), "slot")
+        .withColumn("wanted", F.explode("candidates"))
         .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("wanted"))) <= search.radius)
         .join(F.broadcast(owners), ["kind", "wanted"])
     )
