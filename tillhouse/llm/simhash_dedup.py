@@ -65,11 +65,17 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """Exactly one row, with all its columns, per component of :func:`group_near_duplicates`."""
+    """Exactly one row, with all its columns, per component of :func:`group_near_duplicates`.
+
+    Of rows that have the same id and text, any one stays. Only those are shuffled to choose it.
+    """
+    scratch = Scratch(docs.sparkSession)
     groups = group_near_duplicates(docs, shingle_words, radius)
-    firsts = with_keys_in(docs, groups.where("is_first"))
-    rows = firsts.select(row_key().alias("key"), F.struct("*").alias("document"))
-    return rows.dropDuplicates(["key"]).select("document.*")
+    firsts = scratch.save(groups.where("is_first").groupBy("key").count())
+    repeated = with_keys_in(docs, scratch.save(firsts.where("count > 1")))
+    rows = repeated.select(row_key().alias("key"), F.struct("*").alias("document"))
+    chosen = rows.dropDuplicates(["key"]).select("document.*")
+    return with_keys_in(docs, firsts.where("count = 1")).union(chosen)
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
