@@ -1,8 +1,12 @@
 import random
 import re
 
+import pytest
+from xxhash import xxh64_intdigest
+
 from tests.llm.corpora import collect_without_python, documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, rows_of
+from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import FINGERPRINT_BITS, Search, drop_contaminated, find_leaks
 from tillhouse.llm.jobs import Corpus, contamination_report
 
@@ -20,6 +24,32 @@ def test_some_block_tolerates_any_difference_within_the_radius():
             assert sum(flips + 1 for *_, flips in blocks) == radius + 1
 
 
+@pytest.mark.parametrize("shortest", [2, 6, 12])
+def test_every_window_has_the_majority_of_its_words_bits(spark, shortest):
+    # One word many times fills the counters, and the text is longer than a tile.
+    words = [*re.findall(r"\w+", prose(1, 1000).lower()), *["same"] * 70, *["of", "it"] * 20]
+    hashes = [xxh64_intdigest(word.encode(), 42) for word in words[:-1]]
+    for place, (word, following) in enumerate(zip(words, words[1:])):
+        if len(word.encode()) <= decontamination.SHORT_WORD_BYTES:
+            hashes[place] = xxh64_intdigest(following.encode(), hashes[place])
+
+    def majority(some):
+        votes = (sum(one >> bit & 1 for one in some) for bit in range(FINGERPRINT_BITS))
+        return sum(1 << bit for bit, count in enumerate(votes) if 2 * count > len(some))
+
+    windows = decontamination._Windows(range(shortest, decontamination.PART_WORDS + 1))
+    expected = [
+        (kind, start, majority(hashes[start : start + size]))
+        for kind, (size, stride) in enumerate(windows.kinds)
+        for start in range(0, len(hashes) - size + 1, stride)
+    ]
+    found = decontamination._document_windows(documents(spark, [(1, " ".join(words))]), windows)
+    assert_same_rows(
+        [(row.kind, row.tile_start + row.start, row.fingerprint) for row in found.collect()],
+        expected,
+    )
+
+
 def test_a_copy_of_any_length_is_found_at_any_place_even_with_radius_zero(spark):
     items = {length: prose(f"item {length}", length) for length in range(11, 129, 3)}
     leads = [*range(17), *range(290, 330, 3), 640, 999, 1021, 1024]
