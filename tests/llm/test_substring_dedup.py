@@ -69,6 +69,14 @@ def test_odd_rows_very_long_texts_and_a_passage_in_a_third_of_the_rows(spark):
     assert_exact(with_clashes(documents(spark, rows)), rows)
 
 
+def test_identical_texts_are_judged_like_any_other_repeat(spark):
+    text, other, short = prose(1, 90), prose(2, 70), prose(3, 49)
+    rows = [(n, text) for n in (None, 5, 5, 6, 6, *range(20, 60))]
+    rows += [(6, other), (7, other), (7, f"{other} {prose(4, 60)}"), (8, short), (9, short)]
+    rows += [(4, " ".join(text.split()[30:])), (70, " ".join(text.split()[:55]))]
+    assert_exact(documents(spark, rows), rows)
+
+
 def test_white_space_does_not_hide_a_repeat_and_is_kept_around_it(spark):
     passage = prose(1, 50)
     rows = [(1, passage), (2, "First\tline\n" + passage.replace(" ", "\n ") + " last\n\nline")]

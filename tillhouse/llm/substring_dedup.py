@@ -6,9 +6,10 @@ within one period. Hashing a shorter *anchor* at cover positions only, a fifth o
 every shared window. Shared anchors are then extended to the full windows around them, and only
 those are compared, by 128-bit hashes. No pairs of documents are ever formed.
 
-Before either shuffle, each block of text settles its own repeats and sends one row per hash, so a
-passage in a third of all documents weighs no more than any other. Rows stay in text order and
-have their changing columns side by side, so that the rest compresses to almost nothing.
+Of identical texts only the first gets anchors, and stands for the others. Before either shuffle,
+each block of text settles its own repeats and sends one row per hash, so a passage in a third of
+all documents weighs no more than any other. Rows stay in text order and have their changing columns
+side by side, so that the rest compresses to almost nothing.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,16 +19,19 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tillhouse.llm.blocks import blocks, per_row, run_heads
 from tillhouse.llm.texts import whole_text
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import Scratch
 
 _IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _SPANS = "array<struct<start_word bigint, end_word bigint>>"
+# In a mark, this start stands for every window of the text.
+_EVERY_START = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -69,9 +73,16 @@ def remove_repeated_passages(docs: DataFrame, cover: Cover = Cover()) -> DataFra
     without an id is neither earlier nor later than any other: it loses nothing and costs nothing.
     """
     texts = docs.select(whole_text().cast("binary").alias("text"), F.col("doc_id").cast("bigint"))
-    # Both joins are left joins of the same columns, so that they share one shuffle of the texts.
-    anchored = lookup(texts, _shared_anchors(texts, cover), "doc_id", "left")
-    marked = lookup(texts, _repeated_windows(anchored, cover), "doc_id", "left")
+
+    def with_set(name: str, numbers: DataFrame) -> DataFrame:
+        # Left joins of the same columns share one shuffle of the texts.
+        sets = numbers.toDF("doc_id", "number").groupBy("doc_id")
+        members = F.sort_array(F.collect_set("number")).alias(name)
+        return lookup(texts, sets.agg(members), "doc_id", "left")
+
+    copies = _later_copies(texts)
+    anchors = _shared_anchors(with_set("copies", copies), cover)
+    marked = with_set("marks", _repeated_windows(with_set("anchors", anchors), cover).union(copies))
     cut = per_row(
         partial(_cut, window=cover.window),
         f"text binary, n_removed bigint, removed {_SPANS}",
@@ -86,19 +97,30 @@ def remove_repeated_passages(docs: DataFrame, cover: Cover = Cover()) -> DataFra
     )
 
 
+def _later_copies(texts: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each text that a smaller id has too, and one mark for all its windows."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = Scratch(texts.sparkSession).save(texts.select(digest, "doc_id", _whole_mark()))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    copies = lookup(digests, firsts.where("n > 1"), "digest")
+    return copies.where("first < doc_id").select("doc_id", "mark")
+
+
 def _shared_anchors(texts: DataFrame, cover: Cover) -> DataFrame:
-    """Per ``doc_id``, the starts of its ``anchors`` that occur more than once in the corpus."""
-    hashed = _in_fixed_order(texts.dropna()).mapInArrow(
+    """``doc_id`` and ``start`` of the anchors that occur more than once outside the ``copies``."""
+    is_copy = F.array_contains("copies", _whole_mark()).eqNullSafe(True)
+    originals = texts.select(F.when(~is_copy, F.col("text")).alias("text"), "doc_id")
+    hashed = _in_fixed_order(originals).mapInArrow(
         partial(_hash_anchors, cover=cover),
         "hash bigint, start int, doc_id bigint, settled boolean",
     )
     occurrences = F.count("*").over(Window.partitionBy("hash"))
     shared = hashed.withColumn("occurrences", occurrences).where("settled OR occurrences > 1")
-    return shared.groupBy("doc_id").agg(F.collect_set("start").alias("anchors"))
+    return shared.select("doc_id", "start")
 
 
 def _repeated_windows(anchored: DataFrame, cover: Cover) -> DataFrame:
-    """Per ``doc_id``, ``marks`` for the windows that a smaller id has, once or more for each."""
+    """``doc_id`` and ``mark`` of the windows that a smaller id has, once or more for each."""
     wanted = F.when(F.col("anchors").isNotNull(), F.col("text"))
     hashed = _in_fixed_order(anchored.select(wanted.alias("text"), "doc_id", "anchors")).mapInArrow(
         partial(_hash_windows, cover=cover),
@@ -106,7 +128,7 @@ def _repeated_windows(anchored: DataFrame, cover: Cover) -> DataFrame:
     )
     first = F.min("doc_id").over(Window.partitionBy("high", "low"))
     repeated = hashed.withColumn("first", first).where("settled OR first < doc_id")
-    return repeated.groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    return repeated.select("doc_id", "mark")
 
 
 def _in_fixed_order(texts: DataFrame) -> DataFrame:
@@ -116,7 +138,7 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
 
 def _hash_anchors(batches: Iterator[pa.RecordBatch], cover: Cover) -> Iterator[pa.RecordBatch]:
     """An anchor that recurs in its block is settled. Its repeats are routed by id, not by hash."""
-    for block in (block for batch in batches for block in blocks(batch.columns)):
+    for block in (block for batch in batches for block in blocks(batch.drop_null().columns)):
         found = []
         for text, doc_id in zip(*block):
             words = _Words(text)
@@ -169,7 +191,8 @@ def _cut(text: bytes, marks: list[int], window: int) -> tuple[bytes, int, list[t
     words = _Words(text)
     versions, marked = np.divmod(marks, 2**32)
     starts = np.arange(max(len(words) - window + 1, 0))
-    marked = np.intersect1d(marked[versions == _version(text)], starts)
+    own = marked[versions == _version(text)]
+    marked = starts if _EVERY_START in own else np.intersect1d(own, starts)
     if 0 < len(marked) < len(starts):
         hashes = words.hashes(starts, window).view("V16").ravel().tolist()
         repeated = {hashes[start] for start in marked.tolist()}
@@ -205,6 +228,12 @@ def _version(text: bytes) -> int:
     return crc32(text) >> 1
 
 
+def _whole_mark() -> Column:
+    """The mark for every window of the ``text``, with the same :func:`_version`."""
+    version = F.shiftright(F.crc32("text"), 1)
+    return F.shiftleft(version, 32).bitwiseOR(_EVERY_START).alias("mark")
+
+
 def _covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
     """Which of ``size`` places lie in a run of ``length`` from one of the starts."""
     edges = np.clip([starts, starts + length], 0, size)
