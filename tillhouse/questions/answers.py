@@ -65,7 +65,8 @@ def work_through(
 
     dimensions = {TEMPLATES[template][1] for template, _ in needed}
     totals = _totals(spark, open_mart(spark, sales or source_dir), dimensions)
-    totals = scratch.save(totals, split_by="dimension")
+    # A small dimension gets one file, so each of its exports is one task; a large one is split.
+    totals = scratch.save(totals.hint("rebalance", "dimension"), split_by="dimension")
     summaries = report_rows(totals).groupBy("template")
     summaries = scratch.save(summaries.agg(F.count("*").alias("row_count"), insight("value")))
     questions = lookup(routed, summaries, "template", "left").withColumns(
