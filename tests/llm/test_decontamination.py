@@ -1,5 +1,6 @@
 import random
 import re
+from unittest.mock import patch
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -9,6 +10,7 @@ from tests.support import assert_same_rows, rows_of
 from tillhouse.llm import decontamination
 from tillhouse.llm.decontamination import FINGERPRINT_BITS, Search, drop_contaminated, find_leaks
 from tillhouse.llm.jobs import Corpus, contamination_report
+from tillhouse.sources.scratch import Scratch
 
 
 def benchmark(spark, rows):
@@ -112,6 +114,29 @@ def test_odd_rows_and_items_in_several_passes(spark):
     assert_same_rows(rows_of(kept, "doc_id", "text"), odd_rows())
 
 
+def test_each_pass_is_a_job_of_its_own_whose_index_keeps_to_the_bound(spark):
+    items = [(n, prose(f"item {n}", 20 + n)) for n in range(6)]
+    search, within_radius = Search(index_rows_per_pass=3_000), decontamination._within_radius
+    with (
+        patch.object(decontamination, "_within_radius", wraps=within_radius) as ask,
+        patch.object(Scratch, "save", autospec=True, side_effect=Scratch.save) as save,
+    ):
+        leaks = find_leaks(documents(spark, items), benchmark(spark, items), search)
+    assert rows_of(leaks, "key.doc_id", "item_id") == [(n, n) for n, _ in items]
+
+    sizes = [call.args[1].count() * len(search.flips()) for call in ask.call_args_list]
+    assert len(sizes) > 1 and max(sizes) <= search.index_rows_per_pass
+    plans = [call.args[1]._jdf.queryExecution().analyzed().toString() for call in save.mock_calls]
+    indexes = [plan.count("AS candidates#") for plan in plans]
+    assert max(indexes) == 1 and sum(indexes) == len(sizes)
+
+
+@pytest.mark.parametrize("settings", [{"radius": -1}, {"index_rows_per_pass": 10}])
+def test_a_search_that_could_index_nothing_is_refused(settings):
+    with pytest.raises(ValueError):
+        Search(**settings)
+
+
 def test_empty_tables(spark):
     some = [(1, prose(1, 40))]
     assert drop_contaminated(documents(spark, some), benchmark(spark, [])).count() == 1

@@ -19,6 +19,7 @@ from tillhouse.llm.hamming import flip_masks
 from tillhouse.llm.texts import indexes, let, row_key, whole_text, with_keys_not_in
 from tillhouse.operators.frames import constant_rows, stack
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.numbering import number_rows
 from tillhouse.sources.scratch import Scratch
 
 # Matching ignores case, punctuation and layout. Naming a-z first spares most Unicode lookups.
@@ -57,6 +58,10 @@ class Search:
     hamming_blocks: int = 4
     index_rows_per_pass: int = 4_000_000
 
+    def __post_init__(self) -> None:
+        if not 0 < len(self.flips()) <= self.index_rows_per_pass:
+            raise ValueError("need a radius of 0 or more, and room in a pass to index one window")
+
     def blocks(self) -> Iterator[tuple[int, int, int]]:
         """Lowest bit, width and tolerated flips of each block.
 
@@ -134,17 +139,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     counts = dict(parts.groupBy(F.size("words")).count().collect())
     windows = _Windows(counts)
 
-    indexed = scratch.save(_item_windows(parts, windows))
-    index_rows = sum(count * windows.offsets[length] for length, count in counts.items())
-    index_rows *= len(search.flips())
-    passes = max(math.ceil(index_rows / search.index_rows_per_pass), 1)
-    own_pass = F.pmod(F.xxhash64("part", "offset"), F.lit(passes))
-    shares = (indexed.where(own_pass == number) for number in range(passes))
+    window_count = sum(count * windows.offsets[length] for length, count in counts.items())
+    shares = _shares(_item_windows(parts, windows), window_count, search, scratch)
     probes = _document_windows(docs, windows)
-    hits = stack(_within_radius(probes, share, search) for share in shares)
+    # In a single job, the indexes of all passes would be broadcast at the same time.
+    passages = [scratch.save(_passages(_within_radius(probes, share, search))) for share in shares]
 
     shingles = _weighted_shingles(parts, sum(counts.values()), search.shingle_words)
-    matches = lookup(_verified(_passages(hits), shingles, search), items, "part")
+    matches = lookup(_verified(stack(passages), shingles, search), items, "part")
     place = F.struct((-F.col("similarity")).alias("loss"), "start_word", "end_word")
     return scratch.save(
         matches.groupBy("key", "item_id", "part")
@@ -259,6 +261,13 @@ def _item_windows(parts: DataFrame, windows: _Windows) -> DataFrame:
     )
 
 
+def _shares(windows: DataFrame, count: int, search: Search, scratch: Scratch) -> list[DataFrame]:
+    """The ``count`` item windows, dealt out so that no index exceeds ``index_rows_per_pass``."""
+    passes = max(math.ceil(count / (search.index_rows_per_pass // len(search.flips()))), 1)
+    numbered = number_rows(windows, "number", scratch, 0).rows
+    return [numbered.where(F.col("number") % passes == turn) for turn in range(passes)]
+
+
 def _rows_of_ints(rows: list[dict[str, int]]) -> Column:
     return constant_rows(rows, ", ".join(f"{name} int" for name in rows[0]))
 
