@@ -127,7 +127,7 @@ def test_similar_questions_against_all_pairs(spark, request, data, tolerance):
 
     found = routing.similar_question_search(spark, source, tolerance=tolerance).collect()
     assert sorted(row.question_id for row in found) == sorted(set(rows) - set(examples))
-    by_words, close_to_best = {}, []
+    by_words = {}
     for number, catalog_id, template, score in found:
         assert by_words.setdefault(frozenset(words[number]), catalog_id) == catalog_id
         if catalog_id is not None:
@@ -135,8 +135,26 @@ def test_similar_questions_against_all_pairs(spark, request, data, tolerance):
             assert template == rows[catalog_id]["template"]
         best = max((jaccard(number, example) for example in examples), default=0)
         if best >= 0.5 + tolerance:
-            close_to_best.append((score or 0) >= best - tolerance - 1e-9)
-    assert sum(close_to_best) >= 0.98 * len(close_to_best)
+            assert (score or 0) >= best - tolerance - 1e-9
+
+
+@pytest.mark.parametrize("tolerance", [0.0, 0.1])
+def test_shorter_examples_of_a_large_family_do_not_hide_the_best(spark, tmp_path, tolerance):
+    chance = random.Random(5)
+    pool = [f"w{number}" for number in range(30)]
+    family = [chance.sample(pool, 12) for _ in range(4000)]
+    asked = [chance.sample(pool, 20) for _ in range(100)]
+    examples = [set(words) for words in family + [words[:16] for words in asked]]
+    rows = [(" ".join(words), None) for words in asked]
+    rows += [(" ".join(sorted(words)), "sales:region") for words in examples]
+    source = write_source(tmp_path, chat(*rows))
+
+    found = routing.similar_question_search(spark, source, tolerance=tolerance).collect()
+    assert len(found) == len(asked)
+    for row in found:
+        words = set(asked[row.question_id - 1])
+        best = max(len(words & other) / len(words | other) for other in examples)
+        assert (row.similarity or 0) >= best - tolerance - 1e-9
 
 
 def test_candidates_do_not_grow_with_the_number_of_similar_targets(spark):

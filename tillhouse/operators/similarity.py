@@ -1,24 +1,25 @@
 """For each set of words, a most similar one among many others, by Jaccard similarity.
 
 Short texts share their few everyday words with a large part of all others, so comparing the sets
-that have a word in common would be quadratic. Two steps avoid that:
+that have a word in common would be quadratic. Three steps keep that work small:
 
 1. *Deletion signatures.* A set is filed under itself and under what is left of it without one or
    two words. Of all targets under one signature the smallest is the most similar to any probe that
    shares just that much, so each signature keeps one target and the join is many to one. This finds
    the best among all near neighbours, and it bounds how good any other target could be.
-2. *MinHash bands* of several widths (an LSH forest, Bawa et al. 2005) serve the probes whose bound
-   leaves room for a clearly better target. A band, too, keeps one target. Narrow bands find a match
-   where targets are few, and wide ones single out the closest where they are many.
-
-So a probe has a fixed number of candidates however many targets there are. They are scored exactly.
+2. *MinHash bands* of several widths (an LSH forest, Bawa et al. 2005) give a cheap first guess to
+   the probes whose bound leaves room for a clearly better target. A guess may miss the best; it
+   only raises the similarity that the last step has to beat, which shortens or spares that search.
+3. *Prefix filtering* (Xiao et al., "Efficient similarity joins for near duplicate detection") is an
+   exact search of all targets, run for every probe that still has such room. Short sets that differ
+   only in rare words, such as one phrase with many names, take part in it as one.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import found_in, lookup
 from tillhouse.sources.scratch import Scratch
 
 # Larger sets get signatures without one word only, which keeps their number linear in the size.
@@ -26,6 +27,10 @@ MAX_WORDS_FOR_TWO_DELETIONS = 24
 # A set's bands are its first few words in each of several random orders.
 WORD_ORDERS = 32
 BAND_WIDTHS = (2, 3, 5, 8)
+# Larger probes are not searched by tails, whose total length is quadratic in the size.
+MAX_WORDS_FOR_TAILS = 50
+# The candidates under one word are split into blocks of about this size, to spread the join.
+BLOCK_SIZE = 500
 _EPSILON = 1e-9
 
 
@@ -41,21 +46,25 @@ def best_matches(
     """The probes that have a match, with its row as the struct ``target`` and the ``similarity``.
 
     Both frames have a unique ``id`` and an array ``words`` without repeats. A match is at least as
-    similar as ``minimum``. The search for a probe ends early once no target can beat its match by
-    ``tolerance``; otherwise it is likely, but not certain, to find the best.
+    similar as ``minimum``. Every probe whose best similarity reaches ``minimum + tolerance`` gets
+    one within ``tolerance`` of its best. With no tolerance the search is exact, and slower.
     """
     coded_probes, coded_targets = _encode(probes, targets, scratch)
-    near = _nearest_by_deletion(coded_probes, coded_targets)
-    coded_probes = scratch.save(coded_probes.join(near, "id", "left"))
-
+    near = scratch.save(_nearest_by_deletion(coded_probes, coded_targets))
     wanted = F.greatest("similarity", F.lit(minimum)) + (tolerance - _EPSILON)
-    unsettled = coded_probes.where(_ceiling() >= wanted).drop("target_id", "similarity")
-    target = F.struct("size", "id").alias("target")
-    theirs = coded_targets.select(target, F.col("hashes").alias("theirs"))
-    pairs = lookup(band_candidates(unsettled, coded_targets), unsettled, "id")
-    shared = F.size(F.array_intersect("hashes", "theirs"))
-    scored = (coded_probes, _scored(lookup(pairs, theirs, "target"), shared))
-    found = (rows.select("id", "target_id", "similarity").dropna() for rows in scored)
+
+    def unsettled_by(matches: DataFrame) -> DataFrame:
+        matched = coded_probes.join(matches, "id", "left").withColumn("wanted", wanted)
+        with_room = matched.where(_ceiling() >= F.col("wanted"))
+        return scratch.save(with_room.drop("target_id", "similarity"))
+
+    guessed = _scored_by_bands(unsettled_by(near), coded_targets)
+    so_far = scratch.save(_best_per(stack([near, guessed]), "id"))
+    found, unsettled = [so_far], unsettled_by(so_far)
+    short, lowest = F.col("size") <= MAX_WORDS_FOR_TAILS, minimum + tolerance - _EPSILON
+    for search, applies in ((_search_short, short), (_search_long, ~short)):
+        if not unsettled.where(applies).isEmpty():
+            found.append(search(unsettled.where(applies), coded_targets, lowest))
     best = _best_per(stack(found), "id")
 
     whole_targets = targets.select(F.col("id").alias("target_id"), F.struct("*").alias("target"))
@@ -81,7 +90,7 @@ def band_candidates(probes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _encode(probes: DataFrame, targets: DataFrame, scratch: Scratch) -> list[DataFrame]:
-    """Each set's ``size``, and the ``hashes`` of the words that both sides use."""
+    """Each set's ``size``, and the ``hashes`` of the words that both sides use, rarest first."""
     sets = [
         rows.select("id", "words", F.lit(is_target).alias("is_target"))
         for rows, is_target in ((probes, False), (targets, True))
@@ -95,8 +104,9 @@ def _encode(probes: DataFrame, targets: DataFrame, scratch: Scratch) -> list[Dat
         .agg(F.count_if("is_target").alias("targets"), F.count("*").alias("sets"))
         .where("targets > 0 AND targets < sets")
     )
+    rarest_first = F.sort_array(F.collect_list(F.struct("targets", "hash")))
     coded = lookup(uses, shared, "hash").groupBy("is_target", "id", "size")
-    coded = scratch.save(coded.agg(F.collect_list("hash").alias("hashes")))
+    coded = scratch.save(coded.agg(rarest_first["hash"].alias("hashes")))
     return [coded.where(F.col("is_target") == side).drop("is_target") for side in (False, True)]
 
 
@@ -136,6 +146,73 @@ def _ceiling() -> Column:
     return known / (F.col("size") + deletions + 1)
 
 
+def _scored_by_bands(probes: DataFrame, targets: DataFrame) -> DataFrame:
+    theirs = targets.select(F.struct("size", "id").alias("target"), F.col("hashes").alias("theirs"))
+    pairs = lookup(lookup(band_candidates(probes, targets), probes, "id"), theirs, "target")
+    shared = F.size(F.array_intersect("hashes", "theirs"))
+    return _scored(pairs, shared).select("id", "target_id", "similarity")
+
+
+def _search_short(probes: DataFrame, targets: DataFrame, lowest: float) -> DataFrame:
+    """Among other pairs, each probe's best if that reaches its ``wanted`` >= ``lowest``.
+
+    What two sets share lies in their *tails* from the rarest shared word on. So distinct tails with
+    the same first word are compared, and a tail stands for the smallest target that has it.
+    """
+    tail = F.slice("hashes", F.col("place") + 1, F.size("hashes"))
+    probe_tails = _prefix_words(probes, F.col("wanted")).withColumn("tail", tail)
+    asking = probe_tails.groupBy("word", "tail", "size").agg(F.min("wanted").alias("wanted"))
+    targets = targets.where(F.col("size") * lowest <= MAX_WORDS_FOR_TAILS)
+    offered = (
+        found_in(_prefix_words(targets, lowest), probe_tails.select("word").distinct(), "word")
+        .groupBy("word", tail.alias("theirs"))
+        .agg(F.min(F.struct("size", "id")).alias("target"))
+    )
+    shared = F.size(F.array_intersect("tail", "theirs"))
+    long_enough = F.least(F.size("tail"), F.size("theirs")) >= _needed()
+    pairs = _meet_on_word(asking, offered).where(F.when(long_enough, shared >= _needed()))
+    best = _best_per(_scored(pairs, shared), "tail", "size")
+    return lookup(probe_tails, best, ["tail", "size"]).select("id", "target_id", "similarity")
+
+
+def _search_long(probes: DataFrame, targets: DataFrame, lowest: float) -> DataFrame:
+    """The same for long probes: only ids meet, and each distinct pair is then compared once."""
+    left = F.size("hashes") - F.col("place")
+    asking = _prefix_words(probes, F.col("wanted"))
+    asking = asking.select("word", "id", "size", "wanted", left.alias("left"))
+    targets = targets.where(F.col("size") >= MAX_WORDS_FOR_TAILS * lowest)
+    offered = _prefix_words(targets, lowest).select(
+        "word", F.struct("size", "id").alias("target"), left.alias("their_left")
+    )
+    pairs = _meet_on_word(asking, offered).where(F.least("left", "their_left") >= _needed())
+    pairs = pairs.select("id", "target", F.col("target.id").alias("target_id")).distinct()
+    theirs = targets.select("id", "hashes").toDF("target_id", "theirs")
+    pairs = lookup(lookup(pairs, probes, "id"), theirs, "target_id")
+    shared = F.size(F.array_intersect("hashes", "theirs"))
+    return _scored(pairs, shared).select("id", "target_id", "similarity")
+
+
+def _prefix_words(sets: DataFrame, similarity: Column | float) -> DataFrame:
+    """One row per ``word`` from whose ``place`` on a set has enough words for the similarity."""
+    words = sets.select("*", F.posexplode("hashes").alias("place", "word"))
+    return words.where(F.size("hashes") - F.col("place") >= similarity * F.col("size"))
+
+
+def _meet_on_word(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Join on ``word``, with a common word's offers split into blocks that each asker visits."""
+    blocks = offered.groupBy("word").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own_block = F.pmod(F.xxhash64("target"), F.col("blocks"))
+    asking = lookup(asking, blocks, "word").withColumn("block", every_block)
+    offered = lookup(offered, blocks, "word").withColumn("block", own_block)
+    return asking.join(offered.drop("blocks"), ["word", "block"])
+
+
+def _needed() -> Column:
+    """How many words a pair must share to reach the probe's ``wanted`` similarity."""
+    return (F.col("size") + F.col("target.size")) * F.col("wanted") / (1 + F.col("wanted"))
+
+
 def _scored(pairs: DataFrame, shared: Column) -> DataFrame:
     similarity = shared / (F.col("size") + F.col("target.size") - shared)
     return pairs.withColumns({"target_id": F.col("target.id"), "similarity": similarity})
