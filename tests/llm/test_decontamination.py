@@ -93,6 +93,27 @@ def test_edited_copies_are_found_and_mere_likeness_is_not(spark):
     assert min(found[:3]) >= 95 and found[3:] == [100, 0, 0], found
 
 
+def shingle_share(item, words):
+    own, theirs = ({tuple(w[at : at + 5]) for at in range(len(w) - 4)} for w in (item, words))
+    return len(own & theirs) / len(own)
+
+
+def test_a_copy_is_compared_whole_however_many_words_are_inserted(spark):
+    # Made-up copies, each torn in two for the test; some lie across the end of a tile.
+    item = prose("item", 63).split()
+    cases = [(lead, gap) for lead in (0, 990) for gap in (*range(5, 16), 70, 3000)]
+    rows, expected = [], []
+    for doc_id, (lead, gap) in enumerate(cases):
+        copy = [*item[:50], *prose("gap", gap).split(), *item[50:]]
+        rows.append((doc_id, f"{prose('lead', lead)} {' '.join(copy)} {prose('rest', 30)}"))
+        expected.append((doc_id, shingle_share(item, copy), lead, lead + len(copy)))
+    # Of several copies, the span is that of the first whole one.
+    rows.append((99, " ".join([*item[:30], "and", *item, "and", *item])))
+    expected.append((99, 1.0, 31, 94))
+    leaks = find_leaks(documents(spark, rows * 2), benchmark(spark, [(1, " ".join(item))]))
+    assert_same_rows(rows_of(leaks, "key.doc_id", "similarity", "start_word", "end_word"), expected)
+
+
 def test_a_template_that_all_items_share_weighs_little(spark):
     template = prose("template", 50)
     items = [(n, f"{template} {prose(n, 5)}") for n in range(60)]

@@ -2,8 +2,8 @@
 
 Windows about as long as an item slide over each document, and each gets the SimHash of its words.
 A multi-index over blocks of the fingerprint (Norouzi et al. 2012) returns every item window within
-the Hamming radius. The passage around each hit is then compared exactly, by weighted word shingles.
-The corpus is searched where it lies: only the passages of hits are shuffled.
+the Hamming radius. The whole document of each hit is then compared exactly, by weighted word
+shingles. The corpus is searched where it lies: only hits and the shingles of items are shuffled.
 """
 
 import math
@@ -12,11 +12,11 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.hamming import flip_masks
-from tillhouse.llm.texts import indexes, let, row_key, whole_text, with_keys_not_in
+from tillhouse.llm.texts import indexes, let, row_key, whole_text, with_keys_in, with_keys_not_in
 from tillhouse.operators.frames import constant_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
@@ -40,8 +40,8 @@ MAJORITY_BIT = 5
 PART_WORDS = 2 ** (MAJORITY_BIT + 1)
 # Longer documents are cut into overlapping tiles, which bounds the size of a row.
 TILE_WORDS = 16 * PART_WORDS
-# A passage reaches this far beyond the place of the item, to allow for inserted words.
-SLACK_WORDS = 4
+# A broadcast shingle hash takes about as much memory as this many rows of the fingerprint index.
+INDEX_ROWS_PER_SHINGLE = 8
 
 
 @dataclass(frozen=True)
@@ -105,7 +105,6 @@ class _Windows:
         shapes = {length: self._shape(length) for length in lengths}
         self.kinds = sorted(set(shapes.values()))
         self.kind_of = {length: self.kinds.index(shape) for length, shape in shapes.items()}
-        self.offsets = {length: length - size for length, (size, _) in shapes.items()}
         self.longest_run = max(min(stride, RUN_WORDS) for _, stride in self.kinds)
         self.most_runs = max(size // min(stride, RUN_WORDS) for size, stride in self.kinds)
 
@@ -126,12 +125,14 @@ class _Windows:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """One row per document and item of ``benchmark`` (item_id, text) that it holds.
 
-    The columns are ``key``, ``item_id``, ``similarity``, ``start_word`` and ``end_word``, for the
-    best match, the earliest on a tie. Similarity is the weighted share of the item's shingles that
-    the passage has; a shingle weighs less the more items have it, as a prompt template would. An
-    item of over 64 words is cut into equal parts; any is a leak, and the span takes in all that
-    were found. An unchanged copy is always found. Null texts match nothing, and repeated rows of
-    either table count once.
+    The columns are ``key``, ``item_id``, ``similarity``, ``start_word`` and ``end_word``.
+    Similarity is the weighted share of the item's shingles that the document has, however far
+    apart; a shingle weighs less the more items have it, as a prompt template would. The span is the
+    shortest that holds them all, the earliest on a tie. An item of over 64 words is cut into equal
+    parts; any is a leak, and the span takes in all that were found.
+
+    An unchanged copy is always found. Null texts match nothing, and repeated rows of either table
+    count once.
     """
     scratch = Scratch(docs.sparkSession)
     items = scratch.save(_parts(benchmark).where(F.size("words") >= max(search.shingle_words, 2)))
@@ -139,23 +140,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     counts = dict(parts.groupBy(F.size("words")).count().collect())
     windows = _Windows(counts)
 
-    window_count = sum(count * windows.offsets[length] for length, count in counts.items())
-    shares = _shares(_item_windows(parts, windows), window_count, search, scratch)
+    windows_per_pass = search.index_rows_per_pass // len(search.flips())
+    shares = _shares(_item_windows(parts, windows), windows_per_pass, scratch)
     probes = _document_windows(docs, windows)
     # In a single job, the indexes of all passes would be broadcast at the same time.
-    passages = [scratch.save(_passages(_within_radius(probes, share, search))) for share in shares]
+    hits = [scratch.save(_pairs(_within_radius(probes, share, search))) for share in shares]
 
-    shingles = _weighted_shingles(parts, sum(counts.values()), search.shingle_words)
-    matches = lookup(_verified(stack(passages), shingles, search), items, "part")
-    place = F.struct((-F.col("similarity")).alias("loss"), "start_word", "end_word")
+    shingles = scratch.save(_weighted_shingles(parts, sum(counts.values()), search.shingle_words))
+    places = _shingle_places(with_keys_in(docs, stack(hits)), shingles, search, scratch)
+    matches = lookup(_verified(_pairs(stack(hits)), shingles, places, search), items, "part")
     return scratch.save(
-        matches.groupBy("key", "item_id", "part")
-        .agg(F.min(place).alias("best"))
-        .groupBy("key", "item_id")
-        .agg(
-            F.max(-F.col("best.loss")).alias("similarity"),
-            F.min("best.start_word").alias("start_word"),
-            F.max("best.end_word").alias("end_word"),
+        matches.groupBy("key", "item_id").agg(
+            F.max("similarity").alias("similarity"),
+            F.min("start_word").alias("start_word"),
+            F.max("end_word").alias("end_word"),
         )
     )
 
@@ -257,14 +255,14 @@ def _item_windows(parts: DataFrame, windows: _Windows) -> DataFrame:
         .where(F.col("length") == F.size("words"))
         .withColumn("offset", F.explode(indexes(F.col("length") - F.col("size"))))
         .withColumn("runs", F.get(_tallies(hashes, windows), F.col("level")))
-        .select("part", "length", "offset", "kind", _fingerprint(F.lit(0), windows))
+        .select("part", "kind", _fingerprint(F.lit(0), windows))
     )
 
 
-def _shares(windows: DataFrame, count: int, search: Search, scratch: Scratch) -> list[DataFrame]:
-    """The ``count`` item windows, dealt out so that no index exceeds ``index_rows_per_pass``."""
-    passes = max(math.ceil(count / (search.index_rows_per_pass // len(search.flips()))), 1)
-    numbered = number_rows(windows, "number", scratch, 0).rows
+def _shares(rows: DataFrame, rows_per_pass: int, scratch: Scratch) -> list[DataFrame]:
+    """The rows, dealt out to as few passes as will hold them."""
+    numbered, count = number_rows(rows, "number", scratch, 0)
+    passes = max(math.ceil(count / rows_per_pass), 1)
     return [numbered.where(F.col("number") % passes == turn) for turn in range(passes)]
 
 
@@ -272,28 +270,26 @@ def _rows_of_ints(rows: list[dict[str, int]]) -> Column:
     return constant_rows(rows, ", ".join(f"{name} int" for name in rows[0]))
 
 
-def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
-    """One row per window, which starts at word ``start`` of its ``tile``.
-
-    A tile also holds the words on either side that a passage can reach. Its words are hashed and
-    counted once, however many windows they lie in.
-    """
-    sizes = [size for size, _ in windows.kinds]
-    margin, span = max(windows.offsets.values()) + SLACK_WORDS, TILE_WORDS + max(sizes)
+def _tiles(docs: DataFrame, overlap: int) -> DataFrame:
+    """Each document's words in pieces: a ``tile`` has those from ``tile_start`` on."""
 
     def tiles(all_words: Column) -> Column:
         def tile(first: Column) -> Column:
-            lead = F.least(first, F.lit(margin))
-            return F.struct(
-                F.slice(all_words, first - lead + 1, lead + span + margin).alias("tile"),
-                (first - lead).alias("tile_start"),
-                lead.alias("lead"),
-                F.least(F.size(all_words) - 1 - first, F.lit(span)).alias("counted"),
-            )
+            some = F.slice(all_words, first + 1, TILE_WORDS + overlap)
+            return F.struct(some.alias("tile"), first.alias("tile_start"))
+
+        return F.transform(indexes(F.size(all_words), TILE_WORDS), tile)
 
-        return F.transform(indexes(F.size(all_words) - min(sizes), TILE_WORDS), tile)
+    tiled = docs.select(row_key().alias("key"), let(_plain_words(), tiles).alias("tiles"))
+    return tiled.select("key", F.inline_outer("tiles"))
 
-    hashes = F.slice(_word_hashes(F.col("tile")), F.col("lead") + 1, F.col("counted"))
+
+def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
+    """One row per window, which starts at word ``start`` of its tile.
+
+    A tile's words are hashed and counted once, however many windows they lie in.
+    """
+    hashes = F.slice(_word_hashes(F.col("tile")), 1, F.array_size("tile") - 1)
     kinds = [
         windows.layout(kind) | {"hop": math.ceil(stride / RUN_WORDS)}
         for kind, (_, stride) in enumerate(windows.kinds)
@@ -301,15 +297,14 @@ def _document_windows(docs: DataFrame, windows: _Windows) -> DataFrame:
     fitting = F.zeroifnull(F.array_size("runs")) - F.col("n_runs") + 1
     firsts = indexes(F.least(fitting, TILE_WORDS / F.col("run")), F.col("hop"))
     return (
-        docs.select(row_key().alias("key"), let(_plain_words(), tiles).alias("tiles"))
-        .select("key", F.inline_outer("tiles"))
+        _tiles(docs, max(size for size, _ in windows.kinds))
         .withColumn("tallies", _tallies(hashes, windows))
         .select("*", _rows_of_ints(kinds))
         .withColumn("runs", F.get("tallies", F.col("level")))
         .withColumn("first", F.explode(firsts))
         .select(
-            *("key", "tile", "tile_start", "kind"),
-            (F.col("lead") + F.col("first") * F.col("run")).alias("start"),
+            *("key", "tile_start", "kind"),
+            (F.col("first") * F.col("run")).alias("start"),
             _fingerprint(F.col("first"), windows),
         )
     )
@@ -341,49 +336,62 @@ def _within_radius(probes: DataFrame, item_windows: DataFrame, search: Search) -
     )
 
 
-def _passages(hits: DataFrame) -> DataFrame:
-    """The words where the whole part would lie around each hit."""
-    start = F.col("start") - F.col("offset")
-    first, end = F.greatest(start - SLACK_WORDS, F.lit(0)), start + F.col("length") + SLACK_WORDS
-    return hits.select(
-        *("key", "part"),
-        (F.col("tile_start") + first).alias("passage_start"),
-        _spaced(F.slice("tile", first + 1, end - first)).alias("passage"),
-    ).distinct()
+def _pairs(hits: DataFrame) -> DataFrame:
+    return hits.select("key", "part").distinct()
+
+
+def _shingle(some_words: str, shingle_words: int) -> tuple[Column, Column]:
+    """The ``text`` and the ``hash`` of the shingle at word ``start``."""
+    own = [F.get(some_words, F.col("start") + number) for number in range(shingle_words)]
+    return F.concat_ws(" ", *own).alias("text"), F.xxhash64(*own).alias("hash")
 
 
 def _weighted_shingles(parts: DataFrame, part_count: int, shingle_words: int) -> DataFrame:
     """Each part's distinct shingles, weighted by their inverse frequency among the parts."""
-    starts = indexes(F.size("words") - shingle_words + 1)
-    texts = F.transform(starts, lambda start: _spaced(F.slice("words", start + 1, shingle_words)))
-    shingles = parts.select("part", F.explode(F.array_distinct(texts)).alias("text"))
+    starts = parts.withColumn("start", F.explode(indexes(F.size("words") - shingle_words + 1)))
+    shingles = starts.select("part", *_shingle("words", shingle_words)).distinct()
     # Whole numbers add up to the same total in any order.
     weight = F.ceil(1000 * F.log1p(part_count / F.count("*")))
     weighted = lookup(shingles, shingles.groupBy("text").agg(weight.alias("weight")), "text")
-    return weighted.groupBy("part").agg(
-        F.collect_list(F.struct("text", "weight")).alias("shingles"), F.sum("weight").alias("total")
-    )
-
+    return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("part")))
 
-def _verified(passages: DataFrame, shingles: DataFrame, search: Search) -> DataFrame:
-    """The passages that are similar enough, with the words from their first to last shingle."""
-    passage = F.col("passage")
-    present = F.filter("shingles", lambda shingle: passage.contains(shingle.text))
-    weight = F.aggregate(present.weight, F.lit(0).cast("bigint"), lambda total, more: total + more)
-    places = F.transform(present.text, lambda text: F.position(text, passage))
 
-    def word_at(place: Column) -> Column:
-        return F.col("passage_start") + F.regexp_count(F.left(passage, place - 1), F.lit(" "))
+def _shingle_places(
+    docs: DataFrame, shingles: DataFrame, search: Search, scratch: Scratch
+) -> DataFrame:
+    """Every ``place`` at which a document has the hash of a shingle, with the ``text`` there."""
+    overlap = search.shingle_words - 1
+    text, hashed = _shingle("tile", search.shingle_words)
+    starts = F.explode(indexes(F.size("tile") - overlap))
+    probes = _tiles(docs, overlap).withColumn("start", starts).select("*", hashed)
+    place = (F.col("tile_start") + F.col("start")).alias("place")
 
-    compared = lookup(passages, shingles, "part").select(
-        *("key", "part"),
-        (weight / F.col("total")).alias("similarity"),
-        word_at(F.array_min(places)).alias("start_word"),
-        (word_at(F.array_max(places)) + search.shingle_words).alias("end_word"),
-    )
-    return compared.where(F.col("similarity") >= search.min_similarity)
+    hashes_per_pass = math.ceil(search.index_rows_per_pass / INDEX_ROWS_PER_SHINGLE)
+    shares = _shares(shingles.select("hash").distinct(), hashes_per_pass, scratch)
+    found = (probes.join(F.broadcast(share), "hash", "left_semi") for share in shares)
+    return stack(scratch.save(some.select("key", text, place)) for some in found)
 
 
-def _spaced(some_words: Column) -> Column:
-    """The words with a space on both sides of each, so that only whole words can match."""
-    return F.concat_ws(" ", F.lit(""), some_words, F.lit(""))
+def _verified(
+    pairs: DataFrame, shingles: DataFrame, places: DataFrame, search: Search
+) -> DataFrame:
+    """The pairs that are similar enough, with the shortest span that has all they share."""
+    pair = Window.partitionBy("key", "part")
+    same = Window.partitionBy("key", "part", "text").orderBy("place")
+    shared = lookup(lookup(pairs, shingles, "part"), places, ["key", "text"]).withColumns(
+        {"first": F.min("place").over(same), "next": F.lead("place").over(same)}
+    )
+    start, is_last = F.col("place"), F.isnull("next")
+    # A span that starts after one occurrence of a shingle has to reach the next.
+    passed = pair.orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    end = F.greatest(F.max("first").over(pair), F.max("next").over(passed)) + search.shingle_words
+    complete = start <= F.min(F.when(is_last, start)).over(pair)
+    span = F.struct((end - start).alias("length"), start.alias("start_word"), end.alias("end_word"))
+    weight = F.sum(F.when(is_last, F.col("weight")))
+    return (
+        shared.withColumn("span", F.when(complete, span))
+        .groupBy("key", "part")
+        .agg((weight / F.max("total")).alias("similarity"), F.min("span").alias("span"))
+        .where(F.col("similarity") >= search.min_similarity)
+        .select("key", "part", "similarity", "span.start_word", "span.end_word")
+    )
