@@ -114,6 +114,25 @@ def test_a_copy_is_compared_whole_however_many_words_are_inserted(spark):
     assert_same_rows(rows_of(leaks, "key.doc_id", "similarity", "start_word", "end_word"), expected)
 
 
+@pytest.mark.parametrize("search", [Search(), Search(radius=0)])
+def test_edits_of_several_words_against_a_search_of_all_shingles(spark, search):
+    # Made-up copies, corrupted on purpose for the test.
+    draw = random.Random(4)
+    items = [prose(f"item {n}", draw.randint(30, 63)) for n in range(150)]
+    rows, expected = [], []
+    for number, item in enumerate(map(str.split, items)):
+        for removed, added in [(3, 3), (0, 4), (0, 10), (4, 0), (8, 8)]:
+            at, doc_id = draw.randrange(len(item) - removed), len(rows)
+            copy = [*item[:at], *prose(f"edit {doc_id}", added).split(), *item[at + removed :]]
+            text = f"{prose(doc_id, draw.randrange(80))} {' '.join(copy)} {prose(at, 30)}"
+            rows.append((doc_id, text))
+            if (share := shingle_share(item, text.split())) >= search.min_similarity:
+                expected.append((doc_id, number, share))
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, enumerate(items)), search)
+    assert 0 < len(expected) < len(rows)
+    assert_same_rows(rows_of(leaks, "key.doc_id", "item_id", "similarity"), expected)
+
+
 def test_a_template_that_all_items_share_weighs_little(spark):
     template = prose("template", 50)
     items = [(n, f"{template} {prose(n, 5)}") for n in range(60)]

@@ -2,8 +2,10 @@
 
 Windows about as long as an item slide over each document, and each gets the SimHash of its words.
 A multi-index over blocks of the fingerprint (Norouzi et al. 2012) returns every item window within
-the Hamming radius. The whole document of each hit is then compared exactly, by weighted word
-shingles. The corpus is searched where it lies: only hits and the shingles of items are shuffled.
+the Hamming radius. Edits can move a fingerprint beyond any radius, so it is also a hit if a
+document has one of an item's anchors: its rarest shingles, so many that no match can lack them all.
+The whole document of each hit is then compared exactly, by weighted word shingles. The corpus is
+searched where it lies: only hits and the shingles of items are shuffled.
 """
 
 import math
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.hamming import flip_masks
-from tillhouse.llm.texts import indexes, let, row_key, whole_text, with_keys_in, with_keys_not_in
+from tillhouse.llm.texts import indexes, let, row_key, whole_text, with_keys_not_in
 from tillhouse.operators.frames import constant_rows, stack
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.numbering import number_rows
@@ -46,10 +48,11 @@ INDEX_ROWS_PER_SHINGLE = 8
 
 @dataclass(frozen=True)
 class Search:
-    """How to search. Documents are read once for every ``index_rows_per_pass`` index rows.
+    """How to search. Documents are read once for every ``index_rows_per_pass`` rows of each index.
 
-    A larger ``radius`` finds more heavily edited copies. More ``hamming_blocks`` make the index
-    smaller, but less selective. An item with fewer than ``shingle_words`` words matches nothing.
+    A larger ``radius`` lets fingerprints differ more, but the result does not depend on it. More
+    ``hamming_blocks`` make their index smaller, but less selective. An item with fewer than
+    ``shingle_words`` words matches nothing.
     """
 
     shingle_words: int = 5
@@ -131,8 +134,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     shortest that holds them all, the earliest on a tie. An item of over 64 words is cut into equal
     parts; any is a leak, and the span takes in all that were found.
 
-    An unchanged copy is always found. Null texts match nothing, and repeated rows of either table
-    count once.
+    Every document that reaches ``min_similarity`` is found, however it was edited. Null texts match
+    nothing, and repeated rows of either table count once.
     """
     scratch = Scratch(docs.sparkSession)
     items = scratch.save(_parts(benchmark).where(F.size("words") >= max(search.shingle_words, 2)))
@@ -147,7 +150,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     hits = [scratch.save(_pairs(_within_radius(probes, share, search))) for share in shares]
 
     shingles = scratch.save(_weighted_shingles(parts, sum(counts.values()), search.shingle_words))
-    places = _shingle_places(with_keys_in(docs, stack(hits)), shingles, search, scratch)
+    places = _shingle_places(docs, shingles, search, scratch)
+    hits.append(_pairs(lookup(places, _anchors(shingles, search), "text")))
     matches = lookup(_verified(_pairs(stack(hits)), shingles, places, search), items, "part")
     return scratch.save(
         matches.groupBy("key", "item_id").agg(
@@ -356,6 +360,14 @@ def _weighted_shingles(parts: DataFrame, part_count: int, shingle_words: int) ->
     return weighted.withColumn("total", F.sum("weight").over(Window.partitionBy("part")))
 
 
+def _anchors(shingles: DataFrame, search: Search) -> DataFrame:
+    """Each part's heaviest shingles, up to where the rest alone is too light for a match."""
+    lightest_first = Window.partitionBy("part").orderBy("weight", "text")
+    reach = F.sum("weight").over(lightest_first) / F.col("total")
+    anchors = shingles.withColumn("reach", reach).where(F.col("reach") >= search.min_similarity)
+    return anchors.select("part", "text")
+
+
 def _shingle_places(
     docs: DataFrame, shingles: DataFrame, search: Search, scratch: Scratch
 ) -> DataFrame:
