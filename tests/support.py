@@ -181,3 +181,20 @@ def order_return(return_id, order_id, **values):
 
 def change(change_id, stamp, **structs):
     return {"change_id": change_id, "tbl_last_dt": stamp, **structs}
+
+
+def rows_moved(frame, exchange: str = "Exchange") -> int:
+    """Run the frame and count the rows in its shuffles, or in every 'BroadcastExchange'."""
+    metric = "shuffleRecordsWritten" if exchange == "Exchange" else "numOutputRows"
+
+    def count(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return count(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return count(node.plan())
+        own = node.metrics().apply(metric).value() if name == exchange else 0
+        return own + sum(count(node.children().apply(i)) for i in range(node.children().size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())

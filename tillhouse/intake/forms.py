@@ -15,7 +15,7 @@ from tillhouse.intake.base import (
     LOADED,
     Intake,
 )
-from tillhouse.operators.joins import flag_found, lookup
+from tillhouse.operators.joins import candidates, flag_found, lookup, shuffled
 from tillhouse.sources.schemas import (
     CUSTOMER,
     FORMS,
@@ -69,7 +69,7 @@ class Forms(Intake):
         """Add ``known_<id>``: the smallest id that the table has under the form's exact name."""
         column = table.key[0]
         ids = self.tables.read(table).groupBy(name).agg(F.min(column).alias(f"known_{column}"))
-        return lookup(forms, ids, name, "left")
+        return lookup(forms, shuffled(ids), name, "left")
 
     def _with_known_or_new_id(
         self, forms: DataFrame, table: Table, prefix: str, name: str
@@ -130,12 +130,14 @@ class LineForms(Forms):
         incomplete |= F.zeroifnull("sales") == 0
         amounts = (F.zeroifnull(name) for name in ("sales", "discount", "shipping_cost"))
         forms = forms.withColumn("profit", profit_from_percent(*amounts).try_cast(AMOUNT))
+        forms = scratch.save(forms)
         overflowing = F.isnull("profit")
         # Sound forms of one pair share every other verdict, so only the first can be loaded.
         firsts = forms.where(~incomplete & ~overflowing).groupBy(*pair)
         firsts = firsts.agg(F.min("entry_id").alias("first_entry"))
         orders = self.tables.read(ORDER).select("order_id", "order_date")
         stored = self.tables.read(LINE).withColumnRenamed("product_id", "known_product_id")
+        orders, stored = (candidates(rows, forms, "order_id") for rows in (orders, stored))
 
         forms = lookup(lookup(forms, firsts, pair, "left"), orders, "order_id", "left")
         forms = self._with_known_id(forms, PRODUCT, "product_name")

@@ -7,8 +7,9 @@ from tillhouse.functions.money import TOTAL, total
 from tillhouse.intake.forms import LineForms, OrderForms, ReturnForms
 from tillhouse.intake.uploads import OrderUploads, ReturnUploads
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_found, lookup
+from tillhouse.operators.joins import candidates, flag_found, lookup, shuffled
 from tillhouse.sources.order_system import OrderSystem, working_copy
+from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.store import Store
 from tillhouse.warehouse.extract import Inputs
@@ -50,9 +51,7 @@ def intake_to_warehouse(
 
 def _facts_per_order(warehouse: Store, earlier: Store) -> DataFrame:
     facts = stack(
-        flag_found(warehouse.read(fact), earlier.read(fact), fact.identity, "old").withColumn(
-            "is_sale", F.lit(fact is FACT_SALES)
-        )
+        _flag_old(fact, warehouse, earlier).withColumn("is_sale", F.lit(fact is FACT_SALES))
         for fact in FACTS
     )
     is_sale, is_new = F.col("is_sale"), ~F.col("old")
@@ -64,6 +63,15 @@ def _facts_per_order(warehouse: Store, earlier: Store) -> DataFrame:
         F.count_if(~is_sale).alias("return_count"),
         F.count_if(~is_sale & is_new).alias("new_returns"),
     )
-    customers = warehouse.read(DIM_CUSTOMER).select("customer_key", "customer_id")
+    customers = shuffled(warehouse.read(DIM_CUSTOMER).select("customer_key", "customer_id"))
     figures = orders.drop("order_id", "customer_key").columns
     return lookup(orders, customers, "customer_key").select("order_id", "customer_id", *figures)
+
+
+def _flag_old(fact: Table, warehouse: Store, earlier: Store) -> DataFrame:
+    """The facts with the flag ``old``. Only those in folders written since need to be looked up."""
+    folders, before = set(warehouse.folders(fact)), set(earlier.folders(fact))
+    untouched = warehouse.located(fact, sorted(folders & before)).withColumn("old", F.lit(True))
+    written = warehouse.located(fact, sorted(folders - before))
+    known = shuffled(candidates(earlier.read(fact), written, fact.surrogate_key))
+    return stack([untouched, flag_found(written, known, fact.identity, "old")])

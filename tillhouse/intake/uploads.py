@@ -18,7 +18,7 @@ from tillhouse.intake.base import (
 )
 from tillhouse.intake.files import LAYOUTS, data_lines, with_cells
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_found, lookup
+from tillhouse.operators.joins import candidates, flag_found, lookup, shuffled
 from tillhouse.sources.schemas import (
     CUSTOMER,
     LINE,
@@ -37,6 +37,7 @@ DEFAULT_RETURN_STATUS = "No"
 EXACT_PLACES = 11
 
 _LINE_ID = {"file_id": "bigint", "line_no": "int"}
+_OF_ORDER = ("customer_id", "order_priority")
 _PROFIT_CELLS = {
     name: f"decimal({whole_digits + EXACT_PLACES},{EXACT_PLACES})"
     for name, whole_digits in {"sales_amount": 10, "discount": 3, "shipping_cost": 10}.items()
@@ -112,8 +113,20 @@ class OrderUploads(Uploads):
 
     def assess(self, submissions: DataFrame, scratch: Scratch) -> DataFrame:
         lines = _typed_order_cells(self._with_cells(submissions))
-        lines = _with_profit(scratch.save(self._with_stored_state(lines)))
+        lines = _with_profit(scratch.save(lines.withColumn("row", F.monotonically_increasing_id())))
         readable = ~F.col("malformed") & ~F.col("bad_value") & F.col("profit").isNotNull()
+        # A verdict takes six joins, so only the columns that bear on it go through them.
+        deciding = ("row", *UPLOADS.key, *LINE.key, *_OF_ORDER, "malformed")
+        verdicts = self._verdicts(lines.select(*deciding, readable.alias("readable")), scratch)
+        return scratch.save(lines.drop(*_OF_ORDER).join(shuffled(verdicts), "row"))
+
+    def new_rows(self, accepted: DataFrame) -> Mapping[Table, DataFrame]:
+        return {ORDER: accepted.where("creates_order"), LINE: accepted}
+
+    def _verdicts(self, lines: DataFrame, scratch: Scratch) -> DataFrame:
+        """Each ``row``'s status, whether it creates its order, and the values of that order."""
+        lines = scratch.save(self._with_stored_state(lines))
+        readable = F.col("readable")
         usable = readable & F.col("product_known") & ~F.col("pair_stored")
         position = F.struct(*UPLOADS.key)
 
@@ -138,22 +151,21 @@ class OrderUploads(Uploads):
             .otherwise("duplicate")
         )
         of_order = {
-            name: F.coalesce(F.col("stored")[name], F.col("founder")[name])
-            for name in ("customer_id", "order_priority")
+            name: F.coalesce(F.col("stored")[name], F.col("founder")[name]) for name in _OF_ORDER
         }
         outcome = {"status": status, "creates_order": position.eqNullSafe(F.col("founder.at"))}
-        return scratch.save(lines.withColumns(outcome | of_order))
-
-    def new_rows(self, accepted: DataFrame) -> Mapping[Table, DataFrame]:
-        return {ORDER: accepted.where("creates_order"), LINE: accepted}
+        return lines.withColumns(outcome | of_order).select("row", *outcome, *of_order)
 
     def _with_stored_state(self, lines: DataFrame) -> DataFrame:
         stored = F.struct("customer_id", "order_priority").alias("stored")
-        orders = self.tables.read(ORDER).select("order_id", stored)
-        lines = lookup(lines, orders, "order_id", "left")
+        known = {
+            table: shuffled(candidates(self.tables.read(table), lines, table.key[0]))
+            for table in (ORDER, CUSTOMER, PRODUCT, LINE)
+        }
+        lines = lookup(lines, known[ORDER].select("order_id", stored), "order_id", "left")
         flags = {CUSTOMER: "customer_known", PRODUCT: "product_known", LINE: "pair_stored"}
         for table, flag in flags.items():
-            lines = flag_found(lines, self.tables.read(table), table.key, flag)
+            lines = flag_found(lines, known[table], table.key, flag)
         return lines
 
 

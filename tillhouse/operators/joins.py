@@ -1,12 +1,19 @@
-"""Joins whose left side may have a hot key, such as the walk-in customer or a best seller."""
+"""Joins for large tables: with a hot key, such as a best seller, or with a far smaller batch."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
 
+# Up to this many keys are joined as they are; more are first condensed into a Bloom filter.
+FEW_KEYS = 1000
+# The filter's size in 64-bit words. A full one lets more rows through to the exact join.
+KEYS_PER_WORD = 8
+MAX_WORDS = 2**20
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -37,3 +44,46 @@ def flag_found(rows: DataFrame, table: DataFrame, on: str | Sequence[str], flag:
     """Add the boolean column ``flag``: is the row's key in the table, where keys are unique?"""
     keys = table.select(on if isinstance(on, str) else list(on)).withColumn(flag, F.lit(True))
     return lookup(rows, keys, on, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """The table for a join that broadcasts neither side, so no rows pass through one process."""
+    return table.hint("merge")
+
+
+def candidates(table: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The table's rows whose ``column`` is in the batch, and a few more, for an exact join to come.
+
+    The others are left out where they lie. The batch is read more than once, so save a costly one.
+    """
+    if bloom := _bloom_filter(batch, column):
+        return table.join(*bloom, "left_semi")
+    return found_in(table, batch, column)
+
+
+def picked(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like :func:`found_in`, but only the :func:`candidates` for the first key are shuffled."""
+    if bloom := _bloom_filter(batch, on[0]):
+        table, batch = table.join(*bloom, "left_semi"), shuffled(batch)
+    return found_in(table, batch, on)
+
+
+def without(table: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like :func:`missing_from`, but only the :func:`candidates` for the first key are shuffled."""
+    if bloom := _bloom_filter(batch, on[0]):
+        cleared = missing_from(table.join(*bloom, "left_semi"), shuffled(batch), on)
+        return table.join(*bloom, "left_anti").unionByName(cleared)
+    return table.join(batch, list(on), "left_anti").select(table.columns)
+
+
+def _bloom_filter(batch: DataFrame, column: str) -> tuple[DataFrame, Column] | None:
+    """A bounded table and a join condition that all values of the column meet; None for few."""
+    rows, keys = batch.agg(F.count("*"), F.approx_count_distinct(column)).first()
+    if rows <= FEW_KEYS:
+        return None
+    digest = f"xxhash64(`{column}`)"
+    word = F.expr(f"pmod(shiftright({digest}, 18), {min(keys // KEYS_PER_WORD + 1, MAX_WORDS)})")
+    bits = (F.expr(f"shiftleft(1L, int(shiftright({digest}, {at}) & 63))") for at in (0, 6, 12))
+    mask = reduce(Column.bitwiseOR, bits)
+    words = batch.groupBy(word.alias("_word")).agg(F.bitwise_not(F.bit_or(mask)).alias("_unset"))
+    return F.broadcast(words), (word == F.col("_word")) & (mask.bitwiseAND(F.col("_unset")) == 0)

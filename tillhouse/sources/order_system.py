@@ -5,6 +5,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import without
 from tillhouse.sources import filesystem
 from tillhouse.sources.schemas import Table
 from tillhouse.sources.scratch import new_folder
@@ -59,7 +60,7 @@ class OrderSystem:
         if not self._origin.has(table):
             return self._copy.read(table)
         hidden = stack(self._copy.read(own).select(*table.key) for own in changes)
-        inherited = self._origin.read(table).join(hidden, list(table.key), "left_anti")
+        inherited = without(self._origin.read(table), hidden, table.key)
         return stack([self._copy.read(table), inherited])
 
     def _export_path(self, table: Table) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_and_month
-from tillhouse.operators.joins import found_in
+from tillhouse.operators.joins import picked, without
 from tillhouse.session import run_together
 from tillhouse.sources import csv, filesystem
 from tillhouse.sources.schemas import Table
@@ -100,8 +100,8 @@ class Store:
 
         A scan of those columns alone first finds the folders worth reading.
         """
-        hits = found_in(self.located(table), keys, keys.columns)
-        return found_in(self.located(table, self.folders_of(table, hits)), keys, keys.columns)
+        hits = picked(self.located(table), keys, keys.columns)
+        return picked(self.located(table, self.folders_of(table, hits)), keys, keys.columns)
 
     def read_with_files(self, table: Table) -> DataFrame:
         """The table's rows, each with the ``file_path`` and ``file_size`` of its file."""
@@ -163,7 +163,7 @@ class Store:
         if not self.folders(removals := removals_of(table)):
             return rows
         place = [*table.identity, STORED_IN]
-        return rows.join(self.read(removals).toDF(*place), place, "left_anti").select(rows.columns)
+        return without(rows, self.read(removals).toDF(*place), place)
 
     def _open(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
