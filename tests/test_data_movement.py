@@ -8,6 +8,10 @@ from tests.support import rows_moved, rows_of, settings, write_source
 from tillhouse.operators import joins
 from tillhouse.sources.order_system import OrderSystem, working_copy
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN
+from tillhouse.sources.scratch import Scratch
+from tillhouse.warehouse.extract import Inputs
+from tillhouse.warehouse.jobs import described_sales
+from tillhouse.warehouse.load import run_load
 
 SIZE = 12000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -27,6 +31,27 @@ def export(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("export"), tables)
 
 
+def watch_saves(monkeypatch, exchange="Exchange") -> list[int]:
+    """A list that gets the number of rows moved for each intermediate result from now on."""
+    moved, save = [], Scratch.save
+
+    def counting(self, rows, *args, **options):
+        moved.append(rows_moved(rows, exchange))
+        return save(self, rows, *args, **options)
+
+    monkeypatch.setattr(Scratch, "save", counting)
+    return moved
+
+
+def with_revised_orders(spark, export, folder) -> Inputs:
+    """The export with a later version of every tenth order."""
+    revised = OrderSystem(spark, export).read(ORDER).where("order_id LIKE '%7'")
+    later = {"order_priority": F.lit("Low"), "tbl_last_dt": F.expr("tbl_last_dt + INTERVAL 1 DAY")}
+    with working_copy(spark, export, str(folder)).transaction() as transaction:
+        transaction.append(ORDER, revised.withColumns(later))
+    return Inputs(OrderSystem(spark, str(folder)))
+
+
 @pytest.mark.parametrize("words", [1, joins.MAX_WORDS])
 def test_filtered_joins_are_exact_however_full_the_filter_is(spark, monkeypatch, words):
     monkeypatch.setattr(joins, "MAX_WORDS", words)
@@ -45,3 +70,17 @@ def test_a_working_copy_is_read_without_shuffling_its_origin(spark, export, tmp_
         lines = OrderSystem(spark, str(tmp_path)).read(LINE)
         assert rows_moved(lines) < SIZE / 2
     assert (lines.count(), lines.where("quantity = 99").count()) == (SIZE, SIZE / 10)
+
+
+def test_an_increment_shuffles_only_the_sales_of_its_orders(spark, export, tmp_path, monkeypatch):
+    folder = run_load(Inputs(OrderSystem(spark, export)), str(tmp_path / "warehouse")).root
+    source = with_revised_orders(spark, export, tmp_path / "copy").source
+    moved = watch_saves(monkeypatch)
+    with settings(spark, NO_BROADCASTS):
+        sales = described_sales(run_load(Inputs(source, tables=[ORDER]), folder))
+        # The keys of the customers move once per fact, and those of the products once.
+        assert sum(moved) < 5 * SIZE
+        # Customers and products move once, and the sales once for each of them.
+        assert rows_moved(sales) < 5 * SIZE
+    counts = sales.selectExpr("count(*)", "count_if(order_priority = 'Low')", "count(return_id)")
+    assert rows_of(counts) == [(SIZE, SIZE // 10, SIZE // 100)]

@@ -40,6 +40,8 @@ def changed_sales(incoming: DataFrame, stored: DataFrame, parents: Parents) -> D
         stored.select(*key, *lasting, line.alias("old"), links.alias("old_links"))
         .join(incoming.select(*key, line.alias("new")), key, "full")
         .withColumn("new", F.greatest("old", "new"))
+        .withColumn("same_line", F.col("new").eqNullSafe(F.col("old")))
+        .drop("old")
     )
     reason = (
         F.when(F.col("order_key").isNull(), "unknown_order")
@@ -47,9 +49,12 @@ def changed_sales(incoming: DataFrame, stored: DataFrame, parents: Parents) -> D
         .when(F.col("product_key").isNull(), "unknown_product")
     )
     lines = lookup(lines, _order_links(parents), "order_id", "left")
+    unchanged = F.col("same_line") & links.eqNullSafe(F.col("old_links"))
+    # A product keeps its key, so a stored line that has one is settled without the last join.
+    lines = lines.select("*", "old_links.product_key").withColumn("reason", reason)
+    lines = lines.where(F.isnull("product_key") | ~unchanged).drop("product_key", "reason")
     lines = lookup(lines, parents.product_keys, "product_id", "left").withColumn("reason", reason)
-    unchanged = F.col("new").eqNullSafe(F.col("old")) & links.eqNullSafe(F.col("old_links"))
-    changed = lines.where(~unchanged).select("*", "new.*").drop("old", "old_links", "new")
+    changed = lines.where(~unchanged).select("*", "new.*").drop("same_line", "old_links", "new")
     return changed.withColumn("date_key", date_key("ship_date"))
 
 

@@ -13,7 +13,7 @@ from tillhouse.clock import MERGE_TIME, SNAPSHOT_TIME
 from tillhouse.functions.dates import stamp
 from tillhouse.functions.money import TOTAL, total
 from tillhouse.operators.frames import side_by_side, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled
 from tillhouse.sources.order_system import OrderSystem
 from tillhouse.sources.schemas import (
     CHANGES,
@@ -247,15 +247,18 @@ def reconcile_counts(
 def described_sales(warehouse: Store) -> DataFrame:
     """The stored sales with the main values of their customer, product and latest return."""
     sales = warehouse.read(FACT_SALES)
+    # Most sales have no return, and stay out of that join.
+    link, returned = ["return_key", "order_id"], F.isnotnull("return_key")
+    returns = warehouse.read(DIM_RETURN).select(*link, "return_id", "return_status")
+    with_return = lookup(sales.where(returned), shuffled(returns), link, "left")
+    sales = stack([with_return, sales.where(~returned)])
     values = {
         DIM_CUSTOMER: ("customer_id", "region"),
-        DIM_RETURN: ("return_id", "return_status"),
         DIM_PRODUCT: ("product_name", "category_name"),
     }
     for dimension, columns in values.items():
-        # Most sales have no return key; matching on the order too spreads them over all tasks.
-        keys = [dimension.surrogate_key, *(["order_id"] if dimension is DIM_RETURN else [])]
-        sales = lookup(sales, warehouse.read(dimension).select(*keys, *columns), keys, "left")
+        key = dimension.surrogate_key
+        sales = lookup(sales, warehouse.read(dimension).select(key, *columns), key, "left")
     return sales
 
 

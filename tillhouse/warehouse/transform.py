@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import flag_found, found_in
+from tillhouse.operators.joins import candidates, flag_found, picked
 from tillhouse.operators.numbering import number_rows
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import (
@@ -107,9 +107,9 @@ class _Merge:
 
     def _mirror(self, table: Table) -> DataFrame:
         incoming, stored = self.batch.rows[MIRRORS[table]], self.warehouse.located(table)
-        if MIRRORS[table] in TRANSACTION_TABLES:
+        if MIRRORS[table] in TRANSACTION_TABLES and self.warehouse.has(table):
             # An outer join cannot broadcast its small side, so it would shuffle every stored row.
-            stored = stored.join(incoming, list(table.key), "left_semi")
+            stored = candidates(stored, incoming, table.key[0])
         rows = newer_versions(table, incoming, stored)
         if table is DIM_PRODUCT:
             hierarchy = self.batch.rows[SUBCATEGORY], self.batch.rows[CATEGORY]
@@ -171,7 +171,7 @@ class _Merge:
     def _returns(self, parents: Parents, affected: DataFrame | None) -> DataFrame:
         stored = [self.warehouse.located(HELD_RETURNS)]
         if affected is not None:
-            stored.append(found_in(self.warehouse.located(FACT_RETURN), affected, "order_id"))
+            stored.append(picked(self.warehouse.located(FACT_RETURN), affected, ORDER.key))
         rows = changed_return_facts(stack(stored), parents)
         if self.warehouse.has(archive_of(FACT_RETURN)):
             # A fact that is missing although its return is old news was retired, and stays so.
@@ -192,10 +192,12 @@ class _Merge:
         stored, changes = self.warehouse.read(table), self._changes(table)
         if affected is not None:
             without_order = stored.where(F.col("order_id").isNull())
-            stored = found_in(stored, affected, "order_id")
+            stored = picked(stored, affected, ORDER.key)
             if table is DIM_RETURN:
                 stored = stored.unionByName(without_order)
-        return stack([stored.join(changes, list(table.key), "left_anti"), changes])
+        rows = stack([stored.join(changes, list(table.key), "left_anti"), changes])
+        # Both facts read these rows, and the stored table should be searched only once.
+        return rows if affected is None else self.scratch.save(rows)
 
     def _key_map(self, table: Table) -> DataFrame:
         """Id and key of every row. Keys never change, so stored and new ones need no join."""
