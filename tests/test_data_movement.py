@@ -84,3 +84,11 @@ def test_an_increment_shuffles_only_the_sales_of_its_orders(spark, export, tmp_p
         assert rows_moved(sales) < 5 * SIZE
     counts = sales.selectExpr("count(*)", "count_if(order_priority = 'Low')", "count(return_id)")
     assert rows_of(counts) == [(SIZE, SIZE // 10, SIZE // 100)]
+
+
+def test_an_increment_broadcasts_no_dimension(spark, export, tmp_path, monkeypatch):
+    folder = run_load(Inputs(OrderSystem(spark, export)), str(tmp_path / "warehouse")).root
+    inputs = with_revised_orders(spark, export, tmp_path / "copy")
+    broadcast = watch_saves(monkeypatch, "BroadcastExchange")
+    run_load(inputs, folder)
+    assert sum(broadcast) < SIZE / 2

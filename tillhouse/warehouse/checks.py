@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import shuffled
 from tillhouse.quality.integrity import incomplete_products, orders_without_customer
 from tillhouse.sources.schemas import LINE, ORDER, PRODUCT, RETURN, Table
 from tillhouse.sources.store import Store
@@ -57,7 +58,7 @@ def _faults(delta: Delta, warehouse: Store) -> list[DataFrame]:
         return delta.rows[table] if table in delta.rows else table.empty(warehouse.spark)
 
     customers = stack([warehouse.read(DIM_CUSTOMER), changed(DIM_CUSTOMER)])
-    unattached = orders_without_customer(changed(ORDER_HEADER), customers)
+    unattached = orders_without_customer(changed(ORDER_HEADER), shuffled(customers))
     return [
         _labelled(changed(HELD_LINES), LINE, "reason"),
         _labelled(changed(HELD_RETURNS), RETURN, "reason"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, month_name, stamp, weekday_name
+from tillhouse.operators.joins import shuffled
 from tillhouse.plans.hierarchy import classify
 from tillhouse.sources.schemas import PRODUCT, Table
 from tillhouse.sources.store import STORED_IN
@@ -35,7 +36,7 @@ def newer_versions(table: Table, incoming: DataFrame, stored: DataFrame) -> Data
     version = F.struct(*VERSION)
     lasting = (table.surrogate_key, "created_at", STORED_IN)
     known = stored.select(*table.key, *lasting, version.alias("stored"))
-    rows = incoming.join(known, list(table.key), "left")
+    rows = incoming.join(shuffled(known), list(table.key), "left")
     return rows.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
 
 
@@ -48,7 +49,7 @@ def classified_products(
     moved = (
         classify(known, subcategories, categories)
         .where(~place.eqNullSafe(F.col("stored")))
-        .join(winners, list(PRODUCT.key), "left_anti")
+        .join(shuffled(winners), list(PRODUCT.key), "left_anti")
     )
     return classify(winners, subcategories, categories).unionByName(moved.drop("stored"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, shuffled
 from tillhouse.sources.schemas import LINE, RETURN
 from tillhouse.sources.store import STORED_IN
 from tillhouse.warehouse.schema import AUDIT, HELD_RETURNS, VERSION
@@ -48,7 +48,7 @@ def changed_sales(incoming: DataFrame, stored: DataFrame, parents: Parents) -> D
         .when(F.col("customer_key").isNull(), "unknown_customer")
         .when(F.col("product_key").isNull(), "unknown_product")
     )
-    lines = lookup(lines, _order_links(parents), "order_id", "left")
+    lines = lookup(lines, shuffled(_order_links(parents)), "order_id", "left")
     unchanged = F.col("same_line") & links.eqNullSafe(F.col("old_links"))
     # A product keeps its key, so a stored line that has one is settled without the last join.
     lines = lines.select("*", "old_links.product_key").withColumn("reason", reason)
@@ -62,8 +62,8 @@ def changed_return_facts(stored: DataFrame, parents: Parents) -> DataFrame:
     """The returns that are new, or whose values or links are not the stored ones."""
     orders = parents.orders.select("order_id", "order_key", "order_date", "customer_id")
     returns = parents.returns.select("return_key", *RETURN.business_columns)
-    returns = lookup(returns, orders, "order_id", "left")
-    returns = lookup(returns, parents.customer_keys, "customer_id", "left")
+    returns = lookup(shuffled(returns), orders, "order_id", "left")
+    returns = lookup(shuffled(returns), parents.customer_keys, "customer_id", "left")
     reason = (
         F.when(F.col("order_id").isNull(), "missing_order")
         .when(F.col("order_key").isNull(), "unknown_order")
@@ -73,7 +73,7 @@ def changed_return_facts(stored: DataFrame, parents: Parents) -> DataFrame:
     known = stored.select("return_key", "created_at", STORED_IN, values.alias("old"))
     return (
         returns.withColumns({"date_key": date_key("order_date"), "reason": reason})
-        .join(known, "return_key", "left")
+        .join(shuffled(known), "return_key", "left")
         .where(~values.eqNullSafe(F.col("old")))
         .drop("old", "customer_id")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import candidates, flag_found, picked
+from tillhouse.operators.joins import candidates, flag_found, picked, shuffled
 from tillhouse.operators.numbering import number_rows
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import (
@@ -123,11 +123,15 @@ class _Merge:
     def _facts(self) -> dict[Table, DataFrame]:
         lines = self.batch.rows.get(LINE, FACT_SALES.empty(self.spark))
         affected = self._affected_orders(lines) if self.warehouse.has(FACT_SALES) else None
+        customer_keys, product_keys = self._key_map(DIM_CUSTOMER), self._key_map(DIM_PRODUCT)
+        if affected is not None:
+            # An increment is cheap to shuffle; a broadcast would gather all keys for every batch.
+            customer_keys, product_keys = shuffled(customer_keys), shuffled(product_keys)
         parents = Parents(
             orders=self._current(ORDER_HEADER, affected),
             returns=self._current(DIM_RETURN, affected),
-            customer_keys=self._key_map(DIM_CUSTOMER),
-            product_keys=self._key_map(DIM_PRODUCT),
+            customer_keys=customer_keys,
+            product_keys=product_keys,
         )
         steps = {
             FACT_SALES: partial(self._sales, lines, parents, affected),
@@ -151,7 +155,7 @@ class _Merge:
         if self.warehouse.properties[FACTS_BEHIND]:
             unfinished = F.col("run_id") > self.run.last_success_id
             returns = stack([returns, self.warehouse.read(DIM_RETURN).where(unfinished)])
-        former_orders = self.warehouse.read(FACT_RETURN).join(returns, "return_id", "left_semi")
+        former_orders = picked(self.warehouse.read(FACT_RETURN), returns, RETURN.key)
         revised = [self._changes(ORDER_HEADER), lines, returns, former_orders]
         waiting = [self.warehouse.read(table) for table in QUARANTINE_OF.values()]
         orders = stack(
@@ -195,7 +199,7 @@ class _Merge:
             stored = picked(stored, affected, ORDER.key)
             if table is DIM_RETURN:
                 stored = stored.unionByName(without_order)
-        rows = stack([stored.join(changes, list(table.key), "left_anti"), changes])
+        rows = stack([stored.join(shuffled(changes), list(table.key), "left_anti"), changes])
         # Both facts read these rows, and the stored table should be searched only once.
         return rows if affected is None else self.scratch.save(rows)
 
