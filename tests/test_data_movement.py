@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import rows_moved, rows_of, settings, write_source
 from tillhouse.operators import joins
+from tillhouse.partitions import archive, layout
 from tillhouse.sources.order_system import OrderSystem, working_copy
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN
 from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.store import archive_of
 from tillhouse.warehouse.extract import Inputs
 from tillhouse.warehouse.jobs import described_sales
 from tillhouse.warehouse.load import run_load
@@ -92,3 +94,23 @@ def test_an_increment_broadcasts_no_dimension(spark, export, tmp_path, monkeypat
     broadcast = watch_saves(monkeypatch, "BroadcastExchange")
     run_load(inputs, folder)
     assert sum(broadcast) < SIZE / 2
+
+
+def test_a_first_archive_is_written_and_verified_unjoined(spark, export, tmp_path, monkeypatch):
+    table = layout.ORDER_LINES
+    store = layout.store_by_month(spark, export, str(tmp_path), [table])
+    monkeypatch.setattr(archive, "_unarchived", lambda *_: pytest.fail("rows were joined"))
+    archive.archive_months(store, table, store.months(table))
+    assert archive.drop_months(store, table, store.months(table), confirm=True)
+    assert store.read(archive_of(table)).count() == SIZE
+
+
+def test_an_archive_with_one_other_value_prevents_the_drop(spark, export, tmp_path):
+    table = layout.ORDERS
+    store = layout.store_by_month(spark, export, str(tmp_path), [table])
+    # Damaged on purpose for this test: one order loses its customer.
+    damaged = store.read(table).withColumn("customer_id", F.expr("nullif(customer_id, 'C5')"))
+    with store.transaction() as transaction:
+        transaction.append(archive_of(table), damaged)
+    with pytest.raises(archive.ArchiveIncomplete):
+        archive.drop_months(store, table, store.months(table), confirm=True)

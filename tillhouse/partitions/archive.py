@@ -39,6 +39,10 @@ class ArchiveIncomplete(Exception):
 
 def archive_months(store: Store, table: Table, months: Sequence[date]) -> None:
     """Write the months to the table's archive: one folder of CSV files with a header for each."""
+    if not store.folders(archive_of(table)):
+        with store.transaction() as transaction:
+            transaction.copy_months(archive_of(table), in_months(store.read(table), months))
+        return
     with Scratch(store.spark) as scratch:
         rows = scratch.save(_unarchived(store, table, months))
         with store.transaction() as transaction:
@@ -56,7 +60,7 @@ def drop_months(store: Store, table: Table, months: Sequence[date], confirm: boo
     if not confirm:
         logger.warning("not dropping %d months of %s: not confirmed", len(months), table.name)
         return False
-    if not _unarchived(store, table, months).isEmpty():
+    if not _is_archived(store, table, months):
         raise ArchiveIncomplete(f"archive these months of {table.name} before dropping them")
     with store.transaction() as transaction:
         transaction.drop_months(table, months)
@@ -149,6 +153,22 @@ def _retire_in_turn(
     return [retire_months(store.spark, store.root, table, due_before) for table in tables]
 
 
+def _is_archived(store: Store, table: Table, months: Sequence[date]) -> bool:
+    """Whether all rows of the months read back from the archive unchanged.
+
+    Equal counts and two equal sums of 64-bit row hashes show that without a shuffle. Otherwise the
+    rows themselves are compared, as the archive may hold more than the table.
+    """
+    # A hash passes over nulls, so their places are hashed as well.
+    values = [*table.columns, *(F.isnull(name) for name in table.columns)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(28,0)")) for seed in (1, 2)]
+    live, archived = (
+        in_months(store.read(place), months).agg(F.count("*"), *sums).first()
+        for place in (table, archive_of(table))
+    )
+    return live == archived or _unarchived(store, table, months).isEmpty()
+
+
 def _unarchived(store: Store, table: Table, months: Sequence[date]) -> DataFrame:
     live, archived = (
         in_months(store.read(place), months).select(F.struct(*table.columns).alias("row"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import weekday_name
 from tillhouse.operators.frames import stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import candidates, lookup
 from tillhouse.plans import measures as m
 from tillhouse.plans.mart import SourceMart
 from tillhouse.sources.order_system import OrderSystem
@@ -172,4 +172,7 @@ def _source_rows(source: OrderSystem, table: Table) -> DataFrame:
     if table is ORDERS:
         return orders
     dates = orders.select("order_id", F.col("order_date").alias(table.month_of))
-    return lookup(source.read(MADE_FROM[table][0]), dates, "order_id")
+    rows = source.read(MADE_FROM[table][0])
+    if table is RETURNS:
+        dates = candidates(dates, rows, "order_id")
+    return lookup(rows, dates, "order_id")

@@ -197,6 +197,11 @@ class Transaction:
         """Add rows without touching the stored ones."""
         self._add(table, lambda: self._rewrite(table, [], rows))
 
+    def copy_months(self, table: Table, rows: DataFrame) -> None:
+        """Append rows read straight from another monthly table, which need no regrouping."""
+        stored = self._store.folders(table)
+        self._add(table, lambda: stored + self._write(table, rows, grouped=True))
+
     def upsert(self, table: Table, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Append the rows, and delete the stored ones that they make ``outdated``.
 
@@ -237,7 +242,7 @@ class Transaction:
         others = set(self._store.folders(table)).difference(folders)
         return sorted(others) + self._write(table, rows)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, grouped: bool = False) -> list[str]:
         """Write the rows as a new batch that no reader sees yet, and return its folders."""
         batch = f"batch={uuid4().hex}"
         path = f"{self._store.root}/{table.name}/{batch}"
@@ -247,8 +252,10 @@ class Transaction:
             rows.write.save(path, table.file_format, **options)
             return [batch]
         month = year_and_month(table.month_of)
-        # Rebalancing gives a quiet month one file, and a busy one many tasks.
-        rows = rows.withColumns(month).hint("rebalance", *month)
+        rows = rows.withColumns(month)
+        if not grouped:
+            # Rebalancing gives a quiet month one file, and a busy one many tasks.
+            rows = rows.hint("rebalance", *month)
         rows.write.save(path, table.file_format, partitionBy=list(month), **options)
         return _month_folders(self._store, table.name, batch)
 
