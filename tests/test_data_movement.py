@@ -7,6 +7,8 @@ from tests import support
 from tests.support import rows_moved, rows_of, settings, write_source
 from tillhouse.operators import joins
 from tillhouse.partitions import archive, layout
+from tillhouse.questions import dialogue
+from tillhouse.questions.chat import _exported_lines
 from tillhouse.sources.order_system import OrderSystem, working_copy
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN
 from tillhouse.sources.scratch import Scratch
@@ -114,3 +116,34 @@ def test_an_archive_with_one_other_value_prevents_the_drop(spark, export, tmp_pa
         transaction.append(archive_of(table), damaged)
     with pytest.raises(archive.ArchiveIncomplete):
         archive.drop_months(store, table, store.months(table), confirm=True)
+
+
+def session_of(spark, turns: int):
+    """One chat session, made up for the tests, in which every tenth turn gets a rare answer."""
+    return spark.range(turns).selectExpr(
+        *(f"id + {2**60} AS question_id", "1L AS session_id", "id AS asked_at", "1L AS row_count"),
+        *("'Why?' AS question", "'Executive' AS user_role", "'Fine' AS summary"),
+        *("'answered' AS status", "if(id % 10 = 0, 'rare', 'usual') AS answer"),
+    )
+
+
+def test_a_session_hands_python_only_the_columns_that_it_uses(spark):
+    def settle(turn, context):
+        previous = context[-1]["question_id"] if context else turn["previous_id"]
+        return {"summary": " ".join(sorted(turn)), "previous_id": previous}
+
+    turns = dialogue.with_blanks(session_of(spark, 3), previous_id="bigint")
+    written = ["summary", "previous_id"]
+    settled = dialogue.in_turn(turns, settle, ["question_id"], written)
+    seen = "previous_id question_id row_count session_id status summary"
+    rows = settled.orderBy("asked_at").select(written).collect()
+    assert rows == [(seen, None), (seen, 2**60), (seen, 2**60 + 1)]
+    assert rows_of(settled.drop(*written)) == rows_of(turns.drop(*written))
+
+
+def test_an_exported_line_finds_its_answer_without_a_pattern_search(spark, tmp_path):
+    spark.range(3).write.csv(str(tmp_path / "everyone" / "question_01"))
+    turns = spark.range(1).selectExpr("'everyone/question_01' AS export", "'id' AS columns")
+    lines = _exported_lines(turns, str(tmp_path))
+    assert rows_of(lines, "answer", "line") == [("everyone/question_01", n) for n in "012"]
+    assert "regexp" not in support.final_plan(lines)

@@ -67,7 +67,7 @@ def _exported_lines(turns: DataFrame, export_dir: str) -> DataFrame:
     paths = [] if turns.isEmpty() else [f"{export_dir}/*/*/*.csv"]
     file, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     lines = turns.sparkSession.read.text(paths, lineSep="\n").select(
-        F.regexp_extract(file, "([^/]+/[^/]+)/[^/]+$", 1).alias("answer"),
+        F.substring_index(F.substring_index(file, "/", -3), "/", 2).alias("answer"),
         F.struct(file, start, F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("line"),
     )

@@ -12,18 +12,29 @@ CONTEXT_TURNS = 2
 Turn = dict[str, object]
 
 
-def in_turn(turns: DataFrame, settle: Callable[[Turn, Sequence[Turn]], Turn]) -> DataFrame:
+def in_turn(
+    turns: DataFrame,
+    settle: Callable[[Turn, Sequence[Turn]], Turn],
+    reads: Sequence[str] | None = None,
+    writes: Sequence[str] | None = None,
+) -> DataFrame:
     """Update each turn with what ``settle`` makes of it and its session's last answered turns.
 
     A turn whose ``status`` is still null afterwards holds up the rest of its session. A turn
     without a session stands alone. Sessions run side by side on all cores. The turns of one cannot,
     but they stream through their task, which remembers only the context, so none is too long.
+
+    ``reads`` and ``writes`` name the columns that ``settle`` uses and changes, by default all. The
+    others never become Python values, which is most of what a turn costs.
     """
+    writes = list(writes or turns.columns)
+    used = list({"session_id", "status", "row_count", *(reads or turns.columns), *writes})
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         session, context, held_up = None, deque(maxlen=CONTEXT_TURNS), False
         for batch in batches:
-            rows = batch.to_pylist()
+            columns = [_values(batch[name]) for name in used]
+            rows = [dict(zip(used, values)) for values in zip(*columns)]
             for turn in rows:
                 if session is None or turn["session_id"] != session:
                     session, held_up = turn["session_id"], False
@@ -33,7 +44,11 @@ def in_turn(turns: DataFrame, settle: Callable[[Turn, Sequence[Turn]], Turn]) ->
                     held_up = turn["status"] is None
                     if turn["row_count"] is not None:
                         context.append(turn)
-            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+            arrays = [
+                pa.array([turn[name] for turn in rows], array.type) if name in writes else array
+                for name, array in zip(batch.schema.names, batch.columns)
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
 
     tasks = turns.sparkSession.sparkContext.defaultParallelism
     dealt = turns.repartition(tasks, F.coalesce("session_id", "question_id"))
@@ -50,3 +65,14 @@ def recap(context: Sequence[Turn], **fields: str) -> list[str]:
 def with_blanks(turns: DataFrame, **types: str) -> DataFrame:
     """Add null columns of these types, for :func:`in_turn` to fill in."""
     return turns.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
+
+
+def _values(array: pa.Array) -> list:
+    """The same as ``to_pylist``, but without an Arrow scalar for every text and integer."""
+    if pa.types.is_string(array.type):
+        return array.to_numpy(zero_copy_only=False).tolist()
+    if pa.types.is_integer(array.type):
+        values = array.fill_null(0).to_numpy().astype(object)
+        values[array.is_null().to_numpy(zero_copy_only=False)] = None
+        return values.tolist()
+    return array.to_pylist()

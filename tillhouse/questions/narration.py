@@ -76,9 +76,12 @@ def with_commentary(turns: DataFrame, figures: DataFrame, model: Model) -> DataF
     shown = lookup(turns.where(answered), figures, "answer", "left")
     turns = stack([shown, turns.where(~answered)])
     blanks = {"commentary": "string", "model_error": "string"}
-    turns = with_blanks(turns, **blanks, previous_id="bigint", earlier_id="bigint")
+    blanks |= {"previous_id": "bigint", "earlier_id": "bigint"}
+    turns = with_blanks(turns, **blanks)
     turns = turns.withColumn("shielded", is_masked_role(F.col("user_role")))
-    return in_turn(turns, partial(_comment, model=model)).drop("figures", "shielded")
+    reads = ["question_id", "question", "summary", "answer", "figures", "shielded"]
+    comment = partial(_comment, model=model)
+    return in_turn(turns, comment, reads, list(blanks)).drop("figures", "shielded")
 
 
 def narrate_results(
@@ -141,5 +144,7 @@ def _comment(turn: Turn, context: Sequence[Turn], model: Model) -> Turn:
 
 def _tidied(reply: str) -> str:
     """The reply without control characters and trailing blanks."""
+    if reply.isprintable():
+        return reply.strip()
     printable = "".join(c for c in reply if c in "\n\t" or unicodedata.category(c)[0] != "C")
     return re.sub(r"(?<![ \t])[ \t]++\n", "\n", printable).strip()
