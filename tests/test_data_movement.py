@@ -7,8 +7,10 @@ from tests import support
 from tests.support import rows_moved, rows_of, settings, write_source
 from tillhouse.operators import joins
 from tillhouse.partitions import archive, layout
+from tillhouse.plans.mart import SharedStarMart
 from tillhouse.questions import dialogue
 from tillhouse.questions.chat import _exported_lines
+from tillhouse.reports import geography, products, returns
 from tillhouse.sources.order_system import OrderSystem, working_copy
 from tillhouse.sources.schemas import CUSTOMER, LINE, ORDER, PRODUCT, RETURN
 from tillhouse.sources.scratch import Scratch
@@ -147,3 +149,12 @@ def test_an_exported_line_finds_its_answer_without_a_pattern_search(spark, tmp_p
     lines = _exported_lines(turns, str(tmp_path))
     assert rows_of(lines, "answer", "line") == [("everyone/question_01", n) for n in "012"]
     assert "regexp" not in support.final_plan(lines)
+
+
+def test_reports_that_share_totals_broadcast_no_dimension(spark, export, tmp_path):
+    warehouse = run_load(Inputs(OrderSystem(spark, export)), str(tmp_path))
+    mart = SharedStarMart(warehouse, Scratch(spark))
+    for report in (geography.region_sales, products.category_sales, returns.most_returned_products):
+        shared = report(spark, mart)
+        assert rows_moved(shared, "BroadcastExchange") == 0
+        assert rows_of(shared) == rows_of(report(spark, export))

@@ -15,14 +15,16 @@ Every view has the additive columns ``AMOUNTS`` and ``lines``, so the aggregates
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import year_and_month
-from tillhouse.operators.joins import found_in, lookup
+from tillhouse.operators.frames import stack
+from tillhouse.operators.joins import found_in, lookup, shuffled
 from tillhouse.plans.hierarchy import classify
 from tillhouse.sources.order_system import OrderSystem, TableReader
 from tillhouse.sources.schemas import (
@@ -200,29 +202,58 @@ class StarMart(Mart):
     def _sales(self, attributes: Sequence[str], joined_later: str | None = None) -> DataFrame:
         sales = self._lines(FACT_SALES)
         if "order_returns" in attributes:
-            sales = lookup(sales, self._returns_per_order(), "order_id", "left")
+            # Only a sale with a return key has returns to count; the others stay out of the join.
+            returned, counts = F.isnotnull("return_key"), shuffled(self._returns_per_order())
+            counted = lookup(sales.where(returned), counts, "order_id", "left")
+            sales = stack([counted, sales.where(~returned)])
+        for key, values in self._dimensions(attributes).items():
+            sales = lookup(sales, values, key)
+        return sales
+
+    def _dimensions(self, attributes: Sequence[str]) -> dict[str, DataFrame]:
+        """By their keys, the dimensions that have some of the attributes, cut down to those."""
+        dimensions = {}
         if wanted := _among(attributes, CUSTOMER_ATTRIBUTES):
-            sales = lookup(sales, self.customers().select("customer_key", *wanted), "customer_key")
+            dimensions["customer_key"] = self.customers().select("customer_key", *wanted)
         if wanted := _among(attributes, PRODUCT_ATTRIBUTES):
-            sales = lookup(sales, self.products().select("product_key", *wanted), "product_key")
-        return sales
+            dimensions["product_key"] = self.products().select("product_key", *wanted)
+        return dimensions
 
 
 class SharedStarMart(StarMart):
-    """For running many reports at once: the first to need some totals saves them for the rest."""
+    """For running many reports at once: the first to need some totals saves them for the rest.
+
+    Totals are saved with their dimension's attributes, as a broadcast would gather the whole
+    dimension anew for every report. The returned sales are shared as well.
+    """
 
     def __init__(self, tables: TableReader, scratch: Scratch):
         super().__init__(tables)
         self._scratch = scratch
-        self._totals: dict[tuple[str, ...], DataFrame] = {}
+        self._saved: dict[tuple[str, ...], DataFrame] = {}
         self._locks: dict[tuple[str, ...], Lock] = {}
 
+    def returned_sales(self, *attributes: str) -> DataFrame:
+        sales = self._once(("returned",), super().returned_sales)
+        for key, values in self._dimensions(attributes).items():
+            sales = lookup(sales, shuffled(values), key)
+        return sales
+
+    def customer_totals(self, *keys: str) -> DataFrame:
+        return self._once((self.customer_key, *keys), partial(super().customer_totals, *keys))
+
+    def product_totals(self, *attributes: str) -> DataFrame:
+        keys = [name for name in attributes if name not in PRODUCT_ATTRIBUTES]
+        return self._once((self.product_key, *keys), partial(super().product_totals, *keys))
+
     def _add_up(self, dimension_key: str, keys: Sequence[str]) -> DataFrame:
-        grain = (dimension_key, *keys)
+        return shuffled(super()._add_up(dimension_key, keys))
+
+    def _once(self, grain: tuple[str, ...], rows: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(grain, Lock()):
-            if grain not in self._totals:
-                self._totals[grain] = self._scratch.save(super()._add_up(dimension_key, keys))
-        return self._totals[grain]
+            if grain not in self._saved:
+                self._saved[grain] = self._scratch.save(rows())
+        return self._saved[grain]
 
 
 # What a report runs on: a warehouse's folder, the order system's folder, or an open mart.
