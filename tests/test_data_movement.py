@@ -8,7 +8,7 @@ from tests.support import rows_moved, rows_of, settings, write_source
 from tillhouse.operators import joins
 from tillhouse.partitions import archive, layout
 from tillhouse.plans.mart import SharedStarMart
-from tillhouse.questions import dialogue
+from tillhouse.questions import dialogue, narration
 from tillhouse.questions.chat import _exported_lines
 from tillhouse.reports import geography, products, returns
 from tillhouse.sources.order_system import OrderSystem, working_copy
@@ -158,3 +158,20 @@ def test_reports_that_share_totals_broadcast_no_dimension(spark, export, tmp_pat
         shared = report(spark, mart)
         assert rows_moved(shared, "BroadcastExchange") == 0
         assert rows_of(shared) == rows_of(report(spark, export))
+
+
+def test_popular_figures_reach_every_prompt_without_a_copy_per_turn(spark, monkeypatch):
+    carried = []
+
+    def counting(turns, *args):
+        carried.append(turns.where("figures IS NOT NULL").count())
+        return dialogue.in_turn(turns, *args)
+
+    monkeypatch.setattr(narration, "in_turn", counting)
+    monkeypatch.setattr(narration, "POPULAR_ANSWERS", 1)
+    turns = session_of(spark, 50)
+    figures = turns.selectExpr("answer", "upper(answer) AS figures").distinct()
+    told = narration.with_commentary(turns, figures, lambda prompt: prompt.splitlines()[-1])
+    counts = told.groupBy("answer", "commentary").count()
+    assert rows_of(counts) == [("rare", "RARE", 5), ("usual", "USUAL", 45)]
+    assert carried == [5]

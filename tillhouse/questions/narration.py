@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.masking import mask_name
 from tillhouse.operators.frames import literal_rows, stack
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import found_in, lookup
 from tillhouse.operators.numbering import number_rows
 from tillhouse.privacy.policy import is_masked_role
 from tillhouse.questions.answers import report_rows, work_through
@@ -31,6 +31,8 @@ DIGEST_INSTRUCTIONS = (
 FALLBACK_TEXT = "Query returned {} rows. Please review the data table above."
 
 LINES_PER_PROMPT = 200
+# The figures of so many of the most asked answers reach a task once, instead of with every turn.
+POPULAR_ANSWERS = 200
 
 
 def fit_into_prompts(
@@ -73,14 +75,18 @@ def with_commentary(turns: DataFrame, figures: DataFrame, model: Model) -> DataF
     ``previous_id`` and ``earlier_id``. Save the result, or the model is called for every use of it.
     """
     answered = F.isnotnull("row_count")
-    shown = lookup(turns.where(answered), figures, "answer", "left")
+    demand = turns.where(answered).groupBy("answer").count()
+    most_asked = demand.orderBy(F.desc("count"), "answer").limit(POPULAR_ANSWERS)
+    popular = dict(found_in(figures, most_asked, "answer").select("answer", "figures").collect())
+    others = figures.where(~F.col("answer").isin(list(popular)))
+    shown = lookup(turns.where(answered), others, "answer", "left")
     turns = stack([shown, turns.where(~answered)])
     blanks = {"commentary": "string", "model_error": "string"}
     blanks |= {"previous_id": "bigint", "earlier_id": "bigint"}
     turns = with_blanks(turns, **blanks)
     turns = turns.withColumn("shielded", is_masked_role(F.col("user_role")))
     reads = ["question_id", "question", "summary", "answer", "figures", "shielded"]
-    comment = partial(_comment, model=model)
+    comment = partial(_comment, model=model, popular=popular)
     return in_turn(turns, comment, reads, list(blanks)).drop("figures", "shielded")
 
 
@@ -105,9 +111,9 @@ def narrate_results(
         label = F.when(F.col("masked"), mask_name(F.col("member"))).otherwise(F.col("member"))
         lines = lookup(report_rows(backlog.totals), reports, "template").select(
             answer,
-            F.format_string("Report %s, greatest first:", "template").alias("heading"),
+            F.concat(F.lit("Report "), "template", F.lit(", greatest first:")).alias("heading"),
             F.struct(-F.col("value"), "member").alias("place"),
-            F.format_string("%s: %s", label, "value").alias("line"),
+            F.array_join(F.array(label, F.col("value").cast("string")), ": ", "null").alias("line"),
         )
         turns = backlog.questions.select(
             "*", answer, F.col("insight").alias("summary"), F.lit("routed").alias("status")
@@ -122,13 +128,14 @@ def narrate_results(
         )
 
 
-def _comment(turn: Turn, context: Sequence[Turn], model: Model) -> Turn:
+def _comment(turn: Turn, context: Sequence[Turn], model: Model, popular: Mapping) -> Turn:
     ids = dict(zip(("previous_id", "earlier_id"), (t["question_id"] for t in reversed(context))))
     if turn["row_count"] is None:
         return ids
     reply, error = None, "the answer could not be condensed"
-    if turn["figures"] or not turn["row_count"]:
-        question = [f"Question: {turn['question'] or ''}", turn["summary"], turn["figures"] or ""]
+    figures = popular.get(turn["answer"], turn["figures"])
+    if figures or not turn["row_count"]:
+        question = [f"Question: {turn['question'] or ''}", turn["summary"], figures or ""]
         # A comment that was written for another role may hold names that this asker must not see.
         safe = [
             past | {"commentary": past["summary"]} if turn["shielded"] > past["shielded"] else past
