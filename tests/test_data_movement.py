@@ -1,11 +1,13 @@
 """Jobs move the rows that they change or need, and leave the others where they lie."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests import support
 from tests.support import rows_moved, rows_of, settings, write_source
 from tillhouse.operators import joins
+from tillhouse.operators.numbering import number_rows
 from tillhouse.partitions import archive, layout
 from tillhouse.plans.mart import SharedStarMart
 from tillhouse.questions import dialogue, narration
@@ -175,3 +177,22 @@ def test_popular_figures_reach_every_prompt_without_a_copy_per_turn(spark, monke
     counts = told.groupBy("answer", "commentary").count()
     assert rows_of(counts) == [("rare", "RARE", 5), ("usual", "USUAL", 45)]
     assert carried == [5]
+
+
+@pytest.mark.parametrize("compiled", ["true", "false"])
+def test_rows_are_numbered_where_they_lie_without_a_sort(spark, compiled):
+    class Unsorted(Scratch):
+        def save(self, rows, **options):
+            assert "Sort" not in support.final_plan(rows)
+            return super().save(rows, **options)
+
+    rows = spark.range(900, numPartitions=4).selectExpr("if(id % 3 = 0, -id, NULL) AS key")
+    with settings(spark, {"spark.sql.codegen.wholeStage": compiled}):
+        numbered = number_rows(rows, "key", Unsorted(spark)).rows
+    assert sorted(row.key for row in numbered.collect() if row.key > 0) == list(range(1, 601))
+
+
+def test_monthly_tables_are_densely_compressed(spark, export, tmp_path):
+    layout.store_by_month(spark, export, str(tmp_path), [layout.ORDERS])
+    files = map(pq.read_metadata, tmp_path.rglob("*.parquet"))
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}

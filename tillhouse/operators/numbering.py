@@ -18,24 +18,28 @@ class Numbered(NamedTuple):
 
 
 def number_rows(
-    rows: DataFrame, column: str, scratch: Scratch, after: int = 0, order: Sequence[str] = ()
+    rows: DataFrame,
+    column: str,
+    scratch: Scratch,
+    after: int = 0,
+    order: Sequence[str] = (),
+    codec: str | None = None,
 ) -> Numbered:
     """Give the numbers ``after + 1``, ``after + 2``, ... to the rows that lack one in ``column``.
 
     Each task counts through its own rows and the result is saved, so no retry can renumber it.
     Then one total per task is enough to shift the tasks' counts into a single series. With an
     ``order`` that tells all rows apart, numbers rise in that order however the input was laid out;
-    without one, the rows are numbered where they lie and no shuffle is needed.
+    without one, the rows are numbered where they lie, with neither a shuffle nor a sort.
     """
     if column not in rows.columns:
         rows = rows.withColumn(column, F.lit(None).cast("bigint"))
     if order:
-        rows = rows.repartitionByRange(*order)
-    saved = scratch.save(
-        rows.sortWithinPartitions(F.col(column).isNotNull(), *order).withColumns(
-            {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The counter moves on only where it is asked for, so rows with a number leave no gap.
+    serial = F.when(F.col(column).isNull(), F.monotonically_increasing_id())
+    counted = rows.withColumns({"_task": F.spark_partition_id(), "_serial": serial})
+    saved = scratch.save(counted, codec=codec)
     tasks = saved.where(F.col(column).isNull()).groupBy("_task").agg(F.min("_serial"), F.count("*"))
 
     shifts, last = {}, after

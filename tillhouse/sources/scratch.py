@@ -10,6 +10,10 @@ from tillhouse.sources.filesystem import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The codec for orders and facts. Dimensions do without it, because Spark decides by the size of
+# their files whether to broadcast them.
+DENSE_CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -45,12 +49,14 @@ class Scratch:
         """An unused path inside the working space."""
         return f"{self._folder.path}/{uuid4().hex}"
 
-    def save(self, rows: DataFrame, split_by: str | None = None) -> DataFrame:
+    def save(
+        self, rows: DataFrame, split_by: str | None = None, codec: str | None = None
+    ) -> DataFrame:
         """Compute the rows once and read them back, which cuts their lineage.
 
         They are written as Parquet, so later steps read only the columns, and the values of
         ``split_by``, that they use, and Spark knows the true size when it decides on a broadcast.
         """
         path = self.new_path()
-        rows.write.parquet(path, partitionBy=split_by)
+        rows.write.parquet(path, partitionBy=split_by, compression=codec)
         return self.spark.read.schema(rows.schema).parquet(path)

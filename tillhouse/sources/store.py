@@ -25,6 +25,7 @@ from tillhouse.operators.joins import picked, without
 from tillhouse.session import run_together
 from tillhouse.sources import csv, filesystem
 from tillhouse.sources.schemas import Table
+from tillhouse.sources.scratch import DENSE_CODEC
 
 # The column that says in which of its table's folders a row lies.
 STORED_IN = "stored_in"
@@ -251,6 +252,8 @@ class Transaction:
         if not table.month_of:
             rows.write.save(path, table.file_format, **options)
             return [batch]
+        if table.file_format == "parquet":
+            options = {"compression": DENSE_CODEC}
         month = year_and_month(table.month_of)
         rows = rows.withColumns(month)
         if not grouped:

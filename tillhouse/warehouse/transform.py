@@ -22,7 +22,7 @@ from tillhouse.sources.schemas import (
     TRANSACTION_TABLES,
     Table,
 )
-from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.scratch import DENSE_CODEC, Scratch
 from tillhouse.sources.store import STORED_IN, Store, archive_of
 from tillhouse.warehouse.dimensions import audited, calendar, classified_products, newer_versions
 from tillhouse.warehouse.extract import Batch
@@ -176,6 +176,9 @@ class _Merge:
         stored = [self.warehouse.located(HELD_RETURNS)]
         if affected is not None:
             stored.append(picked(self.warehouse.located(FACT_RETURN), affected, ORDER.key))
+        else:
+            returned = candidates(parents.orders, parents.returns, "order_id")
+            parents = parents._replace(orders=returned)
         rows = changed_return_facts(stack(stored), parents)
         if self.warehouse.has(archive_of(FACT_RETURN)):
             # A fact that is missing although its return is old news was retired, and stays so.
@@ -217,7 +220,8 @@ class _Merge:
 
     def _with_keys(self, table: Table, rows: DataFrame, order: tuple[str, ...] = ()) -> DataFrame:
         after = self.stored_keys.get(table.name, 0)
+        codec = DENSE_CODEC if table.month_of else None
         rows, self.last_keys[table.name] = number_rows(
-            audited(rows, self.run), table.surrogate_key, self.scratch, after, order
+            audited(rows, self.run), table.surrogate_key, self.scratch, after, order, codec
         )
         return rows
